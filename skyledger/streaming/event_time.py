@@ -1,0 +1,29 @@
+"""Limits on lateness that do not depend on where one micro-batch ends and the next begins."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from skyledger.functions import times
+from skyledger.streaming.sinks import interval
+
+# How far reading one shard may lag behind reading another, in time of arrival.
+SHARD_LAG = timedelta(minutes=1)
+
+
+def timely(
+    stream: DataFrame,
+    limit: timedelta,
+    measured: str = "timestamp",
+    arrived: str = "arrived_at",
+    shard_lag: timedelta = SHARD_LAG,
+) -> DataFrame:
+    """Keep the rows with a city that arrived 0 to `limit` after their time, and set a watermark.
+
+    A watermark alone drops a late row only if an earlier batch has moved it, and one row dated in
+    the future would move it too far. Here the row's own delay decides. The watermark trails every
+    row that can still pass, so it only frees state.
+    """
+    in_time = times.seconds_between(measured, arrived).between(0, limit.total_seconds())
+    kept = stream.dropna(subset="city").where(in_time)
+    return kept.withWatermark(measured, interval(limit + shard_lag))
