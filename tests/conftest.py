@@ -1,5 +1,6 @@
 import os
 import time
+import uuid
 from pathlib import Path
 
 import pytest
@@ -32,12 +33,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """A folder of sample input tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
 def target(tmp_path) -> str:
     """A path for a warehouse or sink that does not exist yet."""
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def database() -> str:
+    """The URL of a new database in the memory of Spark's own process. It needs no server."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

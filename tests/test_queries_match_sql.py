@@ -3,16 +3,39 @@
 import pytest
 
 from skyledger.queries import named_queries, plain_sql
+from skyledger.sources.inputs import SCHEMAS
+from tests import awkward
+from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
-STATEMENTS = plain_sql()
+QUERIES, STATEMENTS = named_queries(), plain_sql()
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
 def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(named_queries())
+    assert set(STATEMENTS) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert assert_matches_sql(named_queries()[name](spark, data_dir), STATEMENTS[name], data_dir) > 0
+def test_sample_tables(spark, sample_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir) > 0
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_awkward_tables(spark, awkward_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_empty_tables(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    assert len(rows) == (6 if name == "staging_test_report" else 0)
