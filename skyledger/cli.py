@@ -17,11 +17,12 @@ from skyledger.plans import aggregates, fetch, ingest, models, upkeep
 from skyledger.queries import named_queries
 from skyledger.session import build_session
 from skyledger.sources import tables
-from skyledger.sources.inputs import JDBC_PREFIX, read_input, read_observations
+from skyledger.sources.inputs import JDBC_PREFIX, on_all_cores, read_archive, read_input
 from skyledger.sources.provider import LiveProvider, RecordedProvider
 from skyledger.sources.warehouse import Warehouse, read_table
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
-from skyledger.streaming.sinks import ChangeLog, FolderLog, JdbcLog, Run
+from skyledger.streaming.run import DISORDER, Run
+from skyledger.streaming.sinks import ChangeLog, FolderLog, JdbcLog
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
 KAFKA_PREFIX = "kafka://"
@@ -33,8 +34,24 @@ def _instant(text: str) -> datetime:
     return times.utc(datetime.fromisoformat(text))
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_SETTINGS = dict(type=_setting, action="append", default=[], metavar="KEY=VALUE")
+
 _OPTIONS = {
-    "--source": dict(required=True, help="a Parquet path, a warehouse, table:NAME or a jdbc: URL"),
+    "--source": dict(
+        required=True,
+        help="a Parquet path or a warehouse; for batch jobs also table:NAME or a jdbc: URL, "
+        "for message streams also kafka://SERVERS[/TOPIC]",
+    ),
+    "--source-option": dict(_SETTINGS, help="an option for Spark's reader; may be repeated"),
     "--target": dict(required=True, help="the warehouse folder"),
     "--clock": dict(type=_instant, help="the time to run as, in ISO form (default: now)"),
     "--run": dict(type=_instant, action="append", help="a scheduled run; may be repeated"),
@@ -48,23 +65,32 @@ _OPTIONS = {
     "--end": dict(type=date.fromisoformat, help="the last date (default: today)"),
     "--rain-term": dict(action="append", help="text that counts as rain; may be repeated"),
     "--output": dict(help="write all rows to this new Parquet folder instead of printing"),
-    "--rows": dict(type=int, default=100, help="how many rows to print (default: 100)"),
+    "--rows": dict(type=int, help="how many rows to print (default: 100)"),
     "--sink": dict(required=True, help="a folder or, for the two change logs, a jdbc: URL"),
     "--checkpoint": dict(required=True, help="where the stream keeps its progress"),
-    "--every": dict(type=float, help="seconds between batches (default: catch up, then stop)"),
+    "--sink-option": dict(_SETTINGS, help="an option for a jdbc: sink; may be repeated"),
+    "--every": dict(type=_seconds, help="seconds between batches (default: catch up, then stop)"),
+    "--replay": dict(action="store_true", help="first sort retained files by time of arrival"),
+    "--disorder": dict(type=_seconds, help="seconds that one shard may lag behind (default: 60)"),
     "--archive": dict(required=True, help="the source of the daily archive"),
     "--polls": dict(required=True, help="the folder or warehouse in which replies land"),
-    "--busy-city": dict(action="append", default=[], help="a city to spread over more tasks"),
+    "--busy-city": dict(action="append", help="a city to spread over more tasks"),
     "city": dict(help="an exact city name"),
     "name": dict(choices=sorted(named_queries()), metavar="name", help="see `list-queries`"),
 }
 _PRINTING = ("--output", "--rows")
-_STREAMING = ("--source", "--sink", "--checkpoint", "--every")
+_SOURCE = ("--source", "--source-option")
+_STREAMING = (*_SOURCE, "--sink", "--checkpoint", "--every", "--replay")
+
+# What a command gets for the options that it does not take, or is not given.
+_DEFAULTS = dict(output=None, rows=100, disorder=DISORDER, busy_city=[])
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], object], Sequence[str]]] = {}
 
 
 def _command(*options: str) -> Callable:
+    """Make a function the command of the same name, with its docstring as the help."""
+
     def register(handler: Callable) -> Callable:
         _COMMANDS[handler.__name__.strip("_").replace("_", "-")] = handler, options
         return handler
@@ -72,7 +98,7 @@ def _command(*options: str) -> Callable:
     return register
 
 
-@_command("--source", "--target", "--provider", "--run", "--clock")
+@_command(*_SOURCE, "--target", "--provider", "--run", "--clock")
 def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Poll the places listed in the source and land the replies."""
     if args.provider.startswith(("http://", "https://")):
@@ -83,46 +109,46 @@ def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     else:
         provider = RecordedProvider(read_input(spark, args.provider, "provider_responses"))
         runs = args.run or provider.runs()
-    locations = read_input(spark, args.source, "poll_locations")
+    locations = _read(spark, args, "poll_locations")
     return fetch.fetch_payloads(locations, provider, runs, args.target).groupBy("outcome").count()
 
 
-@_command("--source", "--target", "--run", "--clock")
+@_command(*_SOURCE, "--target", "--run", "--clock")
 def _ingest(spark: SparkSession, args: Arguments) -> ingest.LoadReport:
     """Load landed replies into the observation table and refresh the aggregates."""
-    responses = read_input(spark, args.source, "provider_responses")
+    responses = on_all_cores(_read(spark, args, "provider_responses"))
     return ingest.ingest(responses, args.target, _now(args), args.run)
 
 
-@_command("--source", "--target", "--clock")
+@_command(*_SOURCE, "--target", "--clock")
 def _backfill(spark: SparkSession, args: Arguments) -> ingest.LoadReport:
     """Load flat records into the observation table and refresh the aggregates."""
-    backlog = read_input(spark, args.source, "fetched_records")
+    backlog = _read(spark, args, "fetched_records")
     report = ingest.load_records(backlog, args.target, _now(args))
     aggregates.refresh_stale_dates(spark, args.target, _now(args))
     return report
 
 
-@_command("--source", "--target", "--clock")
+@_command(*_SOURCE, "--target", "--clock")
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert landed replies into the observation table and refresh the aggregates."""
-    responses = read_input(spark, args.source, "provider_responses")
+    responses = on_all_cores(_read(spark, args, "provider_responses"))
     changes = upkeep.merge_readings(responses, args.target)
     aggregates.refresh_stale_dates(spark, args.target, _now(args))
     return changes.groupBy("action").count()
 
 
-@_command("--source", "--target")
+@_command(*_SOURCE, "--target")
 def _import_observations(spark: SparkSession, args: Arguments) -> dict:
     """Append an existing store's observations as they are."""
-    observations = read_observations(spark, args.source)
+    observations = _read(spark, args)
     return {"rows_inserted": ingest.append_observations(observations, args.target)}
 
 
-@_command("--source", "--target")
+@_command(*_SOURCE, "--target")
 def _import_archive(spark: SparkSession, args: Arguments) -> None:
     """Upsert an existing daily archive."""
-    aggregates.import_archive(read_input(spark, args.source, "weather_history"), args.target)
+    aggregates.import_archive(_read(spark, args, "weather_history"), args.target)
 
 
 @_command("--source", "--target", "--clock", "--from-staging")
@@ -131,37 +157,37 @@ def _build_models(spark: SparkSession, args: Arguments) -> DataFrame:
     return models.build_models(spark, args.source, args.target, _now(args), args.from_staging).tests
 
 
-@_command("--source", "--target")
+@_command(*_SOURCE, "--target")
 def _update_daily(spark: SparkSession, args: Arguments) -> dict:
     """Update the daily table for the readings loaded since its last build."""
-    written = models.update_daily_fact(read_observations(spark, args.source), args.target)
+    written = models.update_daily_fact(_read(spark, args), args.target)
     return {"rows_written": written.count()}
 
 
-@_command("--source", "--target", "--date", "--clock")
+@_command(*_SOURCE, "--target", "--date", "--clock")
 def _refresh_rollup(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the hourly rollup, or some of its dates."""
-    observations = read_observations(spark, args.source)
+    observations = _read(spark, args)
     aggregates.refresh_hourly_rollup(observations, args.target, _now(args), args.date)
 
 
-@_command("--source", "--target")
+@_command(*_SOURCE, "--target")
 def _merge_rollups(spark: SparkSession, args: Arguments) -> None:
     """Merge partial rollup rows into the hourly rollup."""
-    fragments = read_input(spark, args.source, "rollup_fragments")
+    fragments = _read(spark, args, "rollup_fragments")
     aggregates.merge_rollup_fragments(fragments, args.target)
 
 
-@_command("--source", "--target", "--clock")
+@_command(*_SOURCE, "--target", "--clock")
 def _refresh_archive(spark: SparkSession, args: Arguments) -> None:
     """Archive every day that has readings."""
-    aggregates.refresh_daily_archive(read_observations(spark, args.source), args.target, _now(args))
+    aggregates.refresh_daily_archive(_read(spark, args), args.target, _now(args))
 
 
-@_command("--source", "--target")
+@_command(*_SOURCE, "--target")
 def _deduplicate(spark: SparkSession, args: Arguments) -> upkeep.DeduplicationReport:
     """Rewrite the observation table with one row per reading."""
-    return upkeep.deduplicate_observations(read_observations(spark, args.source), args.target)
+    return upkeep.deduplicate_observations(_read(spark, args), args.target)
 
 
 @_command("--target", "--years", "--clock")
@@ -188,30 +214,30 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.target, tables.BY_NAME[args.table])
 
 
-@_command("--source", "--city", "--clock", *_PRINTING)
+@_command(*_SOURCE, "--city", "--clock", *_PRINTING)
 def _current(spark: SparkSession, args: Arguments) -> DataFrame:
     """One city's newest reading, or every city's of the last hour."""
-    return reports.current_weather(read_observations(spark, args.source), _now(args), args.city)
+    return reports.current_weather(_read(spark, args), _now(args), args.city)
 
 
-@_command("city", "--source", "--start", "--end", "--clock", *_PRINTING)
+@_command("city", *_SOURCE, "--start", "--end", "--clock", *_PRINTING)
 def _history(spark: SparkSession, args: Arguments) -> DataFrame:
     """One city's daily temperature and humidity."""
-    observations = read_observations(spark, args.source)
+    observations = _read(spark, args)
     return reports.daily_history(observations, args.city, _now(args), args.start, args.end)
 
 
-@_command("--source", "--city", "--rain-term", "--clock", *_PRINTING)
+@_command(*_SOURCE, "--city", "--rain-term", "--clock", *_PRINTING)
 def _stats(spark: SparkSession, args: Arguments) -> DataFrame:
     """Statistics of the last 30 days."""
-    observations = read_observations(spark, args.source)
+    observations = _read(spark, args)
     return reports.city_stats(observations, _now(args), args.city, args.rain_term or ["rain"])
 
 
-@_command("--source", *_PRINTING)
+@_command(*_SOURCE, *_PRINTING)
 def _cities(spark: SparkSession, args: Arguments) -> DataFrame:
     """Every city ever observed."""
-    return reports.list_cities(read_observations(spark, args.source))
+    return reports.list_cities(_read(spark, args))
 
 
 @_command("name", "--source", *_PRINTING)
@@ -226,22 +252,22 @@ def _list_queries(spark: SparkSession, args: Arguments) -> list[dict]:
     return [{"name": name, "returns": query.__doc__} for name, query in named_queries().items()]
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, "--sink-option")
 def _stream_averages(spark: SparkSession, args: Arguments) -> None:
     """Log each city's running averages."""
-    log = _change_log(args.sink, "weather_realtime_agg")
+    log = _change_log(args, "weather_realtime_agg")
     averages.start_running_averages(_messages(spark, args), log, _run(args)).awaitTermination()
 
 
-@_command(*_STREAMING, "--clock")
+@_command("--source", "--sink", "--sink-option", "--checkpoint", "--every", "--clock")
 def _stream_snapshot(spark: SparkSession, args: Arguments) -> None:
     """Log each city's current conditions as observations are inserted."""
     inserts = sources.read_files(spark, args.source, "raw_weather")
-    log = _change_log(args.sink, "weather_current")
+    log = _change_log(args, "weather_current")
     snapshot.start_snapshot(inserts, log, _run(args), lambda: _now(args)).awaitTermination()
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, "--disorder")
 def _stream_windows(spark: SparkSession, args: Arguments) -> None:
     """Upsert ten-minute averages."""
     averages.start_window_averages(_messages(spark, args), args.sink, _run(args)).awaitTermination()
@@ -253,13 +279,13 @@ def _stream_landing(spark: SparkSession, args: Arguments) -> None:
     landing.start_landing(_messages(spark, args), args.sink, _run(args)).awaitTermination()
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, "--disorder")
 def _stream_distinct(spark: SparkSession, args: Arguments) -> None:
     """Append each reading once, without its resends."""
     landing.start_deduplication(_messages(spark, args), args.sink, _run(args)).awaitTermination()
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, "--disorder")
 def _stream_sessions(spark: SparkSession, args: Arguments) -> None:
     """Append the stretches in which each city's feed was alive."""
     sessions.start_sessions(_messages(spark, args), args.sink, _run(args)).awaitTermination()
@@ -271,20 +297,18 @@ def _stream_bands(spark: SparkSession, args: Arguments) -> None:
     alerts.start_category_changes(_messages(spark, args), args.sink, _run(args)).awaitTermination()
 
 
-@_command(*_STREAMING, "--archive")
+@_command(*_STREAMING, "--archive", "--busy-city")
 def _stream_departures(spark: SparkSession, args: Arguments) -> None:
     """Append the temperatures that are far from the monthly normal."""
-    messages, archive = _messages(spark, args), read_input(spark, args.archive, "weather_history")
+    messages, archive = _messages(spark, args), read_archive(spark, args.archive)
     alerts.start_departure_alerts(messages, archive, args.sink, _run(args)).awaitTermination()
 
 
-@_command(*_STREAMING, "--polls", "--busy-city")
+@_command(*_STREAMING, "--polls", "--disorder", "--busy-city")
 def _stream_matches(spark: SparkSession, args: Arguments) -> None:
     """Pair polled readings with the messages around them."""
-    polls = sources.read_files(spark, args.polls, "provider_responses")
-    matching.start_matching(
-        polls, _messages(spark, args), args.sink, _run(args), busy_cities=args.busy_city
-    ).awaitTermination()
+    polls = _feed(spark, args, args.polls, "provider_responses")
+    matching.start_matching(polls, _messages(spark, args), args.sink, _run(args)).awaitTermination()
 
 
 def parse(argv: Sequence[str] | None = None) -> Arguments:
@@ -294,7 +318,7 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, output=None, rows=_OPTIONS["--rows"]["default"])
+        command.set_defaults(handler=handler, **_DEFAULTS)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser.parse_args(argv)
@@ -332,17 +356,29 @@ def _now(args: Arguments) -> datetime:
     return args.clock or datetime.now(UTC)
 
 
+def _read(spark: SparkSession, args: Arguments, name: str = "raw_weather") -> DataFrame:
+    return read_input(spark, args.source, name, **dict(args.source_option))
+
+
 def _run(args: Arguments) -> Run:
-    return Run(args.checkpoint, None if args.every is None else timedelta(seconds=args.every))
+    return Run(args.checkpoint, args.every, args.disorder, args.busy_city)
 
 
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     """The stream at `kafka://<servers>[/<topic>]`, or in a folder."""
-    if args.source.startswith(KAFKA_PREFIX):
-        servers, _, topic = args.source.removeprefix(KAFKA_PREFIX).partition("/")
-        return sources.read_topic(spark, servers, topic or sources.TOPIC)
-    return sources.read_files(spark, args.source, "weather_messages")
+    if not args.source.startswith(KAFKA_PREFIX):
+        return _feed(spark, args, args.source, "weather_messages")
+    servers, _, topic = args.source.removeprefix(KAFKA_PREFIX).partition("/")
+    return sources.read_topic(spark, servers, topic or sources.TOPIC, **dict(args.source_option))
+
+
+def _feed(spark: SparkSession, args: Arguments, source: str, name: str) -> DataFrame:
+    if args.replay:
+        return sources.replay_in_order(spark, source, name, f"{args.checkpoint}/replay")
+    return sources.read_files(spark, source, name, **dict(args.source_option))
 
 
-def _change_log(sink: str, table: str) -> ChangeLog:
-    return JdbcLog(sink, table) if sink.startswith(JDBC_PREFIX) else FolderLog(sink)
+def _change_log(args: Arguments, table: str) -> ChangeLog:
+    if args.sink.startswith(JDBC_PREFIX):
+        return JdbcLog(args.sink, table, options=dict(args.sink_option))
+    return FolderLog(args.sink)

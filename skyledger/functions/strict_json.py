@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.schemas import BOOLEAN, STRING, struct
 
@@ -12,19 +12,32 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# Spark stops reading after the first value and ignores what trails it. So a text is parsed as the
+# first item of a list, and is whole only if the second item is this marker.
+_END = "__end_of_text"
 
-def with_json(rows: DataFrame, name: str, text: Column, schema: DataType) -> DataFrame:
-    """Add `text` parsed by `schema`: null if it is not JSON, with null for each mistyped field.
 
-    Spark stops reading after the first value, so the text is parsed inside an envelope whose last
-    member is reached only if nothing trails that value. Spark also flags wrong types and wrong
-    syntax alike; only the flagged rows are parsed a second time to tell the two apart.
+def with_json(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add `text` parsed by `schema`: null unless it is a JSON object, and null for mistyped fields.
+
+    Spark flags wrong types and wrong syntax alike. Only the flagged rows are parsed a second time,
+    to tell the two apart.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, struct(body=schema, complete=BOOLEAN, flawed=STRING), _OPTIONS)
+    envelope = F.concat(F.lit('{"items":'), _with_end(text), F.lit("}"))
+    items = ArrayType(struct(schema, **{_END: BOOLEAN}))
+    parsed = F.from_json(envelope, struct(items=items, flawed=STRING), _OPTIONS)
+
+    body, end = (F.get(f"{name}.items", index) for index in (0, 1))
     flawed = F.col(f"{name}.flawed")
-    sound = F.col(f"{name}.complete") & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
-    return rows.withColumn(name, parsed).withColumn(name, F.when(sound, F.col(f"{name}.body")))
+    sound = end[_END] & (flawed.isNull() | F.try_parse_json(flawed).isNotNull())
+    return rows.withColumn(name, parsed).withColumn(name, F.when(sound, body))
+
+
+def with_any_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add `text` as a variant, for fields that are not known beforehand. Null unless it is JSON."""
+    whole = F.try_variant_get(name, f"$[1].{_END}", "boolean")
+    body = F.when(whole, F.variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, F.try_parse_json(_with_end(text))).withColumn(name, body)
 
 
 def computed_once(**columns: Column) -> Column:
@@ -63,3 +76,7 @@ def json_type(value: Column) -> Column:
     lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     sql_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
     return F.coalesce(F.try_element_at(lookup, sql_type), F.lit("number"))
+
+
+def _with_end(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))

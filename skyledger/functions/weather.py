@@ -1,6 +1,5 @@
 """What the measures mean: limits, bands, conversions and the reading of descriptions."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -14,6 +13,7 @@ DEFAULT_SOURCE = "openweathermap"
 # The range in which a measure is believed, both limits included.
 TEMPERATURE_LIMITS = (-50, 50)
 HUMIDITY_LIMITS = (0, 100)
+PRESSURE_LIMITS = (850, 1100)
 
 # Band names, and the values at which one band gives way to the next.
 TEMPERATURE_BANDS = ("freezing", "cold", "cool", "warm", "hot")
@@ -80,8 +80,8 @@ def mentions(description: Column, terms: Sequence[str] = ("rain",)) -> Column:
 
 def describes_rain(description: Column) -> Column:
     """Whether a word of the description starts like a word for rain, in any letter case."""
-    stems = "|".join(map(re.escape, RAIN_STEMS))
-    return F.lower(description).rlike(rf"(\A| )({stems})")
+    stems = ["".join(f"[{letter}{letter.upper()}]" for letter in stem) for stem in RAIN_STEMS]
+    return description.rlike(rf"(\A| )({'|'.join(stems)})")
 
 
 def compass_sector(direction: Column) -> Column:

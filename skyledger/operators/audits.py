@@ -1,17 +1,30 @@
 """Reports on the health of the feeds and of the store."""
 
+import unicodedata
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions import times
+from skyledger.functions import times, weather
 from skyledger.operators import filters, payloads, quality, reports
+from skyledger.operators.newest import distinct_days, top_rows
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import OBSERVATION, PLACE
+from skyledger.session import checkpoint
 
 COVERAGE_SPAN = timedelta(days=30)
 
+# Feeds that are imported do not pass the ingest gate, so the store is tested as well.
+STORE_RULES = (
+    quality.Between("temperature", *weather.TEMPERATURE_LIMITS),
+    quality.Between("humidity", *weather.HUMIDITY_LIMITS),
+    quality.Between("pressure", *weather.PRESSURE_LIMITS),
+    quality.AcceptedValues("icon", weather.ICON_CODES),
+)
+
 
 def listed_places(locations: DataFrame) -> DataFrame:
     """The places to poll: each complete entry of the hand-kept list, once."""
@@ -80,6 +93,30 @@ def location_freshness(locations: DataFrame, observations: DataFrame, as_of: dat
     )
 
 
+def feed_quality(
+    observations: DataFrame, rules: Sequence[quality.RowRule] = STORE_RULES
+) -> DataFrame:
+    """One row per feed, UTC month and rule: how many of the stored `readings` fail it."""
+    month = times.month_key(times.utc_date("timestamp")).alias("month")
+    slices = observations.withColumn("slice", F.struct("data_source", month))
+    return quality.gate_report(slices, "slice", rules).select(
+        "slice.*", "rule", "column_name", "failures", F.col("records").alias("readings")
+    )
+
+
+def reconcile_archive(archive: DataFrame, observations: DataFrame) -> DataFrame:
+    """The city-days that are both archived and observed, with each side's mean temperature.
+
+    Refreshing the archive replaces these rows, even where only a few readings stand behind them.
+    """
+    archived = distinct_days(archive, ["avg_temp"]).withColumnRenamed("avg_temp", "archived_temp")
+    observed = observations.groupBy("city", times.utc_date("timestamp").alias("date")).agg(
+        F.avg("temperature").alias("observed_temp"), F.count("*").alias("readings")
+    )
+    difference = F.col("observed_temp") - F.col("archived_temp")
+    return archived.join(observed, ["city", "date"]).withColumn("difference", difference)
+
+
 def duplicate_readings(observations: DataFrame) -> DataFrame:
     """The city and timestamp pairs stored more than once.
 
@@ -89,8 +126,9 @@ def duplicate_readings(observations: DataFrame) -> DataFrame:
     key = ["city", "timestamp"]
     content = [n for n in OBSERVATION.names if n not in (*key, "data_source", "ingested_at")]
     counts = observations.groupBy(*key).agg(F.count("*").alias("row_count"))
+    repeated = checkpoint(counts.where(F.col("row_count") > 1))
     return (
-        observations.join(counts.where(F.col("row_count") > 1), key)
+        observations.join(broadcast_if_small(repeated), key)
         .groupBy(*key, "row_count")
         .agg(
             F.count_distinct("ingested_at").alias("loads"),
@@ -109,7 +147,7 @@ def ambiguous_city_names(observations: DataFrame) -> DataFrame:
     places = (
         observations.groupBy(*PLACE)
         .agg(F.count("*").alias("readings"))
-        .withColumn("folded_name", F.lower(_composed(F.trim("city"))))
+        .withColumn("folded_name", folded_name(F.col("city")))
     )
     namesakes = Window.partitionBy("folded_name")
     spellings = Window.partitionBy("folded_name", "country").orderBy(F.desc("readings"), "city")
@@ -122,11 +160,39 @@ def ambiguous_city_names(observations: DataFrame) -> DataFrame:
     )
 
 
-def _composed(text: Column) -> Column:
-    """`text` in Unicode form NFC, for which Spark has no function."""
+def unknown_city_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:
+    """The requested names that no reading has, as a work list for aliases and new locations.
+
+    `suggested_city` is the stored spelling with the same folded name and the most readings, if any.
+    """
+    stored = checkpoint(observations.groupBy("city").count())
+    folded = folded_name(F.col("city")).alias("folded_name")
+    spellings = stored.select(folded, F.col("city").alias("suggested_city"), "count")
+    suggestions = top_rows(spellings, ["folded_name"], [F.desc("count"), "suggested_city"], 1)
+    asked = (
+        requests.where(F.col("city") != "")
+        .groupBy("city")
+        .agg(
+            F.count_distinct("request_id").alias("requests"),
+            F.max("requested_at").alias("last_requested"),
+        )
+    )
+    return (
+        asked.join(stored, "city", "left_anti")
+        .select("*", folded)
+        .join(suggestions, "folded_name", "left")
+        .select(*asked.columns, "suggested_city")
+    )
+
+
+def folded_name(name: Column) -> Column:
+    """`name` without outer spaces, in lower case and in Unicode form NFC.
+
+    Spark has no function for the last, so this runs in Python. Apply it to distinct names only.
+    """
 
     @F.pandas_udf("string")
-    def nfc(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(lambda text: unicodedata.normalize("NFC", text).lower(), "ignore")
 
-    return nfc(text)
+    return fold(F.trim(name))

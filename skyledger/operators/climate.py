@@ -100,6 +100,20 @@ def temperature_spells(archive: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
+def degree_days(archive: DataFrame, base: float = 18) -> DataFrame:
+    """Per city and month, by how much the daily means add up to fall below and rise above `base`.
+
+    Missing dates add nothing, so compare only months with equal `days`.
+    """
+    warmth = F.col("avg_temp") - base
+    days = distinct_days(archive, ["avg_temp"])
+    return days.groupBy("city", times.month_key("date").alias("month")).agg(
+        F.count("*").alias("days"),
+        F.sum(F.greatest(-warmth, F.lit(0))).alias("heating_degree_days"),
+        F.sum(F.greatest(warmth, F.lit(0))).alias("cooling_degree_days"),
+    )
+
+
 def smoothed_temperature(archive: DataFrame, weight: float = 0.1) -> DataFrame:
     """Exponential smoothing: `weight` times the day's mean, plus the rest of the last value.
 

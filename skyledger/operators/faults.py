@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import weather
 from skyledger.operators.regression import entry, moments, sweep
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE, READING_KEY
 from skyledger.session import checkpoint
 
@@ -24,7 +24,6 @@ MEASURES = tuple(USUAL)
 USUAL_WEIGHT = 3
 
 FAULT_SCORE = 6.0
-READINGS_PER_TASK = 2_000_000
 
 
 def fault_scores(
@@ -104,9 +103,8 @@ def _scored(observations: DataFrame, models: DataFrame) -> DataFrame:
         for i, name in enumerate(MEASURES)
     ]
     readings = observations.select(*READING_KEY, "ingested_at", *MEASURES)
-    spread_by = ["timestamp", "ingested_at"]
     return (
-        salted_join(readings, models, PLACE, spread_by, READINGS_PER_TASK, "left")
+        lookup_join(readings, models, PLACE, ["timestamp", "ingested_at"], "left")
         .fillna(usual)
         .withColumns(offsets)
         .withColumns(pulls)

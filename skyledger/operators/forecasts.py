@@ -4,7 +4,9 @@ Each model is pooled over all places and looks only at a place's own past, so it
 places that were unseen in training.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
+from skyledger.operators import filters
 from skyledger.operators.newest import distinct_days
 from skyledger.operators.regression import least_squares, yearly_cycle
 from skyledger.operators.series import by_place_hour, hour_by_hour
@@ -25,6 +28,28 @@ MIN_CYCLE_DAYS = 300
 STANDARD_PRESSURE = 1013.0
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, and a weight for each input column."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    @classmethod
+    def of(cls, fitted, inputs: Iterable[str]) -> "LinearModel":
+        """The numbers of a fitted MLlib model, so that predicting is a plain column expression."""
+        return cls(fitted.intercept, dict(zip(inputs, map(float, fitted.coefficients))))
+
+    def value(self) -> Column:
+        """The model's value for a row."""
+        terms = [F.col(name) * weight for name, weight in self.weights.items()]
+        return sum(terms, F.lit(self.intercept))
+
+
+# With nothing to learn from, the last hour is expected to go on nine times in ten.
+_RAIN_PERSISTS = LinearModel(-math.log(9), {"last_rainy": 2 * math.log(9)})
+
+
 def forecast_daily_temperature(archive: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each day from `cutoff` on whose previous date is archived.
 
@@ -60,69 +85,88 @@ def forecast_daily_temperature(archive: DataFrame, cutoff: date) -> DataFrame:
     )
 
     change = F.col("actual_temp") - F.col("previous_temp")
-    training = _labelled(examples.where(before_cutoff), change, inputs)
+    training = examples.where(before_cutoff).select(change.alias("label"), _features(inputs))
     forecast = F.col("previous_temp")
     if _has_two_outcomes(training):
         model = LinearRegression(fitIntercept=False, regParam=1e-4, solver="normal").fit(training)
-        forecast += _weighted_sum(inputs, model.coefficients)
+        forecast += LinearModel.of(model, inputs).value()
     return examples.where(~before_cutoff).select(
         "city", "date", "actual_temp", "previous_temp", forecast.alias("predicted_temp")
     )
 
 
-def predict_rain_next_hour(observations: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_rain_next_hour(
+    observations: DataFrame, cutoff: datetime, model: LinearModel | None = None
+) -> DataFrame:
     """The chance of rain for each place and hour from `cutoff` on that follows an observed hour.
 
-    A logistic model weighs the hour before: its rain, humidity, cloud, pressure and frost.
+    Without a `model`, one is learned from the readings before the cutoff.
     """
+    start = times.instant(cutoff)
+    model = model or learn_rain_model(observations.where(F.col("timestamp") < start))
+    hours = _rain_examples(filters.between(observations, cutoff - 2 * times.HOUR))
+    return hours.where(F.col("hour_start") >= start).select(
+        *PLACE, "hour_start", "rained", (1 / (1 + F.exp(-model.value()))).alias("probability")
+    )
+
+
+def learn_rain_model(observations: DataFrame) -> LinearModel:
+    """The log odds of rain, from the hour before: its rain, humidity, cloud, pressure and frost.
+
+    The inputs move in coarse steps, so equal examples are counted once. The table is thus read a
+    single time, and the logistic fit iterates over a tally whose size does not grow with it.
+    """
+    examples = _rain_examples(observations).drop(*PLACE, "hour_start")
+    inputs = examples.drop("rained").columns
+    training = checkpoint(examples.groupBy(*examples.columns).count()).select(
+        F.col("rained").cast("double").alias("label"), _features(inputs), "count"
+    )
+    if not _has_two_outcomes(training):
+        return _RAIN_PERSISTS
+    fit = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-3).fit(training)
+    return LinearModel.of(fit, inputs)
+
+
+def _rain_examples(observations: DataFrame) -> DataFrame:
+    """Each place-hour that follows an observed one: if it `rained`, and what was known before."""
     rainy = weather.describes_rain(F.col("weather_description")).cast("int")
+    pressure = F.nvl(F.avg(F.nullif("pressure", F.lit(0))), F.lit(STANDARD_PRESSURE))
     hours = by_place_hour(observations.withColumn("rainy", rainy)).agg(
         F.max("rainy").alias("rainy"),
         # The flag rides in the lowest bit of the time, so the greatest is the last reading's.
         F.pmod(F.max(F.unix_micros("timestamp") * 2 + F.col("rainy")), 2).alias("ended_rainy"),
-        F.avg(F.least("humidity", F.lit(weather.HUMIDITY_LIMITS[1]))).alias("humidity"),
-        F.avg("clouds").alias("clouds"),
-        F.nvl(F.avg(F.nullif("pressure", F.lit(0))), F.lit(STANDARD_PRESSURE)).alias("pressure"),
-        F.avg((F.col("temperature") < 0).cast("int")).alias("frost"),
-        F.log(F.count("*")).alias("busyness"),
+        _in_steps(F.avg("humidity"), 10, *weather.HUMIDITY_LIMITS).alias("humidity"),
+        _in_steps(F.avg("clouds"), 10, 0, 100).alias("clouds"),
+        _in_steps(pressure, 10, 950, 1050).alias("pressure"),
+        _in_steps(F.avg((F.col("temperature") < 0).cast("int")), 1, 0, 1).alias("frost"),
+        _in_steps(F.log(F.count("*")), 1, 0, 8).alias("busyness"),
     )
 
     def earlier(name: str, steps: int = 1) -> Column:
         return F.lag(name, steps).over(hour_by_hour())
 
-    inputs = {f"last_{n}": earlier(n) for n in hours.columns if n not in (*PLACE, "hour")}
-    inputs["clouding"] = F.coalesce(earlier("clouds") - earlier("clouds", 2), F.lit(0.0))
-    examples = checkpoint(
-        hours.select(
-            *PLACE,
-            times.bucket_start(F.col("hour"), times.HOUR).alias("hour_start"),
-            (F.col("rainy") == 1).alias("rained"),
-            (F.col("hour") - earlier("hour") == 1).alias("follows"),
-            *[value.cast("double").alias(name) for name, value in inputs.items()],
-        ).where("follows")
+    def follows(steps: int) -> Column:
+        return F.col("hour") - earlier("hour", steps) == steps
+
+    clouding = F.when(follows(2), earlier("clouds") - earlier("clouds", 2)).otherwise(0)
+    examples = hours.select(
+        *PLACE,
+        times.bucket_start(F.col("hour"), times.HOUR).alias("hour_start"),
+        (F.col("rainy") == 1).alias("rained"),
+        *[earlier(name).alias(f"last_{name}") for name in hours.drop(*PLACE, "hour").columns],
+        clouding.alias("clouding"),
+        follows(1).alias("follows"),
     )
+    return examples.where("follows").drop("follows")
 
-    past = examples.where(F.col("hour_start") <= times.instant(cutoff - times.HOUR))
-    training = _labelled(past, F.col("rained").cast("double"), inputs)
-    if _has_two_outcomes(training):
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-3).fit(training)
-        log_odds = model.intercept + _weighted_sum(inputs, model.coefficients)
-    else:
-        # With nothing to learn from, the last hour is expected to go on nine times in ten.
-        log_odds = F.log(F.lit(9.0)) * (2 * F.col("last_rainy") - 1)
-    return examples.where(F.col("hour_start") >= times.instant(cutoff)).select(
-        *PLACE, "hour_start", "rained", (1 / (1 + F.exp(-log_odds))).alias("probability")
-    )
+
+def _in_steps(value: Column, step: int, low: int, high: int) -> Column:
+    return F.rint(F.greatest(F.lit(low), F.least(value, F.lit(high))) / step) * step
 
 
-def _labelled(examples: DataFrame, label: Column, inputs: Iterable[str]) -> DataFrame:
-    features = array_to_vector(F.array(*inputs))
-    return examples.select(label.alias("label"), features.alias("features"))
+def _features(inputs: Iterable[str]) -> Column:
+    return array_to_vector(F.array(*inputs)).alias("features")
 
 
 def _has_two_outcomes(training: DataFrame) -> bool:
     return bool(training.agg(F.min("label") < F.max("label")).first()[0])
-
-
-def _weighted_sum(inputs: Iterable[str], weights: Sequence[float]) -> Column:
-    return sum(F.col(name) * float(weight) for name, weight in zip(inputs, weights))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import strict_json, times
-from skyledger.operators import filters
+from skyledger.operators import filters, skew
 from skyledger.schemas import MESSAGE_BODY
 
 AVERAGED_FIELDS = ("temperature", "humidity", "wind_speed")
@@ -38,6 +38,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def busy_cities(messages: DataFrame) -> list[str]:
+    """The cities that sent more of the retained messages than one task should take."""
+    if messages.count() <= skew.ROWS_PER_TASK:
+        return []
+    city = F.get_json_object(F.col("value").cast("string"), "$.city").alias("city")
+    counts = messages.select(city).dropna().groupBy("city").count()
+    busy = counts.where(F.col("count") > skew.ROWS_PER_TASK).orderBy(F.desc("count"))
+    return [row.city for row in busy.take(skew.MAX_HOT_KEYS)]
+
+
 def averages() -> list[Column]:
     """Aggregates: mean temperature, humidity and wind speed, each over its non-null values."""
     return [F.avg(name).alias(f"avg_{name}") for name in AVERAGED_FIELDS]

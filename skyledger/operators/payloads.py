@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import strict_json, times, weather
 from skyledger.operators.newest import keep_greatest
-from skyledger.schemas import ANY_JSON, PAYLOAD, PLACE, READING, RESPONSE
+from skyledger.schemas import PAYLOAD, PLACE, READING, RESPONSE
 
 FIRST_ERROR_STATUS = 400
 
@@ -118,7 +118,7 @@ def daily_precipitation(responses: DataFrame) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Which fields the replies hold, two levels deep, with which JSON types and in which runs."""
-    bodies = strict_json.with_json(responses, "body", _delivered_body(), ANY_JSON)
+    bodies = strict_json.with_any_json(responses, "body", _delivered_body())
     members = bodies.select("run_at", F.explode(strict_json.json_members(F.col("body"))))
     # Each member gives a row of its own, with no subkey, and one for each member of its own.
     itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), "value"))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components, relabel
 from skyledger.operators.newest import top_rows
-from skyledger.operators.skew import salted_join
 from skyledger.session import checkpoint
 
 # A cell with more points than this is looked at in finer cells.
 CROWD = 128
+# Two cells that would take more comparisons than this are compared in finer cells.
+MAX_COMPARISONS = 1_024
 # Far above rounding error and far below any real distance: one millimetre.
 MARGIN_KM = 1e-6
 
@@ -98,16 +99,12 @@ def nearby_cliques(rows: DataFrame, radius_km: float) -> DataFrame:
     Each side has its `clique`, `box`, `size` and a `sample` point. A clique pairs with itself and
     with a bounded number of others, however many points there are.
     """
-    cliques = rows.groupBy("layer", "clique").agg(
-        geo.bounding_box(F.col("point")).alias("box"),
-        F.count("*").alias("size"),
-        F.min("point").alias("sample"),
-    )
-    summary = F.struct("clique", "box", "size", "sample")
+    here = rows.groupBy("layer", "clique").agg(_summary().alias("here")).drop("clique")
     block = 4 * _clique_side(radius_km)
-    here = cliques.select("layer", summary.alias("here"))
-    there = cliques.select(
-        "layer", summary.alias("there"), geo.cell_of(F.col("box.low"), block).alias("cell")
+    there = here.select(
+        "layer",
+        F.col("here").alias("there"),
+        geo.cell_of(F.col("here.box.low"), block).alias("cell"),
     )
     return (
         cells_in_reach(here, F.col("here.box"), radius_km, block)
@@ -117,46 +114,25 @@ def nearby_cliques(rows: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def linked_groups(rows: DataFrame, radius_km: float, more_links: DataFrame | None = None):
+def linked_groups(
+    rows: DataFrame, radius_km: float, more_links: DataFrame | None = None
+) -> DataFrame:
     """Add `group` to rows that have a `clique`: equal for all that a chain of short hops joins.
 
-    `more_links` holds further pairs of cliques, `a` and `b`, to treat as joined. The graph has
-    one node per clique. Two of them are linked at once if their samples are close; otherwise their
-    points are compared, which for two crowded ones waits to see if they are joined anyway.
+    The graph has one node per clique, so a crowd adds no links to it. `more_links` holds further
+    pairs of cliques, `a` and `b`, to treat as joined.
     """
-    here, there = F.col("here"), F.col("there")
-    pairs = checkpoint(
-        nearby_cliques(rows, radius_km)
-        .withColumns(
-            {
-                "a": here["clique"],
-                "b": there["clique"],
-                "close": geo.great_circle_km(here["sample"], there["sample"]) <= radius_km,
-                "crowded": F.least(here["size"], there["size"]) > CROWD,
-            }
-        )
-        .where(F.col("a") < F.col("b"))
-    )
-    doubtful = pairs.where(~F.col("close"))
-    links = pairs.where("close").select("a", "b")
-    links = links.union(_touching(doubtful.where(~F.col("crowded")), rows, radius_km))
+    links = _clique_links(rows, radius_km)
     if more_links is not None:
-        links = links.union(more_links.select("a", "b"))
-    labels = connected_components(links)
-
-    postponed = doubtful.where("crowded")
-    if not postponed.isEmpty():
-        apart = relabel(relabel(postponed, "a", labels), "b", labels).where("a != b")
-        found = _touching(checkpoint(apart), rows, radius_km, split=True)
-        labels = connected_components(labels.toDF("a", "b").union(found))
-    return relabel(rows.withColumn("group", F.col("clique")), "group", labels)
+        links = links.unionByName(more_links)
+    return relabel(rows.withColumn("group", F.col("clique")), "group", connected_components(links))
 
 
 def block_path(sides: Sequence[float]) -> Column:
     """The names of the blocks that hold a point: its cell at each size, then the point alone."""
     at = F.col("point")
-    cells = [_block_name(level, geo.cell_of(at, side)) for level, side in enumerate(sides)]
-    return F.array(*cells, F.concat_ws(",", at["latitude"], at["longitude"]))
+    cells = [_cell_block(level, geo.cell_of(at, side)) for level, side in enumerate(sides)]
+    return F.array(*cells, _block(len(sides), at["latitude"], at["longitude"], F.lit(0)))
 
 
 def blocks_in_reach(
@@ -170,7 +146,7 @@ def blocks_in_reach(
     path = block_path(sides)
     own_box = geo.point_box(F.col("point"))
     opened = cells_in_reach(targets, own_box, radius_km, sides[0]).select(
-        *targets.columns, _block_name(0, F.col("cell")).alias("parent")
+        *targets.columns, _cell_block(0, F.col("cell")).alias("parent")
     )
 
     def children(level: int) -> DataFrame:
@@ -193,24 +169,62 @@ def blocks_in_reach(
     return reduce(DataFrame.unionByName, covered)
 
 
-def _touching(pairs: DataFrame, rows: DataFrame, radius_km: float, split: bool = False):
-    """The `a` and `b` of those pairs of cliques that do hold two points within the radius."""
-    points = rows.select("clique", "point").distinct()
-
-    def facing(own: str, other: str) -> DataFrame:
-        return (
-            pairs.withColumn("clique", F.col(f"{own}.clique"))
-            .join(points, "clique")
-            .where(_may_touch(geo.point_box(F.col("point")), F.col(f"{other}.box"), radius_km))
-            .select("a", "b", F.array("here.clique", "there.clique"), "point")
-            .toDF(*key, own)
-        )
+def _clique_links(rows: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs of cliques, `a` and `b`, that hold two points within the radius.
 
-    key = ["a", "b", "pair"]
-    near, far = facing("here", "there"), facing("there", "here")
-    met = salted_join(near, far, key, ["here"], CROWD) if split else near.join(far, key)
-    close = geo.great_circle_km(F.col("here"), F.col("there")) <= radius_km
-    return met.where(close).select("a", "b")
+    Two cells whose samples are close settle the matter at once. Otherwise small ones are compared
+    point by point, and large ones give way to those of their finer cells that may still touch.
+    """
+    here, there = F.col("here"), F.col("there")
+    points = rows.select("clique", "point").distinct()
+    pairs = (
+        nearby_cliques(rows, radius_km)
+        .withColumns({"a": here["clique"], "b": there["clique"]})
+        .where(F.col("a") < F.col("b"))
+    )
+    close = geo.great_circle_km(here["sample"], there["sample"]) <= radius_km
+    singles = points.select(F.struct("clique", F.col("point").alias("sample")).alias("part"))
+
+    side, links = _clique_side(radius_km), []
+    while True:
+        pairs = checkpoint(pairs)
+        large = (here["size"] > MAX_COMPARISONS / there["size"]) & (side > MARGIN_KM)
+        settled = pairs.where(close).select("a", "b")
+        compared = _with_parts(pairs.where(~close & ~large), singles, side)
+        links += [settled, compared.where(close).select("a", "b")]
+
+        unsettled = pairs.where(~close & large)
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, links)
+        finer = points.groupBy("clique", geo.cell_of(F.col("point"), side / 4))
+        pairs = _with_parts(
+            unsettled.join(settled, ["a", "b"], "left_anti"),
+            finer.agg(_summary().alias("part")).select("part"),
+            side,
+        ).where(_may_touch(here["box"], there["box"], radius_km))
+        side /= 4
+
+
+def _with_parts(pairs: DataFrame, parts: DataFrame, side_km: float) -> DataFrame:
+    """Put each `part` of a pair's two cells in the place of `here` and of `there`."""
+
+    def cell(name: str) -> Column:
+        return F.struct(f"{name}.clique", geo.cell_of(F.col(f"{name}.sample"), side_km))
+
+    for end in ("here", "there"):
+        members = parts.select(cell("part").alias("cell"), F.col("part").alias(end))
+        pairs = pairs.withColumn("cell", cell(end)).drop(end).join(members, "cell").drop("cell")
+    return pairs
+
+
+def _summary() -> Column:
+    """Aggregate over points of one clique: its number, their `box`, `size` and a `sample`."""
+    return F.struct(
+        "clique",
+        geo.bounding_box(F.col("point")).alias("box"),
+        F.count("*").alias("size"),
+        F.min("point").alias("sample"),
+    )
 
 
 def _may_touch(box: Column, other: Column, radius_km: float) -> Column:
@@ -221,5 +235,10 @@ def _clique_side(radius_km: float) -> float:
     return (geo.chord_km(radius_km) - MARGIN_KM) / math.sqrt(3)
 
 
-def _block_name(level: int, cell: Column) -> Column:
-    return F.concat_ws("/", F.lit(level), *[cell[axis] for axis in geo.AXES])
+def _cell_block(level: int, cell: Column) -> Column:
+    return _block(level, *[cell[axis] for axis in geo.AXES])
+
+
+def _block(level: int, *position: Column) -> Column:
+    numbers = [number.cast("double").alias(axis) for axis, number in zip(geo.AXES, position)]
+    return F.struct(F.lit(level).alias("level"), *numbers)

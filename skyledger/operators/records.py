@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
-from skyledger.operators.quality import Between, NotNull, first_broken
+from skyledger.operators.quality import INGEST_RULES, Between, NotNull, breaks_any, first_broken
 from skyledger.schemas import READING
 
 TIME_COLUMNS = ("timestamp", "sunrise", "sunset")
@@ -55,3 +55,22 @@ def storage_problem() -> Column:
         for name in TIME_COLUMNS
     ]
     return F.coalesce(first_broken(STORAGE_RULES), *bad_times)
+
+
+def load_outcomes(records: DataFrame) -> DataFrame:
+    """What loading would do with each record: 'stored', 'quarantined' or 'blocked'.
+
+    `reason` is the record's own first fault, so in a blocked batch it points out what to repair.
+    """
+    blocked = records.where(breaks_any()).select("batch_id", F.lit(True).alias("blocked"))
+    reason = F.coalesce(first_broken(INGEST_RULES), storage_problem())
+    outcome = (
+        F.when(F.col("blocked"), "blocked")
+        .when(F.col("reason").isNotNull(), "quarantined")
+        .otherwise("stored")
+    )
+    return (
+        records.select("batch_id", "record_no", reason.alias("reason"))
+        .join(blocked.distinct(), "batch_id", "left")
+        .select("batch_id", "record_no", outcome.alias("outcome"), "reason")
+    )

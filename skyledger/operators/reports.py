@@ -97,15 +97,21 @@ def daily_history(
     return history_by_day(readings).drop("city").orderBy("date")
 
 
-def day_tallies(observations: DataFrame, rain_terms: Sequence[str] = ("rain",)) -> DataFrame:
-    """Per city and UTC date, the partial figures that statistics over many days add up from."""
-    return observations.groupBy("city", times.utc_date("timestamp").alias("date")).agg(
+def tallies(rain_terms: Sequence[str] = ("rain",)) -> list[Column]:
+    """Aggregates over readings: the partial figures that statistics over many days add up from."""
+    return [
         F.count("*").alias("readings"),
         F.sum("temperature").alias("temp_sum"),
         F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"),
         F.count_if(weather.mentions(F.col("weather_description"), rain_terms)).alias("rainy"),
-    )
+    ]
+
+
+def day_tallies(observations: DataFrame, rain_terms: Sequence[str] = ("rain",)) -> DataFrame:
+    """The `tallies` per city and UTC date."""
+    day = times.utc_date("timestamp").alias("date")
+    return observations.groupBy("city", day).agg(*tallies(rain_terms))
 
 
 def extreme_days() -> tuple[Column, Column]:

@@ -4,19 +4,25 @@ A popular city has many requests and many readings, so the two are never joined
 Readings are reduced to days first, or swept in time order together with the requests.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
 from skyledger.operators import filters, reports
 from skyledger.operators.newest import tie_break
-from skyledger.operators.skew import running_totals, salted_join
+from skyledger.operators.scans import running_totals
+from skyledger.operators.skew import broadcast_if_small, salted_join
 from skyledger.schemas import OBSERVATION
+from skyledger.session import checkpoint
 
-# Each history request is compared with every stored day of its city.
+# A history request gives some 30 rows, so a task takes far fewer of them than of other rows.
 HISTORY_REQUESTS_PER_TASK = 20_000
+# A city's readings and requests are swept in parts this long.
+SWEEP_BUCKET = timedelta(minutes=1)
 
-# How each figure of `reports.day_tallies` adds up.
+# How each figure of `reports.tallies` adds up.
 _TALLIES = {
     "readings": F.sum,
     "temp_sum": F.sum,
@@ -45,7 +51,7 @@ def answer_current(requests: DataFrame, observations: DataFrame) -> DataFrame:
     swept = running_totals(
         events,
         keys=["city"],
-        bucket=times.time_bucket("at", times.HOUR),
+        bucket=times.time_bucket("at", SWEEP_BUCKET),
         order=["at", F.asc_nulls_first("request_id")],
         totals={"reading": F.max},
     )
@@ -57,7 +63,11 @@ def answer_current(requests: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def answer_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
-    """For each history request, its city's days within its own range of dates."""
+    """For each history request, its city's days within its own range of dates.
+
+    A city's days are packed by month, and a request unpacks only the months that it overlaps. The
+    work thus follows the size of the answer, however many empty years a range names.
+    """
     today = times.utc_date("requested_at")
     ranges = _calls(requests, "history").select(
         "request_id",
@@ -66,9 +76,18 @@ def answer_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
         F.coalesce("end_date", today).alias("end"),
     )
     days = reports.history_by_day(observations)
-    paired = salted_join(ranges, days, ["city"], ["request_id"], HISTORY_REQUESTS_PER_TASK)
-    in_range = F.col("date").between(F.col("start"), F.col("end"))
-    return paired.where(in_range).drop("city", "start", "end")
+    answer = days.drop("city").columns
+    months = days.groupBy("city", F.trunc("date", "month").alias("month")).agg(
+        F.collect_list(F.struct(*answer)).alias("days")
+    )
+    start, end = F.col("start"), F.col("end")
+    return (
+        salted_join(ranges, months, ["city"], ["request_id"], HISTORY_REQUESTS_PER_TASK)
+        .where((F.col("month") <= end) & (F.last_day("month") >= start))
+        .select("request_id", start, end, F.inline("days"))
+        .where(F.col("date").between(start, end))
+        .select("request_id", *answer)
+    )
 
 
 def answer_stats(requests: DataFrame, observations: DataFrame) -> DataFrame:
@@ -97,9 +116,14 @@ def _calls(requests: DataFrame, route: str) -> DataFrame:
 def _whole_dates(calls: DataFrame, readings: DataFrame) -> DataFrame:
     """Each request's figures for the dates that lie wholly inside its span."""
     calls = calls.select("request_id", "city", times.utc_date("requested_at").alias("today"))
-    inside = F.datediff("today", "date").between(1, reports.STATS_SPAN.days - 1)
-    days = calls.select("city", "today").distinct().join(reports.day_tallies(readings), "city")
-    return calls.join(_add_up(days.where(inside), "today"), ["city", "today"]).drop("today")
+    inside = F.sequence(F.date_sub("today", reports.STATS_SPAN.days - 1), F.date_sub("today", 1))
+    days = (
+        calls.select("city", "today")
+        .distinct()
+        .withColumn("date", F.explode(inside))
+        .join(reports.day_tallies(readings), ["city", "date"])
+    )
+    return calls.join(_add_up(days, "today"), ["city", "today"]).drop("today")
 
 
 def _end_dates(calls: DataFrame, readings: DataFrame) -> DataFrame:
@@ -114,23 +138,17 @@ def _end_dates(calls: DataFrame, readings: DataFrame) -> DataFrame:
     first_date = F.date_sub(today, reports.STATS_SPAN.days)
     both_ends = F.stack(F.lit(2), today, F.lit(1), end, first_date, F.lit(-1), -start)
     stops = calls.select("request_id", "city", both_ends.alias("date", "direction", "step"))
+    sweep = ["city", "date", "direction"]
     passed = (
         readings.withColumn("date", times.utc_date("timestamp"))
-        .join(stops.select("city", "date", "direction").distinct(), ["city", "date"])
-        .select(
-            "city",
-            "date",
-            "direction",
-            (F.col("direction") * F.unix_micros("timestamp")).alias("step"),
-            F.lit(1).alias("readings"),
-            *[F.col("temperature").alias(name) for name in ("temp_sum", "min_temp", "max_temp")],
-            weather.mentions(F.col("weather_description")).cast("int").alias("rainy"),
-        )
+        .join(broadcast_if_small(checkpoint(stops.select(*sweep).distinct())), ["city", "date"])
+        .groupBy(*sweep, (F.col("direction") * F.unix_micros("timestamp")).alias("step"))
+        .agg(*reports.tallies())
     )
     swept = running_totals(
         stops.unionByName(passed, allowMissingColumns=True),
-        keys=["city", "date", "direction"],
-        bucket=times.floor_div(F.col("step"), times.micros(times.HOUR)),
+        keys=sweep,
+        bucket=times.floor_div(F.col("step"), times.micros(SWEEP_BUCKET)),
         order=["step", F.asc_nulls_first("request_id")],
         totals=_TALLIES,
     )

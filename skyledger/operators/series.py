@@ -1,19 +1,23 @@
 """Each place's readings as a time series: gaps, trailing figures, runs and outliers.
 
-A window never spans a place's raw readings. It runs over one row per hour, or over one day of
-readings, so the calendar bounds its size however busy the place is.
+A window never spans all of a place's readings. It runs over one row per hour, which the calendar
+bounds, or over one bucket of time, which is made short for places that hold much of the table.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
 from skyledger.functions.times import HOUR
 from skyledger.operators.newest import distinct_readings
-from skyledger.operators.skew import find_runs
-from skyledger.schemas import PLACE
+from skyledger.operators.scans import find_runs
+from skyledger.operators.skew import is_hot
+from skyledger.schemas import PLACE, READING_KEY
+
+SCAN_BUCKET = timedelta(days=7)
+HOT_SCAN_BUCKET = timedelta(minutes=10)
 
 
 def by_place_hour(observations: DataFrame) -> GroupedData:
@@ -91,17 +95,29 @@ def rain_episodes(observations: DataFrame, max_gap: timedelta = 2 * HOUR) -> Dat
     """The runs of consecutive rainy readings of a place, each at most `max_gap` after the last."""
     readings = distinct_readings(observations, ["wind_speed", "weather_description"])
     rainy = weather.describes_rain(F.col("weather_description"))
-    runs = find_runs(readings, PLACE, rainy, max_gap, peaks=["wind_speed"])
-    return runs.where("state").drop("state").withColumnRenamed("wind_speed", "max_wind_speed")
+    runs = find_runs(
+        readings,
+        PLACE,
+        _scan_bucket(observations),
+        state=rainy,
+        wanted=F.col("state"),
+        max_gap=max_gap,
+        peaks=["wind_speed"],
+    )
+    return runs.drop("state").withColumnRenamed("wind_speed", "max_wind_speed")
 
 
 def stuck_sensor_runs(observations: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches in which a place reported the same four measures at each new time."""
     measures = ["temperature", "humidity", "pressure", "wind_speed"]
-    runs = find_runs(distinct_readings(observations, measures), PLACE, F.struct(*measures))
-    return runs.where(F.col("readings") >= min_readings).select(
-        *PLACE, "started_at", "ended_at", "readings", "state.temperature"
+    runs = find_runs(
+        distinct_readings(observations, measures),
+        PLACE,
+        _scan_bucket(observations),
+        state=F.struct(*measures),
+        wanted=F.col("readings") >= min_readings,
     )
+    return runs.select(*PLACE, "started_at", "ended_at", "readings", "state.temperature")
 
 
 def temperature_outliers(
@@ -111,18 +127,36 @@ def temperature_outliers(
 
     A deviation under `min_spread` degrees counts as that, so that calm days flag nothing small.
     """
-    day = Window.partitionBy(*PLACE, "date")
+    day, count = Window.partitionBy(*PLACE, "date"), F.col("count")
     deviation = F.abs(F.col("temperature") - F.col("median_temp"))
     day_range = F.max("temperature").over(day) - F.min("temperature").over(day)
     # Most days vary too little to hold an outlier, and need no median.
-    worth_testing = (F.count("*").over(day) >= min_readings) & (day_range > factor * min_spread)
+    worth_testing = (F.sum(count).over(day) >= min_readings) & (day_range > factor * min_spread)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        readings = distinct_readings(rows, ["temperature"])
+        return readings.withColumn("date", times.utc_date("timestamp"))
+
+    def far_off(tallies: DataFrame) -> DataFrame:
+        return (
+            tallies.withColumn("worth_testing", worth_testing)
+            .where("worth_testing")
+            .withColumn("median_temp", F.percentile("temperature", 0.5, count).over(day))
+            .withColumn("mad", F.percentile(deviation, 0.5, count).over(day))
+            .where(deviation > factor * F.greatest("mad", F.lit(min_spread)))
+        )
+
+    # A hot place's day is judged as a tally of its temperatures, and its readings looked up after.
+    hot, value = is_hot(observations, PLACE), [*PLACE, "date", "temperature"]
+    ordinary, busy = dated(observations.where(~hot)), dated(observations.where(hot))
     return (
-        distinct_readings(observations, ["temperature"])
-        .withColumn("date", times.utc_date("timestamp"))
-        .withColumn("worth_testing", worth_testing)
-        .where("worth_testing")
-        .withColumn("median_temp", F.percentile("temperature", 0.5).over(day))
-        .withColumn("mad", F.percentile(deviation, 0.5).over(day))
-        .where(deviation > factor * F.greatest("mad", F.lit(min_spread)))
-        .drop("date", "worth_testing")
+        far_off(ordinary.withColumn("count", F.lit(1)))
+        .unionByName(busy.join(far_off(busy.groupBy(*value).count()), value))
+        .select(*READING_KEY, "temperature", "median_temp", "mad")
     )
+
+
+def _scan_bucket(observations: DataFrame) -> Column:
+    short = times.time_bucket("timestamp", HOT_SCAN_BUCKET)
+    usual = times.time_bucket("timestamp", SCAN_BUCKET)
+    return F.when(is_hot(observations, PLACE), short).otherwise(usual)

@@ -1,149 +1,93 @@
-"""Joins and ordered scans that stay parallel when one key holds much of the data."""
+"""Finding the keys that hold much of the data, and joining so that none falls to one task."""
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from skyledger.functions import times
-
+# A key with more rows than this is too much for one task.
+ROWS_PER_TASK = 1_000_000
 # Any key outside the 1,000 largest holds under a thousandth of the rows and needs no split.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 10_000
+MAX_PARTS = 100_000
 
+BROADCAST_BYTES = 32 * 2**20
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_salt: int,
-    how: str = "inner",
-) -> DataFrame:
-    """An inner or left join that cuts each hot key of `facts` into parts of `rows_per_salt`.
 
-    `spread_by` names columns that vary within a key. Only the hot keys' `lookup` rows are copied.
-    Use this where a fact row fans out or is costly: adaptive execution judges skew by the bytes
-    that enter a join, not by the work that follows.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are measured at `BROADCAST_BYTES` or less.
+
+    Measuring runs them, so they should come from files or a checkpoint.
     """
-    keys = list(keys)
-    hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
+    sized = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    contents = F.concat_ws("", *[F.col(name).cast("string") for name in sized])
+    total = rows.agg(F.sum(F.octet_length(contents) + 8 * (len(rows.columns) + 1))).first()[0]
+    return (total or 0) <= BROADCAST_BYTES
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows` marked for broadcast if they fit. Larger ones are left to a shuffle join.
 
+    Adaptive execution makes the same choice, but only after it has shuffled the large side too.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
-def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    bucket: Column,
-    order: Sequence[Column | str],
-    totals: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
-    """Add `<column>_before`: each column of `totals` folded over the key's earlier rows.
 
-    `totals` maps a column to `F.sum`, `F.min` or `F.max`. `bucket` must not decrease along
-    `order`. No task sees a whole key: every bucket is scanned by itself, after an opening row
-    that carries the total of the buckets before it.
+def parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int | None = None) -> Column:
+    """An expression on `keys`: how many parts the key's `rows` need. It is 1 unless it is hot.
+
+    The keys are counted at once. The answer only steers how work is divided, never its result.
     """
-    rows = rows.withColumn("_bucket", bucket)
-    earlier_buckets = _before(Window.partitionBy(*keys).orderBy("_bucket"))
-    openings = (
-        rows.groupBy(*keys, "_bucket")
-        .agg(*[fold(name).alias(name) for name, fold in totals.items()])
-        .withColumns({name: fold(name).over(earlier_buckets) for name, fold in totals.items()})
-    )
-    earlier_rows = _before(Window.partitionBy(*keys, "_bucket").orderBy("_given", *order))
-    return (
-        rows.withColumn("_given", F.lit(True))
-        .unionByName(openings.withColumn("_given", F.lit(False)), allowMissingColumns=True)
-        .withColumns(
-            {f"{name}_before": fold(name).over(earlier_rows) for name, fold in totals.items()}
-        )
-        .where("_given")
-        .drop("_bucket", "_given")
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    needed = F.ceil(F.count("*") / (rows_per_part or ROWS_PER_TASK))
+    hot = dict(
+        rows.groupBy(key)
+        .agg(F.least(needed, F.lit(MAX_PARTS)).alias("parts"))
+        .where(F.col("parts") > 1)
+        .orderBy(F.desc("parts"))
+        .take(MAX_HOT_KEYS)
     )
+    if not hot:
+        return F.lit(1)
+    parts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    return F.when(key.isin(*hot), parts[key]).otherwise(1)
+
+
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An expression on `keys`: whether the key has too many `rows` for one task."""
+    return parts_per_key(rows, keys) > 1
 
 
-def find_runs(
-    readings: DataFrame,
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
-    state: Column,
-    max_gap: timedelta | None = None,
-    peaks: Sequence[str] = (),
-    bucket: timedelta = times.DAY,
+    spread_by: Sequence[str],
+    rows_per_salt: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """The longest runs of consecutive readings in one `state`, at most `max_gap` apart.
-
-    Timestamps must be distinct within a key. Returns the keys, `state`, `started_at`, `ended_at`,
-    `readings` and the greatest value of each of `peaks`.
+    """An inner or left join that cuts each hot key of `facts` into parts of `rows_per_salt`.
 
-    Runs are found inside each time bucket first. Only a bucket's first and last can go on beyond
-    it, so at most two rows per bucket meet when a key's pieces are joined up.
+    `spread_by` names columns that vary within a key; exact copies are told apart by the task that
+    holds them. Only the hot keys' `lookup` rows are copied.
     """
-
-    def continues(previous_end: str, start: str, window: WindowSpec) -> Column:
-        same = F.lag("state").over(window) == F.col("state")
-        if max_gap is not None:
-            gap = F.unix_micros(start) - F.unix_micros(F.lag(previous_end).over(window))
-            same &= gap <= times.micros(max_gap)
-        return F.coalesce(same, F.lit(False))
-
-    def merge(pieces: DataFrame, group: Sequence[str], *extra: Column) -> DataFrame:
-        return pieces.groupBy(*keys, *group, "state").agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("readings").alias("readings"),
-            *[F.max(name).alias(name) for name in peaks],
-            *extra,
-        )
-
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("timestamp")
-    numbered = (
-        readings.withColumns({"state": state, "bucket": times.time_bucket("timestamp", bucket)})
-        .withColumns(
-            {
-                "opens": ~continues("timestamp", "timestamp", in_bucket),
-                "closes_bucket": F.lead("timestamp").over(in_bucket).isNull(),
-            }
-        )
-        .withColumns(
-            {
-                "piece": F.count_if("opens").over(_so_far(in_bucket)),
-                "started_at": F.col("timestamp"),
-                "ended_at": F.col("timestamp"),
-                "readings": F.lit(1),
-            }
-        )
-    )
-    pieces = merge(numbered, ["bucket", "piece"], F.max("closes_bucket").alias("closes_bucket"))
-
-    # Pieces at a bucket's edge share the null lane. The others stay in their bucket's own.
-    opens_bucket = F.col("piece") == 1
-    in_lane = Window.partitionBy(*keys, "lane").orderBy("started_at")
-    joined = (
-        pieces.withColumn("lane", F.when(~opens_bucket & ~F.col("closes_bucket"), F.col("bucket")))
-        .withColumn("opens", ~(opens_bucket & continues("ended_at", "started_at", in_lane)))
-        .withColumn("run", F.count_if("opens").over(_so_far(in_lane)))
-    )
-    return merge(joined, ["lane", "run"]).drop("lane", "run")
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts_per_key(facts, keys, rows_per_salt)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), parts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join skewed `facts` to a stored `lookup`: by broadcast if it fits, else by `salted_join`."""
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how=how)

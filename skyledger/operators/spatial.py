@@ -1,4 +1,4 @@
-"""Weather across neighbouring places: stand-ins, cross-checks, maps, regions and frosts."""
+"""Weather across neighbouring places: stand-ins, maps, regions and frosts."""
 
 import itertools
 import math
@@ -11,15 +11,12 @@ from skyledger.functions import geo, times, weather
 from skyledger.operators import filters, proximity
 from skyledger.operators.newest import newest_readings
 from skyledger.operators.reports import FRESHNESS
-from skyledger.operators.series import by_place_hour
+from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.session import checkpoint
 
 NEIGHBOUR_KM = 50.0
 
-# The screen before the neighbour check cuts its tolerance into this many temperature bands.
-_BANDS = 8
-
 
 def locate_places(observations: DataFrame) -> DataFrame:
     """Each place with the `point` that its newest reading gives."""
@@ -27,6 +24,25 @@ def locate_places(observations: DataFrame) -> DataFrame:
     return newest.select(*PLACE, geo.point(F.col("latitude"), F.col("longitude")).alias("point"))
 
 
+def former_positions(observations: DataFrame) -> DataFrame:
+    """Each position that a place has reported other than its present one, and when it did.
+
+    A station that has moved far mixes two climates in one series.
+    """
+    coordinates = ["latitude", "longitude"]
+    positions = observations.groupBy(*PLACE, *coordinates).agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count("*").alias("readings"),
+    )
+    then, now = geo.point(*map(F.col, coordinates)), F.col("point")
+    return (
+        lookup_join(positions, checkpoint(locate_places(observations)), PLACE, coordinates)
+        .where((then["latitude"] != now["latitude"]) | (then["longitude"] != now["longitude"]))
+        .select(*positions.columns, geo.great_circle_km(then, now).alias("distance_km"))
+    )
+
+
 def nearby_places(
     observations: DataFrame, count: int = 3, radius_km: float = NEIGHBOUR_KM
 ) -> DataFrame:
@@ -47,74 +63,6 @@ def nearby_places(
     )
 
 
-def neighbour_check(
-    observations: DataFrame,
-    tolerance: float = 8,
-    min_neighbours: int = 2,
-    radius_km: float = NEIGHBOUR_KM,
-) -> DataFrame:
-    """The hours in which a place is more than `tolerance` degrees off its neighbours' median."""
-    places = checkpoint(proximity.with_clique(locate_places(observations), radius_km))
-    around = checkpoint(
-        proximity.nearby_cliques(places, radius_km).select(
-            "here.clique", F.col("there.clique").alias("their_clique")
-        )
-    )
-    hourly = checkpoint(
-        by_place_hour(observations)
-        .agg(F.avg("temperature").alias("temperature"))
-        .join(places.drop("layer"), list(PLACE))
-    )
-    theirs = hourly.select(
-        "hour",
-        F.col("clique").alias("their_clique"),
-        F.struct(*PLACE).alias("their_place"),
-        F.col("point").alias("their_point"),
-        F.col("temperature").alias("their_temperature"),
-    )
-    within = geo.great_circle_km(F.col("point"), F.col("their_point")) <= radius_km
-    hour_start = times.bucket_start(F.col("hour"), times.HOUR)
-    return (
-        _possibly_off(hourly, around, tolerance)
-        .join(around, "clique")
-        .join(theirs, ["their_clique", "hour"])
-        .where(within & (F.struct(*PLACE) != F.col("their_place")))
-        .groupBy(*PLACE, hour_start.alias("hour_start"), "temperature")
-        .agg(
-            F.percentile("their_temperature", 0.5).alias("neighbour_temp"),
-            F.count("*").alias("neighbours"),
-        )
-        .where(F.col("neighbours") >= min_neighbours)
-        .where(F.abs(F.col("temperature") - F.col("neighbour_temp")) > tolerance)
-    )
-
-
-def _possibly_off(hourly: DataFrame, around: DataFrame, tolerance: float) -> DataFrame:
-    """The place-hours that counting by clique and temperature band cannot clear.
-
-    A median is far off only if half of the neighbours are. So a place is cleared when those of its
-    own clique that surely agree with it outnumber all those nearby that might not. In a crowded
-    area this clears nearly everyone without pairing any two places.
-    """
-    banded = hourly.withColumn("band", F.rint(F.col("temperature") * (_BANDS / tolerance)))
-    key = ["clique", "hour", "band"]
-    bands = banded.groupBy(*key).count()
-    theirs = bands.toDF("their_clique", "hour", "their_band", "places")
-    agrees = F.abs(F.col("band") - F.col("their_band")) < _BANDS
-    own = F.col("clique") == F.col("their_clique")
-    uncleared = (
-        bands.join(around, "clique")
-        .join(theirs, ["their_clique", "hour"])
-        .groupBy(*key)
-        .agg(
-            (F.sum(F.when(agrees & own, F.col("places"))) - 1).alias("agreeing"),
-            F.sum(F.when(~agrees, F.col("places"))).alias("differing"),
-        )
-        .where(F.col("differing") >= F.col("agreeing"))
-    )
-    return banded.join(uncleared, key, "left_semi")
-
-
 def temperature_grid(
     observations: DataFrame,
     as_of: datetime,

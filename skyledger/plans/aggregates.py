@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.operators import filters, rollups
 from skyledger.operators.newest import distinct_days
+from skyledger.session import side_by_side
 from skyledger.sources.tables import ARCHIVE, HOURLY_ROLLUP, OBSERVATIONS
 from skyledger.sources.warehouse import Warehouse
 
 STALE_DATES = "stale_dates"
 
 
-def mark_stale(store: Warehouse, changed: DataFrame) -> None:
-    """Note the dates of changed readings, so that their refresh survives a stop."""
-    dates = changed.select(times.utc_date("timestamp").cast("string")).distinct().collect()
-    known = store.marks.get(STALE_DATES, [])
-    store.marks[STALE_DATES] = sorted({*known, *(row[0] for row in dates)})
+def mark_stale(store: Warehouse, changed: DataFrame) -> int:
+    """Note the dates of changed readings, so that their refresh survives a stop.
+
+    Returns the number of those readings.
+    """
+    per_date = dict(changed.groupBy(times.utc_date("timestamp").cast("string")).count().collect())
+    store.marks[STALE_DATES] = sorted({*store.marks.get(STALE_DATES, []), *per_date})
+    return sum(per_date.values())
 
 
 def refresh_stale_dates(spark: SparkSession, target: str, as_of: datetime) -> list[date]:
@@ -28,8 +32,11 @@ def refresh_stale_dates(spark: SparkSession, target: str, as_of: datetime) -> li
     dates = [date.fromisoformat(text) for text in store.marks.pop(STALE_DATES, [])]
     if dates:
         readings = filters.on_dates(store.read(OBSERVATIONS, _months(dates)), dates)
-        _replace_hours(store, readings, dates, as_of)
-        store.upsert(ARCHIVE, rollups.daily_archive(readings, as_of), rollups.DAY_KEY)
+        side_by_side(
+            spark,
+            lambda: _replace_hours(store, readings, dates, as_of),
+            lambda: store.upsert(ARCHIVE, rollups.daily_archive(readings, as_of), rollups.DAY_KEY),
+        )
         store.publish()
     return dates
 
@@ -76,10 +83,8 @@ def write_daily_archive(days: DataFrame, target: str) -> None:
 def _replace_hours(
     store: Warehouse, readings: DataFrame, dates: Collection[date], as_of: datetime
 ) -> None:
-    months = _months(dates)
-    other_dates = store.read(HOURLY_ROLLUP, months).where(~F.col("date").isin(*dates))
-    hours = rollups.hourly_rollup(readings, as_of).unionByName(other_dates.drop("month"))
-    store.replace(HOURLY_ROLLUP, hours, months)
+    store.remove(HOURLY_ROLLUP, F.col("date").isin(*dates), _months(dates))
+    store.append(HOURLY_ROLLUP, rollups.hourly_rollup(readings, as_of))
 
 
 def _months(dates: Collection[date]) -> set[int]:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.operators import payloads, quality, records
+from skyledger.operators import filters, payloads, quality, records
 from skyledger.plans import aggregates
 from skyledger.schemas import RECORD, RESPONSE
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, side_by_side
 from skyledger.sources import tables
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,9 @@ def load_runs(
     blocks its whole run, and other runs still load. A reading's load time is its run's.
     """
     store = Warehouse(responses.sparkSession, target)
-    pending = responses.select(*RESPONSE.names)
-    if runs is not None:
-        pending = pending.where(F.col("run_at").isin(*map(times.utc, runs)))
-    pending = pending.join(store.read(tables.RUN_VERDICTS), "run_at", "left_anti")
-
+    pending = _pending_runs(store, responses.select(*RESPONSE.names), runs)
     usable = payloads.is_usable()
+    # Each body is parsed once, and kept only if it goes to quarantine.
     decoded = checkpoint(
         records.enrich(payloads.decode_responses(pending)).withColumn(
             "payload", F.when(~usable, F.col("payload"))
@@ -66,9 +63,9 @@ def load_runs(
     verdicts = store.append(
         tables.RUN_VERDICTS, quality.batch_verdicts(decoded, "run_at", counted=usable)
     )
-    quarantined = store.append(tables.REJECTED_RESPONSES, decoded.where(~usable))
     readings = _unblocked(decoded.where(usable), verdicts, "run_at")
-    return _finish(store, records.apply_defaults(readings, F.col("run_at")), verdicts, quarantined)
+    observations = records.apply_defaults(readings, F.col("run_at"))
+    return _finish(store, verdicts, observations, tables.REJECTED_RESPONSES, decoded.where(~usable))
 
 
 def load_records(backlog: DataFrame, target: str, as_of: datetime) -> LoadReport:
@@ -90,32 +87,54 @@ def load_records(backlog: DataFrame, target: str, as_of: datetime) -> LoadReport
     )
     admitted = _unblocked(pending, verdicts, "batch_id")
     storable = F.col("reason").isNull()
-    quarantined = store.append(tables.REJECTED_RECORDS, admitted.where(~storable))
-    readings = records.parse_times(admitted.where(storable))
-    return _finish(store, records.apply_defaults(readings, as_of), verdicts, quarantined)
+    observations = records.apply_defaults(records.parse_times(admitted.where(storable)), as_of)
+    rejected = admitted.where(~storable)
+    return _finish(store, verdicts, observations, tables.REJECTED_RECORDS, rejected)
 
 
 def append_observations(observations: DataFrame, target: str) -> int:
-    """Add finished observations as they are, as when importing a store. Returns how many."""
+    """Add finished observations as they are, as when importing a store. Returns how many.
+
+    The aggregates are not marked stale; rebuild them once the import is complete.
+    """
     store = Warehouse(observations.sparkSession, target)
     written = store.append(tables.OBSERVATIONS, observations)
     store.publish()
     return written.count()
 
 
+def _pending_runs(
+    store: Warehouse, responses: DataFrame, runs: Collection[datetime] | None
+) -> DataFrame:
+    """The replies of those `runs` that have no verdict yet."""
+    run_at = F.col("run_at")
+    if runs is not None:
+        responses = responses.where(run_at.isin(*map(times.utc, runs)))
+    if not store.folders(tables.RUN_VERDICTS):
+        return responses
+    pending = responses.join(store.read(tables.RUN_VERDICTS), "run_at", "left_anti")
+    # As literals the bounds reach the reader, which then skips the bodies of all earlier runs.
+    return pending.where(run_at.between(*filters.time_span(pending, "run_at")))
+
+
 def _unblocked(rows: DataFrame, verdicts: DataFrame, batch: str) -> DataFrame:
     return rows.join(verdicts.where(F.col("status") == "blocked"), batch, "left_anti")
 
 
 def _finish(
-    store: Warehouse, readings: DataFrame, verdicts: DataFrame, quarantined: DataFrame
+    store: Warehouse,
+    verdicts: DataFrame,
+    observations: DataFrame,
+    quarantine: Table,
+    rejected: DataFrame,
 ) -> LoadReport:
-    inserted = store.append(tables.OBSERVATIONS, readings)
-    aggregates.mark_stale(store, inserted)
-    store.publish()
-    outcomes = (
-        verdicts.select(F.concat(F.lit("batches_"), "status").alias("outcome"))
-        .union(inserted.select(F.lit("rows_inserted")))
-        .union(quarantined.select(F.lit("rows_quarantined")))
+    """Write both kinds of row, and publish them together with the verdicts."""
+    inserted, quarantined, statuses = side_by_side(
+        store.spark,
+        lambda: aggregates.mark_stale(store, store.append(tables.OBSERVATIONS, observations)),
+        lambda: store.append(quarantine, rejected).count(),
+        lambda: verdicts.groupBy("status").count().collect(),
     )
-    return LoadReport(**dict(outcomes.groupBy("outcome").count().collect()))
+    store.publish()
+    batches = {f"batches_{status}": count for status, count in statuses}
+    return LoadReport(inserted, quarantined, **batches)

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import filters, quality, rollups, staging
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schemas import OBSERVATION
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, side_by_side
 from skyledger.sources import inputs
 from skyledger.sources.catalog import Namespace
-from skyledger.sources.tables import DAILY_FACT, OBSERVATIONS, STAGING_TESTS
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.tables import DAILY_FACT, LATEST_FACT, OBSERVATIONS, STAGING_TESTS
+from skyledger.sources.warehouse import Table, Warehouse
 
 STAGING_NAMESPACE = "weather_staging"
 MART_NAMESPACE = "weather_mart"
+STAGING_SOURCE = "source_observations"
 STAGING_VIEW = "stg_weather_current"
-MART_TABLE = "fact_weather_daily"
+MART_TABLES = {DAILY_FACT.name: "fact_weather_daily", LATEST_FACT.name: "fact_weather_latest"}
 
 LOADED_UNTIL = "daily_fact_loaded_until"
 
@@ -43,24 +45,27 @@ def build_models(
 ) -> BuiltModels:
     """Publish the staging view over `source`, test it, and replace the daily table.
 
-    Failed tests are recorded and stop nothing. The daily table covers all observations; with
-    `from_staging` it is built on the view instead, and so classifies each city's latest reading.
+    Failed tests are recorded and stop nothing. The daily table covers all observations. With
+    `from_staging` a table of the same form is built on the view instead, and so classifies each
+    city's latest reading; it has a name of its own and leaves the full one alone.
     """
     view = publish_staging(spark, source, target, as_of, staging_namespace)
     store = Warehouse(spark, target)
     report = quality.check(spark.table(view), quality.STAGING_RULES)
-    tests = store.append(STAGING_TESTS, report.withColumn("checked_at", times.instant(as_of)))
 
-    store.marks.pop(LOADED_UNTIL, None)
-    if from_staging:
+    def record_tests() -> DataFrame:
+        return store.append(STAGING_TESTS, report.withColumn("checked_at", times.instant(as_of)))
+
+    def build() -> DataFrame:
+        if not from_staging:
+            return _rebuild_daily_fact(store, inputs.read_observations(spark, source))
         days = rollups.daily_fact(spark.table(view), staging.STAGED_TIME)
-    else:
-        observations = inputs.read_observations(spark, source)
-        days = rollups.daily_fact(observations)
-        store.marks[LOADED_UNTIL] = filters.time_span(observations, "ingested_at")[1].isoformat()
-    store.replace(DAILY_FACT, days)
+        return store.replace(LATEST_FACT, days)
+
+    tests, _ = side_by_side(spark, record_tests, build)
     store.publish()
-    return BuiltModels(view, _publish_mart(store, mart_namespace), tests.select(*report.columns))
+    table = _publish_mart(store, LATEST_FACT if from_staging else DAILY_FACT, mart_namespace)
+    return BuiltModels(view, table, tests.select(*report.columns))
 
 
 def publish_staging(
@@ -73,17 +78,20 @@ def publish_staging(
     """Publish the staging model as a view and return its name.
 
     `source` is a folder, a warehouse or `table:<identifier>`. Files are first given a table of
-    their own beside the view, with the declared schema.
+    their own beside the view, with the declared schema. The view is fixed to the clock, and to the
+    files of a warehouse as they are now, so publish it again with each build.
     """
     space = Namespace(spark, namespace, f"{target}/{namespace}")
     if source.startswith(inputs.CATALOG_PREFIX):
         table = source.removeprefix(inputs.CATALOG_PREFIX)
     elif inputs.is_warehouse(spark, source):
-        files = Warehouse(spark, source).live_files(OBSERVATIONS)
-        table = space.publish_table(OBSERVATIONS.name, OBSERVATION, files)
+        store, first = Warehouse(spark, source), times.month_of(filters.start_of_yesterday(as_of))
+        months = {month for month in store.partitions(OBSERVATIONS) if month >= first}
+        files = store.live_files(OBSERVATIONS, months)
+        table = space.publish_table(STAGING_SOURCE, OBSERVATION, files)
     else:
         files = inputs.parquet_path(spark, source, OBSERVATIONS.name)
-        table = space.publish_table(OBSERVATIONS.name, OBSERVATION, files)
+        table = space.publish_table(STAGING_SOURCE, OBSERVATION, files)
     return space.publish_view(STAGING_VIEW, staging.latest_per_city_sql(table, as_of))
 
 
@@ -100,38 +108,52 @@ def update_daily_fact(
     removing readings, rebuild with `build_models`.
     """
     store = Warehouse(observations.sparkSession, target)
-    loaded_at = F.col("ingested_at")
     if until is not None:
-        observations = observations.where(loaded_at <= times.instant(until))
-    key = list(rollups.DAY_KEY)
-
+        observations = observations.where(F.col("ingested_at") <= times.instant(until))
     if LOADED_UNTIL in store.marks:
-        reached = datetime.fromisoformat(store.marks[LOADED_UNTIL])
-        new = observations.where(loaded_at > times.instant(reached))
-        days = checkpoint(rollups.daily_fact(_same_days(observations, new)))
-        previous = store.read(DAILY_FACT, DAILY_FACT.partitions_of(days))
-        store.upsert(DAILY_FACT, days, key)
+        written = _update_touched_days(store, observations)
     else:
-        reached, new, previous = times.from_micros(0), observations, store.read(DAILY_FACT, ())
-        days = store.replace(DAILY_FACT, rollups.daily_fact(observations))
-    store.marks[LOADED_UNTIL] = max(reached, filters.time_span(new, "ingested_at")[1]).isoformat()
+        written = _rebuild_daily_fact(store, observations).withColumn("previous_count", F.lit(0))
     store.publish()
-    _publish_mart(store, mart_namespace)
-
-    counts = previous.select(*key, F.col("observations_count").alias("previous_count"))
-    written = days.join(counts, key, "left").fillna({"previous_count": 0})
-    return written.select(*DAILY_FACT.schema.names, "previous_count")
-
-
-def _same_days(observations: DataFrame, new: DataFrame) -> DataFrame:
-    """All readings of the city-days that `new` has a reading in."""
-    day = times.utc_date("timestamp")
-    touched = checkpoint(new.select("city", day.alias("date")).distinct())
-    dates = [row.date for row in touched.select("date").distinct().collect()]
-    candidates = filters.on_dates(observations, dates).withColumn("date", day)
-    return candidates.join(touched, list(rollups.DAY_KEY), "left_semi")
-
-
-def _publish_mart(store: Warehouse, namespace: str) -> str:
+    _publish_mart(store, DAILY_FACT, mart_namespace)
+    return written.select(*DAILY_FACT.schema.names, F.col("previous_count").cast("long"))
+
+
+def _rebuild_daily_fact(store: Warehouse, observations: DataFrame) -> DataFrame:
+    days, (_, last_load) = side_by_side(
+        store.spark,
+        lambda: store.replace(DAILY_FACT, rollups.daily_fact(observations)),
+        lambda: filters.time_span(observations, "ingested_at"),
+    )
+    store.marks[LOADED_UNTIL] = last_load.isoformat()
+    return days
+
+
+def _update_touched_days(store: Warehouse, observations: DataFrame) -> DataFrame:
+    key, day = list(rollups.DAY_KEY), times.utc_date("timestamp")
+    reached = datetime.fromisoformat(store.marks[LOADED_UNTIL])
+    touched = checkpoint(
+        observations.where(F.col("ingested_at") > times.instant(reached))
+        .groupBy("city", day.alias("date"))
+        .agg(F.max(F.unix_micros("ingested_at")).alias("last_load"))
+    )
+    last_loads = dict(touched.groupBy("date").max("last_load").collect())
+    dates = list(last_loads)
+
+    readings = (
+        filters.on_dates(observations, dates)
+        .withColumn("date", day)
+        .join(broadcast_if_small(touched.select(*key)), key, "left_semi")
+    )
+    previous = store.read(DAILY_FACT, set(map(times.month_of, dates))).select(
+        *key, F.col("observations_count").alias("previous_count")
+    )
+    written = store.upsert(DAILY_FACT, rollups.daily_fact(readings), key)
+    reached = max(map(times.from_micros, last_loads.values()), default=reached)
+    store.marks[LOADED_UNTIL] = reached.isoformat()
+    return written.join(previous, key, "left").fillna({"previous_count": 0})
+
+
+def _publish_mart(store: Warehouse, table: Table, namespace: str) -> str:
     space = Namespace(store.spark, namespace, f"{store.root}/{namespace}")
-    return space.publish_table(MART_TABLE, DAILY_FACT.schema, store.live_files(DAILY_FACT))
+    return space.publish_table(MART_TABLES[table.name], table.schema, store.live_files(table))

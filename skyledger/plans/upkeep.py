@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
 from skyledger.operators.newest import distinct_readings, keep_greatest
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans.aggregates import mark_stale
 from skyledger.schemas import OBSERVATION, READING, READING_KEY
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, side_by_side
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.sources.warehouse import Table, Warehouse
 
@@ -36,20 +37,21 @@ def expire_observations(
     Only the month that the limit falls in can lose part of its rows, so at most that one is
     rewritten. Earlier months are dropped whole and later ones are left alone.
     """
+    if years < 1:
+        raise ValueError(f"A retention of {years} years would empty the table.")
     store = Warehouse(spark, target)
     before = store.read(OBSERVATIONS)
     limit = times.month_of(times.utc(as_of)) - 100 * years
     store.drop(OBSERVATIONS, {month for month in store.partitions(OBSERVATIONS) if month < limit})
-    straddling = store.read(OBSERVATIONS, {limit})
-    if not straddling.where(~filters.is_retained(as_of, years)).isEmpty():
-        store.replace(OBSERVATIONS, filters.apply_retention(straddling, as_of, years), {limit})
+    store.remove(OBSERVATIONS, ~filters.is_retained(as_of, years), {limit})
     store.publish()
 
     after = store.read(OBSERVATIONS).select("month", F.col("timestamp").alias("kept"))
-    both = before.select("month", "timestamp").unionByName(after, allowMissingColumns=True)
+    held = before.select("month", F.lit(True).alias("held"))
+    both = held.unionByName(after, allowMissingColumns=True)
     return both.groupBy("month").agg(
         F.count("kept").alias("rows_kept"),
-        (F.count("timestamp") - F.count("kept")).alias("rows_expired"),
+        (F.count("held") - F.count("kept")).alias("rows_expired"),
         F.min("kept").alias("oldest_kept"),
     )
 
@@ -57,12 +59,15 @@ def expire_observations(
 def deduplicate_observations(observations: DataFrame, target: str) -> DeduplicationReport:
     """Write `observations` with one row per reading, the latest correction, as `target`'s table.
 
-    They may have been read from that same table.
+    They may have been read from that same table. Aggregates count repeats, so rebuild them after.
     """
     store = Warehouse(observations.sparkSession, target)
-    kept = store.replace(OBSERVATIONS, distinct_readings(observations)).count()
+    kept, read = side_by_side(
+        store.spark,
+        lambda: store.replace(OBSERVATIONS, distinct_readings(observations)).count(),
+        observations.count,
+    )
     store.publish()
-    read = observations.count()
     return DeduplicationReport(read, kept, read - kept)
 
 
@@ -82,11 +87,11 @@ def merge_readings(responses: DataFrame, target: str) -> DataFrame:
     )
 
     same_period = filters.between(
-        store.read(OBSERVATIONS, OBSERVATIONS.partitions_of(incoming)),
-        *filters.time_span(incoming, "timestamp"),
+        store.read(OBSERVATIONS), *filters.time_span(incoming, "timestamp")
     )
+    same_keys = same_period.join(broadcast_if_small(incoming.select(*key)), key, "left_semi")
     content, stored = F.struct(*_CONTENT), F.col("stored")
-    held = distinct_readings(same_period, _CONTENT).select(*key, content.alias("stored"))
+    held = distinct_readings(same_keys, _CONTENT).select(*key, content.alias("stored"))
     action = F.when(stored.isNull(), "inserted").when(stored != content, "updated")
     changes = checkpoint(
         incoming.join(held, key, "left")

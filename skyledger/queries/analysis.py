@@ -6,6 +6,7 @@ from skyledger.operators import (
     climate,
     clusters,
     forecasts,
+    neighbours,
     payloads,
     regression,
     series,
@@ -13,7 +14,7 @@ from skyledger.operators import (
     summaries,
 )
 from skyledger.queries.parameters import CLOCK, FORECAST_CUTOFF, RAIN_CUTOFF
-from skyledger.sources.inputs import read_input, read_observations
+from skyledger.sources.inputs import read_archive, read_observations, read_responses
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain and snow, recovered from the landed replies."""
-    return payloads.daily_precipitation(read_input(spark, data_dir, "provider_responses"))
+    return payloads.daily_precipitation(read_responses(spark, data_dir))
 
 
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,28 +74,33 @@ def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is normal for each city in each calendar month."""
-    return climate.climate_normals(_archive(spark, data_dir))
+    return climate.climate_normals(read_archive(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer or colder than normal each observed day was."""
     observations = read_observations(spark, data_dir)
-    return climate.temperature_anomalies(observations, _archive(spark, data_dir))
+    return climate.temperature_anomalies(observations, read_archive(spark, data_dir))
 
 
 def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that broke a city's temperature record for their calendar month."""
-    return climate.record_days(_archive(spark, data_dir))
+    return climate.record_days(read_archive(spark, data_dir))
 
 
 def temperature_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold spells and heat waves of three days or more."""
-    return climate.temperature_spells(_archive(spark, data_dir))
+    return climate.temperature_spells(read_archive(spark, data_dir))
+
+
+def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's monthly need for heating and for cooling, in degree days."""
+    return climate.degree_days(read_archive(spark, data_dir))
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exponentially smoothed baseline of each city's daily temperature."""
-    return climate.smoothed_temperature(_archive(spark, data_dir))
+    return climate.smoothed_temperature(read_archive(spark, data_dir))
 
 
 def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,7 @@ def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a place's temperature disagrees with the places around it."""
-    return spatial.neighbour_check(read_observations(spark, data_dir))
+    return neighbours.neighbour_check(read_observations(spark, data_dir))
 
 
 def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +140,12 @@ def feels_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's yearly temperature cycle and long-term trend."""
-    return regression.seasonal_trends(_archive(spark, data_dir))
+    return regression.seasonal_trends(read_archive(spark, data_dir))
 
 
 def forecast_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of forecasting each city's mean temperature one day ahead."""
-    return forecasts.forecast_daily_temperature(_archive(spark, data_dir), FORECAST_CUTOFF)
+    return forecasts.forecast_daily_temperature(read_archive(spark, data_dir), FORECAST_CUTOFF)
 
 
 def predict_rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +156,3 @@ def predict_rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places in five groups of similar weather."""
     return clusters.weather_clusters(read_observations(spark, data_dir))
-
-
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "weather_history")

@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.weather import ICON_CODES
-from skyledger.operators import audits, faults, messages, payloads, quality, series, staging
+from skyledger.operators import (
+    audits,
+    faults,
+    messages,
+    payloads,
+    quality,
+    series,
+    spatial,
+    staging,
+)
 from skyledger.queries.parameters import CLOCK
-from skyledger.sources.inputs import read_input, read_observations
+from skyledger.sources.inputs import (
+    read_archive,
+    read_input,
+    read_messages,
+    read_observations,
+    read_responses,
+)
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +34,11 @@ def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check(staged, quality.STAGING_RULES)
 
 
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored readings of each feed and month break each rule."""
+    return audits.feed_quality(read_observations(spark, data_dir))
+
+
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored icon codes that the provider does not define."""
     return quality.unexpected_values(read_observations(spark, data_dir), "icon", ICON_CODES)
@@ -34,9 +54,20 @@ def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ambiguous_city_names(read_observations(spark, data_dir))
 
 
+def unknown_city_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that callers ask for in vain, with the stored spelling that they may mean."""
+    requests = read_input(spark, data_dir, "api_requests")
+    return audits.unknown_city_requests(requests, read_observations(spark, data_dir))
+
+
+def former_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other coordinates that places have reported, and how far they lie from today's."""
+    return spatial.former_positions(read_observations(spark, data_dir))
+
+
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hourly run, what failed, how many places were missed and if it could load."""
-    responses = read_input(spark, data_dir, "provider_responses")
+    responses = read_responses(spark, data_dir)
     return audits.run_audit(responses, read_input(spark, data_dir, "poll_locations"))
 
 
@@ -48,20 +79,26 @@ def location_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the provider sends, with which types and since when."""
-    return payloads.field_census(read_input(spark, data_dir, "provider_responses"))
+    return payloads.field_census(read_responses(spark, data_dir))
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages arrive, hour by hour, against a ten-minute limit."""
-    return messages.late_message_report(read_input(spark, data_dir, "weather_messages"))
+    return messages.late_message_report(read_messages(spark, data_dir))
 
 
 def reconcile_stream_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message feed beside the stored readings, per city and hour."""
-    retained = read_input(spark, data_dir, "weather_messages")
+    retained = read_messages(spark, data_dir)
     return messages.reconcile_with_store(retained, read_observations(spark, data_dir))
 
 
+def reconcile_archive_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived days that a refresh from the stored readings would overwrite, and with what."""
+    observations = read_observations(spark, data_dir)
+    return audits.reconcile_archive(read_archive(spark, data_dir), observations)
+
+
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of more than two hours in each place's series, as a work list for backfills."""
     return series.observation_gaps(read_observations(spark, data_dir))

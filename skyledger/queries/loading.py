@@ -8,7 +8,7 @@ from skyledger.queries.parameters import CLOCK
 from skyledger.schemas import MESSAGE, PLACE
 from skyledger.session import work_folder
 from skyledger.sources import tables
-from skyledger.sources.inputs import read_input, read_observations
+from skyledger.sources.inputs import read_input, read_messages, read_observations, read_responses
 from skyledger.sources.provider import RecordedProvider
 from skyledger.sources.warehouse import Warehouse, read_table
 
@@ -23,12 +23,12 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, typed reading for each usable provider reply."""
-    return payloads.flatten_payloads(read_input(spark, data_dir, "provider_responses"))
+    return payloads.flatten_payloads(read_responses(spark, data_dir))
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the replies that give no reading, and list each with its reason."""
-    rejected = payloads.rejected_payloads(read_input(spark, data_dir, "provider_responses"))
+    rejected = payloads.rejected_payloads(read_responses(spark, data_dir))
     store = Warehouse(spark, work_folder(spark, "quarantine"))
     quarantined = store.append(tables.REJECTED_RESPONSES, rejected)
     store.publish()
@@ -42,16 +42,21 @@ def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select(*given, "temperature_f", "is_daytime", "temp_category")
 
 
+def backfill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the backfill: whether each record would be stored, quarantined or blocked."""
+    return records.load_outcomes(read_input(spark, data_dir, "fetched_records"))
+
+
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic as six typed fields, null where they cannot be read."""
-    parsed = messages.parse_messages(read_input(spark, data_dir, "weather_messages"))
+    parsed = messages.parse_messages(read_messages(spark, data_dir))
     return parsed.select("shard", "msg_offset", *MESSAGE.names)
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after loading every hourly run into an empty warehouse."""
     target = work_folder(spark, "ingest")
-    ingest.ingest(read_input(spark, data_dir, "provider_responses"), target, CLOCK)
+    ingest.ingest(read_responses(spark, data_dir), target, CLOCK)
     return read_table(spark, target, tables.OBSERVATIONS)
 
 
@@ -59,7 +64,7 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rollup of the dates touched by loading the runs on top of the stored readings."""
     target = work_folder(spark, "ingest")
     ingest.append_observations(read_observations(spark, data_dir), target)
-    ingest.ingest(read_input(spark, data_dir, "provider_responses"), target, CLOCK)
+    ingest.ingest(read_responses(spark, data_dir), target, CLOCK)
     return read_table(spark, target, tables.HOURLY_ROLLUP).drop("created_at")
 
 

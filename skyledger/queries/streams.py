@@ -4,13 +4,17 @@ Jobs that depend on the order of arrival get a replay in that order. The others
 files as they are.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.messages import busy_cities
 from skyledger.queries.parameters import CLOCK
-from skyledger.session import work_folder
-from skyledger.sources.inputs import read_input
+from skyledger.session import side_by_side, work_folder
+from skyledger.sources.inputs import read_archive, read_input
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot
-from skyledger.streaming.sinks import FolderLog, Run
+from skyledger.streaming.run import Run
+from skyledger.streaming.sinks import FolderLog
 from skyledger.streaming.sources import read_files, replay_in_order
 
 
@@ -25,7 +29,7 @@ def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute averages per city by event time, of messages at most ten minutes late."""
     sink, run = _fresh_run(spark, "windows")
-    averages.start_window_averages(_messages(spark, data_dir), sink, run).awaitTermination()
+    averages.start_window_averages(_replay(spark, data_dir), sink, run).awaitTermination()
     return averages.read_window_averages(spark, sink)
 
 
@@ -48,22 +52,22 @@ def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading once, without its resends."""
     sink, run = _fresh_run(spark, "distinct")
-    landing.start_deduplication(_messages(spark, data_dir), sink, run).awaitTermination()
+    landing.start_deduplication(_replay(spark, data_dir), sink, run).awaitTermination()
     return landing.read_deduplicated(spark, sink)
 
 
 def stream_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each time that a city's temperature moved into another band."""
     sink, run = _fresh_run(spark, "bands")
-    alerts.start_category_changes(_messages(spark, data_dir), sink, run).awaitTermination()
+    alerts.start_category_changes(_replay(spark, data_dir), sink, run).awaitTermination()
     return alerts.read_category_changes(spark, sink)
 
 
 def stream_departure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live temperature six degrees or more from the city's monthly normal."""
-    sink, run = _fresh_run(spark, "departures")
+    sink, run = _fresh_run(spark, "departures", _busy_cities(spark, data_dir))
     messages = read_files(spark, data_dir, "weather_messages")
-    archive = read_input(spark, data_dir, "weather_history")
+    archive = read_archive(spark, data_dir)
     alerts.start_departure_alerts(messages, archive, sink, run).awaitTermination()
     return alerts.read_departure_alerts(spark, sink)
 
@@ -71,26 +75,30 @@ def stream_departure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each city's feed was alive, so that outages show between them."""
     sink, run = _fresh_run(spark, "sessions")
-    sessions.start_sessions(_messages(spark, data_dir), sink, run).awaitTermination()
+    sessions.start_sessions(_replay(spark, data_dir), sink, run).awaitTermination()
     return sessions.read_sessions(spark, sink, run)
 
 
 def stream_match_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled reading paired with the messages measured within five minutes of it."""
-    sink, run = _fresh_run(spark, "matches")
-    polls = _replay(spark, data_dir, "provider_responses", "fetched_at")
-    matching.start_matching(polls, _messages(spark, data_dir), sink, run).awaitTermination()
+    sink, run = _fresh_run(spark, "matches", _busy_cities(spark, data_dir))
+    polls, messages = side_by_side(
+        spark,
+        lambda: _replay(spark, data_dir, "provider_responses"),
+        lambda: _replay(spark, data_dir),
+    )
+    matching.start_matching(polls, messages, sink, run).awaitTermination()
     return matching.read_matches(spark, sink)
 
 
-def _fresh_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
+def _fresh_run(spark: SparkSession, purpose: str, busy: Collection[str] = ()) -> tuple[str, Run]:
     folder = work_folder(spark, purpose)
-    return f"{folder}/sink", Run(f"{folder}/checkpoint")
+    return f"{folder}/sink", Run(f"{folder}/checkpoint", busy_cities=busy)
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _replay(spark, data_dir, "weather_messages", "arrived_at")
+def _busy_cities(spark: SparkSession, data_dir: str) -> list[str]:
+    return busy_cities(read_input(spark, data_dir, "weather_messages"))
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, arrival: str) -> DataFrame:
-    return replay_in_order(read_input(spark, data_dir, name), arrival, work_folder(spark, "replay"))
+def _replay(spark: SparkSession, data_dir: str, name: str = "weather_messages") -> DataFrame:
+    return replay_in_order(spark, data_dir, name, work_folder(spark, "replay"))

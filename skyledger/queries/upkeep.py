@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import messages, rollups
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans import aggregates, ingest, models, upkeep
 from skyledger.queries.parameters import CLOCK, LAST_DAILY_BUILD
 from skyledger.schemas import OBSERVATION, READING_KEY
 from skyledger.session import work_folder
 from skyledger.sources import tables
-from skyledger.sources.inputs import read_input, read_observations
+from skyledger.sources.inputs import (
+    read_archive,
+    read_input,
+    read_messages,
+    read_observations,
+    read_responses,
+)
 from skyledger.sources.warehouse import Warehouse, read_table
 
 
@@ -59,14 +66,14 @@ def merge_hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-term archive after upserting every day that has readings."""
     target = work_folder(spark, "archive")
-    aggregates.import_archive(read_input(spark, data_dir, "weather_history"), target)
+    aggregates.import_archive(read_archive(spark, data_dir), target)
     aggregates.refresh_daily_archive(read_observations(spark, data_dir), target, CLOCK)
     return read_table(spark, target, tables.ARCHIVE)
 
 
 def running_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of running averages, rebuilt from retained messages with one batch per hour."""
-    history = messages.running_average_history(read_input(spark, data_dir, "weather_messages"))
+    history = messages.running_average_history(read_messages(spark, data_dir))
     store = Warehouse(spark, work_folder(spark, "averages"))
     store.replace(tables.AVERAGE_HISTORY, history)
     store.publish()
@@ -91,10 +98,11 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after upserting fetched readings, with what happened to each row."""
     target = work_folder(spark, "merged")
     upkeep.deduplicate_observations(read_observations(spark, data_dir), target)
-    changes = upkeep.merge_readings(read_input(spark, data_dir, "provider_responses"), target)
+    changes = upkeep.merge_readings(read_responses(spark, data_dir), target)
+    actions = broadcast_if_small(changes.select(*READING_KEY, "action"))
     return (
         read_table(spark, target, tables.OBSERVATIONS)
-        .join(changes.select(*READING_KEY, "action"), list(READING_KEY), "left")
+        .join(actions, list(READING_KEY), "left")
         .fillna({"action": "kept"})
         .select(*OBSERVATION.names, "action")
     )

@@ -14,6 +14,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything is at the folder's own path."""
+        return self._fs.exists(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._child(name))

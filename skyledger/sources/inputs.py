@@ -48,12 +48,45 @@ def read_observations(spark: SparkSession, source: str, **options: str) -> DataF
     return read_input(spark, source, tables.OBSERVATIONS.name, **options)
 
 
+def read_archive(spark: SparkSession, source: str, **options: str) -> DataFrame:
+    """Read the daily archive."""
+    return read_input(spark, source, tables.ARCHIVE.name, **options)
+
+
+def read_responses(spark: SparkSession, source: str, **options: str) -> DataFrame:
+    """Read the provider's replies, ready to be decoded."""
+    return on_all_cores(read_input(spark, source, tables.RESPONSES.name, **options))
+
+
+def read_messages(spark: SparkSession, source: str, **options: str) -> DataFrame:
+    """Read the retained messages, ready to be decoded."""
+    return on_all_cores(read_input(spark, source, "weather_messages", **options))
+
+
+def on_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits. A large input is left as it is.
+
+    JSON compresses so well that one small split can hold a great deal of parsing. A stream cannot
+    be measured, so it is judged by `like`, a scan of the files that are there at its start.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores) if 0 < splits < cores else scan
+
+
 def is_warehouse(spark: SparkSession, path: str) -> bool:
     """Whether a job has published tables under `path`."""
     return Folder(spark, path).has(MANIFESTS)
 
 
 def parquet_path(spark: SparkSession, source: str, name: str) -> str:
-    """`<name>.parquet` inside `source` if it is there, else `source` itself."""
+    """`<name>.parquet` inside `source` if it is there, else `source` itself.
+
+    A folder of other inputs is refused: read with this input's schema it would give rows of nulls.
+    """
     folder = Folder(spark, source)
-    return f"{folder.path}/{name}.parquet" if folder.has(f"{name}.parquet") else folder.path
+    if folder.has(f"{name}.parquet"):
+        return f"{folder.path}/{name}.parquet"
+    if folder.has(MANIFESTS) or any(folder.has(f"{other}.parquet") for other in SCHEMAS):
+        raise FileNotFoundError(f"{source} holds other tables, but not {name}.")
+    return folder.path

@@ -1,13 +1,14 @@
 """The tables that the jobs keep, and how each is split and sorted."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from skyledger import schemas
-from skyledger.functions.times import month_key, utc_date
+from skyledger.functions.times import HOUR, month_key, time_bucket, utc_date
 from skyledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from skyledger.sources.warehouse import Table
 
@@ -42,6 +43,8 @@ DAILY_FACT = Table(
     "daily_fact", schemas.DAILY_FACT, "month", lambda: month_key("date"), ["city", "date"]
 )
 
+LATEST_FACT = replace(DAILY_FACT, name="latest_fact")
+
 RESPONSES = Table(
     "provider_responses",
     struct(schemas.RESPONSE, request_key=STRING, outcome=STRING),
@@ -92,6 +95,21 @@ AVERAGE_HISTORY = Table(
     ["city", "batch_hour"],
 )
 
+# Split by hour, so that a micro-batch touches little more than the windows that are still open.
+WINDOW_AVERAGES = Table(
+    "window_averages",
+    struct(
+        city=STRING,
+        window_start=TIMESTAMP,
+        messages=LONG,
+        avg_temperature=DOUBLE,
+        avg_humidity=DOUBLE,
+        avg_wind_speed=DOUBLE,
+    ),
+    "epoch_hour",
+    lambda: time_bucket("window_start", HOUR).cast("int"),
+)
+
 BY_NAME = {
     table.name: table
     for table in (
@@ -99,6 +117,7 @@ BY_NAME = {
         HOURLY_ROLLUP,
         ARCHIVE,
         DAILY_FACT,
+        LATEST_FACT,
         RESPONSES,
         RUN_VERDICTS,
         BATCH_VERDICTS,
@@ -106,5 +125,6 @@ BY_NAME = {
         REJECTED_RECORDS,
         STAGING_TESTS,
         AVERAGE_HISTORY,
+        WINDOW_AVERAGES,
     )
 }

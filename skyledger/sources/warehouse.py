@@ -17,14 +17,18 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import INT, STRING, conform, struct
-from skyledger.session import checkpoint, configure
+from skyledger.session import configure
 from skyledger.sources.files import Folder
 
 MANIFESTS = "_manifests"
 
+_NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,6 +44,19 @@ class Table:
         """The partitions that `rows` fall in. They are periods of time, so there are few."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's columns, dealt out so that tasks write few and even files."""
+        rows = conform(rows, self.schema).withColumn(self.partition, self.partition_value())
+        if not self.sort_by:
+            return rows.hint("rebalance", self.partition)
+        # Ranges give each file its own keys and cut a busy month or city into even parts. The
+        # task that a row comes from is the last key, so that a flood of copies is cut as well.
+        return (
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(self.partition, *self.sort_by, "_origin")
+            .drop("_origin")
+        )
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another job published first. This one changed nothing and can be run again."""
@@ -49,7 +66,7 @@ class Warehouse:
     """The tables under `root` as last published, plus this object's own unpublished changes.
 
     `marks` holds small JSON values, such as how far a job has got, that are published together
-    with the tables.
+    with the tables. Steps that run side by side may share one object if their tables differ.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -94,10 +111,10 @@ class Warehouse:
         """The folder under which all of a table's files lie."""
         return f"{self.root}/{table.name}"
 
-    def live_files(self, table: Table) -> str:
+    def live_files(self, table: Table, partitions: Collection[int] | None = None) -> str:
         """A glob pattern for the table as it is now, for readers that take a single path."""
-        folders = self.folders(table)
-        return f"{self.location(table)}/" + ("{%s}" % ",".join(folders) if folders else "empty")
+        folders = ",".join(self.folders(table, partitions))
+        return f"{self.location(table)}/" + (f"{{{folders}}}" if folders else "empty")
 
     def appended_files(self, table: Table) -> str:
         """A glob pattern for new rows only, so that a stream does not take rewrites for inserts."""
@@ -105,30 +122,34 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, creating the table if it is absent. Returns them as written."""
-        added = self._write(table, rows, "append")
-        self._folders[table.name] = self.folders(table) + added
-        return self._scan(table, added)
+        return self._scan(table, self._write(table, table.arrange(rows), "append"))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
         """Put `rows` in place of some partitions, or of the table. Returns them as written."""
-        added = self._write(table, rows, "rewrite")
-        self.drop(table, self.partitions(table) if partitions is None else partitions)
-        self._folders[table.name] += added
-        return self._scan(table, added)
-
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put `rows` in place of those with the same `key`, rewriting only their partitions."""
-        rows = conform(rows, table.schema)
-        if not self.folders(table):
-            self.replace(table, rows)
-            return
-        rows = checkpoint(rows)
-        touched = table.partitions_of(rows)
-        if touched:
-            others = self.read(table, touched).join(rows, list(key), "left_anti")
-            self.replace(table, rows.unionByName(others.drop(table.partition)), touched)
+        superseded = self.folders(table, partitions)
+        return self._scan(table, self._write(table, table.arrange(rows), "rewrite", superseded))
+
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Put `rows` in place of those with the same `key`. Returns them as written.
+
+        Only folders that hold such a key are rewritten, with no shuffle if the keys are few.
+        """
+        earlier = self.folders(table)
+        added = self._write(table, table.arrange(rows), "append")
+        touched = set(map(_partition, added))
+        written = self._scan(table, added)
+        if candidates := [folder for folder in earlier if _partition(folder) in touched]:
+            self._remove_keys(table, candidates, written.select(*key))
+        return written
+
+    def remove(self, table: Table, unwanted: Column, partitions: Collection[int]) -> None:
+        """Take the `unwanted` rows out of some partitions, rewriting only folders that hold any."""
+        candidates = self.folders(table, partitions)
+        if affected := self._holding(table, candidates, lambda rows: rows.where(unwanted)):
+            others = self._scan(table, affected).where(~unwanted.eqNullSafe(True))
+            self._write(table, others, "rewrite", affected)
 
     def drop(self, table: Table, partitions: Collection[int]) -> None:
         """Take whole partitions out of the table without reading them."""
@@ -136,30 +157,54 @@ class Warehouse:
             folder for folder in self.folders(table) if _partition(folder) not in partitions
         ]
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> list[str]:
-        rows = conform(rows, table.schema).withColumn(table.partition, table.partition_value())
-        if table.sort_by:
-            # Ranges cut a busy month or city into even parts, and give each file its own keys.
-            order = [table.partition, *table.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", table.partition)
+    def _remove_keys(self, table: Table, candidates: Sequence[str], keys: DataFrame) -> None:
+        few = fits_broadcast(keys)
+
+        def join(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(F.broadcast(keys) if few else keys, keys.columns, how)
+
+        if affected := self._holding(table, candidates, lambda rows: join(rows, "left_semi")):
+            others = join(self._scan(table, affected), "left_anti")
+            self._write(table, others if few else table.arrange(others), "rewrite", affected)
+
+    def _holding(
+        self, table: Table, folders: Sequence[str], pick: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """Those of `folders` in which `pick` finds a row."""
+        if not folders:
+            return []
+        found = pick(self._scan_with_write(table, folders)).select("write", table.partition)
+        names = [f"write={write}/{table.partition}={n}" for write, n in found.distinct().collect()]
+        return sorted(names)
+
+    def _write(
+        self, table: Table, rows: DataFrame, kind: str, superseded: Collection[str] = ()
+    ) -> list[str]:
+        """Write `rows` to new folders that take the place of `superseded`. Returns the new ones."""
         write = f"write={kind}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(table.partition).parquet(f"{self.location(table)}/{write}")
-        return self._written(table, write)
+        ordered = rows.sortWithinPartitions(table.partition, *table.sort_by)
+        ordered.write.partitionBy(table.partition).parquet(f"{self.location(table)}/{write}")
+        added = self._written(table, write)
+        if any(folder.endswith(_NULL_PARTITION) for folder in added):
+            raise ValueError(f"{table.name} cannot hold rows whose {table.partition} is unknown.")
+        gone = set(superseded)
+        self._folders[table.name] = [f for f in self.folders(table) if f not in gone] + added
+        return added
 
     def _written(self, table: Table, write: str) -> list[str]:
         folder = Folder(self.spark, f"{self.location(table)}/{write}")
         return [f"{write}/{name}" for name in folder.names(f"{table.partition}=*")]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return self._scan_with_write(table, folders).drop("write")
+
+    def _scan_with_write(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = struct(table.schema, write=STRING, **{table.partition: INT})
         reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0).drop("write")
+            return reader.parquet().limit(0)
         base = self.location(table)
-        paths = [f"{base}/{folder}" for folder in folders]
-        return reader.option("basePath", base).parquet(*paths).drop("write")
+        return reader.option("basePath", base).parquet(*[f"{base}/{name}" for name in folders])
 
 
 def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:

@@ -1,5 +1,7 @@
 """Events raised from the message stream: changes of band, and departures from the normal."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,13 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions import times, weather
 from skyledger.operators.climate import monthly_normals
 from skyledger.operators.messages import parse_messages
-from skyledger.operators.skew import running_totals
+from skyledger.operators.scans import running_totals
+from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from skyledger.session import checkpoint, work_folder
-from skyledger.streaming.sinks import FolderLog, Run
+from skyledger.session import cached, side_by_side, work_folder
+from skyledger.streaming.run import Run
+from skyledger.streaming.sinks import FolderLog
+
+# A busy city's messages in one batch are scanned in parts that took this long to arrive.
+ARRIVAL_BUCKET = timedelta(seconds=10)
 
-# A busy city's messages in one batch are scanned in parts this many seconds of arrival long.
-ARRIVAL_BUCKET_SECONDS = 600
+BAND_CHANGE = struct(
+    city=STRING, changed_at=TIMESTAMP, from_category=STRING, to_category=STRING, temperature=DOUBLE
+)
 
 DEPARTURE = struct(
     shard=LONG,
@@ -51,19 +59,24 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(batch)
-        if batch_id > 0:
-            carried = bands.read_batch(batch.sparkSession, batch_id - 1)
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-        events.write(_band_changes(rows), batch_id)
-        bands.write(rows.groupBy("city").agg(F.max("lead").alias("lead")), batch_id)
+        spark = batch.sparkSession
+        with cached(batch) as rows:
+            if batch_id > 0:
+                carried = bands.read_batch(spark, kept.select("city", "lead").schema, batch_id - 1)
+                rows = rows.unionByName(carried, allowMissingColumns=True)
+            leads = rows.groupBy("city").agg(F.max("lead").alias("lead"))
+            side_by_side(
+                spark,
+                lambda: events.write(_band_changes(rows), batch_id),
+                lambda: bands.write(leads, batch_id),
+            )
 
     return run.each_batch(kept, write)
 
 
 def read_category_changes(spark: SparkSession, target: str) -> DataFrame:
     """The changes of band so far."""
-    return FolderLog(f"{target}/events").read(spark).drop("batch_id")
+    return FolderLog(f"{target}/events").read(spark, BAND_CHANGE).drop("batch_id")
 
 
 def _band_changes(rows: DataFrame) -> DataFrame:
@@ -71,7 +84,7 @@ def _band_changes(rows: DataFrame) -> DataFrame:
     swept = running_totals(
         rows,
         keys=["city"],
-        bucket=times.floor_div(F.unix_seconds("arrived_at"), ARRIVAL_BUCKET_SECONDS),
+        bucket=times.time_bucket("arrived_at", ARRIVAL_BUCKET),
         order=["arrived_at", "shard", "msg_offset"],
         totals={"lead": F.max},
     )
@@ -91,19 +104,23 @@ def start_departure_alerts(
 ) -> StreamingQuery:
     """Append every message that is `degrees` or more off its city's normal for the month.
 
-    The normals are worked out once per start. They are written out so that Spark knows their size
-    and broadcasts them only if they are small.
+    The normals are worked out once per start, and written out for all batches to read.
     """
     spark = messages.sparkSession
     normals, folder = monthly_normals(archive), work_folder(spark, "normals")
     normals.write.parquet(folder)
-    alerts = (
-        parse_messages(messages)
-        .withColumn("month_of_year", F.month(times.utc_date("timestamp")))
-        .join(spark.read.schema(normals.schema).parquet(folder), ["city", "month_of_year"])
-        .withColumn("departure", F.col("temperature") - F.col("normal_temp"))
-        .where(F.abs("departure") >= degrees)
-    )
+    normals = spark.read.schema(normals.schema).parquet(folder)
+
+    key = ["city", "month_of_year"]
+    live = parse_messages(messages).withColumn(key[1], F.month(times.utc_date("timestamp")))
+    if fits_broadcast(normals):
+        paired = live.join(F.broadcast(normals), key)
+    else:
+        paired = live.withColumn("part", run.message_part()).join(
+            normals.withColumn("part", run.every_part()), [*key, "part"]
+        )
+    departure = F.col("temperature") - F.col("normal_temp")
+    alerts = paired.withColumn("departure", departure).where(F.abs(departure) >= degrees)
     return run.append(alerts.select(*DEPARTURE.names), target)
 
 

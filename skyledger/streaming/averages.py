@@ -9,31 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions import times
 from skyledger.operators.messages import LATENESS, averages, parse_messages
 from skyledger.operators.newest import keep_greatest
-from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.streaming.event_time import timely
-from skyledger.streaming.sinks import ChangeLog, Run, interval
+from skyledger.schemas import DOUBLE, STRING, struct
+from skyledger.sources.tables import WINDOW_AVERAGES
+from skyledger.sources.warehouse import Warehouse, read_table
+from skyledger.streaming.run import Run, interval
+from skyledger.streaming.sinks import ChangeLog
 
 WINDOW = timedelta(minutes=10)
 
-# Split by hour, so that a batch rewrites little more than the windows that are still open.
-WINDOWS = Table(
-    "window_averages",
-    struct(
-        city=STRING,
-        window_start=TIMESTAMP,
-        messages=LONG,
-        avg_temperature=DOUBLE,
-        avg_humidity=DOUBLE,
-        avg_wind_speed=DOUBLE,
-    ),
-    "epoch_hour",
-    lambda: times.time_bucket("window_start", times.HOUR).cast("int"),
-)
+AVERAGES = struct(city=STRING, avg_temperature=DOUBLE, avg_humidity=DOUBLE, avg_wind_speed=DOUBLE)
 
 
 def running_averages(messages: DataFrame) -> DataFrame:
-    """Each city's means over all its messages, however late. Those without a city share a row."""
+    """Each city's means over all its messages. Those without a city share a row.
+
+    There is no watermark: no message is too late to count, and a city's sums are never done with.
+    """
     return parse_messages(messages).groupBy("city").agg(*averages())
 
 
@@ -44,7 +35,7 @@ def start_running_averages(messages: DataFrame, log: ChangeLog, run: Run) -> Str
 
 def read_running_averages(spark: SparkSession, log: ChangeLog) -> DataFrame:
     """Each city's last entry in the log."""
-    return keep_greatest(log.read(spark), ["city"], ["batch_id"]).drop("batch_id")
+    return keep_greatest(log.read(spark, AVERAGES), ["city"], ["batch_id"]).drop("batch_id")
 
 
 def start_window_averages(
@@ -56,7 +47,7 @@ def start_window_averages(
 ) -> StreamingQuery:
     """Upsert means per city and window of event time. Messages beyond `lateness` do not count."""
     windows = (
-        timely(parse_messages(messages), lateness)
+        run.timely(parse_messages(messages), lateness)
         .groupBy("city", F.window("timestamp", interval(width)))
         .agg(F.count("*").alias("messages"), *averages())
         .withColumn("window_start", F.col("window.start"))
@@ -64,7 +55,7 @@ def start_window_averages(
 
     def upsert(changed: DataFrame, _: int) -> None:
         store = Warehouse(changed.sparkSession, target)
-        store.upsert(WINDOWS, changed, ["city", "window_start"])
+        store.upsert(WINDOW_AVERAGES, changed, ["city", "window_start"])
         store.publish()
 
     return run.each_batch(windows, upsert, "update")
@@ -72,4 +63,4 @@ def start_window_averages(
 
 def read_window_averages(spark: SparkSession, target: str) -> DataFrame:
     """All windows so far, open ones included."""
-    return Warehouse(spark, target).read(WINDOWS).drop(WINDOWS.partition)
+    return read_table(spark, target, WINDOW_AVERAGES)

@@ -10,8 +10,7 @@ from skyledger.functions import times
 from skyledger.operators import quality
 from skyledger.operators.messages import parse_messages
 from skyledger.schemas import INT, MESSAGE, RAW_MESSAGE, STRING, struct
-from skyledger.streaming.event_time import timely
-from skyledger.streaming.sinks import Run
+from skyledger.streaming.run import Run
 
 MESSAGE_RULES = (*quality.INGEST_RULES, quality.NotNull("timestamp"))
 RESEND_LIMIT = timedelta(hours=2)
@@ -22,7 +21,7 @@ _SORTED_MESSAGES = struct([*RAW_MESSAGE, *MESSAGE], reason=STRING, status=STRING
 def start_landing(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
     """Land valid messages by month, and quarantine the others with their bytes and a reason.
 
-    Both go to one table split by `status`, so a single commit puts each message on exactly one side.
+    Both go to one table split by `status`, so one commit puts each message on exactly one side.
     """
     valid = F.col("reason").isNull()
     filed_under = F.when(valid, F.col("timestamp")).otherwise(F.col("arrived_at"))
@@ -54,7 +53,7 @@ def start_deduplication(
     messages: DataFrame, target: str, run: Run, limit: timedelta = RESEND_LIMIT
 ) -> StreamingQuery:
     """Append each reading once, however often and in whatever layout it is sent within `limit`."""
-    readings = timely(parse_messages(messages), limit).select(*MESSAGE.names)
+    readings = run.timely(parse_messages(messages), limit).select(*MESSAGE.names)
     return run.append(readings.dropDuplicates(), target)
 
 

@@ -1,6 +1,5 @@
 """Cross-checking the two live feeds against each other."""
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,11 @@ from skyledger.functions import times
 from skyledger.operators.messages import parse_messages
 from skyledger.operators.payloads import usable_responses
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from skyledger.streaming.event_time import timely
-from skyledger.streaming.sinks import Run
+from skyledger.streaming.run import Run
 
 TOLERANCE = timedelta(minutes=5)
 LATENESS = timedelta(hours=2)
-BUSY_CITY_PARTS = 64
+SLOT = timedelta(minutes=30)
 
 MATCH = struct(
     response_id=LONG,
@@ -36,38 +34,32 @@ def start_matching(
     run: Run,
     tolerance: timedelta = TOLERANCE,
     lateness: timedelta = LATENESS,
-    busy_cities: Collection[str] = (),
 ) -> StreamingQuery:
     """Pair each polled reading with its city's messages that are within `tolerance` of it.
 
     The join is keyed by city and slot of time, so a poll meets only the messages around it and a
-    city's state is spread over tasks. The messages of `busy_cities` are spread further within a
-    slot; that list must stay the same for as long as the checkpoint is used.
+    city's state is spread over tasks. The run's busy cities are spread further within a slot.
     """
-    slot = 2 * tolerance
     poll_time = F.col("poll_time")
     earliest, latest = poll_time - tolerance, poll_time + tolerance
-    slots = F.sequence(times.time_bucket(earliest, slot), times.time_bucket(latest, slot))
-    parts = F.when(F.col("city").isin(*busy_cities), BUSY_CITY_PARTS).otherwise(1)
+    slots = F.sequence(times.time_bucket(earliest, SLOT), times.time_bucket(latest, SLOT))
 
     polled = usable_responses(responses).withColumnRenamed("timestamp", "poll_time")
     polls = (
-        timely(polled, lateness, "poll_time", "fetched_at")
+        run.timely(polled, lateness, "poll_time", "fetched_at")
         .select("response_id", "city", "poll_time", F.col("temperature").alias("polled"))
         .withColumn("slot", F.explode(slots))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", run.every_part())
     )
-    sent = parse_messages(messages).dropna(subset="temperature")
-    readings = timely(
-        sent.withColumnRenamed("timestamp", "message_time"), lateness, "message_time"
-    ).select(
+    sent = parse_messages(messages).withColumnRenamed("timestamp", "message_time")
+    readings = run.timely(sent.dropna(subset="temperature"), lateness, "message_time").select(
         "shard",
         "msg_offset",
         "city",
         "message_time",
         "temperature",
-        times.time_bucket("message_time", slot).alias("slot"),
-        F.pmod(F.hash("shard", "msg_offset"), parts).alias("part"),
+        times.time_bucket("message_time", SLOT).alias("slot"),
+        run.message_part().alias("part"),
     )
 
     # The range is part of the join condition because Spark derives from it what it may forget.

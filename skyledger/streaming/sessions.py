@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.messages import LATENESS, parse_messages
 from skyledger.operators.newest import keep_greatest
 from skyledger.schemas import LONG, STRING, TIMESTAMP, struct
-from skyledger.streaming.event_time import timely
-from skyledger.streaming.sinks import Run, interval
+from skyledger.streaming.run import Run, interval
 
 MAX_SILENCE = timedelta(minutes=30)
 
@@ -26,7 +25,7 @@ def start_sessions(
 ) -> StreamingQuery:
     """Append each session once it is over: when more than `max_silence` has surely followed it."""
     sessions = (
-        timely(parse_messages(messages), lateness)
+        run.timely(parse_messages(messages), lateness)
         .groupBy("city", F.session_window("timestamp", interval(max_silence)))
         .agg(
             F.min("timestamp").alias("started_at"),

@@ -1,59 +1,26 @@
-"""Where streams write. After a stop Spark runs the last batch again, so each sink tolerates that."""
+"""Change logs that streams write. After a stop Spark runs the last batch again, adding nothing."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from skyledger.session import checkpoint
+from skyledger.schemas import LONG, conform, struct
+from skyledger.session import cached
 from skyledger.sources.files import Folder
 
 
-@dataclass(frozen=True)
-class Run:
-    """How a stream runs: where it keeps its progress, and how often it looks for input.
-
-    Without `every` it works off what is there and stops. Starting it again with the same
-    `checkpoint` goes on from where it was.
-    """
-
-    checkpoint: str
-    every: timedelta | None = None
-
-    def append(self, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> StreamingQuery:
-        """Append a stream to a Parquet table, each row exactly once."""
-        return self._writer(rows).partitionBy(*split_by).start(path, format="parquet")
-
-    def each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Hand each micro-batch of a stream, with its number, to `write`."""
-        return self._writer(rows).outputMode(mode).foreachBatch(write).start()
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
-        if self.every is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=interval(self.every))
-
-
-def interval(span: timedelta) -> str:
-    """`span` as the text that watermarks, windows and triggers take."""
-    return f"{span // timedelta(milliseconds=1)} milliseconds"
-
-
 class ChangeLog(Protocol):
     """An append-only table of what each micro-batch changed, with the column `batch_id`."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they are there already."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All entries so far."""
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All entries so far, in the columns of `schema` and `batch_id`."""
 
 
 @dataclass(frozen=True)
@@ -72,12 +39,13 @@ class FolderLog:
         rows.write.parquet(f"{folder.path}/{draft}")
         folder.publish(draft, name)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        paths = [self.path] if Folder(spark, self.path).exists() else []
+        return spark.read.schema(struct(schema, batch_id=LONG)).parquet(*paths)
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+    def read_batch(self, spark: SparkSession, schema: StructType, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others."""
-        return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+        return spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
 
 
 @dataclass(frozen=True)
@@ -94,14 +62,15 @@ class JdbcLog:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        self._append(rows.limit(0))
-        stored = self.read(rows.sparkSession).where(F.col("batch_id") == batch_id)
-        same_key = [rows[name].eqNullSafe(stored[name]) for name in self.key]
-        self._append(checkpoint(rows.join(stored, same_key, "left_anti")))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.options(**self.options).jdbc(self.url, self.table)
+        with cached(rows.withColumn("batch_id", F.lit(batch_id).cast("long"))) as entries:
+            self._append(entries.limit(0))
+            stored = self.read(rows.sparkSession, rows.schema).where(F.col("batch_id") == batch_id)
+            same_key = [entries[name].eqNullSafe(stored[name]) for name in self.key]
+            self._append(entries.join(stored, same_key, "left_anti"))
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        entries = spark.read.options(**self.options).jdbc(self.url, self.table)
+        return conform(entries, struct(schema, batch_id=LONG))
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.options(**self.options).jdbc(self.url, self.table, mode="append")

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import filters, reports
 from skyledger.operators.newest import newest_readings, tie_break
-from skyledger.schemas import OBSERVATION
-from skyledger.streaming.sinks import ChangeLog, Run
+from skyledger.schemas import OBSERVATION, struct
+from skyledger.streaming.run import Run
+from skyledger.streaming.sinks import ChangeLog
 
 # The snapshot's measures, and all that decides between two entries of a city.
 _LOGGED = tie_break(
     OBSERVATION, ["city"], ["timestamp", "ingested_at"], list(reports.SNAPSHOT_NAMES)
 )
+ENTRY = struct(OBSERVATION[name] for name in ("city", *_LOGGED))
 
 
 def start_snapshot(
@@ -31,9 +33,9 @@ def start_snapshot(
 
     # The clock only moves on, so what is stale at the start can be skipped in the files already.
     candidates = filters.trailing(inserts, clock(), reports.FRESHNESS)
-    return run.each_batch(candidates.select("city", *_LOGGED), write)
+    return run.each_batch(candidates.select(*ENTRY.names), write)
 
 
 def read_snapshot(spark: SparkSession, log: ChangeLog) -> DataFrame:
     """One current row per city. An older reading that came later does not displace a newer one."""
-    return reports.as_snapshot(log.read(spark))
+    return reports.as_snapshot(log.read(spark, ENTRY))

@@ -16,6 +16,12 @@ TOPIC = "weather-data"
 BYTES_PER_CORE = 128 * 2**20
 ROWS_PER_CORE = 1_000_000
 
+# The two feeds that carry JSON, and the columns that give the order in which their rows came in.
+ARRIVAL_ORDER = {
+    "weather_messages": ("arrived_at", "shard", "msg_offset"),
+    "provider_responses": ("fetched_at", "response_id"),
+}
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str = TOPIC, **options: str) -> DataFrame:
     """Subscribe to a Kafka topic, by default from its latest offsets. Needs Spark's connector."""
@@ -39,37 +45,43 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def read_files(
-    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_files(spark: SparkSession, source: str, name: str, **options: str) -> DataFrame:
     """Stream the input called `name` from its start, and on as files are added to it.
 
     `source` is a path as `inputs.read_input` takes it. Of a warehouse table only the appended
-    rows are streamed, so that compaction and retention do not look like inserts.
+    rows are streamed, so that compaction and retention do not look like inserts. They are seen as
+    soon as they are written, so a load that stopped and was run again is streamed twice.
     """
+    present = inputs.read_input(spark, source, name)
     if name in tables.BY_NAME and inputs.is_warehouse(spark, source):
         pattern = Warehouse(spark, source).appended_files(tables.BY_NAME[name])
     else:
         # As a pattern the path may also name a single file, which a stream refuses otherwise.
         parent, slash, leaf = inputs.parquet_path(spark, source, name).rpartition("/")
         pattern = f"{parent}{slash}{{{leaf}}}"
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        limit = {"maxBytesPerTrigger": BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    reader = configure(spark).readStream.schema(inputs.SCHEMAS[name])
-    return reader.options(recursiveFileLookup=True, **limit).parquet(pattern)
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        options = {"maxBytesPerTrigger": BYTES_PER_CORE * cores} | options
+    reader = spark.readStream.schema(inputs.SCHEMAS[name])
+    stream = reader.options(recursiveFileLookup=True, **options).parquet(pattern)
+    return inputs.on_all_cores(stream, like=present) if name in ARRIVAL_ORDER else stream
 
 
-def replay_in_order(rows: DataFrame, arrival: str, folder: str, min_batches: int = 2) -> DataFrame:
-    """Stream retained rows in the order of their `arrival` column, through a new `folder`.
+def replay_in_order(
+    spark: SparkSession, source: str, name: str, folder: str, min_batches: int = 2
+) -> DataFrame:
+    """Stream a feed's retained rows in the order in which they arrived, through `folder`.
 
     Jobs with a watermark need this for a table whose files are in no order. The rows are cut into
-    ranges of arrival, one file each, and the stream takes the files oldest first.
+    ranges of arrival, one file each, and the stream takes the files oldest first. A `folder` that
+    is complete is used again, so that a stopped replay can resume from its checkpoint.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = max(min_batches * cores, math.ceil(rows.count() / ROWS_PER_CORE))
-    rows.repartitionByRange(files, arrival).write.parquet(folder)
-    Folder(spark, folder).age_by_name("part-*")
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", cores).parquet(folder)
+    replay, cores = Folder(configure(spark), folder), spark.sparkContext.defaultParallelism
+    if not replay.has(name):
+        rows, draft = inputs.read_input(spark, source, name), replay.draft_name()
+        files = max(min_batches * cores, math.ceil(rows.count() / ROWS_PER_CORE))
+        rows.repartitionByRange(files, *ARRIVAL_ORDER[name]).write.parquet(f"{replay.path}/{draft}")
+        replay.age_by_name(f"{draft}/part-*")
+        replay.publish(draft, name)
+    reader = spark.readStream.schema(inputs.SCHEMAS[name]).option("maxFilesPerTrigger", cores)
+    return reader.parquet(f"{replay.path}/{name}")

@@ -48,12 +48,10 @@ TIME_TEXTS = [
 def tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     stored = _readings(rng)
+    listed = [*PLACES[:9], PLACES[0], ("New", "XA"), (None, "XA"), ("A", None)]
     return {
         "raw_weather": stored,
-        "poll_locations": [
-            {"city": city, "country": country}
-            for city, country, *_ in [*PLACES[:9], PLACES[0], ("New", "XA"), (None, "XA"), ("A", None)]
-        ],
+        "poll_locations": [{"city": city, "country": country} for city, country, *_ in listed],
         "provider_responses": _responses(rng, stored),
         "fetched_records": _records(rng),
         "weather_messages": _messages(rng),
@@ -68,6 +66,7 @@ def _readings(rng: random.Random) -> list[dict]:
     rows = []
     for index, (city, country, latitude, longitude) in enumerate(PLACES):
         place = {"country": country, "latitude": latitude, "longitude": longitude}
+        pauses = [10, 30, 30, 60, 60] + ([120, 130, 420, 480] if index else [])
         for end in ends:
             # Every third place has fallen silent.
             when, measures = end - (200 * index * MINUTE if index % 3 == 2 else 0 * MINUTE), {}
@@ -76,8 +75,9 @@ def _readings(rng: random.Random) -> list[dict]:
                     measures = _measures(rng)
                 for _ in range(rng.choice([1, 1, 1, 1, 2, 3])):
                     rows.append(reading(city, when, **place, **measures, **_trimmings(rng, when)))
-                when -= rng.choice([10, 30, 30, 60, 60, 120, 130, 420, 480][: 9 if index else 5]) * MINUTE
-    return rows + rng.sample(rows, 100)
+                when -= rng.choice(pauses) * MINUTE
+    moved = [reading("Lonely", "2024-01-01", country="", latitude=-33.5 + n % 2) for n in range(3)]
+    return rows + rng.sample(rows, 100) + moved
 
 
 def _measures(rng: random.Random) -> dict:
@@ -215,7 +215,8 @@ def _archive(rng: random.Random) -> list[dict]:
         for on in [day(f"{year}-12-20") + n * DAY for year in (2022, 2023) for n in range(75)]:
             level = rng.choice([-5.0, -0.25, 0.0, 30.0]) if rng.random() < 0.3 else level
             for _ in range(rng.choices([0, 1, 2], [3 if city != CITIES[4] else 40, 20, 3])[0]):
-                extremes = {"min_temp": level - rng.randrange(9), "max_temp": level + rng.randrange(9)}
+                below, above = rng.randrange(9), rng.randrange(9)
+                extremes = {"min_temp": level - below, "max_temp": level + above}
                 revision = {"updated_at": at("2024-06-01") + rng.randrange(2) * DAY}
                 rain = {"days_with_rain": rng.randrange(2)}
                 rows.append(archived(city, on, avg_temp=level, **extremes, **revision, **rain))

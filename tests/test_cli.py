@@ -3,10 +3,14 @@ import json
 import pytest
 
 from skyledger import cli
+from skyledger.queries import plain_sql
+from skyledger.streaming import landing
 from tests import awkward
 from tests.builders import write_tables
+from tests.compare import assert_matches_sql
 
 CLOCK = ("--clock", "2026-02-28T12:30")
+STREAMS = "averages snapshot windows landing distinct sessions bands departures matches".split()
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +28,10 @@ def run(spark, capsys):
 
 
 def test_from_polling_to_reports(run, source, target):
-    imported, own = ("--source", source, "--target", target), ("--source", target, "--target", target)
-    assert {"ok", "no_reply"} < {row["outcome"] for row in run("fetch", *imported, "--provider", source)}
+    imported = ("--source", source, "--target", target)
+    own = ("--source", target, "--target", target)
+    fetched = run("fetch", *imported, "--provider", source)
+    assert {"ok", "no_reply"} < {row["outcome"] for row in fetched}
     (hourly,), (backfilled,) = run("ingest", *own, *CLOCK), run("backfill", *imported, *CLOCK)
     (rewritten,) = run("deduplicate", *own)
     assert rewritten["rows_read"] == hourly["rows_inserted"] + backfilled["rows_inserted"]
@@ -43,7 +49,8 @@ def test_upkeep_of_an_imported_store(run, source, target):
     assert run("expire", "--target", target, *CLOCK)[0]["rows_expired"] > 0
     table = ("--target", target, "--table", "raw_weather")
     assert run("compact", *table) == [{"rewritten": []}]
-    assert [path.rpartition("/")[2] for path in run("unused-folders", *table)] == ["month=202402"]
+    unused = sorted(path.rpartition("/")[2] for path in run("unused-folders", *table))
+    assert unused == ["month=202401", "month=202402"]
 
 
 def test_queries_print_or_export(spark, run, source, target):
@@ -56,9 +63,7 @@ def test_queries_print_or_export(spark, run, source, target):
     assert spark.read.parquet(target).count() > 0
 
 
-@pytest.mark.parametrize(
-    "job", ["averages", "snapshot", "windows", "landing", "distinct", "sessions", "bands", "departures", "matches"]
-)
+@pytest.mark.parametrize("job", STREAMS)
 def test_streams_catch_up_and_stop(run, source, tmp_path, job):
     extra = {"snapshot": CLOCK, "departures": ("--archive", source), "matches": ("--polls", source)}
     paths = ("--sink", str(tmp_path / "sink"), "--checkpoint", str(tmp_path / "checkpoint"))
@@ -66,6 +71,21 @@ def test_streams_catch_up_and_stop(run, source, tmp_path, job):
     assert list((tmp_path / "sink").rglob("*.parquet"))
 
 
+def test_a_replay_can_be_run_again(spark, run, source, tmp_path, target):
+    paths = ("--source", source, "--sink", target, "--checkpoint", str(tmp_path / "checkpoint"))
+    for _ in range(2):
+        run("stream-distinct", *paths, "--replay", "--disorder", "5")
+    distinct = landing.read_deduplicated(spark, target)
+    assert assert_matches_sql(distinct, plain_sql()["stream_deduplicate"], source)
+
+
+def test_options_reach_a_database_sink(spark, run, source, tmp_path, database):
+    paths = ("--source", source, "--sink", database, "--checkpoint", str(tmp_path))
+    run("stream-averages", *paths, "--sink-option", "user=forecasters")
+    logged = spark.read.jdbc(database, "forecasters.weather_realtime_agg").drop("batch_id")
+    assert assert_matches_sql(logged, plain_sql()["stream_running_averages"], source)
+
+
 def test_live_polling_needs_an_access_key(run, source, target, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):

@@ -27,6 +27,11 @@ REASONS = [
     ({"payload": GOOD + GOOD}, "bad_json"),
     ({"payload": GOOD + "}"}, "bad_json"),
     ({"payload": GOOD + ',"more":1'}, "bad_json"),
+    ({"payload": f"{GOOD},{GOOD}"}, "bad_json"),
+    ({"payload": GOOD + "]}"}, "bad_json"),
+    ({"payload": GOOD + '],"more":[1'}, "bad_json"),
+    ({"payload": "7"}, "bad_json"),
+    ({"payload": '""'}, "bad_json"),
     ({"payload": f"[{GOOD}]"}, "bad_json"),
     ({"payload": GOOD.replace('"', "'")}, "bad_json"),
     ({"payload": GOOD.replace("10.0", "NaN")}, "bad_json"),
@@ -37,6 +42,8 @@ REASONS = [
     (changed(dt=None), "bad_field"),
     (changed(dt=1.7e9), "bad_field"),
     (changed(timezone="3600"), "bad_field"),
+    (changed(timezone=10**30), "bad_field"),
+    (changed(main=[{"temp": 1}], coord=""), "bad_field"),
     (changed(weather=[{"description": 1, "icon": "01d"}]), "bad_field"),
     (changed(dt=1_710_070_200_000), "bad_time"),
     (changed(sys={"sunrise": -1, "sunset": 0}), "bad_time"),

@@ -90,7 +90,9 @@ def test_a_mention_is_a_substring_but_rain_is_a_word(spark):
         "Местами Дождь": (False, True),
         "no\train": (True, False),
     }
-    check(spark, lambda x: F.struct(weather.mentions(x), weather.describes_rain(x)), "string", cases)
+    check(
+        spark, lambda x: F.struct(weather.mentions(x), weather.describes_rain(x)), "string", cases
+    )
 
 
 def test_compass_sectors(spark):

@@ -64,7 +64,9 @@ def test_runs_load_once_however_they_are_handed_in(spark, replies, target):
     ]
 
 
-@pytest.mark.parametrize("method, call, loaded", [("append", 3, 0), ("publish", 1, 0), ("publish", 2, 3)])
+@pytest.mark.parametrize(
+    "method, call, loaded", [("append", 3, 0), ("publish", 1, 0), ("publish", 2, 3)]
+)
 def test_a_stopped_ingest_is_finished_by_the_next(spark, replies, target, method, call, loaded):
     with stopped_at(Warehouse, method, call):
         ingest.ingest(replies, target, CLOCK)
@@ -102,4 +104,7 @@ def test_each_record_is_blocked_quarantined_or_stored_exactly_once(spark, target
         (4, "between:pressure"),
     ]
     verdicts = read_table(spark, target, tables.BATCH_VERDICTS)
-    assert tuples(verdicts, "batch_id", "records", "status") == [(1, 4, "passed"), (2, 2, "blocked")]
+    assert tuples(verdicts, "batch_id", "records", "status") == [
+        (1, 4, "passed"),
+        (2, 2, "blocked"),
+    ]

@@ -56,7 +56,8 @@ def test_a_fit_that_is_not_unique_is_null(spark):
             base | {"country": "thin", "humidity": h if number < 29 else 101},
         ]
     fits = tuples(regression.feels_like_model(observations(spark, *rows).repartition(7)))
-    assert [fit[:2] for fit in fits] == [(c, 60) for c in ("collinear", "constant", "exact", "zero")]
+    countries = ("collinear", "constant", "exact", "zero")
+    assert [fit[:2] for fit in fits] == [(country, 60) for country in countries]
     assert fits.pop(2)[2:] == pytest.approx((1, 1, 0, -0.5, 0), abs=1e-6)
     assert [fit[2:] for fit in fits] == [(None,) * 5] * 3
 
@@ -177,11 +178,14 @@ def test_few_distinct_places_give_as_many_clusters_as_possible(spark, distinct):
     assert {pair[-1] for pair in pairs} == set(range(min(distinct, 5)))
 
 
-@pytest.mark.parametrize("measure, error", [("temperature", 12), ("pressure", -70), ("wind_speed", 20)])
+@pytest.mark.parametrize(
+    "measure, error", [("temperature", 12), ("pressure", -70), ("wind_speed", 20)]
+)
 def test_faults_planted_in_held_out_readings_are_found_and_named(stored, measure, error):
     held_out = F.pmod(F.hash("city", "timestamp"), 10) == 0
     models = faults.learn_models(stored.where(~held_out))
-    sound = stored.where(held_out).where("abs(temperature) < 50 AND humidity <= 100 AND pressure > 0")
+    believable = F.expr("abs(temperature) < 50 AND humidity <= 100 AND pressure > 0")
+    sound = stored.where(held_out & believable)
     faulty = sound.withColumn(measure, F.col(measure) + error)
 
     false_alarms = values(faults.fault_scores(sound, models), "likely_fault")
@@ -199,7 +203,8 @@ def test_every_reading_gets_a_fault_score(spark, sample_dir, stored):
     assert scores.query("temperature > 200 or pressure == 0").likely_fault.all()
 
     unlearnable = [reading("Kelvin", temperature=283.25), *[reading("Stuck")] * 50]
-    flags = faults.fault_scores(observations(spark, *unlearnable, reading("Once", at("2024-01-01"))))
+    once = reading("Once", at("2024-01-01"))
+    flags = faults.fault_scores(observations(spark, *unlearnable, once))
     assert set(tuples(flags, "city", "likely_fault")) == {
         ("Kelvin", True),
         ("Once", False),

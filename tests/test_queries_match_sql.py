@@ -2,14 +2,33 @@
 
 import pytest
 
+from skyledger.operators import requests, skew
 from skyledger.queries import named_queries, plain_sql
 from skyledger.sources.inputs import SCHEMAS
 from tests import awkward
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
+from tests.settings import settings
 
 QUERIES, STATEMENTS = named_queries(), plain_sql()
 
+# The queries that work differently once a key is hot or a side is too large to broadcast.
+SIZE_DEPENDENT = [
+    "answer_history_requests",
+    "answer_stats_requests",
+    "duplicate_readings",
+    "former_positions",
+    "incremental_daily_fact",
+    "merge_new_readings",
+    "neighbour_check",
+    "rain_episodes",
+    "refresh_daily_archive",
+    "stream_departure_alerts",
+    "stream_window_averages",
+    "stuck_sensor_runs",
+    "temperature_outliers",
+]
+
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
@@ -35,6 +54,17 @@ def test_awkward_tables(spark, awkward_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_awkward_tables_treated_as_huge(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    # About half of the places have more readings than this, and every city has more messages.
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50 if name.startswith("stream") else 370)
+    monkeypatch.setattr(requests, "HISTORY_REQUESTS_PER_TASK", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = QUERIES[name](spark, awkward_dir)
+        assert assert_matches_sql(result, STATEMENTS[name], awkward_dir) > 0
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()

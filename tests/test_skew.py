@@ -8,23 +8,43 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import find_runs, running_totals, salted_join
+from skyledger.functions.times import time_bucket
+from skyledger.operators import skew
+from skyledger.operators.scans import find_runs, running_totals
 from tests.builders import at, tuples
 
 
 @pytest.fixture(scope="module")
 def facts(spark):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 50)
-    return spark.range(2000).withColumns({"key": key, "value": F.nullif(F.hash("id") % 9, F.lit(0))})
+    value = F.nullif(F.hash("id") % 9, F.lit(0))
+    return spark.range(2000).withColumns({"key": key, "value": value})
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join(spark, facts, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key long, x string")
-    salted = salted_join(facts, lookup, ["key"], ["id"], rows_per_salt=10, how=how)
+    entries = [(0, "a"), (0, "b"), (3, "c"), (None, "d")]
+    lookup = spark.createDataFrame(entries, "key long, x string")
+    salted = skew.salted_join(facts, lookup, ["key"], ["id"], rows_per_salt=10, how=how)
     assert tuples(salted) == tuples(facts.join(lookup, "key", how))
 
 
+def test_only_hot_keys_get_more_parts(facts):
+    parts = skew.parts_per_key(facts, ["key"], rows_per_part=100)
+    split = facts.select("key", parts).where(parts > 1).distinct()
+    assert tuples(split) == [(None, 2), (0, 10)]
+
+
+def test_a_salted_key_meets_its_lookup_rows_of_a_narrower_type(spark, facts):
+    lookup = spark.createDataFrame([(0, "a")], "key int, x string")
+    assert skew.salted_join(facts, lookup, ["key"], ["id"], rows_per_salt=10).count() == 1000
+
+
+def test_what_may_be_broadcast_goes_by_bytes_and_not_by_rows(spark):
+    assert skew.fits_broadcast(spark.range(100_000))
+    assert not skew.fits_broadcast(spark.range(40).select(F.array(F.repeat(F.lit("x"), 2**20))))
+
+
 @pytest.mark.parametrize("width", [1, 64, 5000])
 def test_running_totals(facts, width):
     folds = {"value": F.sum, "id": F.max}
@@ -36,7 +56,8 @@ def test_running_totals(facts, width):
 
 @pytest.mark.parametrize("bucket_minutes", [1, 20, 100_000])
 @pytest.mark.parametrize("max_gap", [None, timedelta(minutes=3)])
-def test_runs_do_not_depend_on_the_bucket(spark, bucket_minutes, max_gap):
+@pytest.mark.parametrize("shortest", [1, 4])
+def test_runs_do_not_depend_on_the_bucket(spark, bucket_minutes, max_gap, shortest):
     rng, rows, runs = random.Random(5), [], []
     for key in "ab":
         when, state = at("1969-12-31 20:00"), 0
@@ -50,8 +71,11 @@ def test_runs_do_not_depend_on_the_bucket(spark, bucket_minutes, max_gap):
             runs[-1].append(rows[-1])
 
     readings = spark.createDataFrame(rows, "key string, timestamp timestamp, s int, peak double")
-    bucket = timedelta(minutes=bucket_minutes)
-    assert tuples(find_runs(readings, ["key"], F.col("s"), max_gap, ["peak"], bucket)) == sorted(
+    bucket = time_bucket("timestamp", timedelta(minutes=bucket_minutes))
+    wanted = F.col("readings") >= shortest
+    found = find_runs(readings, ["key"], bucket, F.col("s"), wanted, max_gap, ["peak"])
+    assert tuples(found) == sorted(
         (keys[0], states[0], moments[0], moments[-1], len(moments), max(peaks))
         for keys, moments, states, peaks in itertools.starmap(zip, runs)
+        if len(moments) >= shortest
     )

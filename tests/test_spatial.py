@@ -11,6 +11,7 @@ from skyledger.queries import named_queries, plain_sql
 from tests.awkward import CLOCK
 from tests.builders import reading, tuples, write_tables
 from tests.compare import assert_matches_sql
+from tests.settings import settings
 
 SPATIAL_QUERIES = [
     "nearby_places",
@@ -27,7 +28,7 @@ def crowded_dir(tmp_path_factory):
     rng = random.Random(6)
 
     def scatter(count, latitude, longitude, spread):
-        offsets = [(rng.uniform(-spread, spread), rng.uniform(-spread, spread)) for _ in range(count)]
+        offsets = [[rng.uniform(-spread, spread) for _ in range(2)] for _ in range(count)]
         return [(latitude + north, (longitude + east + 180) % 360 - 180) for north, east in offsets]
 
     reporting = [
@@ -42,7 +43,8 @@ def crowded_dir(tmp_path_factory):
     # Pairs of crowds whose nearest members are just within, or just beyond, 50 km of each other.
     for pair, apart in enumerate([0.47, 0.48, 0.49, 0.50, 0.51, 0.52]):
         reporting += scatter(15, 0, 30 * pair, 0.03) + scatter(15, 0, 30 * pair + apart, 0.03)
-    silent = [(48.0, 12.5 + 0.6 * hop + 0.001 * hop**2) for hop in range(6)] + scatter(5, -60, 0, 0.1)
+    silent = [(48.0, 12.5 + 0.6 * hop + 0.001 * hop**2) for hop in range(6)]
+    silent += scatter(5, -60, 0, 0.1)
 
     rows = []
     for number, (latitude, longitude) in enumerate(reporting + silent):
@@ -57,6 +59,7 @@ def crowded_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", SPATIAL_QUERIES)
 def test_crowded_places(spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(proximity, "CROWD", 5)
+    monkeypatch.setattr(proximity, "MAX_COMPARISONS", 25)
     result = named_queries()[name](spark, crowded_dir)
     assert assert_matches_sql(result, plain_sql()[name], crowded_dir) > 0
 
@@ -65,11 +68,8 @@ def test_components_of_long_scrambled_chains_that_span_tasks(spark):
     # Each number is linked to the one three below it, and the numbering is then scrambled.
     numbers = spark.range(30_000).select("id", F.xxhash64("id").alias("node"))
     links = numbers.where("id >= 3").select(F.col("node").alias("a"), F.xxhash64(F.col("id") - 3))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         labels = components.connected_components(links.toDF("a", "b"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     chains = numbers.join(labels, "node").groupBy("component")
     sizes = chains.agg(F.collect_set(F.col("id") % 3).alias("chain"), F.count("*").alias("size"))
     assert tuples(sizes, "chain", "size") == [([0], 10_000), ([1], 10_000), ([2], 10_000)]

@@ -8,11 +8,12 @@ import pytest
 
 from skyledger.plans import ingest, upkeep
 from skyledger.queries import plain_sql
-from skyledger.schemas import RAW_MESSAGE
+from skyledger.schemas import RAW_MESSAGE, STRING, struct
 from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
-from skyledger.streaming.sinks import FolderLog, JdbcLog, Run
+from skyledger.streaming.run import Run
+from skyledger.streaming.sinks import FolderLog, JdbcLog
 from tests import awkward
 from tests.builders import (
     arrow_table,
@@ -26,6 +27,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.compare import assert_matches_sql
+from tests.settings import settings
 
 TABLES = awkward.tables(seed=4)
 ARRIVAL_ORDER = {
@@ -40,7 +42,8 @@ class Rig:
 
     def __init__(self, spark, folder: Path):
         self.spark, self.folder = spark, folder
-        self.sink, self.run = str(folder / "sink"), Run(str(folder / "checkpoint"))
+        self.sink = str(folder / "sink")
+        self.run = Run(str(folder / "checkpoint"), busy_cities=["Tessovra"])
         self.log = FolderLog(self.sink)
 
     def arrive(self, name: str, rows: list[dict]) -> None:
@@ -94,7 +97,7 @@ JOBS = {
     ),
     "stream_match_polls": (
         lambda r: matching.start_matching(
-            r.stream("provider_responses"), r.stream(), r.sink, r.run, busy_cities=["Tessovra"]
+            r.stream("provider_responses"), r.stream(), r.sink, r.run
         ),
         lambda r: matching.read_matches(r.spark, r.sink),
     ),
@@ -118,28 +121,32 @@ def archive(spark):
 @pytest.fixture
 def rig(spark, tmp_path):
     # Without closing empty batches, the batch that a test repeats is one that held rows.
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    yield Rig(spark, tmp_path)
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        yield Rig(spark, tmp_path)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_restarts_and_a_repeated_batch_change_nothing(rig, name):
-    start, read = JOBS[name]
+    (start, read), batches = JOBS[name], []
     for part in range(3):
         for table, order in ARRIVAL_ORDER.items():
             rows = sorted(TABLES[table], key=order)
             rig.arrive(table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
         query = start(rig)
         query.awaitTermination()
+        batches += query.recentProgress
         if part == 1:
             rig.forget_last_commit()
 
-    assert [progress.batchId for progress in query.recentProgress] == [1, 2]
-    assert assert_matches_sql(read(rig), plain_sql()[name], write_tables(rig.folder / "all", **TABLES))
+    assert [batch.batchId for batch in batches] == [0, 1, 1, 2]
+    everything = write_tables(rig.folder / "all", **TABLES)
+    assert assert_matches_sql(read(rig), plain_sql()[name], everything)
     if name in WITH_WATERMARK:
-        (state,) = query.lastProgress.stateOperators
-        assert state.numRowsRemoved > 0 and state.numRowsDroppedByWatermark == 0
+        # A file sink skips the repeated batch unread, so that batch does not move the watermark.
+        # State is therefore judged by the batch that follows an uninterrupted one.
+        states = [batch.stateOperators[0] for batch in batches]
+        assert states[1].numRowsRemoved > 0
+        assert [state.numRowsDroppedByWatermark for state in states] == [0] * 4
 
 
 @pytest.mark.parametrize("sink", ["folder", "database"])
@@ -157,7 +164,7 @@ def test_the_change_log_gets_each_batchs_changed_cities_once(spark, rig, databas
         averages.start_running_averages(rig.stream(), log, rig.run).awaitTermination()
         rig.forget_last_commit()
 
-    assert tuples(log.read(spark), "batch_id", "city", "avg_temperature") == [
+    assert tuples(log.read(spark, averages.AVERAGES), "batch_id", "city", "avg_temperature") == [
         (0, None, 0.0),
         (0, "a", 10.0),
         (1, "a", 15.0),
@@ -171,7 +178,7 @@ def test_a_half_written_database_batch_is_completed(spark, database):
     log = JdbcLog(database, "averages")
     log.write(spark.createDataFrame([("a",), (None,)], "city string"), 7)
     log.write(spark.createDataFrame([("a",), ("b",), (None,)], "city string"), 7)
-    assert tuples(log.read(spark)) == [(None, 7), ("a", 7), ("b", 7)]
+    assert tuples(log.read(spark, struct(city=STRING))) == [(None, 7), ("a", 7), ("b", 7)]
 
 
 def test_quarantined_messages_keep_their_bytes(spark, rig):
@@ -208,19 +215,31 @@ def test_a_running_snapshot_follows_appends_and_ignores_rewrites(spark, rig, tar
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(rig.log.read(spark), "temperature") == [1.0, 2.0]
+    assert values(rig.log.read(spark, snapshot.ENTRY), "temperature") == [1.0, 2.0]
     assert values(snapshot.read_snapshot(spark, rig.log), "current_temp") == [1.0]
 
 
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, rig, sample_dir):
     retained, batches = read_input(spark, sample_dir, "weather_messages"), []
-    replay = sources.replay_in_order(retained, "arrived_at", str(rig.folder / "replay"), 4)
+    replay = sources.replay_in_order(spark, sample_dir, "weather_messages", str(rig.folder), 4)
     query = rig.run.each_batch(replay, lambda rows, _: batches.append(values(rows, "arrived_at")))
     query.awaitTermination()
     assert len(batches) == 4
     assert sum(batches, []) == values(retained, "arrived_at")
 
 
+def test_a_lagging_shard_loses_nothing_within_the_allowed_disorder(spark, rig):
+    run = Run(rig.run.checkpoint, disorder=timedelta(hours=1))
+    for shard, time in [(0, "12:50"), (0, "13:00"), (1, "12:05")]:
+        rig.arrive("weather_messages", [message(0, "a", f"2024-01-01 {time}", shard=shard)])
+        averages.start_window_averages(rig.stream(), rig.sink, run).awaitTermination()
+    assert values(averages.read_window_averages(spark, rig.sink), "messages") == [1, 1, 1]
+
+
+def test_a_log_that_no_batch_has_reached_is_empty(spark, rig):
+    assert averages.read_running_averages(spark, rig.log).collect() == []
+
+
 def test_kafka_records_become_raw_messages(spark):
     records = spark.createDataFrame(
         [(None, b"{}", "weather-data", 3, 41, at("2024-01-01"), 1)],

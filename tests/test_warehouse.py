@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import ingest
 from skyledger.schemas import OBSERVATION, READING_KEY
@@ -10,6 +11,7 @@ from skyledger.sources.inputs import read_observations
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.sources.warehouse import ConcurrentUpdate, Warehouse, read_table
 from tests.builders import at, observations, reading, tuples, values, write_tables
+from tests.settings import settings
 
 JANUARY, FEBRUARY = reading("Alder", "2024-01-31 23:59:59"), reading("Alder", "2024-02-01")
 
@@ -54,6 +56,40 @@ def test_an_upsert_rewrites_only_its_partitions_and_removes_no_file(spark, targe
     assert values(earlier_reader, "humidity") == [60] * 3
 
 
+def test_later_changes_rewrite_only_the_folders_that_hold_their_rows(spark, target):
+    store = Warehouse(spark, target)
+    for city in ("Alder", "Birch", "Cedar"):
+        store.append(OBSERVATIONS, observations(spark, JANUARY | {"city": city}))
+    alder, *others = store.folders(OBSERVATIONS)
+
+    corrected = JANUARY | {"city": "Birch", "humidity": 1}
+    store.upsert(OBSERVATIONS, observations(spark, corrected), READING_KEY)
+    store.remove(OBSERVATIONS, F.col("city") == "Cedar", {202401})
+    assert tuples(store.read(OBSERVATIONS), "city", "humidity") == [("Alder", 60), ("Birch", 1)]
+    assert set(store.folders(OBSERVATIONS)) & {alder, *others} == {alder}
+
+
+def test_a_flood_of_copies_is_written_by_many_tasks(spark):
+    copies = spark.range(8000, numPartitions=8).select(
+        *[F.lit(value).alias(name) for name, value in JANUARY.items()]
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = OBSERVATIONS.arrange(copies).groupBy(F.spark_partition_id()).count()
+        assert max(values(sizes, "count")) <= 2000
+
+
+def test_rows_without_a_time_are_refused(spark, target):
+    with pytest.raises(ValueError, match="month is unknown"):
+        ingest.append_observations(observations(spark, JANUARY | {"timestamp": None}), target)
+    assert read_table(spark, target, OBSERVATIONS).isEmpty()
+
+
+def test_a_folder_of_other_tables_is_not_taken_for_the_missing_one(spark, tmp_path):
+    folder = write_tables(tmp_path, poll_locations=[{"city": "Alder", "country": "XA"}])
+    with pytest.raises(FileNotFoundError, match="raw_weather"):
+        read_observations(spark, folder)
+
+
 def test_files_are_sorted_by_city_and_time_and_carry_time_statistics(spark, target):
     rows = [
         reading(f"City {n * 7 % 5}", at("2024-01-20") + timedelta(hours=n * 37 % 500))
