@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import times
 from skyledger.operators import reports
@@ -19,7 +20,7 @@ from skyledger.session import build_session
 from skyledger.sources import tables
 from skyledger.sources.inputs import JDBC_PREFIX, on_all_cores, read_archive, read_input
 from skyledger.sources.provider import LiveProvider, RecordedProvider
-from skyledger.sources.warehouse import Warehouse, read_table
+from skyledger.sources.warehouse import ConcurrentUpdate, Warehouse
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
 from skyledger.streaming.run import DISORDER, Run
 from skyledger.streaming.sinks import ChangeLog, FolderLog, JdbcLog
@@ -205,13 +206,14 @@ def _compact(spark: SparkSession, args: Arguments) -> dict:
 @_command("--target", "--table")
 def _unused_folders(spark: SparkSession, args: Arguments) -> list[str]:
     """List the folders that a table no longer uses."""
-    return Warehouse(spark, args.target).unused_folders(tables.BY_NAME[args.table])
+    return Warehouse.existing(spark, args.target).unused_folders(tables.BY_NAME[args.table])
 
 
 @_command("--target", "--table", *_PRINTING)
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print or export a warehouse table."""
-    return read_table(spark, args.target, tables.BY_NAME[args.table])
+    table = tables.BY_NAME[args.table]
+    return Warehouse.existing(spark, args.target).read(table).drop(table.partition)
 
 
 @_command(*_SOURCE, "--city", "--clock", *_PRINTING)
@@ -253,62 +255,62 @@ def _list_queries(spark: SparkSession, args: Arguments) -> list[dict]:
 
 
 @_command(*_STREAMING, "--sink-option")
-def _stream_averages(spark: SparkSession, args: Arguments) -> None:
+def _stream_averages(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Log each city's running averages."""
     log = _change_log(args, "weather_realtime_agg")
-    averages.start_running_averages(_messages(spark, args), log, _run(args)).awaitTermination()
+    return averages.start_running_averages(_messages(spark, args), log, _run(args))
 
 
 @_command("--source", "--sink", "--sink-option", "--checkpoint", "--every", "--clock")
-def _stream_snapshot(spark: SparkSession, args: Arguments) -> None:
+def _stream_snapshot(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Log each city's current conditions as observations are inserted."""
     inserts = sources.read_files(spark, args.source, "raw_weather")
     log = _change_log(args, "weather_current")
-    snapshot.start_snapshot(inserts, log, _run(args), lambda: _now(args)).awaitTermination()
+    return snapshot.start_snapshot(inserts, log, _run(args), lambda: _now(args))
 
 
 @_command(*_STREAMING, "--disorder")
-def _stream_windows(spark: SparkSession, args: Arguments) -> None:
+def _stream_windows(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Upsert ten-minute averages."""
-    averages.start_window_averages(_messages(spark, args), args.sink, _run(args)).awaitTermination()
+    return averages.start_window_averages(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING)
-def _stream_landing(spark: SparkSession, args: Arguments) -> None:
+def _stream_landing(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Land valid messages and quarantine the rest."""
-    landing.start_landing(_messages(spark, args), args.sink, _run(args)).awaitTermination()
+    return landing.start_landing(_messages(spark, args), args.sink, _run(args))
 
 
-@_command(*_STREAMING, "--disorder")
-def _stream_distinct(spark: SparkSession, args: Arguments) -> None:
+@_command(*_STREAMING, "--disorder", "--busy-city")
+def _stream_distinct(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Append each reading once, without its resends."""
-    landing.start_deduplication(_messages(spark, args), args.sink, _run(args)).awaitTermination()
+    return landing.start_deduplication(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING, "--disorder")
-def _stream_sessions(spark: SparkSession, args: Arguments) -> None:
+def _stream_sessions(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Append the stretches in which each city's feed was alive."""
-    sessions.start_sessions(_messages(spark, args), args.sink, _run(args)).awaitTermination()
+    return sessions.start_sessions(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING)
-def _stream_bands(spark: SparkSession, args: Arguments) -> None:
+def _stream_bands(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Log each change of a city's temperature band."""
-    alerts.start_category_changes(_messages(spark, args), args.sink, _run(args)).awaitTermination()
+    return alerts.start_category_changes(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING, "--archive", "--busy-city")
-def _stream_departures(spark: SparkSession, args: Arguments) -> None:
+def _stream_departures(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Append the temperatures that are far from the monthly normal."""
     messages, archive = _messages(spark, args), read_archive(spark, args.archive)
-    alerts.start_departure_alerts(messages, archive, args.sink, _run(args)).awaitTermination()
+    return alerts.start_departure_alerts(messages, archive, args.sink, _run(args))
 
 
 @_command(*_STREAMING, "--polls", "--disorder", "--busy-city")
-def _stream_matches(spark: SparkSession, args: Arguments) -> None:
+def _stream_matches(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Pair polled readings with the messages around them."""
     polls = _feed(spark, args, args.polls, "provider_responses")
-    matching.start_matching(polls, _messages(spark, args), args.sink, _run(args)).awaitTermination()
+    return matching.start_matching(polls, _messages(spark, args), args.sink, _run(args))
 
 
 def parse(argv: Sequence[str] | None = None) -> Arguments:
@@ -327,6 +329,8 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
 def execute(spark: SparkSession, args: Arguments) -> None:
     """Run a parsed command and print its result as JSON, one line per row."""
     result = args.handler(spark, args)
+    if isinstance(result, StreamingQuery):
+        result = _follow(result)
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
     elif isinstance(result, DataFrame):
@@ -341,7 +345,23 @@ def execute(spark: SparkSession, args: Arguments) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """The entry point of the `skyledger` command."""
     args = parse(argv)
-    execute(build_session(args.master), args)
+    try:
+        execute(build_session(args.master), args)
+    except (FileNotFoundError, ValueError, ConcurrentUpdate) as problem:
+        sys.exit(f"skyledger: {problem}")
+
+
+def _follow(stream: StreamingQuery) -> list[dict]:
+    """Wait for a stream to end, and say what its last batches read."""
+    stream.awaitTermination()
+    return [
+        {
+            "batch_id": batch.batchId,
+            "rows_read": batch.numInputRows,
+            "rows_out_of_order": sum(one.numRowsDroppedByWatermark for one in batch.stateOperators),
+        }
+        for batch in stream.recentProgress
+    ]
 
 
 def _print_rows(rows: DataFrame, count: int) -> None:

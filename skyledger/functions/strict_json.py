@@ -40,15 +40,6 @@ def with_any_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return rows.withColumn(name, F.try_parse_json(_with_end(text))).withColumn(name, body)
 
 
-def computed_once(**columns: Column) -> Column:
-    """Select `columns` so that later filters read their values instead of computing them again.
-
-    A filter is normally pushed below a projection by copying the projected expressions into it,
-    which would parse the same JSON once for each field tested. It stops at a generator.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
-
-
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

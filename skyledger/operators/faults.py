@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import weather
+from skyledger.functions.columns import computed_once
 from skyledger.operators.regression import entry, moments, sweep
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE, READING_KEY
@@ -62,8 +63,7 @@ def learn_models(observations: DataFrame, threshold: float = FAULT_SCORE) -> Dat
 def _fit(observations: DataFrame, trusted: Column) -> DataFrame:
     size = len(MEASURES)
     fits = (
-        observations.withColumn("trusted", trusted)
-        .where("trusted")
+        observations.where(trusted)
         .groupBy(*PLACE)
         .agg(F.count("*").alias("n"), *moments([F.col(name) for name in MEASURES]))
     )
@@ -108,7 +108,6 @@ def _scored(observations: DataFrame, models: DataFrame) -> DataFrame:
         .fillna(usual)
         .withColumns(offsets)
         .withColumns(pulls)
-        .select(
-            *readings.columns, distance.alias("fault_score"), F.greatest(*suspects).alias("worst")
-        )
+        .withColumn("worst", F.greatest(*suspects))
+        .select(*readings.columns, "worst", computed_once(fault_score=distance))
     )

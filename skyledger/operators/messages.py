@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import strict_json, times
+from skyledger.functions.columns import computed_once
 from skyledger.operators import filters, skew
 from skyledger.schemas import MESSAGE_BODY
 
@@ -34,7 +35,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                 "time_text": body["timestamp"].cast("string"),
             }
         )
-        .select(*messages.columns, strict_json.computed_once(**fields))
+        .select(*messages.columns, computed_once(**fields))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import strict_json, times, weather
+from skyledger.functions.columns import computed_once
 from skyledger.operators.newest import keep_greatest
 from skyledger.schemas import PAYLOAD, PLACE, READING, RESPONSE
 
@@ -59,7 +60,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(_any_null(*required.values(), *seconds.values()), "bad_field")
         .when(_any_null(*instants.values()), "bad_time")
     )
-    fields = strict_json.computed_once(
+    fields = computed_once(
         **required,
         **instants,
         wind_direction=F.coalesce(body["wind"]["deg"], F.lit(0)),

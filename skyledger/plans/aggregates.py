@@ -9,27 +9,16 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.operators import filters, rollups
 from skyledger.operators.newest import distinct_days
+from skyledger.plans import staleness
 from skyledger.session import side_by_side
 from skyledger.sources.tables import ARCHIVE, HOURLY_ROLLUP, OBSERVATIONS
 from skyledger.sources.warehouse import Warehouse
 
-STALE_DATES = "stale_dates"
-
-
-def mark_stale(store: Warehouse, changed: DataFrame) -> int:
-    """Note the dates of changed readings, so that their refresh survives a stop.
-
-    Returns the number of those readings.
-    """
-    per_date = dict(changed.groupBy(times.utc_date("timestamp").cast("string")).count().collect())
-    store.marks[STALE_DATES] = sorted({*store.marks.get(STALE_DATES, []), *per_date})
-    return sum(per_date.values())
-
 
 def refresh_stale_dates(spark: SparkSession, target: str, as_of: datetime) -> list[date]:
     """Recompute both aggregates for the dates whose readings changed. Returns those dates."""
     store = Warehouse(spark, target)
-    dates = [date.fromisoformat(text) for text in store.marks.pop(STALE_DATES, [])]
+    dates = staleness.take_stale_dates(store)
     if dates:
         readings = filters.on_dates(store.read(OBSERVATIONS, _months(dates)), dates)
         side_by_side(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
-from skyledger.plans import aggregates
+from skyledger.plans import aggregates, staleness
 from skyledger.schemas import RECORD, RESPONSE
 from skyledger.session import checkpoint, side_by_side
 from skyledger.sources import tables
@@ -95,10 +95,12 @@ def load_records(backlog: DataFrame, target: str, as_of: datetime) -> LoadReport
 def append_observations(observations: DataFrame, target: str) -> int:
     """Add finished observations as they are, as when importing a store. Returns how many.
 
-    The aggregates are not marked stale; rebuild them once the import is complete.
+    The daily table's next update is a full one. The hourly rollup and the archive are left alone;
+    rebuild them once the import is complete.
     """
     store = Warehouse(observations.sparkSession, target)
     written = store.append(tables.OBSERVATIONS, observations)
+    staleness.set_loaded_until(store, None)
     store.publish()
     return written.count()
 
@@ -131,7 +133,7 @@ def _finish(
     """Write both kinds of row, and publish them together with the verdicts."""
     inserted, quarantined, statuses = side_by_side(
         store.spark,
-        lambda: aggregates.mark_stale(store, store.append(tables.OBSERVATIONS, observations)),
+        lambda: staleness.note_changes(store, store.append(tables.OBSERVATIONS, observations)),
         lambda: store.append(quarantine, rejected).count(),
         lambda: verdicts.groupBy("status").count().collect(),
     )

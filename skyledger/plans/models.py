@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.operators import filters, quality, rollups, staging
 from skyledger.operators.skew import broadcast_if_small
+from skyledger.plans import staleness
 from skyledger.schemas import OBSERVATION
 from skyledger.session import checkpoint, side_by_side
 from skyledger.sources import inputs
@@ -22,8 +23,6 @@ STAGING_SOURCE = "source_observations"
 STAGING_VIEW = "stg_weather_current"
 MART_TABLES = {DAILY_FACT.name: "fact_weather_daily", LATEST_FACT.name: "fact_weather_latest"}
 
-LOADED_UNTIL = "daily_fact_loaded_until"
-
 
 @dataclass(frozen=True)
 class BuiltModels:
@@ -104,14 +103,14 @@ def update_daily_fact(
     """Recompute the city-days that got readings since the last build, and return their new rows.
 
     `previous_count` says how many of a day's readings that build had seen. Loads after `until`
-    wait for the next update. Load times must not go back: after loading an old run late, or after
-    removing readings, rebuild with `build_models`.
+    wait for the next update. If the observations are kept outside `target`, their load times must
+    never go back; loads into `target` itself leave a note when they do.
     """
     store = Warehouse(observations.sparkSession, target)
     if until is not None:
         observations = observations.where(F.col("ingested_at") <= times.instant(until))
-    if LOADED_UNTIL in store.marks:
-        written = _update_touched_days(store, observations)
+    if reached := staleness.loaded_until(store):
+        written = _update_touched_days(store, observations, reached)
     else:
         written = _rebuild_daily_fact(store, observations).withColumn("previous_count", F.lit(0))
     store.publish()
@@ -125,13 +124,12 @@ def _rebuild_daily_fact(store: Warehouse, observations: DataFrame) -> DataFrame:
         lambda: store.replace(DAILY_FACT, rollups.daily_fact(observations)),
         lambda: filters.time_span(observations, "ingested_at"),
     )
-    store.marks[LOADED_UNTIL] = last_load.isoformat()
+    staleness.set_loaded_until(store, last_load)
     return days
 
 
-def _update_touched_days(store: Warehouse, observations: DataFrame) -> DataFrame:
+def _update_touched_days(store: Warehouse, observations: DataFrame, reached: datetime) -> DataFrame:
     key, day = list(rollups.DAY_KEY), times.utc_date("timestamp")
-    reached = datetime.fromisoformat(store.marks[LOADED_UNTIL])
     touched = checkpoint(
         observations.where(F.col("ingested_at") > times.instant(reached))
         .groupBy("city", day.alias("date"))
@@ -150,7 +148,7 @@ def _update_touched_days(store: Warehouse, observations: DataFrame) -> DataFrame
     )
     written = store.upsert(DAILY_FACT, rollups.daily_fact(readings), key)
     reached = max(map(times.from_micros, last_loads.values()), default=reached)
-    store.marks[LOADED_UNTIL] = reached.isoformat()
+    staleness.set_loaded_until(store, reached)
     return written.join(previous, key, "left").fillna({"previous_count": 0})
 
 

@@ -10,7 +10,7 @@ from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
 from skyledger.operators.newest import distinct_readings, keep_greatest
 from skyledger.operators.skew import broadcast_if_small
-from skyledger.plans.aggregates import mark_stale
+from skyledger.plans import staleness
 from skyledger.schemas import OBSERVATION, READING, READING_KEY
 from skyledger.session import checkpoint, side_by_side
 from skyledger.sources.tables import OBSERVATIONS
@@ -39,7 +39,7 @@ def expire_observations(
     """
     if years < 1:
         raise ValueError(f"A retention of {years} years would empty the table.")
-    store = Warehouse(spark, target)
+    store = Warehouse.existing(spark, target)
     before = store.read(OBSERVATIONS)
     limit = times.month_of(times.utc(as_of)) - 100 * years
     store.drop(OBSERVATIONS, {month for month in store.partitions(OBSERVATIONS) if month < limit})
@@ -59,7 +59,8 @@ def expire_observations(
 def deduplicate_observations(observations: DataFrame, target: str) -> DeduplicationReport:
     """Write `observations` with one row per reading, the latest correction, as `target`'s table.
 
-    They may have been read from that same table. Aggregates count repeats, so rebuild them after.
+    They may have been read from that same table. Derived tables count repeats, so the daily table's
+    next update is a full one, and the hourly rollup and the archive should be rebuilt.
     """
     store = Warehouse(observations.sparkSession, target)
     kept, read = side_by_side(
@@ -67,6 +68,7 @@ def deduplicate_observations(observations: DataFrame, target: str) -> Deduplicat
         lambda: store.replace(OBSERVATIONS, distinct_readings(observations)).count(),
         observations.count,
     )
+    staleness.set_loaded_until(store, None)
     store.publish()
     return DeduplicationReport(read, kept, read - kept)
 
@@ -99,7 +101,7 @@ def merge_readings(responses: DataFrame, target: str) -> DataFrame:
         .dropna(subset="action")
     )
     store.upsert(OBSERVATIONS, changes, key)
-    mark_stale(store, changes)
+    staleness.note_changes(store, changes)
     store.publish()
     return changes
 
@@ -109,7 +111,7 @@ def compact(spark: SparkSession, target: str, table: Table, min_folders: int = 2
 
     Hourly appends leave many small files. Returns the partitions that were rewritten.
     """
-    store = Warehouse(spark, target)
+    store = Warehouse.existing(spark, target)
     scattered = sorted(
         partition
         for partition in store.partitions(table)

@@ -51,7 +51,7 @@ def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading once, without its resends."""
-    sink, run = _fresh_run(spark, "distinct")
+    sink, run = _fresh_run(spark, "distinct", _busy_cities(spark, data_dir))
     landing.start_deduplication(_replay(spark, data_dir), sink, run).awaitTermination()
     return landing.read_deduplicated(spark, sink)
 

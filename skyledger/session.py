@@ -21,6 +21,14 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+LOCAL_DEFAULTS = {
+    # On a local disk, the usual manager starts several processes for each file of stream state.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 CLUSTER_DEFAULTS = {
     # Stream state grows with the number of cities, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,7 +57,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's defaults to every setting that the session has not chosen itself."""
     if _is_local(spark):
-        extra = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = spark.sparkContext.defaultParallelism
+        extra = LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
     else:
         extra = CLUSTER_DEFAULTS
     for key, value in (SQL_DEFAULTS | extra).items():

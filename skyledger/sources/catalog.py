@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.sources.files import Folder
+
 
 class Namespace:
     """A catalog namespace, created at `location` if it does not exist."""
@@ -10,7 +12,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = _identifier(name)
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION {_text(location)}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} {self._location(location)}")
 
     def publish_view(self, name: str, query: str) -> str:
         """Create or replace a view. Returns its full name."""
@@ -23,13 +25,17 @@ class Namespace:
 
         Only the table's location changes, so it is never missing or half written.
         """
-        table, location = f"{self.name}.{_identifier(name)}", f"LOCATION {_text(files)}"
+        table, location = f"{self.name}.{_identifier(name)}", self._location(files)
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET {location}")
         else:
             self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {location}")
         return table
 
+    def _location(self, path: str) -> str:
+        # The catalog would look for a relative path inside its own folder.
+        return f"LOCATION {_text(Folder(self.spark, path).absolute())}"
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

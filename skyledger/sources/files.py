@@ -14,9 +14,13 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, and from the root if it was relative."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
-        """Whether anything is at the folder's own path."""
-        return self._fs.exists(self._hadoop_path(self.path))
+        """Whether anything is at the folder's own path, which may be a glob pattern."""
+        return bool(self._fs.globStatus(self._hadoop_path(self.path)))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""

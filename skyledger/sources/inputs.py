@@ -71,7 +71,8 @@ def on_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores) if 0 < splits < cores else scan
+    ids = [field.name for field in scan.schema if field.dataType == schemas.LONG]
+    return scan.repartition(cores, *ids) if 0 < splits < cores else scan
 
 
 def is_warehouse(spark: SparkSession, path: str) -> bool:
@@ -85,6 +86,8 @@ def parquet_path(spark: SparkSession, source: str, name: str) -> str:
     A folder of other inputs is refused: read with this input's schema it would give rows of nulls.
     """
     folder = Folder(spark, source)
+    if not folder.exists():
+        raise FileNotFoundError(f"{source} does not exist.")
     if folder.has(f"{name}.parquet"):
         return f"{folder.path}/{name}.parquet"
     if folder.has(MANIFESTS) or any(folder.has(f"{other}.parquet") for other in SCHEMAS):

@@ -108,6 +108,7 @@ WINDOW_AVERAGES = Table(
     ),
     "epoch_hour",
     lambda: time_bucket("window_start", HOUR).cast("int"),
+    ["city", "window_start"],
 )
 
 BY_NAME = {

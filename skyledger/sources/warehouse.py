@@ -79,6 +79,14 @@ class Warehouse:
         self.marks: dict = manifest.get("marks", {})
         self._folders: dict[str, list[str]] = manifest.get("folders", {})
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a warehouse for a job that would otherwise take a mistyped path for an empty one."""
+        store = cls(spark, root)
+        if not store.version:
+            raise FileNotFoundError(f"{root} is not a warehouse.")
+        return store
+
     def publish(self) -> None:
         """Make all changes so far visible at once."""
         self.version += 1

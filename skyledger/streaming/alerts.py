@@ -50,25 +50,23 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
         F.bitwise_not("shard").alias("low_shard"),
         F.bitwise_not("msg_offset").alias("low_offset"),
         weather.temp_category(F.col("temperature")).alias("band"),
-    )
-    kept = (
-        parse_messages(messages)
-        .dropna(subset="city")
-        .where(believable)
-        .select("city", "arrived_at", "shard", "msg_offset", "temperature", lead.alias("lead"))
-    )
+        "temperature",
+    ).alias("lead")
+    kept = parse_messages(messages).dropna(subset="city").where(believable).select("city", lead)
+    leading = F.max("lead").alias("lead")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(batch) as rows:
+        # Of a city's messages with one timestamp only the first can count, so resends go at once.
+        firsts = batch.groupBy("city", "lead.timestamp").agg(leading)
+        with cached(firsts.withColumn("arrival", F.bitwise_not("lead.earliness"))) as rows:
             if batch_id > 0:
-                carried = bands.read_batch(spark, kept.select("city", "lead").schema, batch_id - 1)
+                carried = bands.read_batch(spark, kept.schema, batch_id - 1)
                 rows = rows.unionByName(carried, allowMissingColumns=True)
-            leads = rows.groupBy("city").agg(F.max("lead").alias("lead"))
             side_by_side(
                 spark,
                 lambda: events.write(_band_changes(rows), batch_id),
-                lambda: bands.write(leads, batch_id),
+                lambda: bands.write(rows.groupBy("city").agg(leading), batch_id),
             )
 
     return run.each_batch(kept, write)
@@ -80,12 +78,12 @@ def read_category_changes(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _band_changes(rows: DataFrame) -> DataFrame:
-    """Carried rows have no time of arrival, so they sort first and raise nothing themselves."""
+    """Carried rows have no `arrival`, so they sort first and raise nothing themselves."""
     swept = running_totals(
         rows,
         keys=["city"],
-        bucket=times.time_bucket("arrived_at", ARRIVAL_BUCKET),
-        order=["arrived_at", "shard", "msg_offset"],
+        bucket=times.floor_div(F.col("arrival"), times.micros(ARRIVAL_BUCKET)),
+        order=["arrival", F.desc("lead.low_shard"), F.desc("lead.low_offset")],
         totals={"lead": F.max},
     )
     now, before = F.col("lead"), F.col("lead_before")
@@ -95,7 +93,7 @@ def _band_changes(rows: DataFrame) -> DataFrame:
         now["timestamp"].alias("changed_at"),
         before["band"].alias("from_category"),
         now["band"].alias("to_category"),
-        "temperature",
+        now["temperature"].alias("temperature"),
     )
 
 

@@ -10,6 +10,7 @@ from skyledger.functions import times
 from skyledger.operators.messages import LATENESS, averages, parse_messages
 from skyledger.operators.newest import keep_greatest
 from skyledger.schemas import DOUBLE, STRING, struct
+from skyledger.session import cached
 from skyledger.sources.tables import WINDOW_AVERAGES
 from skyledger.sources.warehouse import Warehouse, read_table
 from skyledger.streaming.run import Run, interval
@@ -53,10 +54,13 @@ def start_window_averages(
         .withColumn("window_start", F.col("window.start"))
     )
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        store = Warehouse(changed.sparkSession, target)
-        store.upsert(WINDOW_AVERAGES, changed, ["city", "window_start"])
-        store.publish()
+    def upsert(batch: DataFrame, _: int) -> None:
+        with cached(batch) as changed:
+            # Counting computes every partition, which also saves the state of an empty batch.
+            if changed.count():
+                store = Warehouse(changed.sparkSession, target)
+                store.upsert(WINDOW_AVERAGES, changed, ["city", "window_start"])
+                store.publish()
 
     return run.each_batch(windows, upsert, "update")
 

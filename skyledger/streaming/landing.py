@@ -53,8 +53,11 @@ def start_deduplication(
     messages: DataFrame, target: str, run: Run, limit: timedelta = RESEND_LIMIT
 ) -> StreamingQuery:
     """Append each reading once, however often and in whatever layout it is sent within `limit`."""
-    readings = run.timely(parse_messages(messages), limit).select(*MESSAGE.names)
-    return run.append(readings.dropDuplicates(), target)
+    readings = run.timely(parse_messages(messages), limit)
+    if run.busy_cities:
+        # A flood of resends is thinned part by part, so that only a few meet in one task.
+        readings = readings.select(*MESSAGE.names, run.message_part()).dropDuplicates()
+    return run.append(readings.select(*MESSAGE.names).dropDuplicates(), target)
 
 
 def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:

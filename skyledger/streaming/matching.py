@@ -59,7 +59,7 @@ def start_matching(
         "message_time",
         "temperature",
         times.time_bucket("message_time", SLOT).alias("slot"),
-        run.message_part().alias("part"),
+        run.message_part(),
     )
 
     # The range is part of the join condition because Spark derives from it what it may forget.

@@ -20,8 +20,8 @@ class Run:
 
     It looks for input `every` so often or, without that, works off what is there and stops.
     `disorder` is how far out of their order of arrival rows may be read, as when one shard lags
-    behind another. Joins spread the messages of `busy_cities` over many tasks; that list must stay
-    the same for as long as the checkpoint is used.
+    behind another. Joins and deduplication spread the messages of `busy_cities` over many tasks;
+    that list must stay the same for as long as the checkpoint is used.
     """
 
     checkpoint: str
@@ -47,8 +47,8 @@ class Run:
         return kept.withWatermark(measured, interval(limit + self.disorder))
 
     def message_part(self) -> Column:
-        """Which of its city's parts a message falls in, for use as a further join key."""
-        return F.pmod(F.hash("shard", "msg_offset"), self._parts())
+        """Which of its city's parts a message falls in, for use as a further key."""
+        return F.pmod(F.hash("shard", "msg_offset"), self._parts()).alias("part")
 
     def every_part(self) -> Column:
         """A row for each of the city's parts, for the side that messages are joined to."""

@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 
@@ -67,7 +68,8 @@ def test_queries_print_or_export(spark, run, source, target):
 def test_streams_catch_up_and_stop(run, source, tmp_path, job):
     extra = {"snapshot": CLOCK, "departures": ("--archive", source), "matches": ("--polls", source)}
     paths = ("--sink", str(tmp_path / "sink"), "--checkpoint", str(tmp_path / "checkpoint"))
-    run(f"stream-{job}", "--source", source, *paths, *extra.get(job, ()))
+    batches = run(f"stream-{job}", "--source", source, *paths, *extra.get(job, ()))
+    assert batches[0]["rows_read"] > 0
     assert list((tmp_path / "sink").rglob("*.parquet"))
 
 
@@ -86,6 +88,17 @@ def test_options_reach_a_database_sink(spark, run, source, tmp_path, database):
     assert assert_matches_sql(logged, plain_sql()["stream_running_averages"], source)
 
 
+@pytest.mark.parametrize("command", [["expire"], ["compact", "--table", "raw_weather"]])
+def test_upkeep_refuses_a_target_that_is_no_warehouse(run, target, command):
+    with pytest.raises(FileNotFoundError, match="not a warehouse"):
+        run(*command, "--target", target)
+
+
+def test_paths_may_be_relative(run, source, target):
+    paths = ("--source", os.path.relpath(source), "--target", os.path.relpath(target))
+    assert len(run("build-models", *paths, *CLOCK)) == 6
+
+
 def test_live_polling_needs_an_access_key(run, source, target, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):

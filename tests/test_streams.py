@@ -144,9 +144,9 @@ def test_restarts_and_a_repeated_batch_change_nothing(rig, name):
     if name in WITH_WATERMARK:
         # A file sink skips the repeated batch unread, so that batch does not move the watermark.
         # State is therefore judged by the batch that follows an uninterrupted one.
-        states = [batch.stateOperators[0] for batch in batches]
-        assert states[1].numRowsRemoved > 0
-        assert [state.numRowsDroppedByWatermark for state in states] == [0] * 4
+        assert min(state.numRowsRemoved for state in batches[1].stateOperators) > 0
+        states = [state for batch in batches for state in batch.stateOperators]
+        assert {state.numRowsDroppedByWatermark for state in states} == {0}
 
 
 @pytest.mark.parametrize("sink", ["folder", "database"])
