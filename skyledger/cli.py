@@ -59,13 +59,17 @@ _OPTIONS = {
     "--date": dict(type=date.fromisoformat, action="append", help="a date; may be repeated"),
     "--provider": dict(required=True, help="the provider's URL, or a source of recorded replies"),
     "--from-staging": dict(action="store_true", help="build the daily table on the staging view"),
+    "--retry-blocked": dict(action="store_true", help="judge blocked batches anew, after a repair"),
     "--years": dict(type=int, default=2, help="how long readings are kept (default: 2)"),
     "--table": dict(required=True, choices=sorted(tables.BY_NAME)),
     "--city": dict(help="an exact city name (default: all)"),
     "--start": dict(type=date.fromisoformat, help="the first date (default: 30 days ago)"),
     "--end": dict(type=date.fromisoformat, help="the last date (default: today)"),
     "--rain-term": dict(action="append", help="text that counts as rain; may be repeated"),
-    "--output": dict(help="write all rows to this new Parquet folder instead of printing"),
+    "--output": dict(
+        help="instead of printing, write all rows to this new Parquet folder, "
+        "or to a new table at this jdbc: URL, named by --sink-option dbtable=NAME"
+    ),
     "--rows": dict(type=int, help="how many rows to print (default: 100)"),
     "--sink": dict(required=True, help="a folder or, for the two change logs, a jdbc: URL"),
     "--checkpoint": dict(required=True, help="where the stream keeps its progress"),
@@ -79,7 +83,7 @@ _OPTIONS = {
     "city": dict(help="an exact city name"),
     "name": dict(choices=sorted(named_queries()), metavar="name", help="see `list-queries`"),
 }
-_PRINTING = ("--output", "--rows")
+_PRINTING = ("--output", "--sink-option", "--rows")
 _SOURCE = ("--source", "--source-option")
 _STREAMING = (*_SOURCE, "--sink", "--checkpoint", "--every", "--replay")
 
@@ -121,11 +125,11 @@ def _ingest(spark: SparkSession, args: Arguments) -> ingest.LoadReport:
     return ingest.ingest(responses, args.target, _now(args), args.run)
 
 
-@_command(*_SOURCE, "--target", "--clock")
+@_command(*_SOURCE, "--target", "--clock", "--retry-blocked")
 def _backfill(spark: SparkSession, args: Arguments) -> ingest.LoadReport:
     """Load flat records into the observation table and refresh the aggregates."""
     backlog = _read(spark, args, "fetched_records")
-    report = ingest.load_records(backlog, args.target, _now(args))
+    report = ingest.load_records(backlog, args.target, _now(args), args.retry_blocked)
     aggregates.refresh_stale_dates(spark, args.target, _now(args))
     return report
 
@@ -332,7 +336,7 @@ def execute(spark: SparkSession, args: Arguments) -> None:
     if isinstance(result, StreamingQuery):
         result = _follow(result)
     if isinstance(result, DataFrame) and args.output:
-        result.write.parquet(args.output)
+        _export(result, args)
     elif isinstance(result, DataFrame):
         _print_rows(result, args.rows)
     elif dataclasses.is_dataclass(result):
@@ -364,6 +368,13 @@ def _follow(stream: StreamingQuery) -> list[dict]:
     ]
 
 
+def _export(rows: DataFrame, args: Arguments) -> None:
+    if args.output.startswith(JDBC_PREFIX):
+        rows.write.format("jdbc").options(url=args.output, **dict(args.sink_option)).save()
+    else:
+        rows.write.parquet(args.output)
+
+
 def _print_rows(rows: DataFrame, count: int) -> None:
     lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(count + 1)
     for (line,) in lines[:count]:

@@ -14,7 +14,7 @@ from skyledger.operators.series import by_place_hour
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.operators.spatial import NEIGHBOUR_KM, locate_places
 from skyledger.schemas import PLACE
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, written_out
 
 # The first screen looks at areas this many radii wide.
 _AREA_RADII = 4
@@ -37,11 +37,8 @@ def neighbour_check(
             F.col("there.clique").alias("their_clique"),
         )
     )
-    hourly = checkpoint(
-        by_place_hour(observations)
-        .agg(F.avg("temperature").alias("temperature"))
-        .join(places.drop("layer"), list(PLACE))
-    )
+    means = by_place_hour(observations).agg(F.avg("temperature").alias("temperature"))
+    hourly = written_out(means.join(places.drop("layer"), list(PLACE)), "place-hours")
     suspects = _outnumbered(_near_uneven_areas(hourly, around, tolerance), around, tolerance)
     return (
         _with_neighbour_median(suspects, hourly, places, radius_km)

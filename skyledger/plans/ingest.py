@@ -4,7 +4,7 @@ A load publishes its verdicts, its quarantined rows and its readings together. B
 verdict are skipped, so no stop or rerun loads one twice.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,24 +32,32 @@ class LoadReport:
 
 
 def ingest(
-    responses: DataFrame, target: str, as_of: datetime, runs: Collection[datetime] | None = None
+    responses: DataFrame,
+    target: str,
+    as_of: datetime,
+    runs: Collection[datetime] | None = None,
+    rules: Sequence[quality.RowRule] = quality.INGEST_RULES,
 ) -> LoadReport:
     """Load the pending runs, then refresh the hourly and daily aggregates of the dates touched.
 
     If an earlier call stopped between the two steps, this one finishes its refresh too.
     """
-    report = load_runs(responses, target, runs)
+    report = load_runs(responses, target, runs, rules)
     aggregates.refresh_stale_dates(responses.sparkSession, target, as_of)
     return report
 
 
 def load_runs(
-    responses: DataFrame, target: str, runs: Collection[datetime] | None = None
+    responses: DataFrame,
+    target: str,
+    runs: Collection[datetime] | None = None,
+    rules: Sequence[quality.RowRule] = quality.INGEST_RULES,
 ) -> LoadReport:
     """Load the provider's replies, one batch per run; all runs unless `runs` names some.
 
-    Unusable replies are quarantined and block nothing. One reading that breaks an ingest rule
-    blocks its whole run, and other runs still load. A reading's load time is its run's.
+    Unusable replies are quarantined and block nothing. One reading that breaks one of the `rules`
+    blocks its whole run, and other runs still load. Rules may also test the derived columns of
+    `records.enrich`, which are not stored. A reading's load time is its run's.
     """
     store = Warehouse(responses.sparkSession, target)
     pending = _pending_runs(store, responses.select(*RESPONSE.names), runs)
@@ -61,24 +69,30 @@ def load_runs(
         )
     )
     verdicts = store.append(
-        tables.RUN_VERDICTS, quality.batch_verdicts(decoded, "run_at", counted=usable)
+        tables.RUN_VERDICTS, quality.batch_verdicts(decoded, "run_at", rules, counted=usable)
     )
     readings = _unblocked(decoded.where(usable), verdicts, "run_at")
     observations = records.apply_defaults(readings, F.col("run_at"))
     return _finish(store, verdicts, observations, tables.REJECTED_RESPONSES, decoded.where(~usable))
 
 
-def load_records(backlog: DataFrame, target: str, as_of: datetime) -> LoadReport:
+def load_records(
+    backlog: DataFrame, target: str, as_of: datetime, retry_blocked: bool = False
+) -> LoadReport:
     """Load flat records, one batch per `batch_id`, with the clock as their load time.
 
     Each record ends up blocked with its whole batch, quarantined because the table cannot hold
-    it, or stored. The dates touched are noted for the next refresh of the aggregates.
+    it, or stored. The dates touched are noted for the next refresh of the aggregates. With
+    `retry_blocked`, batches that have only ever been blocked are judged anew, as after a repair.
     """
     store = Warehouse(backlog.sparkSession, target)
     checked_at = times.instant(as_of)
+    settled = store.read(tables.BATCH_VERDICTS)
+    if retry_blocked:
+        settled = settled.where(F.col("status") != "blocked")
     pending = checkpoint(
         backlog.select(*RECORD.names)
-        .join(store.read(tables.BATCH_VERDICTS), "batch_id", "left_anti")
+        .join(settled, "batch_id", "left_anti")
         .withColumns({"reason": records.storage_problem(), "checked_at": checked_at})
     )
     verdicts = store.append(

@@ -10,6 +10,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches run the same plans again and again, and can share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     # INT96, Spark's default, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -40,15 +51,7 @@ CLUSTER_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session for these jobs. Without `master`, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("skyledger")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("skyledger").config(map=STARTUP | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -98,6 +101,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, which suits many rows of which readers need a part."""
+    spark = rows.sparkSession
+    folder = work_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` on the executors for a block that reads them twice. Lost parts are recomputed."""

@@ -1,5 +1,6 @@
 """Asking the weather provider for readings, live or from recorded replies."""
 
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -21,6 +22,9 @@ from skyledger.session import checkpoint
 
 POLL_KEY = ("run_at", *PLACE)
 
+# No reply, too many requests, and the server errors that tend to pass.
+_PASSING_FAILURES = (None, 429, 500, 502, 503, 504)
+
 _REPLY = {"fetched_at": TIMESTAMP, "http_status": INT, "error": STRING, "payload": STRING}
 
 
@@ -77,13 +81,15 @@ class LiveProvider:
     """Calls the provider over HTTP from the executors.
 
     At most `tasks` times `threads` calls are open at a time, which is how to stay within a rate
-    limit. `open_url` takes a URL and a timeout as `urllib.request.urlopen` does.
+    limit. A call that fails in a way that may pass is tried again after each of `pauses`, in
+    seconds. `open_url` takes a URL and a timeout as `urllib.request.urlopen` does.
     """
 
     url: str
     access_key: str = field(repr=False)
     tasks: int = 8
     threads: int = 8
+    pauses: Sequence[float] = (1, 4)
     open_url: Callable = urllib.request.urlopen
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -95,6 +101,7 @@ class LiveProvider:
     def _caller(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The task function. It is nested so that workers need not have this package installed."""
         url, key, threads, open_url = self.url, self.access_key, self.threads, self.open_url
+        pauses = self.pauses
 
         def without_key(text: str) -> str:
             for spelling in filter(None, (key, urllib.parse.quote_plus(key))):
@@ -113,14 +120,22 @@ class LiveProvider:
             with reply:
                 return reply.status, reply.read().decode(errors="replace")
 
-        def ask(request) -> tuple:
+        def attempt(request) -> tuple[int | None, str | None, str | None]:
             try:
                 status, body = get(request)
             except Exception as failure:
                 # Whatever goes wrong is this location's result and must not fail the others.
-                message = without_key(f"{type(failure).__name__}: {failure}")
-                return datetime.now(UTC), None, message, None
-            return datetime.now(UTC), status, None, without_key(body)
+                return None, without_key(f"{type(failure).__name__}: {failure}"), None
+            return status, None, without_key(body)
+
+        def ask(request) -> tuple:
+            status, error, body = attempt(request)
+            for pause in pauses:
+                if status not in _PASSING_FAILURES:
+                    break
+                time.sleep(pause)
+                status, error, body = attempt(request)
+            return datetime.now(UTC), status, error, body
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with ThreadPoolExecutor(threads) as pool:

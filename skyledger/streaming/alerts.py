@@ -12,7 +12,7 @@ from skyledger.operators.messages import parse_messages
 from skyledger.operators.scans import running_totals
 from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from skyledger.session import cached, side_by_side, work_folder
+from skyledger.session import cached, side_by_side, written_out
 from skyledger.streaming.run import Run
 from skyledger.streaming.sinks import FolderLog
 
@@ -104,13 +104,9 @@ def start_departure_alerts(
 
     The normals are worked out once per start, and written out for all batches to read.
     """
-    spark = messages.sparkSession
-    normals, folder = monthly_normals(archive), work_folder(spark, "normals")
-    normals.write.parquet(folder)
-    normals = spark.read.schema(normals.schema).parquet(folder)
-
-    key = ["city", "month_of_year"]
-    live = parse_messages(messages).withColumn(key[1], F.month(times.utc_date("timestamp")))
+    normals, key = written_out(monthly_normals(archive), "normals"), ["city", "month_of_year"]
+    month_of_year = F.month(times.utc_date("timestamp"))
+    live = parse_messages(messages).withColumn("month_of_year", month_of_year)
     if fits_broadcast(normals):
         paired = live.join(F.broadcast(normals), key)
     else:

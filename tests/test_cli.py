@@ -64,6 +64,11 @@ def test_queries_print_or_export(spark, run, source, target):
     assert spark.read.parquet(target).count() > 0
 
 
+def test_a_result_can_be_exported_to_a_database(spark, run, source, database):
+    run("cities", "--source", source, "--output", database, "--sink-option", "dbtable=cities")
+    assert spark.read.jdbc(database, "cities").count() == len(set(awkward.CITIES))
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_streams_catch_up_and_stop(run, source, tmp_path, job):
     extra = {"snapshot": CLOCK, "departures": ("--archive", source), "matches": ("--polls", source)}
@@ -83,6 +88,7 @@ def test_a_replay_can_be_run_again(spark, run, source, tmp_path, target):
 
 def test_options_reach_a_database_sink(spark, run, source, tmp_path, database):
     paths = ("--source", source, "--sink", database, "--checkpoint", str(tmp_path))
+    # The user name is made up; the database takes any, and uses it as the schema.
     run("stream-averages", *paths, "--sink-option", "user=forecasters")
     logged = spark.read.jdbc(database, "forecasters.weather_realtime_agg").drop("batch_id")
     assert assert_matches_sql(logged, plain_sql()["stream_running_averages"], source)

@@ -6,6 +6,7 @@ import urllib.error
 import urllib.parse
 import urllib.response
 import uuid
+from collections import Counter
 
 from skyledger.plans import fetch, ingest
 from skyledger.sources.inputs import read_input
@@ -29,11 +30,14 @@ def live_provider(calls):
         (calls / f"{uuid.uuid4()}.call").write_text(json.dumps(query | {"timeout": timeout}))
         if query["q"].startswith("Slow"):
             raise TimeoutError(f"no reply from {url}")
+        if query["q"].startswith("Flaky") and not (calls / "recovered").exists():
+            (calls / "recovered").touch()
+            raise urllib.error.HTTPError(url, 503, "Busy", {}, io.BytesIO())
         if query["q"].startswith("Nowhere"):
             raise urllib.error.HTTPError(url, 404, "Not Found", {}, io.BytesIO(url.encode()))
         return urllib.response.addinfourl(io.BytesIO(payload), {}, url, 200)
 
-    return LiveProvider("https://provider.invalid/now", KEY, tasks=2, open_url=open_url)
+    return LiveProvider("https://provider.invalid", KEY, tasks=2, pauses=[0, 0], open_url=open_url)
 
 
 def test_a_failure_affects_one_location_and_never_shows_the_key(spark, tmp_path, target):
@@ -49,6 +53,14 @@ def test_a_failure_affects_one_location_and_never_shows_the_key(spark, tmp_path,
     assert "TimeoutError" in values(landed, "error")[-1]
 
 
+def test_only_failures_that_may_pass_are_tried_again(spark, tmp_path, target):
+    listed = locations(spark, "Flaky", "Nowhere", "Slow")
+    landed = fetch.fetch_payloads(listed, live_provider(tmp_path), RUNS[:1], target)
+    assert tuples(landed, "city", "http_status")[:2] == [("Flaky", 200), ("Nowhere", 404)]
+    calls = Counter(json.loads(path.read_text())["q"] for path in tmp_path.glob("*.call"))
+    assert calls == {"Flaky,XA": 2, "Nowhere,XA": 1, "Slow,XA": 3}
+
+
 def test_each_place_is_asked_once_per_run_even_on_a_rerun(spark, tmp_path, target):
     listed = locations(spark, "Alder", "Alder", "", None)
     fetch.fetch_payloads(listed, live_provider(tmp_path), RUNS[:1], target)

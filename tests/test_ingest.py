@@ -1,5 +1,6 @@
 import pytest
 
+from skyledger.operators.quality import Between
 from skyledger.plans import ingest
 from skyledger.plans.ingest import LoadReport
 from skyledger.sources import tables
@@ -77,6 +78,20 @@ def test_a_stopped_ingest_is_finished_by_the_next(spark, replies, target, method
     assert_fully_loaded(spark, target)
 
 
+def test_rules_may_test_the_derived_columns(spark, replies, target):
+    ingest.load_runs(replies, target, rules=[Between("temperature_f", 0, 100)])
+    assert set(values(read_table(spark, target, tables.OBSERVATIONS), "ingested_at")) == {LATER}
+
+
+def test_a_repaired_batch_loads_once_and_only_when_asked(spark, target):
+    def load(humidity, **how):
+        backlog = frame(spark, "fetched_records", [record(1, 1), record(2, 1, humidity=humidity)])
+        return ingest.load_records(backlog, target, CLOCK, **how).rows_inserted
+
+    assert [load(101), load(100)] == [1, 0]
+    assert [load(100, retry_blocked=True) for _ in range(2)] == [1, 0]
+
+
 def test_each_record_is_blocked_quarantined_or_stored_exactly_once(spark, target):
     rows = [
         record(1, 1, data_source=None, timestamp="2024-03-10T14:30:00+03:00", clouds=255),
