@@ -3,6 +3,7 @@
 import itertools
 import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from skyledger.session import checkpoint
 
 NEIGHBOUR_KM = 50.0
 
+_HOPS_PER_CLEARING = 4
+
 
 def locate_places(observations: DataFrame) -> DataFrame:
     """Each place with the `point` that its newest reading gives."""
@@ -179,7 +182,8 @@ def _spread_outward(places: DataFrame, radius_km: float) -> DataFrame:
     """The `temperature` and `hops` that the silent places at each point end up with.
 
     A place that is still without a value has no neighbour from before the last hop, so only the
-    values set in that hop are offered.
+    values set in that hop are offered. Every few hops the filled places are cleared out of the
+    search, so that a long chain is followed at the cost of what is left.
     """
     points = places.select("point").distinct()
     sides = proximity.cell_sides(points, radius_km)
@@ -189,7 +193,8 @@ def _spread_outward(places: DataFrame, radius_km: float) -> DataFrame:
     frontier = places.dropna(subset="reported").select(
         "point", F.lit(1).cast("long").alias("count"), F.col("reported").alias("temperature")
     )
-    filled = frontier.limit(0).withColumn("hops", F.lit(0))
+    filled = nothing = frontier.limit(0).withColumn("hops", F.lit(0))
+    cleared = []
     for hops in itertools.count(1):
         offers = (
             frontier.withColumn("block", F.explode(proximity.block_path(sides)))
@@ -208,4 +213,8 @@ def _spread_outward(places: DataFrame, radius_km: float) -> DataFrame:
         filled = checkpoint(filled.unionByName(reached.withColumn("hops", F.lit(hops))))
         frontier = filled.where(F.col("hops") == hops)
         if frontier.isEmpty():
-            return filled
+            return reduce(DataFrame.unionByName, cleared, filled)
+        if hops % _HOPS_PER_CLEARING == 0:
+            sources = checkpoint(sources.join(filled, "point", "left_anti"))
+            cleared.append(filled)
+            filled = nothing

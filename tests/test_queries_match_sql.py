@@ -1,5 +1,7 @@
 """Every named query with a fixed result gives the same rows as its plain SQL statement."""
 
+import re
+
 import pytest
 
 from skyledger.operators import requests, skew
@@ -12,6 +14,9 @@ from tests.settings import settings
 
 QUERIES, STATEMENTS = named_queries(), plain_sql()
 
+# Joins of all rows with all rows, and Python that runs row by row.
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 # The queries that work differently once a key is hot or a side is too large to broadcast.
 SIZE_DEPENDENT = [
     "answer_history_requests",
@@ -47,8 +52,11 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir) > 0
+def test_sample_tables(spark, sample_dir, capsys, name):
+    result = QUERIES[name](spark, sample_dir)
+    assert assert_matches_sql(result, STATEMENTS[name], sample_dir) > 0
+    result.explain()
+    assert not re.findall(UNSCALABLE_STEPS, capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
