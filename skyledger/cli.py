@@ -18,6 +18,7 @@ from skyledger.plans import aggregates, fetch, ingest, models, upkeep
 from skyledger.queries import named_queries
 from skyledger.session import build_session
 from skyledger.sources import tables
+from skyledger.sources.catalog import Namespace
 from skyledger.sources.inputs import JDBC_PREFIX, on_all_cores, read_archive, read_input
 from skyledger.sources.provider import LiveProvider, RecordedProvider
 from skyledger.sources.warehouse import ConcurrentUpdate, Warehouse
@@ -59,9 +60,13 @@ _OPTIONS = {
     "--date": dict(type=date.fromisoformat, action="append", help="a date; may be repeated"),
     "--provider": dict(required=True, help="the provider's URL, or a source of recorded replies"),
     "--from-staging": dict(action="store_true", help="build the daily table on the staging view"),
-    "--retry-blocked": dict(action="store_true", help="judge blocked batches anew, after a repair"),
+    "--retry-blocked": dict(action="store_true", help="check blocked batches anew, after a repair"),
     "--years": dict(type=int, default=2, help="how long readings are kept (default: 2)"),
     "--table": dict(required=True, choices=sorted(tables.BY_NAME)),
+    "--namespace": dict(
+        default=models.PREFIX,
+        help="the catalog namespace; models add _staging and _mart (default: %(default)s)",
+    ),
     "--city": dict(help="an exact city name (default: all)"),
     "--start": dict(type=date.fromisoformat, help="the first date (default: 30 days ago)"),
     "--end": dict(type=date.fromisoformat, help="the last date (default: today)"),
@@ -156,16 +161,18 @@ def _import_archive(spark: SparkSession, args: Arguments) -> None:
     aggregates.import_archive(_read(spark, args, "weather_history"), args.target)
 
 
-@_command("--source", "--target", "--clock", "--from-staging")
+@_command("--source", "--target", "--clock", "--from-staging", "--namespace")
 def _build_models(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the staging view, test it, and rebuild the daily table."""
-    return models.build_models(spark, args.source, args.target, _now(args), args.from_staging).tests
+    return models.build_models(
+        spark, args.source, args.target, _now(args), args.from_staging, args.namespace
+    ).tests
 
 
-@_command(*_SOURCE, "--target")
+@_command(*_SOURCE, "--target", "--namespace")
 def _update_daily(spark: SparkSession, args: Arguments) -> dict:
     """Update the daily table for the readings loaded since its last build."""
-    written = models.update_daily_fact(_read(spark, args), args.target)
+    written = models.update_daily_fact(_read(spark, args), args.target, prefix=args.namespace)
     return {"rows_written": written.count()}
 
 
@@ -189,10 +196,10 @@ def _refresh_archive(spark: SparkSession, args: Arguments) -> None:
     aggregates.refresh_daily_archive(_read(spark, args), args.target, _now(args))
 
 
-@_command(*_SOURCE, "--target")
+@_command("--target")
 def _deduplicate(spark: SparkSession, args: Arguments) -> upkeep.DeduplicationReport:
     """Rewrite the observation table with one row per reading."""
-    return upkeep.deduplicate_observations(_read(spark, args), args.target)
+    return upkeep.deduplicate_observations(spark, args.target)
 
 
 @_command("--target", "--years", "--clock")
@@ -213,6 +220,14 @@ def _unused_folders(spark: SparkSession, args: Arguments) -> list[str]:
     return Warehouse.existing(spark, args.target).unused_folders(tables.BY_NAME[args.table])
 
 
+@_command("--target", "--table", "--namespace")
+def _register(spark: SparkSession, args: Arguments) -> dict:
+    """Show a warehouse table, as it is now, to SQL users of the catalog."""
+    store = Warehouse.existing(spark, args.target)
+    space = Namespace(spark, args.namespace, store.root)
+    return {"table": space.publish_table(args.table, store, tables.BY_NAME[args.table])}
+
+
 @_command("--target", "--table", *_PRINTING)
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print or export a warehouse table."""

@@ -1,6 +1,8 @@
 """Scoring readings for sensor faults by how badly their measures fit together."""
 
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,13 @@ MEASURES = tuple(USUAL)
 # The usual spreads weigh as much as this many readings.
 USUAL_WEIGHT = 3
 
+# Outside these a measure is a fault however well it fits the others.
+LIMITS = {
+    "temperature": weather.TEMPERATURE_LIMITS,
+    "humidity": weather.HUMIDITY_LIMITS,
+    "pressure": weather.PRESSURE_LIMITS,
+}
+
 FAULT_SCORE = 6.0
 
 
@@ -32,9 +41,10 @@ def fault_scores(
 ) -> DataFrame:
     """Score every reading against its place's model, by default learned from the same readings.
 
-    `fault_score` is the Mahalanobis distance, about 2 for an ordinary reading, and `likely_fault`
-    says that it exceeds `threshold`. `suspect_measure` is the measure that the other four explain
-    worst, and `expected_value` is what they imply for it.
+    `fault_score` is the Mahalanobis distance, about 2 for an ordinary reading. `likely_fault` says
+    that it exceeds `threshold`, or that a measure is outside its limits. `suspect_measure` is that
+    measure, or else the one that the other four explain worst, and `expected_value` is what they
+    imply for it.
     """
     if models is None:
         models = learn_models(observations, threshold)
@@ -43,7 +53,7 @@ def fault_scores(
         "ingested_at",
         *MEASURES,
         "fault_score",
-        (F.col("fault_score") > threshold).alias("likely_fault"),
+        ((F.col("fault_score") > threshold) | F.col("worst.impossible")).alias("likely_fault"),
         "worst.suspect_measure",
         "worst.expected_value",
     )
@@ -55,11 +65,15 @@ def learn_models(observations: DataFrame, threshold: float = FAULT_SCORE) -> Dat
     Readings outside the fixed limits are left out, and so are those that a first fit scores above
     `threshold`; otherwise a fault that recurs would teach the model to accept it.
     """
-    believable = weather.plausible_reading() & (F.col("pressure") > 0)
+    believable = ~reduce(or_, map(_impossible, LIMITS))
     first = _fit(observations, believable)
     return _fit(_scored(observations, first), believable & (F.col("fault_score") <= threshold))
 
 
+def _impossible(measure: str) -> Column:
+    return ~F.col(measure).between(*LIMITS[measure]) if measure in LIMITS else F.lit(False)
+
+
 def _fit(observations: DataFrame, trusted: Column) -> DataFrame:
     size = len(MEASURES)
     fits = (
@@ -96,6 +110,7 @@ def _scored(observations: DataFrame, models: DataFrame) -> DataFrame:
     distance = F.sqrt(F.abs(F.expr(" + ".join(f"off_{i} * pull_{i}" for i in indices))))
     suspects = [
         F.struct(
+            _impossible(name).alias("impossible"),
             F.expr(f"abs(pull_{i}) / sqrt({entry(i, i)})").alias("surprise"),
             F.lit(name).alias("suspect_measure"),
             F.expr(f"{name} - pull_{i} / {entry(i, i)}").alias("expected_value"),

@@ -133,10 +133,6 @@ def temperature_outliers(
     # Most days vary too little to hold an outlier, and need no median.
     worth_testing = (F.sum(count).over(day) >= min_readings) & (day_range > factor * min_spread)
 
-    def dated(rows: DataFrame) -> DataFrame:
-        readings = distinct_readings(rows, ["temperature"])
-        return readings.withColumn("date", times.utc_date("timestamp"))
-
     def far_off(tallies: DataFrame) -> DataFrame:
         return (
             tallies.withColumn("worth_testing", worth_testing)
@@ -146,9 +142,11 @@ def temperature_outliers(
             .where(deviation > factor * F.greatest("mad", F.lit(min_spread)))
         )
 
-    # A hot place's day is judged as a tally of its temperatures, and its readings looked up after.
-    hot, value = is_hot(observations, PLACE), [*PLACE, "date", "temperature"]
-    ordinary, busy = dated(observations.where(~hot)), dated(observations.where(hot))
+    # A day with too many readings is tested as a tally of temperatures, which are then looked up.
+    dated = observations.withColumn("date", times.utc_date("timestamp"))
+    hot, value = is_hot(dated, [*PLACE, "date"]), [*PLACE, "date", "temperature"]
+    ordinary = distinct_readings(dated.where(~hot), ["date", "temperature"])
+    busy = distinct_readings(dated.where(hot), ["date", "temperature"])
     return (
         far_off(ordinary.withColumn("count", F.lit(1)))
         .unionByName(busy.join(far_off(busy.groupBy(*value).count()), value))

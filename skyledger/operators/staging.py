@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions import times
 from skyledger.operators import filters
 from skyledger.operators.newest import newest_readings, tie_break
 from skyledger.schemas import OBSERVATION
@@ -21,8 +22,13 @@ def latest_per_city(observations: DataFrame, as_of: datetime) -> DataFrame:
     return staging_columns(newest_readings(filters.since_yesterday(observations, as_of), ["city"]))
 
 
-def latest_per_city_sql(table: str, as_of: datetime) -> str:
-    """The staging model as Spark SQL, since a view in the catalog can be defined only by text."""
+def latest_per_city_sql(table: str, as_of: datetime, by_month: bool = False) -> str:
+    """The staging model as Spark SQL, since a view in the catalog can be defined only by text.
+
+    If `table` is split `by_month`, earlier months are never opened.
+    """
+    start = filters.start_of_yesterday(as_of)
+    months = f"AND month >= {times.month_of(start)}" if by_month else ""
     columns = [f"`{name}`" for name in OBSERVATION.names]
     columns[OBSERVATION.names.index("timestamp")] += f" AS {STAGED_TIME}"
     recency = tie_break(OBSERVATION, ["city"], ["timestamp", "ingested_at"], OBSERVATION.names)
@@ -32,7 +38,7 @@ def latest_per_city_sql(table: str, as_of: datetime) -> str:
         FROM (
             SELECT *, row_number() OVER (PARTITION BY city ORDER BY {order}) AS recency
             FROM {table}
-            WHERE `timestamp` >= TIMESTAMP '{filters.start_of_yesterday(as_of).isoformat()}'
+            WHERE `timestamp` >= TIMESTAMP '{start.isoformat()}' {months}
         )
         WHERE recency = 1
     """

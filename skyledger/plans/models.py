@@ -17,9 +17,9 @@ from skyledger.sources.catalog import Namespace
 from skyledger.sources.tables import DAILY_FACT, LATEST_FACT, OBSERVATIONS, STAGING_TESTS
 from skyledger.sources.warehouse import Table, Warehouse
 
-STAGING_NAMESPACE = "weather_staging"
-MART_NAMESPACE = "weather_mart"
-STAGING_SOURCE = "source_observations"
+# The models are published in the namespaces `<prefix>_staging` and `<prefix>_mart`.
+PREFIX = "weather"
+STAGED_FILES = "observation_files"
 STAGING_VIEW = "stg_weather_current"
 MART_TABLES = {DAILY_FACT.name: "fact_weather_daily", LATEST_FACT.name: "fact_weather_latest"}
 
@@ -39,8 +39,7 @@ def build_models(
     target: str,
     as_of: datetime,
     from_staging: bool = False,
-    staging_namespace: str = STAGING_NAMESPACE,
-    mart_namespace: str = MART_NAMESPACE,
+    prefix: str = PREFIX,
 ) -> BuiltModels:
     """Publish the staging view over `source`, test it, and replace the daily table.
 
@@ -48,7 +47,7 @@ def build_models(
     `from_staging` a table of the same form is built on the view instead, and so classifies each
     city's latest reading; it has a name of its own and leaves the full one alone.
     """
-    view = publish_staging(spark, source, target, as_of, staging_namespace)
+    view = publish_staging(spark, source, target, as_of, prefix)
     store = Warehouse(spark, target)
     report = quality.check(spark.table(view), quality.STAGING_RULES)
 
@@ -63,42 +62,34 @@ def build_models(
 
     tests, _ = side_by_side(spark, record_tests, build)
     store.publish()
-    table = _publish_mart(store, LATEST_FACT if from_staging else DAILY_FACT, mart_namespace)
+    table = _publish_mart(store, LATEST_FACT if from_staging else DAILY_FACT, prefix)
     return BuiltModels(view, table, tests.select(*report.columns))
 
 
 def publish_staging(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    as_of: datetime,
-    namespace: str = STAGING_NAMESPACE,
+    spark: SparkSession, source: str, target: str, as_of: datetime, prefix: str = PREFIX
 ) -> str:
     """Publish the staging model as a view and return its name.
 
     `source` is a folder, a warehouse or `table:<identifier>`. Files are first given a table of
     their own beside the view, with the declared schema. The view is fixed to the clock, and to the
-    files of a warehouse as they are now, so publish it again with each build.
+    folders of a warehouse as they are now, so publish it again with each build.
     """
-    space = Namespace(spark, namespace, f"{target}/{namespace}")
+    if source.startswith(inputs.JDBC_PREFIX):
+        raise ValueError("Name the database table in the catalog, and pass it as table:NAME.")
+    space, by_month = Namespace(spark, f"{prefix}_staging", target), False
     if source.startswith(inputs.CATALOG_PREFIX):
         table = source.removeprefix(inputs.CATALOG_PREFIX)
-    elif inputs.is_warehouse(spark, source):
-        store, first = Warehouse(spark, source), times.month_of(filters.start_of_yesterday(as_of))
-        months = {month for month in store.partitions(OBSERVATIONS) if month >= first}
-        files = store.live_files(OBSERVATIONS, months)
-        table = space.publish_table(STAGING_SOURCE, OBSERVATION, files)
+    elif by_month := inputs.is_warehouse(spark, source):
+        table = space.publish_table(OBSERVATIONS.name, Warehouse(spark, source), OBSERVATIONS)
     else:
         files = inputs.parquet_path(spark, source, OBSERVATIONS.name)
-        table = space.publish_table(STAGING_SOURCE, OBSERVATION, files)
-    return space.publish_view(STAGING_VIEW, staging.latest_per_city_sql(table, as_of))
+        table = space.publish_files(STAGED_FILES, OBSERVATION, files)
+    return space.publish_view(STAGING_VIEW, staging.latest_per_city_sql(table, as_of, by_month))
 
 
 def update_daily_fact(
-    observations: DataFrame,
-    target: str,
-    until: datetime | None = None,
-    mart_namespace: str = MART_NAMESPACE,
+    observations: DataFrame, target: str, until: datetime | None = None, prefix: str = PREFIX
 ) -> DataFrame:
     """Recompute the city-days that got readings since the last build, and return their new rows.
 
@@ -114,18 +105,15 @@ def update_daily_fact(
     else:
         written = _rebuild_daily_fact(store, observations).withColumn("previous_count", F.lit(0))
     store.publish()
-    _publish_mart(store, DAILY_FACT, mart_namespace)
+    _publish_mart(store, DAILY_FACT, prefix)
     return written.select(*DAILY_FACT.schema.names, F.col("previous_count").cast("long"))
 
 
 def _rebuild_daily_fact(store: Warehouse, observations: DataFrame) -> DataFrame:
-    days, (_, last_load) = side_by_side(
-        store.spark,
-        lambda: store.replace(DAILY_FACT, rollups.daily_fact(observations)),
-        lambda: filters.time_span(observations, "ingested_at"),
-    )
+    # The mark is taken first, so that a load that lands during the build is updated for later.
+    _, last_load = filters.time_span(observations, "ingested_at")
     staleness.set_loaded_until(store, last_load)
-    return days
+    return store.replace(DAILY_FACT, rollups.daily_fact(observations))
 
 
 def _update_touched_days(store: Warehouse, observations: DataFrame, reached: datetime) -> DataFrame:
@@ -152,6 +140,6 @@ def _update_touched_days(store: Warehouse, observations: DataFrame, reached: dat
     return written.join(previous, key, "left").fillna({"previous_count": 0})
 
 
-def _publish_mart(store: Warehouse, table: Table, namespace: str) -> str:
-    space = Namespace(store.spark, namespace, f"{store.root}/{namespace}")
-    return space.publish_table(MART_TABLES[table.name], table.schema, store.live_files(table))
+def _publish_mart(store: Warehouse, table: Table, prefix: str) -> str:
+    space = Namespace(store.spark, f"{prefix}_mart", store.root)
+    return space.publish_table(MART_TABLES[table.name], store, table)

@@ -56,15 +56,21 @@ def expire_observations(
     )
 
 
-def deduplicate_observations(observations: DataFrame, target: str) -> DeduplicationReport:
-    """Write `observations` with one row per reading, the latest correction, as `target`'s table.
-
-    They may have been read from that same table. Derived tables count repeats, so the daily table's
-    next update is a full one, and the hourly rollup and the archive should be rebuilt.
+def deduplicate_observations(
+    spark: SparkSession, target: str, imported: DataFrame | None = None
+) -> DeduplicationReport:
+    """Rewrite the observation table with one row per reading, its latest correction.
+
+    `imported` observations are taken in on the way, and importing them again changes nothing.
+    Derived tables count repeats, so the daily table's next update is a full one, and the hourly
+    rollup and the archive should be rebuilt.
     """
-    store = Warehouse(observations.sparkSession, target)
+    store = Warehouse.existing(spark, target) if imported is None else Warehouse(spark, target)
+    observations = store.read(OBSERVATIONS).select(*OBSERVATION.names)
+    if imported is not None:
+        observations = observations.unionByName(imported.select(*OBSERVATION.names))
     kept, read = side_by_side(
-        store.spark,
+        spark,
         lambda: store.replace(OBSERVATIONS, distinct_readings(observations)).count(),
         observations.count,
     )

@@ -1,4 +1,7 @@
-"""Named queries that build or maintain tables: models, rollups, the archive and the store."""
+"""Named queries that build or maintain tables: models, rollups, the archive and the store.
+
+Models are published in `trial_` namespaces, so that they never take the place of the real ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,27 +29,29 @@ def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published staging view: each city's newest reading since yesterday's midnight."""
-    return spark.table(models.publish_staging(spark, data_dir, work_folder(spark, "models"), CLOCK))
+    target = work_folder(spark, "models")
+    return spark.table(models.publish_staging(spark, data_dir, target, CLOCK, prefix="trial_view"))
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after rebuilding the staging view, its tests and the mart."""
-    built = models.build_models(spark, data_dir, work_folder(spark, "models"), CLOCK)
-    return spark.table(built.daily_table)
+    target = work_folder(spark, "models")
+    models.build_models(spark, data_dir, target, CLOCK, prefix="trial_full")
+    return read_table(spark, target, tables.DAILY_FACT)
 
 
 def daily_fact_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table built on the staging view, which classifies each city's latest reading."""
     target = work_folder(spark, "models")
-    built = models.build_models(spark, data_dir, target, CLOCK, from_staging=True)
-    return spark.table(built.daily_table)
+    models.build_models(spark, data_dir, target, CLOCK, from_staging=True, prefix="trial_latest")
+    return read_table(spark, target, tables.LATEST_FACT)
 
 
 def incremental_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows that an update writes for the readings loaded since the last build."""
     observations, target = read_observations(spark, data_dir), work_folder(spark, "models")
-    models.update_daily_fact(observations, target, until=LAST_DAILY_BUILD)
-    return models.update_daily_fact(observations, target)
+    models.update_daily_fact(observations, target, until=LAST_DAILY_BUILD, prefix="trial_update")
+    return models.update_daily_fact(observations, target, prefix="trial_update")
 
 
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +95,14 @@ def expire_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table rewritten with one row per reading, its latest correction."""
     target = work_folder(spark, "deduplicated")
-    upkeep.deduplicate_observations(read_observations(spark, data_dir), target)
+    upkeep.deduplicate_observations(spark, target, read_observations(spark, data_dir))
     return read_table(spark, target, tables.OBSERVATIONS)
 
 
 def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after upserting fetched readings, with what happened to each row."""
     target = work_folder(spark, "merged")
-    upkeep.deduplicate_observations(read_observations(spark, data_dir), target)
+    upkeep.deduplicate_observations(spark, target, read_observations(spark, data_dir))
     changes = upkeep.merge_readings(read_responses(spark, data_dir), target)
     actions = broadcast_if_small(changes.select(*READING_KEY, "action"))
     return (

@@ -1,18 +1,25 @@
-"""Publishing results under names in the Spark catalog, for SQL users and dashboards."""
+"""Publishing results under names in the Spark catalog, for SQL users and dashboards.
+
+Every table made here is external, so the catalog never removes a file.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
+from skyledger.sources.warehouse import Table, Warehouse
 
 
 class Namespace:
-    """A catalog namespace, created at `location` if it does not exist."""
+    """A catalog namespace, created with its folder under `root` if it does not exist."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
         self.name = _identifier(name)
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} {self._location(location)}")
+        location = self._location(f"{root}/{name}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} {location}")
 
     def publish_view(self, name: str, query: str) -> str:
         """Create or replace a view. Returns its full name."""
@@ -20,23 +27,53 @@ class Namespace:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
-    def publish_table(self, name: str, schema: StructType, files: str) -> str:
-        """Point an external table at finished Parquet files. Returns its full name.
-
-        Only the table's location changes, so it is never missing or half written.
-        """
-        table, location = f"{self.name}.{_identifier(name)}", self._location(files)
-        if self.spark.catalog.tableExists(table):
+    def publish_files(
+        self, name: str, schema: StructType, path: str, split_by: Sequence[str] = ()
+    ) -> str:
+        """Create a table over Parquet files, or point it at them. Returns its full name."""
+        table, location = f"{self.name}.{_identifier(name)}", self._location(path)
+        if not self.spark.catalog.tableExists(table):
+            layout = f"PARTITIONED BY ({', '.join(split_by)})" if split_by else ""
+            columns = schema.toDDL()
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {location}")
+        elif self.spark.catalog.getTable(table).tableType == "EXTERNAL":
             self.spark.sql(f"ALTER TABLE {table} SET {location}")
         else:
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {location}")
+            raise ValueError(f"{table} exists and is not an external table.")
         return table
 
+    def publish_table(self, name: str, store: Warehouse, table: Table) -> str:
+        """Make a warehouse table's live folders the partitions of a catalog table.
+
+        The files are complete before either catalog call is made. A query that starts between the
+        two misses the rewritten partitions, but none ever sees a row twice.
+        """
+        published = self.publish_files(
+            name, table.stored_schema(), store.location(table), table.folder_columns()
+        )
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {published}").collect()}
+        live = set(store.folders(table))
+        if superseded := _partitions(listed - live):
+            self.spark.sql(f"ALTER TABLE {published} DROP {', '.join(superseded)}")
+        if added := _partitions(live - listed):
+            self.spark.sql(f"ALTER TABLE {published} ADD {' '.join(added)}")
+        return published
+
     def _location(self, path: str) -> str:
         # The catalog would look for a relative path inside its own folder.
         return f"LOCATION {_text(Folder(self.spark, path).absolute())}"
 
 
+def _partitions(folders: Collection[str]) -> list[str]:
+    """Folders such as `a=1/b=2` as partition clauses."""
+    clauses = []
+    for folder in sorted(folders):
+        levels = [level.split("=") for level in folder.split("/")]
+        values = ", ".join(f"{column} = {_text(value)}" for column, value in levels)
+        clauses.append(f"PARTITION ({values})")
+    return clauses
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -40,9 +40,13 @@ class Table:
     partition_value: Callable[[], Column]
     sort_by: Sequence[str] = ()
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that `rows` fall in. They are periods of time, so there are few."""
-        return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
+    def folder_columns(self) -> list[str]:
+        """The two columns that a row's folder is named after."""
+        return ["write", self.partition]
+
+    def stored_schema(self) -> StructType:
+        """The table's own columns, and then the `folder_columns`."""
+        return struct(self.schema, write=STRING, **{self.partition: INT})
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns, dealt out so that tasks write few and even files."""
@@ -119,11 +123,6 @@ class Warehouse:
         """The folder under which all of a table's files lie."""
         return f"{self.root}/{table.name}"
 
-    def live_files(self, table: Table, partitions: Collection[int] | None = None) -> str:
-        """A glob pattern for the table as it is now, for readers that take a single path."""
-        folders = ",".join(self.folders(table, partitions))
-        return f"{self.location(table)}/" + (f"{{{folders}}}" if folders else "empty")
-
     def appended_files(self, table: Table) -> str:
         """A glob pattern for new rows only, so that a stream does not take rewrites for inserts."""
         return f"{self.location(table)}/write=append-*/{table.partition}=*"
@@ -181,7 +180,7 @@ class Warehouse:
         """Those of `folders` in which `pick` finds a row."""
         if not folders:
             return []
-        found = pick(self._scan_with_write(table, folders)).select("write", table.partition)
+        found = pick(self._scan_with_write(table, folders)).select(*table.folder_columns())
         names = [f"write={write}/{table.partition}={n}" for write, n in found.distinct().collect()]
         return sorted(names)
 
@@ -207,8 +206,7 @@ class Warehouse:
         return self._scan_with_write(table, folders).drop("write")
 
     def _scan_with_write(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = struct(table.schema, write=STRING, **{table.partition: INT})
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(table.stored_schema())
         if not folders:
             return reader.parquet().limit(0)
         base = self.location(table)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions import times
 from skyledger.operators.messages import LATENESS, averages, parse_messages
 from skyledger.operators.newest import keep_greatest
 from skyledger.schemas import DOUBLE, STRING, struct

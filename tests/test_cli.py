@@ -34,7 +34,7 @@ def test_from_polling_to_reports(run, source, target):
     fetched = run("fetch", *imported, "--provider", source)
     assert {"ok", "no_reply"} < {row["outcome"] for row in fetched}
     (hourly,), (backfilled,) = run("ingest", *own, *CLOCK), run("backfill", *imported, *CLOCK)
-    (rewritten,) = run("deduplicate", *own)
+    (rewritten,) = run("deduplicate", "--target", target)
     assert rewritten["rows_read"] == hourly["rows_inserted"] + backfilled["rows_inserted"]
     assert {row["action"] for row in run("merge", *imported)} == {"inserted", "updated"}
     assert len(run("build-models", *own, *CLOCK)) == 6
@@ -43,12 +43,16 @@ def test_from_polling_to_reports(run, source, target):
     assert len(run("show", "--target", target, "--table", "hourly_rollup", "--rows", "3")) == 3
 
 
-def test_upkeep_of_an_imported_store(run, source, target):
+def test_upkeep_of_an_imported_store(spark, run, source, target):
     for command in ("import-observations", "import-archive", "refresh-rollup", "merge-rollups"):
         run(command, "--source", source, "--target", target)
     run("refresh-archive", "--source", target, "--target", target)
-    assert run("expire", "--target", target, *CLOCK)[0]["rows_expired"] > 0
     table = ("--target", target, "--table", "raw_weather")
+    run("register", *table)
+    months = run("expire", "--target", target, *CLOCK)
+    assert months[0]["rows_expired"] > 0
+    (registered,) = run("register", *table)
+    assert spark.table(registered["table"]).count() == sum(month["rows_kept"] for month in months)
     assert run("compact", *table) == [{"rewritten": []}]
     unused = sorted(path.rpartition("/")[2] for path in run("unused-folders", *table))
     assert unused == ["month=202401", "month=202402"]

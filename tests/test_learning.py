@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import climate, clusters, faults, forecasts, regression
+from skyledger.operators import climate, clusters, faults, forecasts, regression, skew
 from skyledger.operators.newest import distinct_days
 from skyledger.queries import analysis, checks
 from skyledger.queries.parameters import FORECAST_CUTOFF, RAIN_CUTOFF
 from skyledger.sources.inputs import read_input, read_observations
+from tests import awkward
 from tests.builders import archived, at, day, frame, observations, reading, tuples, values
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
@@ -201,6 +202,8 @@ def test_every_reading_gets_a_fault_score(spark, sample_dir, stored):
     scores = checks.sensor_fault_scores(spark, sample_dir).toArrow().to_pandas()
     assert len(scores) == stored.count() and np.isfinite(scores.fault_score).all()
     assert scores.query("temperature > 200 or pressure == 0").likely_fault.all()
+    soaked = scores.query("humidity > 100 and temperature < 200 and pressure > 0")
+    assert soaked.likely_fault.all() and set(soaked.suspect_measure) == {"humidity"}
 
     unlearnable = [reading("Kelvin", temperature=283.25), *[reading("Stuck")] * 50]
     once = reading("Once", at("2024-01-01"))
@@ -210,3 +213,11 @@ def test_every_reading_gets_a_fault_score(spark, sample_dir, stored):
         ("Once", False),
         ("Stuck", False),
     }
+
+
+def test_fault_scores_are_the_same_when_models_are_too_large_to_broadcast(spark, monkeypatch):
+    stored = observations(spark, *awkward.tables(seed=6)["raw_weather"])
+    expected = tuples(faults.fault_scores(stored))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    assert_same_rows(tuples(faults.fault_scores(stored)), expected)

@@ -17,24 +17,25 @@ QUERIES, STATEMENTS = named_queries(), plain_sql()
 # Joins of all rows with all rows, and Python that runs row by row.
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
-# The queries that work differently once a key is hot or a side is too large to broadcast.
-SIZE_DEPENDENT = [
-    "answer_history_requests",
-    "answer_stats_requests",
-    "duplicate_readings",
-    "former_positions",
-    "incremental_daily_fact",
-    "merge_new_readings",
-    "neighbour_check",
-    "rain_episodes",
-    "refresh_daily_archive",
-    "stream_deduplicate",
-    "stream_departure_alerts",
-    "stream_match_polls",
-    "stream_window_averages",
-    "stuck_sensor_runs",
-    "temperature_outliers",
-]
+# The queries that work differently once a key is hot or a side is too large to broadcast, each
+# with a number of rows per task that makes some of its keys hot in the awkward tables.
+SIZE_DEPENDENT = {
+    "answer_history_requests": 370,
+    "answer_stats_requests": 370,
+    "duplicate_readings": 370,
+    "former_positions": 2,
+    "incremental_daily_fact": 370,
+    "merge_new_readings": 370,
+    "neighbour_check": 370,
+    "rain_episodes": 370,
+    "refresh_daily_archive": 370,
+    "stream_deduplicate": 50,
+    "stream_departure_alerts": 50,
+    "stream_match_polls": 50,
+    "stream_window_averages": 50,
+    "stuck_sensor_runs": 370,
+    "temperature_outliers": 20,
+}
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +68,7 @@ def test_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_awkward_tables_treated_as_huge(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    # About half of the places have more readings than this, and every city has more messages.
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50 if name.startswith("stream") else 370)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", SIZE_DEPENDENT[name])
     monkeypatch.setattr(requests, "HISTORY_REQUESTS_PER_TASK", 10)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = QUERIES[name](spark, awkward_dir)

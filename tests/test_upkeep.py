@@ -1,6 +1,5 @@
 from skyledger.plans import ingest, upkeep
 from skyledger.plans.upkeep import DeduplicationReport
-from skyledger.sources.inputs import read_observations
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.sources.warehouse import Warehouse, read_table
 from tests.builders import at, frame, observations, reading, response, tuples, values
@@ -39,11 +38,18 @@ def test_deduplicating_in_place_keeps_the_latest_correction(spark, target):
     corrected = reading(temperature=1.0, ingested_at=at("2024-03-11"))
     store_rows(spark, target, reading(), reading(), corrected, reading(country="XB"))
     for expected in (DeduplicationReport(4, 2, 2), DeduplicationReport(2, 2, 0)):
-        assert upkeep.deduplicate_observations(read_observations(spark, target), target) == expected
+        assert upkeep.deduplicate_observations(spark, target) == expected
     table = read_table(spark, target, OBSERVATIONS)
     assert tuples(table, "country", "temperature") == [("XA", 1.0), ("XB", 10.0)]
 
 
+def test_importing_while_deduplicating_keeps_what_was_stored(spark, target):
+    store_rows(spark, target, reading("Alder"))
+    for _ in range(2):
+        upkeep.deduplicate_observations(spark, target, observations(spark, reading("Birch")))
+    assert values(read_table(spark, target, OBSERVATIONS), "city") == ["Alder", "Birch"]
+
+
 def test_merging_changes_only_what_differs_and_can_be_repeated(spark, target):
     same = reading("Alder", "2024-02-10 10:00", data_source="another feed")
     store_rows(spark, target, same, reading("Birch"), reading("Birch"), reading("Dogwood"))
