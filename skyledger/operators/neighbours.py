@@ -94,15 +94,15 @@ def _with_neighbour_median(
     """Each suspect with the number of its `neighbours` in that hour and their median."""
     points = places.select("point").distinct()
     sides = proximity.cell_sides(points, radius_km)
-    path, key = proximity.block_path(sides), ["block", "hour"]
+    blocks, key = proximity.own_blocks(sides), ["hour", "block"]
     asked = checkpoint(proximity.blocks_in_reach(suspects, points, radius_km, sides))
     tallies = (
-        hourly.withColumn("block", F.explode(path))
+        hourly.withColumn("block", F.explode(blocks))
         .join(broadcast_if_small(asked.select(*key)), key, "left_semi")
         .groupBy(*key, F.col("temperature").alias("theirs"))
         .count()
     )
-    itself = F.array_contains(path, F.col("block")) & (F.col("theirs") == F.col("temperature"))
+    itself = F.array_contains(blocks, F.col("block")) & (F.col("theirs") == F.col("temperature"))
     hour_start = times.bucket_start(F.col("hour"), times.HOUR)
     return (
         asked.join(tallies, key)

@@ -128,11 +128,9 @@ def linked_groups(
     return relabel(rows.withColumn("group", F.col("clique")), "group", connected_components(links))
 
 
-def block_path(sides: Sequence[float]) -> Column:
-    """The names of the blocks that hold a point: its cell at each size, then the point alone."""
-    at = F.col("point")
-    cells = [_cell_block(level, geo.cell_of(at, side)) for level, side in enumerate(sides)]
-    return F.array(*cells, _block(len(sides), at["latitude"], at["longitude"], F.lit(0)))
+def own_blocks(sides: Sequence[float]) -> Column:
+    """The blocks that can stand for a point: its cell at each finer size, and the point alone."""
+    return F.array(*_block_path(sides)[1:])
 
 
 def blocks_in_reach(
@@ -143,7 +141,7 @@ def blocks_in_reach(
     A block that lies wholly within the radius stands for all its points, so a sum over a crowd
     takes one row. Only blocks that the radius cuts through are opened.
     """
-    path = block_path(sides)
+    path = _block_path(sides)
     own_box = geo.point_box(F.col("point"))
     opened = cells_in_reach(targets, own_box, radius_km, sides[0]).select(
         *targets.columns, _cell_block(0, F.col("cell")).alias("parent")
@@ -235,6 +233,12 @@ def _clique_side(radius_km: float) -> float:
     return (geo.chord_km(radius_km) - MARGIN_KM) / math.sqrt(3)
 
 
+def _block_path(sides: Sequence[float]) -> list[Column]:
+    at = F.col("point")
+    cells = [_cell_block(level, geo.cell_of(at, side)) for level, side in enumerate(sides)]
+    return [*cells, _block(len(sides), at["latitude"], at["longitude"], F.lit(0))]
+
+
 def _cell_block(level: int, cell: Column) -> Column:
     return _block(level, *[cell[axis] for axis in geo.AXES])
 

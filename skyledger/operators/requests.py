@@ -54,12 +54,11 @@ def answer_current(requests: DataFrame, observations: DataFrame) -> DataFrame:
         bucket=times.time_bucket("at", SWEEP_BUCKET),
         order=["at", F.asc_nulls_first("request_id")],
         totals={"reading": F.max},
+        wanted=F.col("request_id").isNotNull(),
     )
-    return (
-        swept.where(F.col("request_id").isNotNull())
-        .select("request_id", "city", *[f"reading_before.{n}" for n in reports.CONDITION_FIELDS])
-        .withColumnRenamed("timestamp", "observation_time")
-    )
+    fields = [f"reading_before.{name}" for name in reports.CONDITION_FIELDS]
+    answers = swept.select("request_id", "city", *fields)
+    return answers.withColumnRenamed("timestamp", "observation_time")
 
 
 def answer_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
@@ -151,8 +150,9 @@ def _end_dates(calls: DataFrame, readings: DataFrame) -> DataFrame:
         bucket=times.floor_div(F.col("step"), times.micros(SWEEP_BUCKET)),
         order=["step", F.asc_nulls_first("request_id")],
         totals=_TALLIES,
+        wanted=F.col("request_id").isNotNull(),
     )
-    reached = swept.where(F.col("request_id").isNotNull() & (F.col("readings_before") > 0))
+    reached = swept.where(F.col("readings_before") > 0)
     tallies = [F.col(f"{name}_before").alias(name) for name in _TALLIES]
     return _add_up(reached.select("request_id", "city", "date", *tallies), "request_id")
 

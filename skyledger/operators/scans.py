@@ -18,19 +18,22 @@ def running_totals(
     bucket: Column,
     order: Sequence[Column | str],
     totals: Mapping[str, Callable[[str], Column]],
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add `<column>_before`: each column of `totals` folded over the key's earlier rows.
 
     `totals` maps a column to `F.sum`, `F.min` or `F.max`. `bucket` must not decrease along
     `order`. Every bucket is scanned by itself, after an opening row that carries the total of the
-    buckets before it.
+    buckets before it. With `wanted`, all rows count but only those are returned.
     """
-    rows = rows.withColumn("_bucket", bucket)
+    wanted = F.lit(True) if wanted is None else wanted
+    rows = rows.withColumns({"_bucket": bucket, "_wanted": wanted})
     earlier_buckets = _before(Window.partitionBy(*keys).orderBy("_bucket"))
     openings = (
         rows.groupBy(*keys, "_bucket")
-        .agg(*[fold(name).alias(name) for name, fold in totals.items()])
+        .agg(*[fold(name).alias(name) for name, fold in {**totals, "_wanted": F.max}.items()])
         .withColumns({name: fold(name).over(earlier_buckets) for name, fold in totals.items()})
+        .where("_wanted")
     )
     earlier_rows = _before(Window.partitionBy(*keys, "_bucket").orderBy("_given", *order))
     return (
@@ -39,8 +42,8 @@ def running_totals(
         .withColumns(
             {f"{name}_before": fold(name).over(earlier_rows) for name, fold in totals.items()}
         )
-        .where("_given")
-        .drop("_bucket", "_given")
+        .where(F.col("_given") & F.col("_wanted"))
+        .drop("_bucket", "_given", "_wanted")
     )
 
 

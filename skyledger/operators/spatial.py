@@ -197,7 +197,7 @@ def _spread_outward(places: DataFrame, radius_km: float) -> DataFrame:
     cleared = []
     for hops in itertools.count(1):
         offers = (
-            frontier.withColumn("block", F.explode(proximity.block_path(sides)))
+            frontier.withColumn("block", F.explode(proximity.own_blocks(sides)))
             .groupBy("block")
             .agg(
                 F.sum(F.col("temperature") * F.col("count")).alias("total"),

@@ -50,8 +50,10 @@ def test_running_totals(facts, width):
     folds = {"value": F.sum, "id": F.max}
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = facts.select("*", *[fold(name).over(earlier) for name, fold in folds.items()])
-    actual = running_totals(facts, ["key"], F.floor(F.col("id") / width), ["id"], folds)
-    assert tuples(actual) == tuples(expected)
+    scan = (facts, ["key"], F.floor(F.col("id") / width), ["id"], folds)
+    assert tuples(running_totals(*scan)) == tuples(expected)
+    wanted = F.col("value") == 3
+    assert tuples(running_totals(*scan, wanted)) == tuples(expected.where(wanted))
 
 
 @pytest.mark.parametrize("bucket_minutes", [1, 20, 100_000])
