@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import times
-from skyledger.operators import reports
+from skyledger.operators import quality, reports
 from skyledger.plans import aggregates, fetch, ingest, models, upkeep
 from skyledger.queries import named_queries
 from skyledger.session import build_session
@@ -60,6 +60,7 @@ _OPTIONS = {
     "--date": dict(type=date.fromisoformat, action="append", help="a date; may be repeated"),
     "--provider": dict(required=True, help="the provider's URL, or a source of recorded replies"),
     "--from-staging": dict(action="store_true", help="build the daily table on the staging view"),
+    "--strict": dict(action="store_true", help="finish, but then fail if any data test did"),
     "--retry-blocked": dict(action="store_true", help="check blocked batches anew, after a repair"),
     "--years": dict(type=int, default=2, help="how long readings are kept (default: 2)"),
     "--table": dict(required=True, choices=sorted(tables.BY_NAME)),
@@ -123,20 +124,20 @@ def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     return fetch.fetch_payloads(locations, provider, runs, args.target).groupBy("outcome").count()
 
 
-@_command(*_SOURCE, "--target", "--run", "--clock")
+@_command(*_SOURCE, "--target", "--run", "--clock", "--strict")
 def _ingest(spark: SparkSession, args: Arguments) -> ingest.LoadReport:
     """Load landed replies into the observation table and refresh the aggregates."""
     responses = on_all_cores(_read(spark, args, "provider_responses"))
-    return ingest.ingest(responses, args.target, _now(args), args.run)
+    return _checked(ingest.ingest(responses, args.target, _now(args), args.run), args)
 
 
-@_command(*_SOURCE, "--target", "--clock", "--retry-blocked")
+@_command(*_SOURCE, "--target", "--clock", "--retry-blocked", "--strict")
 def _backfill(spark: SparkSession, args: Arguments) -> ingest.LoadReport:
     """Load flat records into the observation table and refresh the aggregates."""
     backlog = _read(spark, args, "fetched_records")
     report = ingest.load_records(backlog, args.target, _now(args), args.retry_blocked)
     aggregates.refresh_stale_dates(spark, args.target, _now(args))
-    return report
+    return _checked(report, args)
 
 
 @_command(*_SOURCE, "--target", "--clock")
@@ -161,12 +162,15 @@ def _import_archive(spark: SparkSession, args: Arguments) -> None:
     aggregates.import_archive(_read(spark, args, "weather_history"), args.target)
 
 
-@_command("--source", "--target", "--clock", "--from-staging", "--namespace")
+@_command("--source", "--target", "--clock", "--from-staging", "--namespace", "--strict")
 def _build_models(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the staging view, test it, and rebuild the daily table."""
-    return models.build_models(
+    built = models.build_models(
         spark, args.source, args.target, _now(args), args.from_staging, args.namespace
-    ).tests
+    )
+    if args.strict:
+        quality.raise_failures(built.tests)
+    return built.tests
 
 
 @_command(*_SOURCE, "--target", "--namespace")
@@ -398,6 +402,12 @@ def _print_rows(rows: DataFrame, count: int) -> None:
         print(f"Only the first {count} rows are shown.", file=sys.stderr)
 
 
+def _checked(report: ingest.LoadReport, args: Arguments) -> ingest.LoadReport:
+    if args.strict and (report.batches_blocked or report.batches_empty):
+        raise quality.QualityError(f"Some batches did not load: {report}")
+    return report
+
+
 def _now(args: Arguments) -> datetime:
     return args.clock or datetime.now(UTC)
 

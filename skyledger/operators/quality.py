@@ -116,11 +116,15 @@ def check(rows: DataFrame, rules: Sequence[RowRule | Unique]) -> DataFrame:
 
 def require(rows: DataFrame, rules: Sequence[RowRule | Unique] = INGEST_RULES) -> DataFrame:
     """Return `rows` if they pass every rule, and raise `QualityError` otherwise."""
-    failed = check(rows, rules).where(~F.col("passed")).collect()
-    if failed:
+    raise_failures(check(rows, rules))
+    return rows
+
+
+def raise_failures(report: DataFrame) -> None:
+    """Raise `QualityError` if any rule in a report from `check` has failed."""
+    if failed := report.where(~F.col("passed")).collect():
         details = ", ".join(f"{row.rule}:{row.column_name} ({row.failures})" for row in failed)
         raise QualityError(f"Failed data tests: {details}")
-    return rows
 
 
 def batch_verdicts(

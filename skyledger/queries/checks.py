@@ -1,5 +1,7 @@
 """Named queries on the quality of the data and the health of the feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.weather import ICON_CODES
@@ -23,9 +25,11 @@ from skyledger.sources.inputs import (
 )
 
 
-def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate_report(
+    spark: SparkSession, data_dir: str, rules: Sequence[quality.RowRule] = quality.INGEST_RULES
+) -> DataFrame:
     """The three ingest rules on every batch of flat records, and which batches may load."""
-    return quality.gate_report(read_input(spark, data_dir, "fetched_records"), "batch_id")
+    return quality.gate_report(read_input(spark, data_dir, "fetched_records"), "batch_id", rules)
 
 
 def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +43,11 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_quality(read_observations(spark, data_dir))
 
 
-def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexpected_values(
+    spark: SparkSession, data_dir: str, column: str = "icon", accepted: Sequence = ICON_CODES
+) -> DataFrame:
     """The stored icon codes that the provider does not define."""
-    return quality.unexpected_values(read_observations(spark, data_dir), "icon", ICON_CODES)
+    return quality.unexpected_values(read_observations(spark, data_dir), column, accepted)
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

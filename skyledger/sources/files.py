@@ -62,14 +62,15 @@ class Folder:
         if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def age_by_name(self, pattern: str) -> None:
-        """Date the matching files a second apart in name order, the last one now."""
+    def age_by_name(self, pattern: str) -> bool:
+        """Date the matching files a second apart in name order. False if the store cannot."""
         paths = [status.getPath() for status in self._matches(pattern)]
         now = int(time.time())
         for second, path in enumerate(paths, start=now - len(paths) + 1):
             self._fs.setTimes(path, second * 1000, -1)
             if self._fs.getFileStatus(path).getModificationTime() != second * 1000:
-                raise OSError(f"The file system of {self.path} cannot set modification times.")
+                return False
+        return True
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []

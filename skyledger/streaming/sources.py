@@ -1,9 +1,13 @@
 """Streams to read from: the message topic, growing folders, and replays of retained rows."""
 
+import json
 import math
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.session import configure
 from skyledger.sources import inputs, tables
@@ -78,10 +82,30 @@ def replay_in_order(
     """
     replay, cores = Folder(configure(spark), folder), spark.sparkContext.defaultParallelism
     if not replay.has(name):
-        rows, draft = inputs.read_input(spark, source, name), replay.draft_name()
+        rows, attempt = inputs.read_input(spark, source, name), f"{name}-{uuid.uuid4().hex}"
         files = max(min_batches * cores, math.ceil(rows.count() / ROWS_PER_CORE))
-        rows.repartitionByRange(files, *ARRIVAL_ORDER[name]).write.parquet(f"{replay.path}/{draft}")
-        replay.age_by_name(f"{draft}/part-*")
-        replay.publish(draft, name)
-    reader = spark.readStream.schema(inputs.SCHEMAS[name]).option("maxFilesPerTrigger", cores)
-    return reader.parquet(f"{replay.path}/{name}")
+        ranges = Folder(spark, f"{replay.path}/{attempt}")
+        rows.repartitionByRange(files, *ARRIVAL_ORDER[name]).write.parquet(ranges.path)
+        if not ranges.age_by_name("part-*"):
+            attempt += "-in-order"
+            _rewrite_in_order(spark, ranges, rows.schema, f"{replay.path}/{attempt}", cores)
+        replay.create(name, json.dumps({"folder": attempt, "files_per_batch": cores}))
+    done = json.loads(replay.read(name))
+    reader = spark.readStream.schema(inputs.SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", done["files_per_batch"]).parquet(
+        f"{replay.path}/{done['folder']}"
+    )
+
+
+def _rewrite_in_order(
+    spark: SparkSession, ranges: Folder, schema: StructType, target: str, files_per_batch: int
+) -> None:
+    """Copy the files batch by batch, for a store that dates them only by when they are written."""
+    names = ranges.names("part-*")
+    for start in range(0, len(names), files_per_batch):
+        batch = names[start : start + files_per_batch]
+        own_file = F.array_position(F.lit(batch), F.col("_metadata.file_name")) - 1
+        rows = spark.read.schema(schema).parquet(*[f"{ranges.path}/{name}" for name in batch])
+        rows.repartitionById(len(batch), own_file.cast("int")).write.mode("append").parquet(target)
+        # Such stores keep whole seconds.
+        time.sleep(1)

@@ -4,6 +4,7 @@ import os
 import pytest
 
 from skyledger import cli
+from skyledger.operators.quality import QualityError
 from skyledger.queries import plain_sql
 from skyledger.streaming import landing
 from tests import awkward
@@ -104,6 +105,12 @@ def test_upkeep_refuses_a_target_that_is_no_warehouse(run, target, command):
         run(*command, "--target", target)
 
 
+def test_a_strict_load_fails_only_after_loading_the_good_batches(run, source, target):
+    with pytest.raises(QualityError, match="did not load"):
+        run("ingest", "--source", source, "--target", target, "--strict")
+    assert run("cities", "--source", target)
+
+
 def test_paths_may_be_relative(run, source, target):
     paths = ("--source", os.path.relpath(source), "--target", os.path.relpath(target))
     assert len(run("build-models", *paths, *CLOCK)) == 6

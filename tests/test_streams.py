@@ -9,6 +9,7 @@ import pytest
 from skyledger.plans import ingest, upkeep
 from skyledger.queries import plain_sql
 from skyledger.schemas import RAW_MESSAGE, STRING, struct
+from skyledger.sources.files import Folder
 from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
@@ -219,7 +220,10 @@ def test_a_running_snapshot_follows_appends_and_ignores_rewrites(spark, rig, tar
     assert values(snapshot.read_snapshot(spark, rig.log), "current_temp") == [1.0]
 
 
-def test_a_replay_delivers_every_row_in_order_of_arrival(spark, rig, sample_dir):
+@pytest.mark.parametrize("store", ["sets times", "cannot set times"])
+def test_a_replay_delivers_every_row_in_order(spark, rig, sample_dir, monkeypatch, store):
+    if store == "cannot set times":
+        monkeypatch.setattr(Folder, "age_by_name", lambda *_: False)
     retained, batches = read_input(spark, sample_dir, "weather_messages"), []
     replay = sources.replay_in_order(spark, sample_dir, "weather_messages", str(rig.folder), 4)
     query = rig.run.each_batch(replay, lambda rows, _: batches.append(values(rows, "arrived_at")))
