@@ -118,12 +118,7 @@ def compact(spark: SparkSession, target: str, table: Table, min_folders: int = 2
     Hourly appends leave many small files. Returns the partitions that were rewritten.
     """
     store = Warehouse.existing(spark, target)
-    scattered = sorted(
-        partition
-        for partition in store.partitions(table)
-        if len(store.folders(table, {partition})) >= min_folders
-    )
-    if scattered:
+    if scattered := store.partitions(table, min_folders):
         store.replace(table, store.read(table, scattered), scattered)
         store.publish()
-    return scattered
+    return sorted(scattered)

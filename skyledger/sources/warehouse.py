@@ -13,6 +13,7 @@ removed here; `unused_folders` lists what the storage's own housekeeping may tak
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -104,9 +105,10 @@ class Warehouse:
         """The table with its partition column, or just some partitions. Empty if never written."""
         return self._scan(table, self.folders(table, partitions))
 
-    def partitions(self, table: Table) -> set[int]:
-        """The partitions that hold rows."""
-        return {_partition(folder) for folder in self.folders(table)}
+    def partitions(self, table: Table, min_folders: int = 1) -> set[int]:
+        """The partitions that hold rows, or those whose rows lie in `min_folders` or more."""
+        counts = Counter(map(_partition, self.folders(table)))
+        return {partition for partition, count in counts.items() if count >= min_folders}
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The live folders, relative to `location`."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import LATENESS, averages, parse_messages
 from skyledger.operators.newest import keep_greatest
+from skyledger.plans.upkeep import compact
 from skyledger.schemas import DOUBLE, STRING, struct
 from skyledger.session import cached
 from skyledger.sources.tables import WINDOW_AVERAGES
@@ -16,6 +17,8 @@ from skyledger.streaming.run import Run, interval
 from skyledger.streaming.sinks import ChangeLog
 
 WINDOW = timedelta(minutes=10)
+# Every batch leaves a folder, so the stream gathers them up as it goes.
+MAX_FOLDERS_PER_HOUR = 8
 
 AVERAGES = struct(city=STRING, avg_temperature=DOUBLE, avg_humidity=DOUBLE, avg_wind_speed=DOUBLE)
 
@@ -60,6 +63,7 @@ def start_window_averages(
                 store = Warehouse(changed.sparkSession, target)
                 store.upsert(WINDOW_AVERAGES, changed, ["city", "window_start"])
                 store.publish()
+                compact(store.spark, target, WINDOW_AVERAGES, MAX_FOLDERS_PER_HOUR + 1)
 
     return run.each_batch(windows, upsert, "update")
 

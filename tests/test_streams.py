@@ -11,7 +11,8 @@ from skyledger.queries import plain_sql
 from skyledger.schemas import RAW_MESSAGE, STRING, struct
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import read_input
-from skyledger.sources.tables import OBSERVATIONS
+from skyledger.sources.tables import OBSERVATIONS, WINDOW_AVERAGES
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
 from skyledger.streaming.run import Run
 from skyledger.streaming.sinks import FolderLog, JdbcLog
@@ -240,6 +241,15 @@ def test_a_lagging_shard_loses_nothing_within_the_allowed_disorder(spark, rig):
     assert values(averages.read_window_averages(spark, rig.sink), "messages") == [1, 1, 1]
 
 
+def test_the_window_table_does_not_keep_a_folder_for_every_batch(spark, rig, monkeypatch):
+    monkeypatch.setattr(averages, "MAX_FOLDERS_PER_HOUR", 1)
+    for time in ("12:05", "12:15"):
+        rig.arrive("weather_messages", [message(0, "a", f"2024-01-01 {time}")])
+        averages.start_window_averages(rig.stream(), rig.sink, rig.run).awaitTermination()
+    assert len(Warehouse(spark, rig.sink).folders(WINDOW_AVERAGES)) == 1
+    assert values(averages.read_window_averages(spark, rig.sink), "messages") == [1, 1]
+
+
 def test_a_log_that_no_batch_has_reached_is_empty(spark, rig):
     assert averages.read_running_averages(spark, rig.log).collect() == []
 
