@@ -149,11 +149,12 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return changes.groupBy("action").count()
 
 
-@_command(*_SOURCE, "--target")
+@_command(*_SOURCE, "--target", "--clock")
 def _import_observations(spark: SparkSession, args: Arguments) -> dict:
-    """Append an existing store's observations as they are."""
-    observations = _read(spark, args)
-    return {"rows_inserted": ingest.append_observations(observations, args.target)}
+    """Append an existing store's observations as they are and refresh the aggregates."""
+    inserted = ingest.append_observations(_read(spark, args), args.target)
+    aggregates.refresh_stale_dates(spark, args.target, _now(args))
+    return {"rows_inserted": inserted}
 
 
 @_command(*_SOURCE, "--target")
@@ -200,10 +201,12 @@ def _refresh_archive(spark: SparkSession, args: Arguments) -> None:
     aggregates.refresh_daily_archive(_read(spark, args), args.target, _now(args))
 
 
-@_command("--target")
+@_command("--target", "--clock")
 def _deduplicate(spark: SparkSession, args: Arguments) -> upkeep.DeduplicationReport:
-    """Rewrite the observation table with one row per reading."""
-    return upkeep.deduplicate_observations(spark, args.target)
+    """Rewrite the observation table with one row per reading and refresh the aggregates."""
+    report = upkeep.deduplicate_observations(spark, args.target)
+    aggregates.refresh_stale_dates(spark, args.target, _now(args))
+    return report
 
 
 @_command("--target", "--years", "--clock")

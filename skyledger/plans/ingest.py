@@ -106,17 +106,16 @@ def load_records(
     return _finish(store, verdicts, observations, tables.REJECTED_RECORDS, rejected)
 
 
-def append_observations(observations: DataFrame, target: str) -> int:
+def append_observations(observations: DataFrame, target: str, mark_stale: bool = True) -> int:
     """Add finished observations as they are, as when importing a store. Returns how many.
 
-    The daily table's next update is a full one. The hourly rollup and the archive are left alone;
-    rebuild them once the import is complete.
+    Without `mark_stale`, the derived tables are taken to cover them already.
     """
     store = Warehouse(observations.sparkSession, target)
     written = store.append(tables.OBSERVATIONS, observations)
-    staleness.set_loaded_until(store, None)
+    count = staleness.note_changes(store, written) if mark_stale else written.count()
     store.publish()
-    return written.count()
+    return count
 
 
 def _pending_runs(

@@ -3,6 +3,7 @@
 These marks are published together with the change, so the debt survives a stop.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -22,18 +23,23 @@ def note_changes(store: Warehouse, changed: DataFrame) -> int:
     table has passed, as when an old run is loaded late, its next update goes back to that time.
     """
     dates = (
-        changed.groupBy(times.utc_date("timestamp").cast("string").alias("date"))
+        changed.groupBy(times.utc_date("timestamp").alias("date"))
         .agg(F.count("*").alias("readings"), F.min(F.unix_micros("ingested_at")).alias("loaded"))
         .collect()
     )
-    stale = {row.date for row in dates}.union(store.marks.get(_STALE_DATES, []))
-    store.marks[_STALE_DATES] = sorted(stale)
+    note_stale_dates(store, [row.date for row in dates])
     if dates and (reached := loaded_until(store)):
         just_before = times.from_micros(min(row.loaded for row in dates) - 1)
         set_loaded_until(store, min(reached, just_before))
     return sum(row.readings for row in dates)
 
 
+def note_stale_dates(store: Warehouse, dates: Iterable[date]) -> None:
+    """Record that the hourly rollup and the archive are due for a refresh on `dates`."""
+    known = store.marks.get(_STALE_DATES, [])
+    store.marks[_STALE_DATES] = sorted({*known, *map(date.isoformat, dates)})
+
+
 def take_stale_dates(store: Warehouse) -> list[date]:
     """The dates that are due for a refresh. They count as done once `store` is published."""
     return [date.fromisoformat(text) for text in store.marks.pop(_STALE_DATES, [])]

@@ -1,7 +1,8 @@
 """Rewriting the observation table: retention, removal of repeats, upserts and compaction."""
 
+from collections import Counter
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,8 @@ def deduplicate_observations(
     """Rewrite the observation table with one row per reading, its latest correction.
 
     `imported` observations are taken in on the way, and importing them again changes nothing.
-    Derived tables count repeats, so the daily table's next update is a full one, and the hourly
-    rollup and the archive should be rebuilt.
+    Derived tables count repeats, so the dates that changed are noted for the next refresh of the
+    aggregates, and the daily table's next update is a full one.
     """
     store = Warehouse.existing(spark, target) if imported is None else Warehouse(spark, target)
     observations = store.read(OBSERVATIONS).select(*OBSERVATION.names)
@@ -71,12 +72,14 @@ def deduplicate_observations(
         observations = observations.unionByName(imported.select(*OBSERVATION.names))
     kept, read = side_by_side(
         spark,
-        lambda: store.replace(OBSERVATIONS, distinct_readings(observations)).count(),
-        observations.count,
+        lambda: _rows_by_date(store.replace(OBSERVATIONS, distinct_readings(observations))),
+        lambda: _rows_by_date(observations),
     )
+    removed = read - kept
+    staleness.note_stale_dates(store, removed if imported is None else kept)
     staleness.set_loaded_until(store, None)
     store.publish()
-    return DeduplicationReport(read, kept, read - kept)
+    return DeduplicationReport(read.total(), kept.total(), removed.total())
 
 
 def merge_readings(responses: DataFrame, target: str) -> DataFrame:
@@ -122,3 +125,7 @@ def compact(spark: SparkSession, target: str, table: Table, min_folders: int = 2
         store.replace(table, store.read(table, scattered), scattered)
         store.publish()
     return sorted(scattered)
+
+
+def _rows_by_date(observations: DataFrame) -> Counter[date]:
+    return Counter(dict(observations.groupBy(times.utc_date("timestamp")).count().collect()))

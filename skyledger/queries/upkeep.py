@@ -88,7 +88,7 @@ def running_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month keeps and loses when the two-year retention is enforced."""
     target = work_folder(spark, "retention")
-    ingest.append_observations(read_observations(spark, data_dir), target)
+    ingest.append_observations(read_observations(spark, data_dir), target, mark_stale=False)
     return upkeep.expire_observations(spark, target, CLOCK)
 
 

@@ -1,6 +1,7 @@
 """Every named query with a fixed result gives the same rows as its plain SQL statement."""
 
 import re
+from importlib import resources
 
 import pytest
 
@@ -52,6 +53,12 @@ def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
+def test_every_query_is_listed_with_its_purpose():
+    listing = (resources.files("skyledger.queries") / "README.md").read_text("utf-8")
+    purposes = {name: query.__doc__ for name, query in QUERIES.items()}
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listing, re.MULTILINE)) == purposes
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_sample_tables(spark, sample_dir, capsys, name):
     result = QUERIES[name](spark, sample_dir)

@@ -1,8 +1,8 @@
-from skyledger.plans import ingest, upkeep
+from skyledger.plans import aggregates, ingest, upkeep
 from skyledger.plans.upkeep import DeduplicationReport
-from skyledger.sources.tables import OBSERVATIONS
+from skyledger.sources.tables import HOURLY_ROLLUP, OBSERVATIONS
 from skyledger.sources.warehouse import Warehouse, read_table
-from tests.builders import at, frame, observations, reading, response, tuples, values
+from tests.builders import at, day, frame, observations, reading, response, tuples, values
 from tests.stops import stopped_at
 
 
@@ -43,6 +43,15 @@ def test_deduplicating_in_place_keeps_the_latest_correction(spark, target):
     assert tuples(table, "country", "temperature") == [("XA", 1.0), ("XB", 10.0)]
 
 
+def test_aggregates_follow_an_import_and_a_deduplication(spark, target):
+    clock = at("2024-03-12")
+    store_rows(spark, target, reading(), reading(), reading(when="2024-03-11"))
+    assert len(aggregates.refresh_stale_dates(spark, target, clock)) == 2
+    upkeep.deduplicate_observations(spark, target)
+    assert aggregates.refresh_stale_dates(spark, target, clock) == [day("2024-03-10")]
+    assert values(read_table(spark, target, HOURLY_ROLLUP), "record_count") == [1, 1]
+
+
 def test_importing_while_deduplicating_keeps_what_was_stored(spark, target):
     store_rows(spark, target, reading("Alder"))
     for _ in range(2):
