@@ -54,8 +54,9 @@ def _merge_locally(links: DataFrame, seed: int) -> DataFrame:
     """Map each node to the member with the least lot among all the tasks' groups that hold it."""
     lots = {f"lot_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     # Nodes with close numbers tend to be linked, so ranges keep most of a component in one task.
+    # The second key cuts through the links of a hub.
     local = (
-        links.repartitionByRange("a")
+        links.repartitionByRange("a", "b")
         .withColumns(lots)
         .mapInArrow(_local_components(), "node long, component long, lot long")
     )

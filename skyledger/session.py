@@ -33,6 +33,8 @@ SQL_DEFAULTS = {
 }
 
 LOCAL_DEFAULTS = {
+    # A megabyte of shuffle holds some 50,000 readings, which is worth sharing among a few cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # On a local disk, the usual manager starts several processes for each file of stream state.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
