@@ -83,7 +83,7 @@ def load_records(
 
     Each record ends up blocked with its whole batch, quarantined because the table cannot hold
     it, or stored. The dates touched are noted for the next refresh of the aggregates. With
-    `retry_blocked`, batches that have only ever been blocked are judged anew, as after a repair.
+    `retry_blocked`, batches that have only ever been blocked are checked anew, as after a repair.
     """
     store = Warehouse(backlog.sparkSession, target)
     checked_at = times.instant(as_of)
