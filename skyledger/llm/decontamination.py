@@ -12,7 +12,6 @@ costs one more pass over the texts, and the result is the same.
 import functools
 import math
 import re
-import string
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -22,17 +21,12 @@ from skyledger.llm.automaton import ItemAutomaton
 from skyledger.llm.rows import unused_name, with_fields, with_struct
 from skyledger.llm.sharding import assign_shards
 from skyledger.llm.tasks import per_text, share, utf8
+from skyledger.llm.words import only_words
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.session import written_out
 
 BYTES_PER_AUTOMATON = 4 * 2**20
 
-_SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
-_TO_WORDS = bytes.maketrans(
-    string.ascii_uppercase.encode() + _SEPARATORS,
-    string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
-)
-
 _SPANS = "array<struct<start_word: int, end_word: int, start_byte: int, end_byte: int>>"
 
 
@@ -99,7 +93,7 @@ def _automata(benchmark: DataFrame, min_length: int, min_coverage: float, limit:
         parts = [sharded.where(F.col("shard") == n).select(items.columns) for n in range(count)]
 
     def automaton(part: DataFrame) -> ItemAutomaton:
-        words = ((item_id, text.translate(_TO_WORDS).split()) for item_id, text in part.collect())
+        words = ((item_id, only_words(text).split()) for item_id, text in part.collect())
         return ItemAutomaton(words, min_length, min_coverage)
 
     return [share(benchmark.sparkSession, automaton(part)) for part in parts]
@@ -133,7 +127,7 @@ def _with_matches(
 def _matches(automaton, texts: Column) -> Column:
     def search(batch: list[bytes]) -> Iterator[tuple]:
         for text in batch:
-            spaced = text.translate(_TO_WORDS)
+            spaced = only_words(text)
             words = spaced.split()
             ranges, items = automaton.value.search(words)
             starts = [word.start() for word in re.finditer(rb"[^ ]+", spaced)] if ranges else []

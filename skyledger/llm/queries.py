@@ -1,15 +1,71 @@
 """Named queries: each applies one text operator to whole tables in a folder of Parquet inputs."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, decontamination, exact_dedup, language, sharding, simhash
+from skyledger.llm import (
+    bpe,
+    captures,
+    decontamination,
+    exact_dedup,
+    language,
+    licences,
+    scoring,
+    sharding,
+    simhash,
+    url_filter,
+    warc,
+)
 from skyledger.llm.inputs import read_table, read_texts
 from skyledger.llm.rows import text_or_empty
+from skyledger.llm.url_filter import ALLOW, BLOCK, ListedRule
 from skyledger.llm.vocabularies import LANGUAGE_PIECES, TOKENIZER, read_pieces, tokenizer_file
+from skyledger.session import work_folder
 
 SHARDS = 16
 
+# Pages carry no time of their own, and a fixed one makes their archives repeatable.
+CAPTURED_AT = datetime(2026, 1, 1, tzinfo=UTC)
+
+URL_LIST = (
+    ListedRule(ALLOW, "org", "/"),
+    ListedRule(BLOCK, "example.org", "/es/"),
+    ListedRule(BLOCK, "example.org", "/en/1"),
+    ListedRule(ALLOW, "com", "/fr/"),
+    ListedRule(BLOCK, "com", "/de/"),
+)
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence families, with the paragraphs that state them."""
+    documents = read_texts(spark, sf_dir, "documents")
+    scanned = licences.scan_licences(documents, licences.fit_licences(documents))
+    return scanned.select("doc_id", "licence", "probability", "licences", "notices")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page as it is read back from a web archive that stores equal payloads once."""
+    folder = work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder, CAPTURED_AT)
+    links = "record_id", "type", "concurrent_to", "refers_to"
+    sizes = "payload_bytes", "payload_digest"
+    records = warc.read_records(spark, folder).select(*links, *sizes, "fields")
+    resolved = captures.resolve_revisits(captures.assemble_captures(records))
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0)["fields"][warc.PAGE_ID_FIELD].cast("long")
+
+    return resolved.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        page_id("metadata").alias("page_id"),
+        *[F.coalesce("original.response", "response")[size].alias(size) for size in sizes],
+        F.col("response.type").alias("record_type"),
+        page_id("original.metadata").alias("refers_to"),
+        "capture_id",
+        F.size("requests").alias("n_requests"),
+    )
+
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model learned from four fifths of them."""
@@ -31,8 +87,23 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability, by a suffix tree learned from six sevenths of them."""
+    documents, held_out = read_texts(spark, sf_dir, "documents"), _fold(7) == 2
+    model = scoring.fit_tree(documents.where(~held_out))
+    return scoring.score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in shards of equal bytes, in an order shuffled by a hash of the text."""
+    """Each document's place in shards of equal bytes, in the order of a hash of its text."""
     text = text_or_empty()
     sizes = read_table(spark, sf_dir, "documents").select(
         "doc_id",
@@ -52,6 +123,13 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the list or else by rules mined from the list's verdicts."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    mined = url_filter.mine_rules(url_filter.apply_list(pages, URL_LIST))
+    return url_filter.judge_urls(pages, URL_LIST, mined).drop("url")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it apart from white space."""
     return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
