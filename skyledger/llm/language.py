@@ -79,7 +79,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row keeps its other columns, except those named like the results. Nothing is shuffled.
     """
-    return with_fields(documents, _prediction(documents, model))
+    shared = share(documents.sparkSession, model)
+
+    def predict(texts: list[bytes]) -> Iterator[tuple[str, float]]:
+        for log_posteriors in _log_posteriors(texts, shared.value):
+            if np.isfinite(log_posteriors).any():
+                yield shared.value.languages[log_posteriors.argmax()], np.exp(log_posteriors.max())
+            else:
+                yield UNDETERMINED, 0.0
+
+    return with_fields(documents, per_text(predict, "lang_pred string, score double"))
 
 
 def keep_languages(
@@ -88,11 +97,19 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of `languages` (default: any learned) by `min_score`."""
-    name = unused_name()
-    wanted = F.col(name)["lang_pred"].isin(*(model.languages if languages is None else languages))
-    predicted = with_struct(documents, name, _prediction(documents, model))
-    return predicted.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+    """The rows, unchanged, for which the scores of `languages` add up to `min_score`.
+
+    By default any learned language will do, so a text that is torn between two of them stays. One
+    that is null, has no letter or is like none of them goes.
+    """
+    shared, name = share(documents.sparkSession, model), unused_name()
+    wanted = np.array([languages is None or own in languages for own in model.languages], bool)
+
+    def score(texts: list[bytes]) -> Iterator[tuple[float]]:
+        return zip(np.exp(_log_posteriors(texts, shared.value)[:, wanted]).sum(axis=1).tolist())
+
+    scored = with_struct(documents, name, per_text(score, "score double"))
+    return scored.where(F.col(name)["score"] >= min_score).drop(name)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -162,22 +179,13 @@ def _normalised(counts: np.ndarray) -> np.ndarray:
     return np.maximum(smoothed / smoothed.sum(axis=1, keepdims=True), PROBABILITY_FLOOR)
 
 
-def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    shared = share(documents.sparkSession, model)
-
-    def predict(texts: list[bytes]) -> Iterator[tuple[str, float]]:
-        languages = shared.value.languages
-        likelihoods = _log_likelihoods(texts, shared.value)
-        posteriors = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
-        posteriors /= posteriors.sum(axis=1, keepdims=True)
-        for text, likelihood, posterior in zip(texts, likelihoods, posteriors):
-            if languages and any(map(str.isalpha, text.decode(errors="replace"))):
-                best = likelihood[:-1].argmax()
-                yield languages[best], float(posterior[best])
-            else:
-                yield UNDETERMINED, 0.0
-
-    return per_text(predict, "lang_pred string, score double")
+def _log_posteriors(texts: list[bytes], model: LanguageModel) -> np.ndarray:
+    """A row per text and a column per language. A text without a letter is in none."""
+    likelihoods = _log_likelihoods(texts, model)
+    likelihoods -= likelihoods.max(axis=1, keepdims=True)
+    posteriors = likelihoods[:, :-1] - np.logaddexp.reduce(likelihoods, axis=1, keepdims=True)
+    lettered = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
+    return np.where(np.array(lettered)[:, None], posteriors, -np.inf)
 
 
 def _log_likelihoods(texts: list[bytes], model: LanguageModel) -> np.ndarray:

@@ -165,8 +165,8 @@ def scan_licences(
             notices = []
             for row, column in np.argwhere(own[:, 1:] >= min_probability).tolist():
                 family, chance = shared.value.classes[column + 1], own[row, column + 1]
-                similarity = shared.value.similarity(paragraphs[row], family)
-                notices.append(Notice(row, family, chance, similarity, similarity >= min_similarity))
+                fit = shared.value.similarity(paragraphs[row], family)
+                notices.append(Notice(row, family, chance, fit, fit >= min_similarity))
             yield *_conclusion(notices, own[:, 0].min(initial=1)), notices
 
     return with_fields(documents, per_text(scan, _FIELDS))

@@ -1,6 +1,7 @@
 """Named queries: each applies one text operator to whole tables in a folder of Parquet inputs."""
 
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +156,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_texts(spark, sf_dir, "documents"))
 
 
+def plain_sql(name: str) -> str:
+    """A DuckDB statement with the same rows as `exact_duplicates` or `benchmark_overlap`."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def _fold(folds: int) -> Column:
     """The fold of a row by its id. A row without one is in none, and so is learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.session import written_out
 
+_RESULTS = ("shard", "slot", "byte_offset")
+
 
 def assign_shards(
     rows: DataFrame,
@@ -35,13 +37,17 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    sized = rows.select(
-        F.struct("*").alias("row"),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        (F.lit(0) if group is None else group).alias("group"),
-        F.struct(*order_by).alias("order"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
+    keys = {
+        "size": F.greatest(size.cast("long"), F.lit(0)),
+        "group": F.lit(0) if group is None else group,
+        "order": F.struct(*order_by),
+        "serial": F.monotonically_increasing_id(),
+    }
+    # The caller's columns travel under numbers, so that no name of theirs can clash.
+    sized = rows.select("*", *[key.alias(name) for name, key in keys.items()]).drop(*_RESULTS)
+    names = sized.columns[: -len(keys)]
+    carried = [f"_{number}" for number in range(len(names))]
+    sized = sized.toDF(*carried, *keys)
     placed = _prefix_sums(written_out(sized, "sizes"))
     total, largest = placed.agg(F.sum("size"), F.max("size")).first()
     shard = _shard_of_middle(shards, total or 0)
@@ -49,16 +55,14 @@ def assign_shards(
     cut_groups = _groups_at_cuts(placed.withColumn("shard", shard), largest or 0)
     whole = cut_groups.select(F.struct("group").alias("key"), shard.alias("group_shard"))
     sharded = placed.join(F.broadcast(whole), F.struct("group") == F.col("key"), "left").select(
-        "row", "position", "offset", F.coalesce("group_shard", shard).alias("shard")
+        *carried, "position", "offset", F.coalesce("group_shard", shard).alias("shard")
     )
     starts = sharded.groupBy("shard").agg(
         F.min("position").alias("first_position"), F.min("offset").alias("first_offset")
     )
-    numbered = sharded.join(F.broadcast(starts), "shard")
-    place = F.col("row").withField("shard", F.col("shard"))
-    place = place.withField("slot", F.col("position") - F.col("first_position"))
-    place = place.withField("byte_offset", F.col("offset") - F.col("first_offset"))
-    return numbered.select(place.alias("row")).select("row.*")
+    within = [F.col(name) - F.col(f"first_{name}") for name in ("position", "offset")]
+    numbered = sharded.join(F.broadcast(starts), "shard").select(*carried, "shard", *within)
+    return numbered.toDF(*names, *_RESULTS)
 
 
 def _prefix_sums(sized: DataFrame) -> DataFrame:
@@ -74,14 +78,11 @@ def _prefix_sums(sized: DataFrame) -> DataFrame:
 
     within = Window.partitionBy("range").orderBy(*order)
     so_far = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = ranged.select(
-        "row",
-        "size",
-        "group",
-        (rows_before + F.row_number().over(within) - 1).alias("position"),
-        (bytes_before + so_far - F.col("size")).alias("offset"),
-    )
-    return written_out(placed, "offsets")
+    sums = {
+        "position": rows_before + F.row_number().over(within) - 1,
+        "offset": bytes_before + so_far - F.col("size"),
+    }
+    return written_out(ranged.withColumns(sums).drop("order", "serial", "range"), "offsets")
 
 
 def _sum_of_earlier_ranges(totals: dict[int, int]) -> Column:
