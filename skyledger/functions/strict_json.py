@@ -50,6 +50,13 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
+def is_integer_at(text: Column, path: str) -> Column:
+    """Whether JSON `text` has an integer of any size at a dotted `path`. It parses `text` twice."""
+    digits = F.get_json_object(text, f"$.{path}").rlike(r"\A-?\d+\z")
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant")
+    return digits & (json_type(value) == "number")
+
+
 def json_members(value: Column) -> Column:
     """A variant's members by key if it is a JSON object, else null."""
     return value.try_cast("map<string, variant>")

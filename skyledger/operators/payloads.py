@@ -13,6 +13,8 @@ from skyledger.schemas import PAYLOAD, PLACE, READING, RESPONSE
 
 FIRST_ERROR_STATUS = 400
 
+_TIMES = {"timestamp": "dt", "sunrise": "sys.sunrise", "sunset": "sys.sunset"}
+
 
 def delivery_failure() -> Column:
     """'transport_error' if nothing came back, 'http_error' for a refusal, else null."""
@@ -31,7 +33,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """Add a reading's columns, `rain_mm`, `snow_mm` and `reason` to every response.
 
     `reason` is null for a usable response and otherwise names the first thing wrong with it. City
-    and country stay those of the request. Each body is parsed once.
+    and country stay those of the request. Each usable body is parsed once.
     """
     body = F.col("body")
     required = {
@@ -47,17 +49,17 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         "icon": F.col("icon_code"),
         "timezone": body["timezone"],
     }
-    seconds = {
-        "timestamp": body["dt"],
-        "sunrise": body["sys"]["sunrise"],
-        "sunset": body["sys"]["sunset"],
-    }
-    instants = {name: times.from_epoch(value) for name, value in seconds.items()}
+    instants = {name: times.from_epoch(F.col(f"body.{path}")) for name, path in _TIMES.items()}
+    # An integer too large to be parsed is still of the right type, and only out of range.
+    seconds = [
+        F.coalesce(f"body.{path}", F.when(strict_json.is_integer_at(F.col("payload"), path), -1))
+        for path in _TIMES.values()
+    ]
     reason = (
         delivery_failure()
         .when(body.isNull(), "bad_json")
         .when(F.array_size(body["weather"]) == 0, "no_condition")
-        .when(_any_null(*required.values(), *seconds.values()), "bad_field")
+        .when(_any_null(*required.values(), *seconds), "bad_field")
         .when(_any_null(*instants.values()), "bad_time")
     )
     fields = computed_once(
@@ -120,19 +122,23 @@ def daily_precipitation(responses: DataFrame) -> DataFrame:
 def field_census(responses: DataFrame) -> DataFrame:
     """Which fields the replies hold, two levels deep, with which JSON types and in which runs."""
     bodies = strict_json.with_any_json(responses, "body", _delivered_body())
-    members = bodies.select("run_at", F.explode(strict_json.json_members(F.col("body"))))
-    # Each member gives a row of its own, with no subkey, and one for each member of its own.
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), "value"))
-    nested = F.map_entries(strict_json.json_members(F.col("value")))
-    fields = members.select(
-        "run_at",
-        F.col("key").alias("parent"),
-        F.inline(F.coalesce(F.concat(itself, nested), itself)),
-    )
-    return fields.groupBy(
-        F.concat_ws(".", "parent", "key").alias("path"),
-        strict_json.json_type(F.col("value")).alias("json_type"),
-    ).agg(
+
+    def field(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), strict_json.json_type(value).alias("json_type"))
+
+    def with_own_members(member: Column) -> Column:
+        itself = F.array(field(member.key, member.value))
+        nested = F.transform(
+            F.map_entries(strict_json.json_members(member.value)),
+            lambda inner: field(F.concat_ws(".", member.key, inner.key), inner.value),
+        )
+        return F.concat(itself, F.coalesce(nested, F.array()))
+
+    members = F.map_entries(strict_json.json_members(F.col("body")))
+    # A key with a dot in it can spell the same path as a nested one, and must not count twice.
+    shown = F.array_distinct(F.flatten(F.transform(members, with_own_members)))
+    fields = bodies.select("run_at", F.inline(shown))
+    return fields.groupBy("path", "json_type").agg(
         F.count("*").alias("responses"),
         F.min("run_at").alias("first_run"),
         F.max("run_at").alias("last_run"),

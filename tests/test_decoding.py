@@ -47,6 +47,11 @@ REASONS = [
     (changed(weather=[{"description": 1, "icon": "01d"}]), "bad_field"),
     (changed(dt=1_710_070_200_000), "bad_time"),
     (changed(sys={"sunrise": -1, "sunset": 0}), "bad_time"),
+    (changed(dt=10**19), "bad_time"),
+    (changed(sys={"sunrise": 0, "sunset": -(10**60)}), "bad_time"),
+    (changed(dt=10**19, timezone=None), "bad_field"),
+    (changed(dt=1e19), "bad_field"),
+    (changed(dt=str(10**19)), "bad_field"),
 ]
 
 
@@ -95,3 +100,15 @@ def test_a_mistyped_message_field_is_null_and_the_others_survive(spark):
     assert tuples(parsed, "msg_offset", *MESSAGE.names) == [
         (n, *map(fields.get, MESSAGE.names)) for n, fields in enumerate(cases.values())
     ]
+
+
+def test_the_census_counts_a_response_once_for_a_path_that_it_spells_twice(spark):
+    bodies = ['{"rain.1h": 1, "rain": {"1h": 2, "more": {"deep": 1}}}', '{"rain": null}', "[1]"]
+    rows = [response(n, f"2024-03-1{n}", payload=text) for n, text in enumerate(bodies)]
+    census = payloads.field_census(frame(spark, "provider_responses", rows))
+    assert tuples(census, "path", "json_type", "responses", "last_run") == [
+        ("rain", "null", 1, at("2024-03-11")),
+        ("rain", "object", 1, at("2024-03-10")),
+        ("rain.1h", "number", 1, at("2024-03-10")),
+        ("rain.more", "object", 1, at("2024-03-10")),
+    ]
