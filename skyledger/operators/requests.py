@@ -13,7 +13,7 @@ from skyledger.functions import times, weather
 from skyledger.operators import filters, reports
 from skyledger.operators.newest import tie_break
 from skyledger.operators.scans import running_totals
-from skyledger.operators.skew import broadcast_if_small, salted_join
+from skyledger.operators.skew import broadcast_if_small, lookup_join, salted_join
 from skyledger.schemas import OBSERVATION
 from skyledger.session import checkpoint
 
@@ -122,7 +122,8 @@ def _whole_dates(calls: DataFrame, readings: DataFrame) -> DataFrame:
         .withColumn("date", F.explode(inside))
         .join(reports.day_tallies(readings), ["city", "date"])
     )
-    return calls.join(_add_up(days, "today"), ["city", "today"]).drop("today")
+    totals = checkpoint(_add_up(days, "today"))
+    return lookup_join(calls, totals, ["city", "today"], ["request_id"]).drop("today")
 
 
 def _end_dates(calls: DataFrame, readings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -12,13 +13,14 @@ from skyledger.functions import geo, times, weather
 from skyledger.operators import filters, proximity
 from skyledger.operators.newest import newest_readings
 from skyledger.operators.reports import FRESHNESS
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.skew import fits_broadcast, lookup_join
 from skyledger.schemas import PLACE
 from skyledger.session import checkpoint
 
 NEIGHBOUR_KM = 50.0
 
 _HOPS_PER_CLEARING = 4
+_OFFERED = ("total", "offered")
 
 
 def locate_places(observations: DataFrame) -> DataFrame:
@@ -196,20 +198,7 @@ def _spread_outward(places: DataFrame, radius_km: float) -> DataFrame:
     filled = nothing = frontier.limit(0).withColumn("hops", F.lit(0))
     cleared = []
     for hops in itertools.count(1):
-        offers = (
-            frontier.withColumn("block", F.explode(proximity.own_blocks(sides)))
-            .groupBy("block")
-            .agg(
-                F.sum(F.col("temperature") * F.col("count")).alias("total"),
-                F.sum("count").alias("offered"),
-            )
-        )
-        reached = (
-            sources.join(offers, "block")
-            .groupBy("point", "count")
-            .agg((F.sum("total") / F.sum("offered")).alias("temperature"))
-            .join(filled, "point", "left_anti")
-        )
+        reached = _next_hop(sources, frontier, sides).join(filled, "point", "left_anti")
         filled = checkpoint(filled.unionByName(reached.withColumn("hops", F.lit(hops))))
         frontier = filled.where(F.col("hops") == hops)
         if frontier.isEmpty():
@@ -218,3 +207,18 @@ def _spread_outward(places: DataFrame, radius_km: float) -> DataFrame:
             sources = checkpoint(sources.join(filled, "point", "left_anti"))
             cleared.append(filled)
             filled = nothing
+
+
+def _next_hop(sources: DataFrame, frontier: DataFrame, sides: Sequence[float]) -> DataFrame:
+    """The mean of the `frontier` within reach of each point. A small one shuffles no `sources`."""
+    offers = frontier.select(
+        F.explode(proximity.own_blocks(sides)).alias("block"),
+        (F.col("temperature") * F.col("count")).alias("total"),
+        F.col("count").alias("offered"),
+    )
+    by_block = offers.groupBy("block").agg(*[F.sum(name).alias(name) for name in _OFFERED])
+    return (
+        sources.join(F.broadcast(by_block) if fits_broadcast(offers) else by_block, "block")
+        .groupBy("point", "count")
+        .agg((F.sum("total") / F.sum("offered")).alias("temperature"))
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.session import configure
 from skyledger.sources import tables
+from skyledger.sources.database import read_in_ranges
 from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import MANIFESTS, Warehouse
 
@@ -22,6 +23,17 @@ SCHEMAS = {
     "api_requests": schemas.REQUEST,
 }
 
+# The column by whose ranges an input is read from a database. The list of places has only texts.
+_DATABASE_RANGES = {
+    "raw_weather": "timestamp",
+    "provider_responses": "fetched_at",
+    "fetched_records": "batch_id",
+    "weather_messages": "arrived_at",
+    "rollup_fragments": "date",
+    "weather_history": "date",
+    "api_requests": "requested_at",
+}
+
 
 def read_input(spark: SparkSession, source: str, name: str, **options: str) -> DataFrame:
     """Read the input called `name`. `options` go to Spark's reader. `source` is one of:
@@ -37,7 +49,8 @@ def read_input(spark: SparkSession, source: str, name: str, **options: str) -> D
     if source.startswith(CATALOG_PREFIX):
         return schemas.conform(reader.table(source.removeprefix(CATALOG_PREFIX)), schema)
     if source.startswith(JDBC_PREFIX):
-        return schemas.conform(reader.jdbc(source, name), schema)
+        rows = read_in_ranges(spark, source, name, _DATABASE_RANGES.get(name), options)
+        return schemas.conform(rows, schema)
     if name in tables.BY_NAME and is_warehouse(spark, source):
         return Warehouse(spark, source).read(tables.BY_NAME[name])
     return reader.schema(schema).parquet(parquet_path(spark, source, name))
