@@ -2,15 +2,16 @@
 
 import argparse
 import dataclasses
+import functools
 import json
 import os
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import times
 from skyledger.operators import quality, reports
@@ -23,7 +24,8 @@ from skyledger.sources.inputs import JDBC_PREFIX, on_all_cores, read_archive, re
 from skyledger.sources.provider import LiveProvider, RecordedProvider
 from skyledger.sources.warehouse import ConcurrentUpdate, Warehouse
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
-from skyledger.streaming.run import DISORDER, Run
+from skyledger.streaming.replay import replay_in_order
+from skyledger.streaming.run import DISORDER, RowsOutOfOrder, Run, Stream
 from skyledger.streaming.sinks import ChangeLog, FolderLog, JdbcLog
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
@@ -59,6 +61,9 @@ _OPTIONS = {
     "--run": dict(type=_instant, action="append", help="a scheduled run; may be repeated"),
     "--date": dict(type=date.fromisoformat, action="append", help="a date; may be repeated"),
     "--provider": dict(required=True, help="the provider's URL, or a source of recorded replies"),
+    "--tasks": dict(type=int, help="tasks that call the provider (default: one per core)"),
+    "--threads": dict(type=int, default=8, help="calls that each task keeps open (default: 8)"),
+    "--delivery": dict(help="a name by which to merge these rows once (default: file by file)"),
     "--from-staging": dict(action="store_true", help="build the daily table on the staging view"),
     "--strict": dict(action="store_true", help="finish, but then fail if any data test did"),
     "--retry-blocked": dict(action="store_true", help="check blocked batches anew, after a repair"),
@@ -81,7 +86,6 @@ _OPTIONS = {
     "--checkpoint": dict(required=True, help="where the stream keeps its progress"),
     "--sink-option": dict(_SETTINGS, help="an option for a jdbc: sink; may be repeated"),
     "--every": dict(type=_seconds, help="seconds between batches (default: catch up, then stop)"),
-    "--replay": dict(action="store_true", help="first sort retained files by time of arrival"),
     "--disorder": dict(type=_seconds, help="seconds that one shard may lag behind (default: 60)"),
     "--archive": dict(required=True, help="the source of the daily archive"),
     "--polls": dict(required=True, help="the folder or warehouse in which replies land"),
@@ -91,10 +95,10 @@ _OPTIONS = {
 }
 _PRINTING = ("--output", "--sink-option", "--rows")
 _SOURCE = ("--source", "--source-option")
-_STREAMING = (*_SOURCE, "--sink", "--checkpoint", "--every", "--replay")
+_STREAMING = (*_SOURCE, "--sink", "--checkpoint", "--every")
 
 # What a command gets for the options that it does not take, or is not given.
-_DEFAULTS = dict(output=None, rows=100, disorder=DISORDER, busy_city=[])
+_DEFAULTS = dict(output=None, rows=100, disorder=DISORDER, busy_city=[], polls=None, in_order=False)
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], object], Sequence[str]]] = {}
 
@@ -109,13 +113,30 @@ def _command(*options: str) -> Callable:
     return register
 
 
-@_command(*_SOURCE, "--target", "--provider", "--run", "--clock")
+def _in_order_of_arrival(start: Callable[[SparkSession, Arguments], Stream]) -> Callable:
+    """Give a stream its files sorted by arrival. With `--every`, it takes in new ones in rounds."""
+
+    @functools.wraps(start)
+    def handler(spark: SparkSession, args: Arguments) -> Stream:
+        if args.source.startswith(KAFKA_PREFIX) and not args.polls:
+            return start(spark, args)
+        one_round = Arguments(**vars(args) | {"in_order": True, "every": None})
+        while args.every:
+            start(spark, one_round).awaitTermination()
+            time.sleep(args.every.total_seconds())
+        return start(spark, one_round)
+
+    return handler
+
+
+@_command(*_SOURCE, "--target", "--provider", "--run", "--clock", "--tasks", "--threads")
 def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Poll the places listed in the source and land the replies."""
+    """Poll the places listed in the source and land the replies. A rerun asks the failed."""
     if args.provider.startswith(("http://", "https://")):
         if ACCESS_KEY_VARIABLE not in os.environ:
             sys.exit(f"Set {ACCESS_KEY_VARIABLE} to the provider's access key.")
-        provider = LiveProvider(args.provider, os.environ[ACCESS_KEY_VARIABLE])
+        access_key = os.environ[ACCESS_KEY_VARIABLE]
+        provider = LiveProvider(args.provider, access_key, args.tasks, args.threads)
         runs = args.run or [_now(args).replace(minute=0, second=0, microsecond=0)]
     else:
         provider = RecordedProvider(read_input(spark, args.provider, "provider_responses"))
@@ -167,7 +188,7 @@ def _import_archive(spark: SparkSession, args: Arguments) -> None:
 def _build_models(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the staging view, test it, and rebuild the daily table."""
     built = models.build_models(
-        spark, args.source, args.target, _now(args), args.from_staging, args.namespace
+        spark, args.source, args.target, args.clock, args.from_staging, args.namespace
     )
     if args.strict:
         quality.raise_failures(built.tests)
@@ -188,11 +209,11 @@ def _refresh_rollup(spark: SparkSession, args: Arguments) -> None:
     aggregates.refresh_hourly_rollup(observations, args.target, _now(args), args.date)
 
 
-@_command(*_SOURCE, "--target")
+@_command(*_SOURCE, "--target", "--delivery")
 def _merge_rollups(spark: SparkSession, args: Arguments) -> None:
     """Merge partial rollup rows into the hourly rollup."""
     fragments = _read(spark, args, "rollup_fragments")
-    aggregates.merge_rollup_fragments(fragments, args.target)
+    aggregates.merge_rollup_fragments(fragments, args.target, args.delivery)
 
 
 @_command(*_SOURCE, "--target", "--clock")
@@ -229,17 +250,17 @@ def _unused_folders(spark: SparkSession, args: Arguments) -> list[str]:
 
 @_command("--target", "--table", "--namespace")
 def _register(spark: SparkSession, args: Arguments) -> dict:
-    """Show a warehouse table, as it is now, to SQL users of the catalog."""
+    """Show a warehouse table, now and after every change, to SQL users of the catalog."""
     store = Warehouse.existing(spark, args.target)
     space = Namespace(spark, args.namespace, store.root)
-    return {"table": space.publish_table(args.table, store, tables.BY_NAME[args.table])}
+    return {"table": store.register(tables.BY_NAME[args.table], space, args.table)}
 
 
 @_command("--target", "--table", *_PRINTING)
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print or export a warehouse table."""
     table = tables.BY_NAME[args.table]
-    return Warehouse.existing(spark, args.target).read(table).drop(table.partition)
+    return table.current(Warehouse.existing(spark, args.target).read(table)).drop(table.partition)
 
 
 @_command(*_SOURCE, "--city", "--clock", *_PRINTING)
@@ -281,59 +302,62 @@ def _list_queries(spark: SparkSession, args: Arguments) -> list[dict]:
 
 
 @_command(*_STREAMING, "--sink-option")
-def _stream_averages(spark: SparkSession, args: Arguments) -> StreamingQuery:
+def _stream_averages(spark: SparkSession, args: Arguments) -> Stream:
     """Log each city's running averages."""
     log = _change_log(args, "weather_realtime_agg")
     return averages.start_running_averages(_messages(spark, args), log, _run(args))
 
 
 @_command("--source", "--sink", "--sink-option", "--checkpoint", "--every", "--clock")
-def _stream_snapshot(spark: SparkSession, args: Arguments) -> StreamingQuery:
+def _stream_snapshot(spark: SparkSession, args: Arguments) -> Stream:
     """Log each city's current conditions as observations are inserted."""
-    inserts = sources.read_files(spark, args.source, "raw_weather")
     log = _change_log(args, "weather_current")
-    return snapshot.start_snapshot(inserts, log, _run(args), lambda: _now(args))
+    return snapshot.start_snapshot(spark, args.source, log, _run(args), lambda: _now(args))
 
 
 @_command(*_STREAMING, "--disorder")
-def _stream_windows(spark: SparkSession, args: Arguments) -> StreamingQuery:
+@_in_order_of_arrival
+def _stream_windows(spark: SparkSession, args: Arguments) -> Stream:
     """Upsert ten-minute averages."""
     return averages.start_window_averages(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING)
-def _stream_landing(spark: SparkSession, args: Arguments) -> StreamingQuery:
+def _stream_landing(spark: SparkSession, args: Arguments) -> Stream:
     """Land valid messages and quarantine the rest."""
     return landing.start_landing(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING, "--disorder", "--busy-city")
-def _stream_distinct(spark: SparkSession, args: Arguments) -> StreamingQuery:
+@_in_order_of_arrival
+def _stream_distinct(spark: SparkSession, args: Arguments) -> Stream:
     """Append each reading once, without its resends."""
     return landing.start_deduplication(_messages(spark, args), args.sink, _run(args))
 
 
-@_command(*_STREAMING, "--disorder")
-def _stream_sessions(spark: SparkSession, args: Arguments) -> StreamingQuery:
+@_command(*_STREAMING)
+def _stream_sessions(spark: SparkSession, args: Arguments) -> Stream:
     """Append the stretches in which each city's feed was alive."""
     return sessions.start_sessions(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING)
-def _stream_bands(spark: SparkSession, args: Arguments) -> StreamingQuery:
+@_in_order_of_arrival
+def _stream_bands(spark: SparkSession, args: Arguments) -> Stream:
     """Log each change of a city's temperature band."""
     return alerts.start_category_changes(_messages(spark, args), args.sink, _run(args))
 
 
 @_command(*_STREAMING, "--archive", "--busy-city")
-def _stream_departures(spark: SparkSession, args: Arguments) -> StreamingQuery:
+def _stream_departures(spark: SparkSession, args: Arguments) -> Stream:
     """Append the temperatures that are far from the monthly normal."""
     messages, archive = _messages(spark, args), read_archive(spark, args.archive)
     return alerts.start_departure_alerts(messages, archive, args.sink, _run(args))
 
 
 @_command(*_STREAMING, "--polls", "--disorder", "--busy-city")
-def _stream_matches(spark: SparkSession, args: Arguments) -> StreamingQuery:
+@_in_order_of_arrival
+def _stream_matches(spark: SparkSession, args: Arguments) -> Stream:
     """Pair polled readings with the messages around them."""
     polls = _feed(spark, args, args.polls, "provider_responses")
     return matching.start_matching(polls, _messages(spark, args), args.sink, _run(args))
@@ -355,7 +379,7 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
 def execute(spark: SparkSession, args: Arguments) -> None:
     """Run a parsed command and print its result as JSON, one line per row."""
     result = args.handler(spark, args)
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, Stream):
         result = _follow(result)
     if isinstance(result, DataFrame) and args.output:
         _export(result, args)
@@ -373,21 +397,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     try:
         execute(build_session(args.master), args)
-    except (FileNotFoundError, ValueError, ConcurrentUpdate) as problem:
+    except (FileNotFoundError, ValueError, ConcurrentUpdate, RowsOutOfOrder) as problem:
         sys.exit(f"skyledger: {problem}")
 
 
-def _follow(stream: StreamingQuery) -> list[dict]:
+def _follow(stream: Stream) -> list[dict]:
     """Wait for a stream to end, and say what its last batches read."""
     stream.awaitTermination()
-    return [
-        {
-            "batch_id": batch.batchId,
-            "rows_read": batch.numInputRows,
-            "rows_out_of_order": sum(one.numRowsDroppedByWatermark for one in batch.stateOperators),
-        }
-        for batch in stream.recentProgress
-    ]
+    batches = stream.recentProgress
+    return [{"batch_id": batch.batchId, "rows_read": batch.numInputRows} for batch in batches]
 
 
 def _export(rows: DataFrame, args: Arguments) -> None:
@@ -432,8 +450,8 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Arguments, source: str, name: str) -> DataFrame:
-    if args.replay:
-        return sources.replay_in_order(spark, source, name, f"{args.checkpoint}/replay")
+    if args.in_order:
+        return replay_in_order(spark, source, name, f"{args.checkpoint}/replay", min_batches=1)
     return sources.read_files(spark, source, name, **dict(args.source_option))
 
 

@@ -41,6 +41,15 @@ def distinct_readings(observations: DataFrame, columns: Sequence[str] | None = N
     return newest_readings(observations, READING_KEY, columns)
 
 
+def counted_readings(observations: DataFrame) -> DataFrame:
+    """Like `distinct_readings`, with the number of `copies` that each row stands for."""
+    order = tie_break(OBSERVATION, READING_KEY, ["ingested_at"], OBSERVATION.names)
+    winners = observations.groupBy(*READING_KEY).agg(
+        F.max(F.struct(*order)).alias("winner"), F.count("*").alias("copies")
+    )
+    return winners.select(*READING_KEY, "winner.*", "copies")
+
+
 def distinct_days(archive: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One archived row per city and date: its latest revision."""
     return _winners(archive, ARCHIVED_DAY, ("city", "date"), ("updated_at",), columns)

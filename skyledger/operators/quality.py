@@ -132,8 +132,9 @@ def batch_verdicts(
     batch: str,
     rules: Sequence[RowRule] = INGEST_RULES,
     counted: Column | None = None,
+    **further: Column,
 ) -> DataFrame:
-    """One row per batch: its `records`, the `checks` on them and a `status`.
+    """One row per batch: its `records`, the `checks` on them, `further` aggregates and a `status`.
 
     The status is 'blocked' if any rule fails, else 'passed'. Rows for which `counted` is false
     are not tested, and a batch of only such rows is 'empty'.
@@ -144,6 +145,7 @@ def batch_verdicts(
         F.array(*[_outcome(rule, F.count_if(counted & rule.broken())) for rule in rules]).alias(
             "checks"
         ),
+        *[aggregate.alias(name) for name, aggregate in further.items()],
     )
     status = (
         F.when(F.col("records") == 0, "empty")

@@ -22,13 +22,16 @@ def latest_per_city(observations: DataFrame, as_of: datetime) -> DataFrame:
     return staging_columns(newest_readings(filters.since_yesterday(observations, as_of), ["city"]))
 
 
-def latest_per_city_sql(table: str, as_of: datetime, by_month: bool = False) -> str:
+def latest_per_city_sql(table: str, as_of: datetime | None, by_month: bool = False) -> str:
     """The staging model as Spark SQL, since a view in the catalog can be defined only by text.
 
-    If `table` is split `by_month`, earlier months are never opened.
+    Without `as_of`, it goes by the time at which it is read. If `table` is split `by_month`,
+    earlier months are never opened.
     """
-    start = filters.start_of_yesterday(as_of)
-    months = f"AND month >= {times.month_of(start)}" if by_month else ""
+    clock = f"TIMESTAMP '{times.utc(as_of).isoformat()}'" if as_of else "current_timestamp()"
+    yesterday = f"(unix_seconds({clock}) DIV 86400 - 1)"
+    its_date = f"date_from_unix_date(int({yesterday}))"
+    months = f"AND month >= year({its_date}) * 100 + month({its_date})" if by_month else ""
     columns = [f"`{name}`" for name in OBSERVATION.names]
     columns[OBSERVATION.names.index("timestamp")] += f" AS {STAGED_TIME}"
     recency = tie_break(OBSERVATION, ["city"], ["timestamp", "ingested_at"], OBSERVATION.names)
@@ -38,7 +41,7 @@ def latest_per_city_sql(table: str, as_of: datetime, by_month: bool = False) ->
         FROM (
             SELECT *, row_number() OVER (PARTITION BY city ORDER BY {order}) AS recency
             FROM {table}
-            WHERE `timestamp` >= TIMESTAMP '{start.isoformat()}' {months}
+            WHERE `timestamp` >= timestamp_seconds({yesterday} * 86400) {months}
         )
         WHERE recency = 1
     """

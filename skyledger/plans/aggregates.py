@@ -1,4 +1,7 @@
-"""Keeping the hourly rollup and the daily archive in step with the observations."""
+"""Keeping the hourly rollup and the daily archive in step with the observations.
+
+Both outlive the readings. Once retention has reached a date, its rows are never computed again.
+"""
 
 from collections.abc import Collection
 from datetime import date, datetime
@@ -9,23 +12,26 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.operators import filters, rollups
 from skyledger.operators.newest import distinct_days
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans import staleness
-from skyledger.session import side_by_side
-from skyledger.sources.tables import ARCHIVE, HOURLY_ROLLUP, OBSERVATIONS
-from skyledger.sources.warehouse import Warehouse
+from skyledger.plans.horizon import Horizon
+from skyledger.session import checkpoint, side_by_side
+from skyledger.sources.tables import ARCHIVE, HOURLY_ROLLUP, OBSERVATIONS, ROLLUP_DELIVERIES
+from skyledger.sources.warehouse import Table, Warehouse
 
 
 def refresh_stale_dates(spark: SparkSession, target: str, as_of: datetime) -> list[date]:
     """Recompute both aggregates for the dates whose readings changed. Returns those dates."""
     store = Warehouse(spark, target)
-    dates = staleness.take_stale_dates(store)
-    if dates:
+    stale = staleness.take_stale_dates(store)
+    if dates := _with_all_readings(store, stale):
         readings = filters.on_dates(store.read(OBSERVATIONS, _months(dates)), dates)
         side_by_side(
             spark,
             lambda: _replace_hours(store, readings, dates, as_of),
             lambda: store.upsert(ARCHIVE, rollups.daily_archive(readings, as_of), rollups.DAY_KEY),
         )
+    if stale:
         store.publish()
     return dates
 
@@ -35,20 +41,46 @@ def refresh_hourly_rollup(
 ) -> None:
     """Rebuild the hourly rollup, or only its rows for `dates`. Rows are replaced, never added."""
     store = Warehouse(observations.sparkSession, target)
-    if dates is None:
-        store.replace(HOURLY_ROLLUP, rollups.hourly_rollup(observations, as_of))
-    else:
+    if dates is not None:
+        dates = _with_all_readings(store, dates)
         _replace_hours(store, filters.on_dates(observations, dates), dates, as_of)
+    else:
+        for table in (HOURLY_ROLLUP, ROLLUP_DELIVERIES):
+            _remove_all_but_expired(store, table)
+        store.append(HOURLY_ROLLUP, rollups.hourly_rollup(_whole_days(store, observations), as_of))
     store.publish()
 
 
-def merge_rollup_fragments(fragments: DataFrame, target: str) -> None:
-    """Merge partial rollup rows and store them in place of the rows for the same hours.
+def merge_rollup_fragments(fragments: DataFrame, target: str, delivery: str | None = None) -> None:
+    """Merge partial rollup rows with each other and with the stored rows for the same hours.
 
-    What is stored is never merged in, so a rerun counts no fragment twice.
+    Each date takes a `delivery` once, so a rerun counts no fragment twice. Without that name,
+    every input file is a delivery, known by its path and a checksum of its rows. Refreshing a date
+    from the readings discards its fragments, and they can then be delivered again.
     """
-    store = Warehouse(fragments.sparkSession, target)
-    store.upsert(HOURLY_ROLLUP, rollups.merge_rollups(fragments), rollups.HOUR_KEY)
+    store, key = Warehouse(fragments.sparkSession, target), list(rollups.HOUR_KEY)
+    columns = HOURLY_ROLLUP.schema.names
+    origin = F.input_file_name() if delivery is None else F.lit(delivery)
+    fragments = fragments.select(*columns, origin.alias("origin"))
+    checksum = F.sum(F.xxhash64(*columns).cast("decimal(20, 0)"))
+    name = F.concat_ws("#", "origin", checksum) if delivery is None else F.col("origin")
+    unseen = checkpoint(
+        fragments.groupBy("origin", "date")
+        .agg(name.alias("delivery"))
+        .join(store.read(ROLLUP_DELIVERIES), ["delivery", "date"], "anti")
+    )
+    dates = [row.date for row in unseen.select("date").distinct().collect()]
+    if not dates:
+        return
+    added = fragments.join(broadcast_if_small(unseen), ["origin", "date"], "semi").select(*columns)
+    on_dates = F.col("date").isin(*dates)
+    stored = store.read(HOURLY_ROLLUP, _months(dates)).where(on_dates).join(added, key, "semi")
+    merged = rollups.merge_rollups(added.unionByName(stored.select(*columns)))
+    side_by_side(
+        store.spark,
+        lambda: store.upsert(HOURLY_ROLLUP, merged, key, on_dates),
+        lambda: store.append(ROLLUP_DELIVERIES, unseen),
+    )
     store.publish()
 
 
@@ -59,7 +91,8 @@ def import_archive(history: DataFrame, target: str) -> None:
 
 def refresh_daily_archive(observations: DataFrame, target: str, as_of: datetime) -> None:
     """Archive every day that has readings. Other days, such as expired ones, keep their rows."""
-    write_daily_archive(rollups.daily_archive(observations, as_of), target)
+    readings = _whole_days(Warehouse(observations.sparkSession, target), observations)
+    write_daily_archive(rollups.daily_archive(readings, as_of), target)
 
 
 def write_daily_archive(days: DataFrame, target: str) -> None:
@@ -72,9 +105,32 @@ def write_daily_archive(days: DataFrame, target: str) -> None:
 def _replace_hours(
     store: Warehouse, readings: DataFrame, dates: Collection[date], as_of: datetime
 ) -> None:
-    store.remove(HOURLY_ROLLUP, F.col("date").isin(*dates), _months(dates))
+    for table in (HOURLY_ROLLUP, ROLLUP_DELIVERIES):
+        store.remove(table, F.col("date").isin(*dates), _months(dates))
     store.append(HOURLY_ROLLUP, rollups.hourly_rollup(readings, as_of))
 
 
+def _remove_all_but_expired(store: Warehouse, table: Table) -> None:
+    months = store.partitions(table)
+    if horizon := Horizon.of(store):
+        last_month = times.month_of(horizon.last_date())
+        store.remove(table, F.col("date") > horizon.last_date(), {last_month})
+        months = {month for month in months if month > last_month}
+    store.drop(table, months)
+
+
+def _with_all_readings(store: Warehouse, dates: Collection[date]) -> list[date]:
+    """Those of `dates` that retention has not reached."""
+    horizon = Horizon.of(store)
+    return [day for day in dates if horizon is None or day > horizon.last_date()]
+
+
+def _whole_days(store: Warehouse, observations: DataFrame) -> DataFrame:
+    """The readings on dates that retention has not reached."""
+    if horizon := Horizon.of(store):
+        return filters.between(observations, times.midnight(horizon.last_date() + times.DAY))
+    return observations
+
+
 def _months(dates: Collection[date]) -> set[int]:
     return {times.month_of(day) for day in dates}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators.payloads import delivery_failure
-from skyledger.sources.provider import Provider, poll_requests
+from skyledger.sources.provider import POLL_KEY, Provider, failure_may_pass, poll_requests
 from skyledger.sources.tables import RESPONSES
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,13 +19,19 @@ def fetch_payloads(
     """Ask for every listed place in every run and land the replies. Returns the landed rows.
 
     A request ends in one row whatever happens to it, with the `outcome` 'ok', 'http_error',
-    'transport_error' or 'no_reply'. Only an 'ok' row keeps its body, unexamined. Runs land whole,
-    and one that has landed is not asked for again.
+    'transport_error' or 'no_reply'. Only an 'ok' row keeps its body, unexamined. Runs land whole.
+    For one that has landed, only the places whose failures may pass are asked again, so the same
+    call recovers from an outage.
     """
     store = Warehouse(locations.sparkSession, target)
     months = {times.month_of(times.utc(run)) for run in runs}
-    landed_runs = store.read(RESPONSES, months).select("run_at").distinct()
-    replies = provider.answer(poll_requests(locations, runs).join(landed_runs, "run_at", "anti"))
+    earlier, key = store.read(RESPONSES, months), list(POLL_KEY)
+    earlier = earlier.where(F.col("run_at").isin(*map(times.utc, runs)))
+    settled = earlier.where(~failure_may_pass())
+    replies = provider.answer(poll_requests(locations, runs).join(settled, key, "anti"))
+    # A recorded provider gives the same failure again, which need not land twice.
+    reply = F.struct(*key, "fetched_at")
+    replies = replies.join(earlier.select(reply.alias("landed")), reply == F.col("landed"), "anti")
 
     no_reply = F.when(F.col("fetched_at").isNull(), "no_reply")
     outcome = F.coalesce(no_reply, delivery_failure(), F.lit("ok"))

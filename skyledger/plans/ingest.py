@@ -15,9 +15,9 @@ from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
 from skyledger.plans import aggregates, staleness
 from skyledger.schemas import RECORD, RESPONSE
-from skyledger.session import checkpoint, side_by_side
+from skyledger.session import checkpoint, side_by_side, written_out
 from skyledger.sources import tables
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Table, Tally, Warehouse
 
 
 @dataclass(frozen=True)
@@ -57,20 +57,18 @@ def load_runs(
 
     Unusable replies are quarantined and block nothing. One reading that breaks one of the `rules`
     blocks its whole run, and other runs still load. Rules may also test the derived columns of
-    `records.enrich`, which are not stored. A reading's load time is its run's.
+    `records.enrich`, which are not stored. A reading's load time is its run's. Replies that were
+    fetched after their run was loaded are checked and loaded as a batch of their own.
     """
     store = Warehouse(responses.sparkSession, target)
     pending = _pending_runs(store, responses.select(*RESPONSE.names), runs)
     usable = payloads.is_usable()
     # Each body is parsed once, and kept only if it goes to quarantine.
-    decoded = checkpoint(
-        records.enrich(payloads.decode_responses(pending)).withColumn(
-            "payload", F.when(~usable, F.col("payload"))
-        )
-    )
-    verdicts = store.append(
-        tables.RUN_VERDICTS, quality.batch_verdicts(decoded, "run_at", rules, counted=usable)
-    )
+    decoded = records.enrich(payloads.decode_responses(pending))
+    decoded = written_out(decoded.withColumn("payload", F.when(~usable, F.col("payload"))), "runs")
+    fetched_until = F.coalesce(F.max("fetched_at"), F.timestamp_seconds(F.lit(0)))
+    verdicts = quality.batch_verdicts(decoded, "run_at", rules, usable, fetched_until=fetched_until)
+    verdicts = store.append(tables.RUN_VERDICTS, verdicts)
     readings = _unblocked(decoded.where(usable), verdicts, "run_at")
     observations = records.apply_defaults(readings, F.col("run_at"))
     return _finish(store, verdicts, observations, tables.REJECTED_RESPONSES, decoded.where(~usable))
@@ -111,23 +109,26 @@ def append_observations(observations: DataFrame, target: str, mark_stale: bool =
 
     Without `mark_stale`, the derived tables are taken to cover them already.
     """
-    store = Warehouse(observations.sparkSession, target)
-    written = store.append(tables.OBSERVATIONS, observations)
-    count = staleness.note_changes(store, written) if mark_stale else written.count()
+    store, added = Warehouse(observations.sparkSession, target), staleness.change_tally()
+    store.append(tables.OBSERVATIONS, observations, added)
+    if mark_stale:
+        staleness.note_changes(store, added)
     store.publish()
-    return count
+    return added.figures.get("readings", 0)
 
 
 def _pending_runs(
     store: Warehouse, responses: DataFrame, runs: Collection[datetime] | None
 ) -> DataFrame:
-    """The replies of those `runs` that have no verdict yet."""
+    """The replies of those `runs` that no verdict covers yet."""
     run_at = F.col("run_at")
     if runs is not None:
         responses = responses.where(run_at.isin(*map(times.utc, runs)))
     if not store.folders(tables.RUN_VERDICTS):
         return responses
-    pending = responses.join(store.read(tables.RUN_VERDICTS), "run_at", "left_anti")
+    verdicts = store.read(tables.RUN_VERDICTS).select(run_at.alias("judged_run"), "fetched_until")
+    covered = F.coalesce(F.col("fetched_at") <= F.col("fetched_until"), F.lit(True))
+    pending = responses.join(verdicts, (run_at == F.col("judged_run")) & covered, "left_anti")
     # As literals the bounds reach the reader, which then skips the bodies of all earlier runs.
     return pending.where(run_at.between(*filters.time_span(pending, "run_at")))
 
@@ -144,12 +145,14 @@ def _finish(
     rejected: DataFrame,
 ) -> LoadReport:
     """Write both kinds of row, and publish them together with the verdicts."""
-    inserted, quarantined, statuses = side_by_side(
+    added, set_aside = staleness.change_tally(), Tally(rows=F.count("*"))
+    *_, statuses = side_by_side(
         store.spark,
-        lambda: staleness.note_changes(store, store.append(tables.OBSERVATIONS, observations)),
-        lambda: store.append(quarantine, rejected).count(),
+        lambda: store.append(tables.OBSERVATIONS, observations, added),
+        lambda: store.append(quarantine, rejected, set_aside),
         lambda: verdicts.groupBy("status").count().collect(),
     )
+    inserted, quarantined = staleness.note_changes(store, added), set_aside.figures.get("rows", 0)
     store.publish()
     batches = {f"batches_{status}": count for status, count in statuses}
     return LoadReport(inserted, quarantined, **batches)

@@ -1,7 +1,7 @@
 """Building the reporting models: the staging view, its tests and the daily table."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def build_models(
     spark: SparkSession,
     source: str,
     target: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     from_staging: bool = False,
     prefix: str = PREFIX,
 ) -> BuiltModels:
@@ -45,14 +45,16 @@ def build_models(
 
     Failed tests are recorded and stop nothing. The daily table covers all observations. With
     `from_staging` a table of the same form is built on the view instead, and so classifies each
-    city's latest reading; it has a name of its own and leaves the full one alone.
+    city's latest reading; it has a name of its own and leaves the full one alone. Without `as_of`,
+    the view follows the clock.
     """
     view = publish_staging(spark, source, target, as_of, prefix)
     store = Warehouse(spark, target)
     report = quality.check(spark.table(view), quality.STAGING_RULES)
 
     def record_tests() -> DataFrame:
-        return store.append(STAGING_TESTS, report.withColumn("checked_at", times.instant(as_of)))
+        checked_at = times.instant(as_of or datetime.now(UTC))
+        return store.append(STAGING_TESTS, report.withColumn("checked_at", checked_at))
 
     def build() -> DataFrame:
         if not from_staging:
@@ -67,13 +69,17 @@ def build_models(
 
 
 def publish_staging(
-    spark: SparkSession, source: str, target: str, as_of: datetime, prefix: str = PREFIX
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: datetime | None = None,
+    prefix: str = PREFIX,
 ) -> str:
     """Publish the staging model as a view and return its name.
 
     `source` is a folder, a warehouse or `table:<identifier>`. Files are first given a table of
-    their own beside the view, with the declared schema. The view is fixed to the clock, and to the
-    folders of a warehouse as they are now, so publish it again with each build.
+    their own beside the view, with the declared schema. The view follows a warehouse's later loads
+    and, unless `as_of` fixes it, the clock.
     """
     if source.startswith(inputs.JDBC_PREFIX):
         raise ValueError("Name the database table in the catalog, and pass it as table:NAME.")
@@ -81,7 +87,7 @@ def publish_staging(
     if source.startswith(inputs.CATALOG_PREFIX):
         table = source.removeprefix(inputs.CATALOG_PREFIX)
     elif by_month := inputs.is_warehouse(spark, source):
-        table = space.publish_table(OBSERVATIONS.name, Warehouse(spark, source), OBSERVATIONS)
+        table = Warehouse(spark, source).register(OBSERVATIONS, space, OBSERVATIONS.name)
     else:
         files = inputs.parquet_path(spark, source, OBSERVATIONS.name)
         table = space.publish_files(STAGED_FILES, OBSERVATION, files)
@@ -142,4 +148,4 @@ def _update_touched_days(store: Warehouse, observations: DataFrame, reached: dat
 
 def _publish_mart(store: Warehouse, table: Table, prefix: str) -> str:
     space = Namespace(store.spark, f"{prefix}_mart", store.root)
-    return space.publish_table(MART_TABLES[table.name], store, table)
+    return store.register(table, space, MART_TABLES[table.name])

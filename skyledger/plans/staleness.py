@@ -3,41 +3,51 @@
 These marks are published together with the change, so the debt survives a stop.
 """
 
-from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Tally, Warehouse
 
 _STALE_DATES = "stale_dates"
 _LOADED_UNTIL = "daily_fact_loaded_until"
 
 
-def note_changes(store: Warehouse, changed: DataFrame) -> int:
-    """Record that readings were added or replaced. Returns how many there are.
+def change_tally() -> Tally:
+    """What a write of readings must count for `note_changes`."""
+    return Tally(
+        readings=F.count("*"),
+        dates=dates_seen(),
+        loaded=F.min(F.unix_micros("ingested_at")),
+    )
+
+
+def dates_seen(condition: Column | None = None) -> Column:
+    """An aggregate for `note_dates_seen`: the dates of the readings that meet `condition`."""
+    day = times.utc_date("timestamp")
+    days = F.collect_set(day if condition is None else F.when(condition, day))
+    return F.array_join(days.cast("array<string>"), " ")
+
+
+def note_changes(store: Warehouse, changes: Tally) -> int:
+    """Record that the tallied readings were added or replaced. Returns how many there are.
 
     Their dates are due for a refresh of the aggregates. If their load time is one that the daily
     table has passed, as when an old run is loaded late, its next update goes back to that time.
     """
-    dates = (
-        changed.groupBy(times.utc_date("timestamp").alias("date"))
-        .agg(F.count("*").alias("readings"), F.min(F.unix_micros("ingested_at")).alias("loaded"))
-        .collect()
-    )
-    note_stale_dates(store, [row.date for row in dates])
-    if dates and (reached := loaded_until(store)):
-        just_before = times.from_micros(min(row.loaded for row in dates) - 1)
-        set_loaded_until(store, min(reached, just_before))
-    return sum(row.readings for row in dates)
+    if not changes.figures:
+        return 0
+    note_dates_seen(store, changes.figures["dates"])
+    if reached := loaded_until(store):
+        set_loaded_until(store, min(reached, times.from_micros(changes.figures["loaded"] - 1)))
+    return changes.figures["readings"]
 
 
-def note_stale_dates(store: Warehouse, dates: Iterable[date]) -> None:
+def note_dates_seen(store: Warehouse, dates: str) -> None:
     """Record that the hourly rollup and the archive are due for a refresh on `dates`."""
-    known = store.marks.get(_STALE_DATES, [])
-    store.marks[_STALE_DATES] = sorted({*known, *map(date.isoformat, dates)})
+    store.marks[_STALE_DATES] = sorted({*store.marks.get(_STALE_DATES, []), *dates.split()})
 
 
 def take_stale_dates(store: Warehouse) -> list[date]:

@@ -1,21 +1,21 @@
 """Rewriting the observation table: retention, removal of repeats, upserts and compaction."""
 
-from collections import Counter
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
-from skyledger.operators.newest import distinct_readings, keep_greatest
+from skyledger.operators.newest import counted_readings, distinct_readings, keep_greatest
 from skyledger.operators.skew import broadcast_if_small
-from skyledger.plans import staleness
+from skyledger.plans import aggregates, staleness
+from skyledger.plans.horizon import Horizon
 from skyledger.schemas import OBSERVATION, READING, READING_KEY
-from skyledger.session import checkpoint, side_by_side
-from skyledger.sources.tables import OBSERVATIONS
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.session import checkpoint, side_by_side, written_out
+from skyledger.sources.tables import MERGED_RUNS, OBSERVATIONS
+from skyledger.sources.warehouse import Table, Tally, Warehouse
 
 # The columns of a reading that the provider's reply decides, beside its key.
 _CONTENT = [name for name in READING.names if name not in (*READING_KEY, "data_source")]
@@ -36,24 +36,27 @@ def expire_observations(
     """Take out readings that are `years` calendar years old. Returns what each month lost.
 
     Only the month that the limit falls in can lose part of its rows, so at most that one is
-    rewritten. Earlier months are dropped whole and later ones are left alone.
+    rewritten. Earlier months are dropped whole and later ones are left alone. Aggregates that are
+    due are refreshed first, since those of the dates reached here can never be computed again.
     """
     if years < 1:
         raise ValueError(f"A retention of {years} years would empty the table.")
-    store = Warehouse.existing(spark, target)
-    before = store.read(OBSERVATIONS)
-    limit = times.month_of(times.utc(as_of)) - 100 * years
-    store.drop(OBSERVATIONS, {month for month in store.partitions(OBSERVATIONS) if month < limit})
-    store.remove(OBSERVATIONS, ~filters.is_retained(as_of, years), {limit})
+    aggregates.refresh_stale_dates(spark, target, as_of)
+    store, horizon = Warehouse.existing(spark, target), Horizon(times.utc(as_of), years)
+    limit = times.month_of(horizon.last_date())
+    reached = {month for month in store.partitions(OBSERVATIONS) if month <= limit}
+    lost = store.read(OBSERVATIONS, reached).where(~horizon.retains()).select("month")
+    store.drop(OBSERVATIONS, reached - {limit})
+    store.remove(OBSERVATIONS, ~horizon.retains(), {limit})
+    horizon.record(store)
     store.publish()
 
-    after = store.read(OBSERVATIONS).select("month", F.col("timestamp").alias("kept"))
-    held = before.select("month", F.lit(True).alias("held"))
-    both = held.unionByName(after, allowMissingColumns=True)
+    kept = store.read(OBSERVATIONS).select("month", "timestamp")
+    both = kept.unionByName(lost, allowMissingColumns=True)
     return both.groupBy("month").agg(
-        F.count("kept").alias("rows_kept"),
-        (F.count("held") - F.count("kept")).alias("rows_expired"),
-        F.min("kept").alias("oldest_kept"),
+        F.count("timestamp").alias("rows_kept"),
+        F.count_if(F.isnull("timestamp")).alias("rows_expired"),
+        F.min("timestamp").alias("oldest_kept"),
     )
 
 
@@ -70,16 +73,18 @@ def deduplicate_observations(
     observations = store.read(OBSERVATIONS).select(*OBSERVATION.names)
     if imported is not None:
         observations = observations.unionByName(imported.select(*OBSERVATION.names))
-    kept, read = side_by_side(
-        spark,
-        lambda: _rows_by_date(store.replace(OBSERVATIONS, distinct_readings(observations))),
-        lambda: _rows_by_date(observations),
+    tally = Tally(
+        "copies",
+        read=F.sum("copies"),
+        kept=F.count("*"),
+        changed=staleness.dates_seen(F.col("copies") > 1 if imported is None else None),
     )
-    removed = read - kept
-    staleness.note_stale_dates(store, removed if imported is None else kept)
+    store.replace(OBSERVATIONS, counted_readings(observations), tally=tally)
+    staleness.note_dates_seen(store, tally.figures.get("changed", ""))
     staleness.set_loaded_until(store, None)
     store.publish()
-    return DeduplicationReport(read.total(), kept.total(), removed.total())
+    read, kept = (tally.figures.get(name, 0) for name in ("read", "kept"))
+    return DeduplicationReport(read, kept, read - kept)
 
 
 def merge_readings(responses: DataFrame, target: str) -> DataFrame:
@@ -87,30 +92,34 @@ def merge_readings(responses: DataFrame, target: str) -> DataFrame:
 
     Their `action` is 'inserted' or 'updated'. A reading that equals the stored one changes
     nothing, and a month without changes is not rewritten. Replies that are unusable or break an
-    ingest rule are skipped singly.
+    ingest rule are skipped singly, as are readings that retention has already passed. Runs that
+    were merged before are not decoded again.
     """
     store = Warehouse(responses.sparkSession, target)
     key = list(READING_KEY)
-    valid = payloads.usable_responses(responses).dropna(subset=key).where(~quality.breaks_any())
+    runs, pending = _unmerged(store, responses)
+    valid = payloads.usable_responses(pending).dropna(subset=key).where(~quality.breaks_any())
+    if horizon := Horizon.of(store):
+        valid = valid.where(horizon.retains())
     latest = keep_greatest(valid, key, ["fetched_at", "response_id"])
-    incoming = checkpoint(
-        records.apply_defaults(latest, F.col("fetched_at")).select(*OBSERVATION.names)
-    )
+    incoming = records.apply_defaults(latest, F.col("fetched_at")).select(*OBSERVATION.names)
+    incoming = written_out(incoming, "incoming")
 
-    same_period = filters.between(
-        store.read(OBSERVATIONS), *filters.time_span(incoming, "timestamp")
-    )
+    period = filters.time_span(incoming, "timestamp")
+    same_period = filters.between(store.read(OBSERVATIONS), *period)
     same_keys = same_period.join(broadcast_if_small(incoming.select(*key)), key, "left_semi")
     content, stored = F.struct(*_CONTENT), F.col("stored")
     held = distinct_readings(same_keys, _CONTENT).select(*key, content.alias("stored"))
     action = F.when(stored.isNull(), "inserted").when(stored != content, "updated")
-    changes = checkpoint(
-        incoming.join(held, key, "left")
-        .select(*OBSERVATION.names, action.alias("action"))
-        .dropna(subset="action")
+    compared = incoming.join(held, key, "left").select(*OBSERVATION.names, action.alias("action"))
+    changes = written_out(compared.dropna(subset="action"), "changes")
+    within, tally = F.col("timestamp").between(*period), staleness.change_tally()
+    side_by_side(
+        store.spark,
+        lambda: store.upsert(OBSERVATIONS, changes, key, within, tally),
+        lambda: store.append(MERGED_RUNS, runs),
     )
-    store.upsert(OBSERVATIONS, changes, key)
-    staleness.note_changes(store, changes)
+    staleness.note_changes(store, tally)
     store.publish()
     return changes
 
@@ -127,5 +136,18 @@ def compact(spark: SparkSession, target: str, table: Table, min_folders: int = 2
     return sorted(scattered)
 
 
-def _rows_by_date(observations: DataFrame) -> Counter[date]:
-    return Counter(dict(observations.groupBy(times.utc_date("timestamp")).count().collect()))
+def _unmerged(store: Warehouse, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that are new or have gained replies, and all replies since the first of theirs.
+
+    Those of other runs are among them so that a run that lands late cannot undo a correction.
+    """
+    answered = responses.dropna(subset=["run_at", "fetched_at"])
+    runs = checkpoint(
+        answered.groupBy("run_at")
+        .agg(F.count("*").alias("replies"), F.min("fetched_at").alias("first_reply"))
+        .join(store.read(MERGED_RUNS), ["run_at", "replies"], "left_anti")
+    )
+    since = runs.agg(F.unix_micros(F.min("first_reply"))).first()[0]
+    # As a literal the bound reaches the reader, which then skips the bodies of all earlier runs.
+    bound = F.timestamp_micros(F.lit(since).cast("long"))
+    return runs, answered.where(F.col("fetched_at") >= bound)

@@ -13,9 +13,10 @@ from skyledger.queries.parameters import CLOCK
 from skyledger.session import side_by_side, work_folder
 from skyledger.sources.inputs import read_archive, read_input
 from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot
+from skyledger.streaming.replay import replay_in_order
 from skyledger.streaming.run import Run
 from skyledger.streaming.sinks import FolderLog
-from skyledger.streaming.sources import read_files, replay_in_order
+from skyledger.streaming.sources import read_files
 
 
 def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,7 @@ def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current conditions, maintained from a stream of inserted observations."""
     sink, run = _fresh_run(spark, "snapshot")
-    inserts = read_files(spark, data_dir, "raw_weather")
-    snapshot.start_snapshot(inserts, FolderLog(sink), run, lambda: CLOCK).awaitTermination()
+    snapshot.start_snapshot(spark, data_dir, FolderLog(sink), run, lambda: CLOCK).awaitTermination()
     return snapshot.read_snapshot(spark, FolderLog(sink))
 
 
@@ -76,7 +76,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each city's feed was alive, so that outages show between them."""
     sink, run = _fresh_run(spark, "sessions")
     sessions.start_sessions(_replay(spark, data_dir), sink, run).awaitTermination()
-    return sessions.read_sessions(spark, sink, run)
+    return sessions.read_sessions(spark, sink)
 
 
 def stream_match_polls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ Models are published in `trial_` namespaces, so that they never take the place o
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import messages, rollups
+from skyledger.functions import times
+from skyledger.operators import filters, messages, rollups
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.plans import aggregates, ingest, models, upkeep
 from skyledger.queries.parameters import CLOCK, LAST_DAILY_BUILD
@@ -105,9 +107,12 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.deduplicate_observations(spark, target, read_observations(spark, data_dir))
     changes = upkeep.merge_readings(read_responses(spark, data_dir), target)
     actions = broadcast_if_small(changes.select(*READING_KEY, "action"))
+    first, last = map(times.month_of, filters.time_span(changes, "timestamp"))
+    merged, touched = read_observations(spark, target), F.col("month").between(first, last)
     return (
-        read_table(spark, target, tables.OBSERVATIONS)
+        merged.where(touched)
         .join(actions, list(READING_KEY), "left")
+        .unionByName(merged.where(~touched), allowMissingColumns=True)
         .fillna({"action": "kept"})
         .select(*OBSERVATION.names, "action")
     )

@@ -3,13 +3,16 @@
 Every table made here is external, so the catalog never removes a file.
 """
 
+import hashlib
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
-from skyledger.sources.warehouse import Table, Warehouse
+
+# Holds what stands behind the published views of warehouse tables.
+MIRRORS = "skyledger_mirrors"
 
 
 class Namespace:
@@ -22,9 +25,14 @@ class Namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} {location}")
 
     def publish_view(self, name: str, query: str) -> str:
-        """Create or replace a view. Returns its full name."""
-        view = f"{self.name}.{_identifier(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        """Create a view, or switch it to `query` in one step. Returns its full name."""
+        view, catalog = f"{self.name}.{_identifier(name)}", self.spark.catalog
+        kind = catalog.getTable(view).tableType if catalog.tableExists(view) else None
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {view}")
+        elif kind not in (None, "VIEW"):
+            raise ValueError(f"{view} exists and is not an external table or a view.")
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {view} AS {query}")
         return view
 
     def publish_files(
@@ -42,28 +50,48 @@ class Namespace:
             raise ValueError(f"{table} exists and is not an external table.")
         return table
 
-    def publish_table(self, name: str, store: Warehouse, table: Table) -> str:
-        """Make a warehouse table's live folders the partitions of a catalog table.
-
-        The files are complete before either catalog call is made. A query that starts between the
-        two misses the rewritten partitions, but none ever sees a row twice.
-        """
-        published = self.publish_files(
-            name, table.stored_schema(), store.location(table), table.folder_columns()
-        )
-        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {published}").collect()}
-        live = set(store.folders(table))
-        if superseded := _partitions(listed - live):
-            self.spark.sql(f"ALTER TABLE {published} DROP {', '.join(superseded)}")
-        if added := _partitions(live - listed):
-            self.spark.sql(f"ALTER TABLE {published} ADD {' '.join(added)}")
-        return published
-
     def _location(self, path: str) -> str:
         # The catalog would look for a relative path inside its own folder.
         return f"LOCATION {_text(Folder(self.spark, path).absolute())}"
 
 
+class Mirror:
+    """A view of some of the folders under `location`, which moves to others in one step.
+
+    Two tables take turns behind it. The idle one is given the wanted folders as its partitions,
+    and then the view is pointed at it. So a reader, or a stop, never meets a part of a change. The
+    names follow from `location`, which lets any job find the mirror of a table that it changes.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self._location = spark, Folder(spark, location).absolute()
+        self._name = f"table_{hashlib.sha256(self._location.encode()).hexdigest()[:16]}"
+        self._sides = [f"{self._name}_a", f"{self._name}_b"]
+        self.view = f"{MIRRORS}.{self._name}"
+
+    def exists(self) -> bool:
+        """Whether this session's catalog has the view."""
+        return self.spark.catalog.tableExists(self.view)
+
+    def create(self, schema: StructType, split_by: Sequence[str]) -> None:
+        """Make the view, without any folder yet."""
+        space = Namespace(self.spark, MIRRORS, self._location.rpartition("/")[0])
+        for side in self._sides:
+            table = space.publish_files(side, schema, self._location, split_by)
+        space.publish_view(self._name, f"SELECT * FROM {table}")
+
+    def show(self, folders: Collection[str]) -> None:
+        """Let the view show `folders`, which are named like `a=1/b=2`."""
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.view}").collect()[0][0]
+        idle = next(f"{MIRRORS}.{side}" for side in self._sides if side not in definition)
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {idle}").collect()}
+        if superseded := _partitions(listed - set(folders)):
+            self.spark.sql(f"ALTER TABLE {idle} DROP {', '.join(superseded)}")
+        if added := _partitions(set(folders) - listed):
+            self.spark.sql(f"ALTER TABLE {idle} ADD {' '.join(added)}")
+        self.spark.sql(f"ALTER VIEW {self.view} AS SELECT * FROM {idle}")
+
+
 def _partitions(folders: Collection[str]) -> list[str]:
     """Folders such as `a=1/b=2` as partition clauses."""
     clauses = []

@@ -1,10 +1,14 @@
 """The few file operations that Spark has no call for, on any file system that it can reach."""
 
-import time
+import itertools
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+CALLS_AT_ONCE = 16
+
 
 class Folder:
     """A folder on a Hadoop file system. It can gain files; nothing here removes or replaces one."""
@@ -62,14 +66,17 @@ class Folder:
         if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def age_by_name(self, pattern: str) -> bool:
-        """Date the matching files a second apart in name order. False if the store cannot."""
-        paths = [status.getPath() for status in self._matches(pattern)]
-        now = int(time.time())
-        for second, path in enumerate(paths, start=now - len(paths) + 1):
-            self._fs.setTimes(path, second * 1000, -1)
-            if self._fs.getFileStatus(path).getModificationTime() != second * 1000:
-                return False
+    def date_in_order(self, names: Sequence[str], last_second: int) -> bool:
+        """Date some files a second apart, up to `last_second`. False if the store cannot."""
+
+        def set_time(name: str, second: int) -> None:
+            self._fs.setTimes(self._child(name), second * 1000, -1)
+
+        set_time(names[0], 1)
+        if self._fs.getFileStatus(self._child(names[0])).getModificationTime() != 1000:
+            return False
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            list(pool.map(set_time, names, itertools.count(last_second - len(names) + 1)))
         return True
 
     def _matches(self, pattern: str):

@@ -33,6 +33,12 @@ def location_query(city: Column, country: Column) -> Column:
     return F.concat(city, F.lit(","), country)
 
 
+def failure_may_pass() -> Column:
+    """Whether a landed reply is one of the failures that are worth asking again."""
+    status = F.col("http_status")
+    return status.isNull() | status.isin(*filter(None, _PASSING_FAILURES))
+
+
 def poll_requests(
     locations: DataFrame,
     runs: Sequence[datetime],
@@ -81,22 +87,24 @@ class LiveProvider:
     """Calls the provider over HTTP from the executors.
 
     At most `tasks` times `threads` calls are open at a time, which is how to stay within a rate
-    limit. A call that fails in a way that may pass is tried again after each of `pauses`, in
-    seconds. `open_url` takes a URL and a timeout as `urllib.request.urlopen` does.
+    limit; by default there is a task for each core. A call that fails in a way that may pass is
+    tried again after each of `pauses`, in seconds. `open_url` takes a URL and a timeout as
+    `urllib.request.urlopen` does.
     """
 
     url: str
     access_key: str = field(repr=False)
-    tasks: int = 8
+    tasks: int | None = None
     threads: int = 8
     pauses: Sequence[float] = (1, 4)
     open_url: Callable = urllib.request.urlopen
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        spread = requests.repartition(self.tasks, *POLL_KEY)
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        spread = requests.repartition(tasks, *POLL_KEY)
         replies = spread.mapInPandas(self._caller(), struct(requests.schema, **_REPLY))
         # Landing the replies at once means that no later step can repeat the calls.
-        return checkpoint(replies.withColumn("response_id", F.xxhash64(*POLL_KEY)))
+        return checkpoint(replies.withColumn("response_id", F.xxhash64(*POLL_KEY, "fetched_at")))
 
     def _caller(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The task function. It is nested so that workers need not have this package installed."""

@@ -1,6 +1,6 @@
 """The tables that the jobs keep, and how each is split and sorted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column
@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from skyledger import schemas
 from skyledger.functions.times import HOUR, month_key, time_bucket, utc_date
-from skyledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from skyledger.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from skyledger.sources.warehouse import Table
 
 _CHECK = struct(rule=STRING, column_name=STRING, failures=LONG)
@@ -19,6 +19,15 @@ def _month_of(timestamp: str) -> Callable[[], Column]:
     return lambda: month_key(utc_date(timestamp))
 
 
+def _hour_of(timestamp: str) -> Callable[[], Column]:
+    return lambda: time_bucket(timestamp, HOUR).cast("int")
+
+
+def _one_row_per_city(name: str, values: StructType, newest_by: Sequence[str]) -> Table:
+    schema = struct([*struct(city=STRING), *values])
+    return Table(name, schema, "part", lambda: F.lit(0), ["city"], newest_by, in_ranges=False)
+
+
 def _verdict(**batch: DataType) -> StructType:
     return struct(**batch, records=LONG, checks=ArrayType(_CHECK), status=STRING)
 
@@ -53,7 +62,23 @@ RESPONSES = Table(
 )
 
 # Every batch that was ever examined has a verdict, which is also what stops it loading twice.
-RUN_VERDICTS = Table("run_verdicts", _verdict(run_at=TIMESTAMP), "month", _month_of("run_at"))
+# Replies that are fetched after their run's verdict, as after an outage, make a further batch.
+RUN_VERDICTS = Table(
+    "run_verdicts",
+    _verdict(run_at=TIMESTAMP, fetched_until=TIMESTAMP),
+    "month",
+    _month_of("run_at"),
+)
+
+# How many replies each run had when it was merged. A run that has gained some is merged again.
+MERGED_RUNS = Table(
+    "merged_runs", struct(run_at=TIMESTAMP, replies=LONG), "month", _month_of("run_at")
+)
+
+# The deliveries of fragments that each date of the hourly rollup includes.
+ROLLUP_DELIVERIES = Table(
+    "rollup_deliveries", struct(delivery=STRING, date=DATE), "month", lambda: month_key("date")
+)
 
 BATCH_VERDICTS = Table(
     "batch_verdicts",
@@ -107,10 +132,43 @@ WINDOW_AVERAGES = Table(
         avg_wind_speed=DOUBLE,
     ),
     "epoch_hour",
-    lambda: time_bucket("window_start", HOUR).cast("int"),
+    _hour_of("window_start"),
     ["city", "window_start"],
+    in_ranges=False,
 )
 
+# A session moves on to later hours while it grows, and stays put once it is over.
+SESSIONS = Table(
+    "reporting_sessions",
+    struct(city=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, messages=LONG),
+    "epoch_hour",
+    _hour_of("ended_at"),
+    ["city", "started_at"],
+    in_ranges=False,
+)
+
+RUNNING_AVERAGES = _one_row_per_city(
+    "running_averages",
+    struct(avg_temperature=DOUBLE, avg_humidity=DOUBLE, avg_wind_speed=DOUBLE, batch_id=LONG),
+    newest_by=["batch_id"],
+)
+
+# The snapshot's measures among all that decides which reading is the newest, in that order.
+_CURRENT = struct(
+    last_updated=TIMESTAMP,
+    ingested_at=TIMESTAMP,
+    country=STRING,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    current_temp=DOUBLE,
+    feels_like=DOUBLE,
+    current_humidity=INT,
+    current_pressure=INT,
+    current_wind_speed=DOUBLE,
+)
+
+SNAPSHOT = _one_row_per_city("current_snapshot", _CURRENT, newest_by=_CURRENT.names)
+
 BY_NAME = {
     table.name: table
     for table in (
@@ -121,11 +179,16 @@ BY_NAME = {
         LATEST_FACT,
         RESPONSES,
         RUN_VERDICTS,
+        MERGED_RUNS,
+        ROLLUP_DELIVERIES,
         BATCH_VERDICTS,
         REJECTED_RESPONSES,
         REJECTED_RECORDS,
         STAGING_TESTS,
         AVERAGE_HISTORY,
         WINDOW_AVERAGES,
+        SESSIONS,
+        RUNNING_AVERAGES,
+        SNAPSHOT,
     )
 }

@@ -17,13 +17,15 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.newest import keep_greatest
 from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import INT, STRING, conform, struct
 from skyledger.session import configure
+from skyledger.sources.catalog import Mirror, Namespace
 from skyledger.sources.files import Folder
 
 MANIFESTS = "_manifests"
@@ -33,13 +35,20 @@ _NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, the integer column that splits it, and the order within its files."""
+    """A table's columns, the integer column that splits it, and the order within its files.
+
+    With `newest_by`, rows supersede one another: of those that agree in `sort_by`, readers get
+    the one with the greatest values in these columns.
+    """
 
     name: str
     schema: StructType
     partition: str
     partition_value: Callable[[], Column]
     sort_by: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+    # Finding ranges takes a pass of its own, which a stream's many small writes would not repay.
+    in_ranges: bool = True
 
     def folder_columns(self) -> list[str]:
         """The two columns that a row's folder is named after."""
@@ -49,10 +58,15 @@ class Table:
         """The table's own columns, and then the `folder_columns`."""
         return struct(self.schema, write=STRING, **{self.partition: INT})
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The stored `rows` that no other supersedes."""
+        return keep_greatest(rows, self.sort_by, self.newest_by) if self.newest_by else rows
+
+    def arrange(self, rows: DataFrame, *further_columns: str) -> DataFrame:
         """`rows` in the table's columns, dealt out so that tasks write few and even files."""
-        rows = conform(rows, self.schema).withColumn(self.partition, self.partition_value())
-        if not self.sort_by:
+        columns = struct([*self.schema, *[rows.schema[name] for name in further_columns]])
+        rows = conform(rows, columns).withColumn(self.partition, self.partition_value())
+        if not (self.sort_by and self.in_ranges):
             return rows.hint("rebalance", self.partition)
         # Ranges give each file its own keys and cut a busy month or city into even parts. The
         # task that a row comes from is the last key, so that a flood of copies is cut as well.
@@ -63,26 +77,40 @@ class Table:
         )
 
 
+class Tally:
+    """Aggregates that a write works out as its rows pass, so that none has to be read again.
+
+    They may use `further_columns` of the rows, which are not stored. After the write, `figures`
+    has their values by name, unless there were no rows.
+    """
+
+    def __init__(self, *further_columns: str, **aggregates: Column):
+        self.further_columns = further_columns
+        self.aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self.figures: dict = {}
+
+
 class ConcurrentUpdate(RuntimeError):
     """Another job published first. This one changed nothing and can be run again."""
 
 
 class Warehouse:
-    """The tables under `root` as last published, plus this object's own unpublished changes.
+    """The tables under `root` as last published, or at a `version`, plus this object's changes.
 
     `marks` holds small JSON values, such as how far a job has got, that are published together
     with the tables. Steps that run side by side may share one object if their tables differ.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/{MANIFESTS}")
-        latest = self._manifests.last_name("*.json")
-        manifest = json.loads(self._manifests.read(latest)) if latest else {}
+        name = _manifest_name(version) if version else self._manifests.last_name("*.json")
+        manifest = json.loads(self._manifests.read(name)) if name else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict = manifest.get("marks", {})
         self._folders: dict[str, list[str]] = manifest.get("folders", {})
+        self._appended: dict[str, list[str]] = {}
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -93,13 +121,38 @@ class Warehouse:
         return store
 
     def publish(self) -> None:
-        """Make all changes so far visible at once."""
-        self.version += 1
-        manifest = {"version": self.version, "marks": self.marks, "folders": self._folders}
+        """Make all changes so far visible at once, and let the registered tables follow."""
+        manifest = {
+            "version": self.version + 1,
+            "marks": self.marks,
+            "appended": self._appended,
+            "folders": self._folders,
+        }
         try:
-            self._manifests.create(f"{self.version:010d}.json", json.dumps(manifest, indent=1))
+            self._manifests.create(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
         except FileExistsError as clash:
             raise ConcurrentUpdate(f"{self.root} changed while this job ran.") from clash
+        self.version, self._appended = self.version + 1, {}
+        for name, folders in self._folders.items():
+            if (mirror := Mirror(self.spark, f"{self.root}/{name}")).exists():
+                mirror.show(folders)
+
+    def register(self, table: Table, space: Namespace, name: str) -> str:
+        """Show a published table as a view in the catalog, and return the view's full name.
+
+        The view follows every later change that a job with the same catalog publishes.
+        """
+        mirror = Mirror(self.spark, self.location(table))
+        if not mirror.exists():
+            mirror.create(table.stored_schema(), table.folder_columns())
+        mirror.show(self.folders(table))
+        rows = mirror.view
+        if table.newest_by:
+            key, order = _listed(table.sort_by), _listed(table.newest_by, " DESC")
+            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS age"
+            rows = f"(SELECT *, {age} FROM {rows}) WHERE age = 1"
+        columns = _listed([*table.schema.names, table.partition])
+        return space.publish_view(name, f"SELECT {columns} FROM {rows}")
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table with its partition column, or just some partitions. Empty if never written."""
@@ -125,32 +178,49 @@ class Warehouse:
         """The folder under which all of a table's files lie."""
         return f"{self.root}/{table.name}"
 
-    def appended_files(self, table: Table) -> str:
-        """A glob pattern for new rows only, so that a stream does not take rewrites for inserts."""
-        return f"{self.location(table)}/write=append-*/{table.partition}=*"
+    def appended_since(self, table: Table, version: int) -> DataFrame:
+        """The rows that were published as new after `version`. Rewrites do not count as new."""
+        if not version:
+            return self.read(table)
+        later = map(_manifest_name, range(version + 1, self.version + 1))
+        loads = [json.loads(self._manifests.read(name))["appended"] for name in later]
+        return self._scan(table, [folder for load in loads for folder in load.get(table.name, [])])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Add `rows`, creating the table if it is absent. Returns them as written."""
-        return self._scan(table, self._write(table, table.arrange(rows), "append"))
+        return self._scan(table, self._write_arranged(table, rows, "append", (), tally))
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        tally: Tally | None = None,
     ) -> DataFrame:
         """Put `rows` in place of some partitions, or of the table. Returns them as written."""
         superseded = self.folders(table, partitions)
-        return self._scan(table, self._write(table, table.arrange(rows), "rewrite", superseded))
-
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return self._scan(table, self._write_arranged(table, rows, "rewrite", superseded, tally))
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str],
+        within: Column | None = None,
+        tally: Tally | None = None,
+    ) -> DataFrame:
         """Put `rows` in place of those with the same `key`. Returns them as written.
 
         Only folders that hold such a key are rewritten, with no shuffle if the keys are few.
+        `within` is a condition that all the keys meet; stored rows that do not are never shuffled.
         """
         earlier = self.folders(table)
-        added = self._write(table, table.arrange(rows), "append")
+        added = self._write_arranged(table, rows, "append", (), tally)
         touched = set(map(_partition, added))
         written = self._scan(table, added)
         if candidates := [folder for folder in earlier if _partition(folder) in touched]:
-            self._remove_keys(table, candidates, written.select(*key))
+            within = F.lit(True) if within is None else within
+            self._remove_keys(table, candidates, written.select(*key), within)
         return written
 
     def remove(self, table: Table, unwanted: Column, partitions: Collection[int]) -> None:
@@ -166,15 +236,24 @@ class Warehouse:
             folder for folder in self.folders(table) if _partition(folder) not in partitions
         ]
 
-    def _remove_keys(self, table: Table, candidates: Sequence[str], keys: DataFrame) -> None:
+    def _remove_keys(
+        self, table: Table, candidates: Sequence[str], keys: DataFrame, within: Column
+    ) -> None:
         few = fits_broadcast(keys)
 
         def join(rows: DataFrame, how: str) -> DataFrame:
             return rows.join(F.broadcast(keys) if few else keys, keys.columns, how)
 
-        if affected := self._holding(table, candidates, lambda rows: join(rows, "left_semi")):
-            others = join(self._scan(table, affected), "left_anti")
-            self._write(table, others if few else table.arrange(others), "rewrite", affected)
+        affected = self._holding(table, candidates, lambda rows: join(rows.where(within), "semi"))
+        if not affected:
+            return
+        rows = self._scan(table, affected)
+        if few:
+            others = join(rows, "anti")
+        else:
+            near = table.arrange(join(rows.where(within), "anti"))
+            others = near.unionByName(rows.where(~within.eqNullSafe(True)))
+        self._write(table, others, "rewrite", affected)
 
     def _holding(
         self, table: Table, folders: Sequence[str], pick: Callable[[DataFrame], DataFrame]
@@ -186,6 +265,23 @@ class Warehouse:
         names = [f"write={write}/{table.partition}={n}" for write, n in found.distinct().collect()]
         return sorted(names)
 
+    def _write_arranged(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        superseded: Collection[str],
+        tally: Tally | None,
+    ) -> list[str]:
+        if tally is None:
+            return self._write(table, table.arrange(rows), kind, superseded)
+        # Rows are observed after they are dealt out, or the search for ranges would count them too.
+        seen, further = Observation(), tally.further_columns
+        observed = table.arrange(rows, *further).observe(seen, *tally.aggregates).drop(*further)
+        added = self._write(table, observed, kind, superseded)
+        tally.figures = seen.get if added else {}
+        return added
+
     def _write(
         self, table: Table, rows: DataFrame, kind: str, superseded: Collection[str] = ()
     ) -> list[str]:
@@ -198,6 +294,8 @@ class Warehouse:
             raise ValueError(f"{table.name} cannot hold rows whose {table.partition} is unknown.")
         gone = set(superseded)
         self._folders[table.name] = [f for f in self.folders(table) if f not in gone] + added
+        if kind == "append":
+            self._appended.setdefault(table.name, []).extend(added)
         return added
 
     def _written(self, table: Table, write: str) -> list[str]:
@@ -217,7 +315,15 @@ class Warehouse:
 
 def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """A published table with just its declared columns."""
-    return Warehouse(spark, root).read(table).drop(table.partition)
+    return table.current(Warehouse(spark, root).read(table)).drop(table.partition)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _listed(columns: Sequence[str], suffix: str = "") -> str:
+    return ", ".join(f"`{name}`{suffix}" for name in columns)
 
 
 def _partition(folder: str) -> int:

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import times, weather
 from skyledger.operators.climate import monthly_normals
@@ -13,7 +12,7 @@ from skyledger.operators.scans import running_totals
 from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from skyledger.session import cached, side_by_side, written_out
-from skyledger.streaming.run import Run
+from skyledger.streaming.run import Run, Stream
 from skyledger.streaming.sinks import FolderLog
 
 # A busy city's messages in one batch are scanned in parts that took this long to arrive.
@@ -34,7 +33,7 @@ DEPARTURE = struct(
 )
 
 
-def start_category_changes(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
+def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream:
     """Log an event whenever a city's temperature moves into another band.
 
     Messages count in order of arrival, and only if they are newer than all before them. Each batch
@@ -99,7 +98,7 @@ def _band_changes(rows: DataFrame) -> DataFrame:
 
 def start_departure_alerts(
     messages: DataFrame, archive: DataFrame, target: str, run: Run, degrees: float = 6
-) -> StreamingQuery:
+) -> Stream:
     """Append every message that is `degrees` or more off its city's normal for the month.
 
     The normals are worked out once per start, and written out for all batches to read.

@@ -4,21 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.messages import LATENESS, averages, parse_messages
-from skyledger.operators.newest import keep_greatest
-from skyledger.plans.upkeep import compact
 from skyledger.schemas import DOUBLE, STRING, struct
 from skyledger.session import cached
-from skyledger.sources.tables import WINDOW_AVERAGES
+from skyledger.sources.tables import RUNNING_AVERAGES, WINDOW_AVERAGES
 from skyledger.sources.warehouse import Warehouse, read_table
-from skyledger.streaming.run import Run, interval
+from skyledger.streaming.run import Run, Stream, interval
 from skyledger.streaming.sinks import ChangeLog
 
 WINDOW = timedelta(minutes=10)
-# Every batch leaves a folder, so the stream gathers them up as it goes.
-MAX_FOLDERS_PER_HOUR = 8
 
 AVERAGES = struct(city=STRING, avg_temperature=DOUBLE, avg_humidity=DOUBLE, avg_wind_speed=DOUBLE)
 
@@ -31,14 +26,15 @@ def running_averages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).groupBy("city").agg(*averages())
 
 
-def start_running_averages(messages: DataFrame, log: ChangeLog, run: Run) -> StreamingQuery:
+def start_running_averages(messages: DataFrame, log: ChangeLog, run: Run) -> Stream:
     """Append each batch's changed cities, with their new means, to `log`."""
-    return run.each_batch(running_averages(messages), log.write, "update")
+    write = log.writer(messages.sparkSession, RUNNING_AVERAGES)
+    return run.each_batch(running_averages(messages), write, "update")
 
 
 def read_running_averages(spark: SparkSession, log: ChangeLog) -> DataFrame:
     """Each city's last entry in the log."""
-    return keep_greatest(log.read(spark, AVERAGES), ["city"], ["batch_id"]).drop("batch_id")
+    return log.current(spark, RUNNING_AVERAGES).drop("batch_id")
 
 
 def start_window_averages(
@@ -47,7 +43,7 @@ def start_window_averages(
     run: Run,
     width: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
-) -> StreamingQuery:
+) -> Stream:
     """Upsert means per city and window of event time. Messages beyond `lateness` do not count."""
     windows = (
         run.timely(parse_messages(messages), lateness)
@@ -55,15 +51,17 @@ def start_window_averages(
         .agg(F.count("*").alias("messages"), *averages())
         .withColumn("window_start", F.col("window.start"))
     )
+    store, columns = Warehouse(messages.sparkSession, target), WINDOW_AVERAGES.schema.names
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            # Counting computes every partition, which also saves the state of an empty batch.
-            if changed.count():
-                store = Warehouse(changed.sparkSession, target)
-                store.upsert(WINDOW_AVERAGES, changed, ["city", "window_start"])
+        with cached(batch.select(*columns)) as changed:
+            # This computes every partition, which also saves the state of an empty batch.
+            hours = changed.agg(F.collect_set(WINDOW_AVERAGES.partition_value())).first()[0]
+            if hours:
+                stored = store.read(WINDOW_AVERAGES, hours)
+                unchanged = stored.join(changed, ["city", "window_start"], "anti").select(*columns)
+                store.replace(WINDOW_AVERAGES, unchanged.union(changed), hours)
                 store.publish()
-                compact(store.spark, target, WINDOW_AVERAGES, MAX_FOLDERS_PER_HOUR + 1)
 
     return run.each_batch(windows, upsert, "update")
 

@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import times
 from skyledger.operators import quality
 from skyledger.operators.messages import parse_messages
 from skyledger.schemas import INT, MESSAGE, RAW_MESSAGE, STRING, struct
-from skyledger.streaming.run import Run
+from skyledger.streaming.run import Run, Stream
 
 MESSAGE_RULES = (*quality.INGEST_RULES, quality.NotNull("timestamp"))
 RESEND_LIMIT = timedelta(hours=2)
@@ -18,7 +17,7 @@ RESEND_LIMIT = timedelta(hours=2)
 _SORTED_MESSAGES = struct([*RAW_MESSAGE, *MESSAGE], reason=STRING, status=STRING, month=INT)
 
 
-def start_landing(messages: DataFrame, target: str, run: Run) -> StreamingQuery:
+def start_landing(messages: DataFrame, target: str, run: Run) -> Stream:
     """Land valid messages by month, and quarantine the others with their bytes and a reason.
 
     Both go to one table split by `status`, so one commit puts each message on exactly one side.
@@ -51,13 +50,13 @@ def read_quarantined(spark: SparkSession, target: str) -> DataFrame:
 
 def start_deduplication(
     messages: DataFrame, target: str, run: Run, limit: timedelta = RESEND_LIMIT
-) -> StreamingQuery:
+) -> Stream:
     """Append each reading once, however often and in whatever layout it is sent within `limit`."""
     readings = run.timely(parse_messages(messages), limit)
-    if run.busy_cities:
-        # A flood of resends is thinned part by part, so that only a few meet in one task.
-        readings = readings.select(*MESSAGE.names, run.message_part()).dropDuplicates()
-    return run.append(readings.select(*MESSAGE.names).dropDuplicates(), target)
+    # A flood of resends is thinned part by part, so that only a few meet in one task. The second
+    # step alone decides what passes, so the busy cities may change from one start to the next.
+    thinned = readings.select(*MESSAGE.names, run.message_part()).dropDuplicates()
+    return run.append(thinned.select(*MESSAGE.names).dropDuplicates(), target)
 
 
 def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:

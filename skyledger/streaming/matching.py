@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import times
 from skyledger.operators.messages import parse_messages
 from skyledger.operators.payloads import usable_responses
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from skyledger.streaming.run import Run
+from skyledger.streaming.run import Run, Stream
 
 TOLERANCE = timedelta(minutes=5)
 LATENESS = timedelta(hours=2)
@@ -34,12 +33,14 @@ def start_matching(
     run: Run,
     tolerance: timedelta = TOLERANCE,
     lateness: timedelta = LATENESS,
-) -> StreamingQuery:
+) -> Stream:
     """Pair each polled reading with its city's messages that are within `tolerance` of it.
 
     The join is keyed by city and slot of time, so a poll meets only the messages around it and a
-    city's state is spread over tasks. The run's busy cities are spread further within a slot.
+    city's state is spread over tasks. The cities that were busy at the first start are spread
+    further within a slot.
     """
+    run = run.as_first_started(messages.sparkSession)
     poll_time = F.col("poll_time")
     earliest, latest = poll_time - tolerance, poll_time + tolerance
     slots = F.sequence(times.time_bucket(earliest, SLOT), times.time_bucket(latest, SLOT))

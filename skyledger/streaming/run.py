@@ -1,18 +1,63 @@
 """How a stream runs: its checkpoint and trigger, and what it may assume of its input."""
 
+import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.functions import times
+from skyledger.sources.files import Folder
 
 DISORDER = timedelta(minutes=1)
 BUSY_CITY_PARTS = 64
 
+# Spark remembers the last hundred batches, which take longer than this many seconds.
+_CHECK_EVERY = 5
+_SAVED_BUSY_CITIES = "busy_cities.json"
+
+
+class RowsOutOfOrder(RuntimeError):
+    """A stream met rows that count only after it had freed the state that they belong to."""
+
+
+class Stream:
+    """A started `StreamingQuery` that loses no row in silence.
+
+    Waiting for it stops it and raises `RowsOutOfOrder` once a watermark has dropped a row.
+    """
+
+    def __init__(self, query: StreamingQuery):
+        self._query = query
+
+    def __getattr__(self, name: str):
+        return getattr(self._query, name)
+
+    def awaitTermination(self, timeout: int | None = None) -> bool:
+        """Wait for the stream to end, or for `timeout` seconds. Returns whether it has ended."""
+        while True:
+            ended = self._query.awaitTermination(timeout or _CHECK_EVERY)
+            self._check()
+            if ended or timeout:
+                return ended
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that the source holds has been worked off."""
+        self._query.processAllAvailable()
+        self._check()
+
+    def _check(self) -> None:
+        for batch in self._query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                self._query.stop()
+                raise RowsOutOfOrder(
+                    f"Batch {batch.batchId} left out rows that were read too far out of order. "
+                    "To count them, replay the source into a new sink and checkpoint."
+                )
+
 
 @dataclass(frozen=True)
 class Run:
@@ -20,8 +65,7 @@ class Run:
 
     It looks for input `every` so often or, without that, works off what is there and stops.
     `disorder` is how far out of their order of arrival rows may be read, as when one shard lags
-    behind another. Joins and deduplication spread the messages of `busy_cities` over many tasks;
-    that list must stay the same for as long as the checkpoint is used.
+    behind another. Joins and deduplication spread the messages of `busy_cities` over many tasks.
     """
 
     checkpoint: str
@@ -29,6 +73,16 @@ class Run:
     disorder: timedelta = DISORDER
     busy_cities: Collection[str] = ()
 
+    def as_first_started(self, spark: SparkSession) -> "Run":
+        """This run with the busy cities of its checkpoint's first start, which are saved there.
+
+        A join finds its state by the part that a row fell in, so it cannot take another list.
+        """
+        folder = Folder(spark, self.checkpoint)
+        if not folder.has(_SAVED_BUSY_CITIES):
+            folder.create(_SAVED_BUSY_CITIES, json.dumps(sorted(self.busy_cities)))
+        return replace(self, busy_cities=json.loads(folder.read(_SAVED_BUSY_CITIES)))
+
     def timely(
         self,
         stream: DataFrame,
@@ -36,14 +90,13 @@ class Run:
         measured: str = "timestamp",
         arrived: str = "arrived_at",
     ) -> DataFrame:
-        """Keep the rows with a city that arrived 0 to `limit` after their time; set a watermark.
+        """Keep the rows that came `in_time`, and set a watermark.
 
         A watermark alone drops a late row only if an earlier batch has moved it, and one row dated
         in the future would move it too far. Here the row's own delay decides, wherever batches
         end. The watermark trails every row that can still pass, so it only frees state.
         """
-        in_time = times.seconds_between(measured, arrived).between(0, limit.total_seconds())
-        kept = stream.dropna(subset="city").where(in_time)
+        kept = in_time(stream, limit, measured, arrived)
         return kept.withWatermark(measured, interval(limit + self.disorder))
 
     def message_part(self) -> Column:
@@ -54,15 +107,15 @@ class Run:
         """A row for each of the city's parts, for the side that messages are joined to."""
         return F.explode(F.sequence(F.lit(0), self._parts() - 1))
 
-    def append(self, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(self, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> Stream:
         """Append a stream to a Parquet table, each row exactly once."""
-        return self._writer(rows).partitionBy(*split_by).start(path, format="parquet")
+        return Stream(self._writer(rows).partitionBy(*split_by).start(path, format="parquet"))
 
     def each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    ) -> Stream:
         """Hand each micro-batch of a stream, with its number, to `write`."""
-        return self._writer(rows).outputMode(mode).foreachBatch(write).start()
+        return Stream(self._writer(rows).outputMode(mode).foreachBatch(write).start())
 
     def _parts(self) -> Column:
         return F.when(F.col("city").isin(*self.busy_cities), BUSY_CITY_PARTS).otherwise(1)
@@ -74,6 +127,14 @@ class Run:
         return writer.trigger(processingTime=interval(self.every))
 
 
+def in_time(
+    rows: DataFrame, limit: timedelta, measured: str = "timestamp", arrived: str = "arrived_at"
+) -> DataFrame:
+    """The rows with a city that arrived 0 to `limit` after their time."""
+    delay = times.seconds_between(measured, arrived)
+    return rows.dropna(subset="city").where(delay.between(0, limit.total_seconds()))
+
+
 def interval(span: timedelta) -> str:
     """`span` as the text that watermarks, windows and triggers take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"

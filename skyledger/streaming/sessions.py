@@ -2,18 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions import times
 from skyledger.operators.messages import LATENESS, parse_messages
-from skyledger.operators.newest import keep_greatest
-from skyledger.schemas import LONG, STRING, TIMESTAMP, struct
-from skyledger.streaming.run import Run, interval
+from skyledger.session import cached
+from skyledger.sources.tables import SESSIONS
+from skyledger.sources.warehouse import Warehouse, read_table
+from skyledger.streaming.run import Run, Stream, in_time
 
 MAX_SILENCE = timedelta(minutes=30)
 
-SESSION = struct(city=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, messages=LONG)
+_LAST_BATCH = "sessions_last_batch"
 
 
 def start_sessions(
@@ -22,24 +23,57 @@ def start_sessions(
     run: Run,
     max_silence: timedelta = MAX_SILENCE,
     lateness: timedelta = LATENESS,
-) -> StreamingQuery:
-    """Append each session once it is over: when more than `max_silence` has surely followed it."""
-    sessions = (
-        run.timely(parse_messages(messages), lateness)
-        .groupBy("city", F.session_window("timestamp", interval(max_silence)))
+) -> Stream:
+    """Keep a table of all sessions, open ones too. One ends with a silence over `max_silence`.
+
+    The table is the only state. Each batch is joined up with the stored sessions that it can
+    reach, so messages may come in any order, and only the hours from there on are rewritten.
+    """
+    store = Warehouse(messages.sparkSession, target)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.marks.get(_LAST_BATCH, -1):
+            return
+        with cached(_stretches(batch, max_silence)) as stretches:
+            reach = times.time_bucket(F.min("started_at") - max_silence, times.HOUR)
+            first_hour = stretches.agg(reach).first()[0]
+            if first_hour is None:
+                return
+            hours = {hour for hour in store.partitions(SESSIONS) if hour >= first_hour}
+            stored = store.read(SESSIONS, hours).select(*stretches.columns)
+            store.replace(SESSIONS, _joined_up(stored.union(stretches), max_silence), hours)
+        store.marks[_LAST_BATCH] = batch_id
+        store.publish()
+
+    counted = in_time(parse_messages(messages), lateness)
+    return run.each_batch(counted.select("city", "timestamp"), extend)
+
+
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """All sessions so far. A city's last one may still grow."""
+    return read_table(spark, target, SESSIONS)
+
+
+def _stretches(messages: DataFrame, max_silence: timedelta) -> DataFrame:
+    """A row for each city and slot of time that is too short to hold a break."""
+    slots = messages.groupBy("city", times.time_bucket("timestamp", max_silence).alias("slot"))
+    return slots.agg(
+        F.min("timestamp").alias("started_at"),
+        F.max("timestamp").alias("ended_at"),
+        F.count("*").alias("messages"),
+    ).drop("slot")
+
+
+def _joined_up(stretches: DataFrame, max_silence: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("city").orderBy("started_at")
+    last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("after_break", F.col("started_at") > last_heard + max_silence)
+        .withColumn("session", F.count_if("after_break").over(in_order))
+        .groupBy("city", "session")
         .agg(
-            F.min("timestamp").alias("started_at"),
-            F.max("timestamp").alias("ended_at"),
-            F.count("*").alias("messages"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("messages").alias("messages"),
         )
     )
-    return run.append(sessions.select(*SESSION.names), target)
-
-
-def read_sessions(spark: SparkSession, target: str, run: Run) -> DataFrame:
-    """All sessions so far: the finished ones from `target`, the open ones from the saved state."""
-    finished = spark.read.schema(SESSION).parquet(target)
-    state = spark.read.format("statestore").load(run.checkpoint)
-    still_open = state.select("value.city", "value.min", "value.max", "value.count")
-    # While the stream is committing a batch, a session can be in both.
-    return keep_greatest(finished.union(still_open), ["city", "started_at"], ["messages"])

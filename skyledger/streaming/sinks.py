@@ -1,6 +1,6 @@
 """Change logs that streams write. After a stop Spark runs the last batch again, adding nothing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 
 from skyledger.schemas import LONG, conform, struct
 from skyledger.session import cached
+from skyledger.sources.database import read_in_ranges
 from skyledger.sources.files import Folder
+from skyledger.sources.warehouse import Table, Warehouse, read_table
+
+# Readers of the current rows go through this many batches at most before they are folded into one.
+UNFOLDED_BATCHES = 8
+
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 class ChangeLog(Protocol):
@@ -22,10 +29,19 @@ class ChangeLog(Protocol):
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All entries so far, in the columns of `schema` and `batch_id`."""
 
+    def writer(self, spark: SparkSession, table: Table) -> BatchWriter:
+        """`write` for one run of a stream whose entries supersede one another as in `table`."""
+
+    def current(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The entries that nothing has superseded."""
+
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A change log in Parquet, with one folder per batch that appears only when it is complete."""
+    """A change log in Parquet, with one folder per batch that appears only when it is complete.
+
+    `path` is also a warehouse, which holds the current entries as a table.
+    """
 
     path: str
 
@@ -40,8 +56,30 @@ class FolderLog:
         folder.publish(draft, name)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        paths = [self.path] if Folder(spark, self.path).exists() else []
-        return spark.read.schema(struct(schema, batch_id=LONG)).parquet(*paths)
+        batches = f"{self.path}/batch_id=*"
+        reader = spark.read.schema(struct(schema, batch_id=LONG))
+        if not Folder(spark, batches).exists():
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(batches)
+
+    def writer(self, spark: SparkSession, table: Table) -> BatchWriter:
+        store = Warehouse(spark, self.path)
+
+        def write(rows: DataFrame, batch_id: int) -> None:
+            self.write(rows, batch_id)
+            entries = self.read_batch(spark, rows.schema, batch_id)
+            entries = entries.withColumn("batch_id", F.lit(batch_id))
+            if len(store.folders(table)) < UNFOLDED_BATCHES:
+                store.append(table, entries)
+            else:
+                everything = store.read(table).unionByName(entries, allowMissingColumns=True)
+                store.replace(table, table.current(everything))
+            store.publish()
+
+        return write
+
+    def current(self, spark: SparkSession, table: Table) -> DataFrame:
+        return read_table(spark, self.path, table)
 
     def read_batch(self, spark: SparkSession, schema: StructType, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others."""
@@ -64,13 +102,20 @@ class JdbcLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows.withColumn("batch_id", F.lit(batch_id).cast("long"))) as entries:
             self._append(entries.limit(0))
-            stored = self.read(rows.sparkSession, rows.schema).where(F.col("batch_id") == batch_id)
+            logged = rows.sparkSession.read.options(**self.options).jdbc(self.url, self.table)
+            stored = logged.where(F.col("batch_id") == batch_id)
             same_key = [entries[name].eqNullSafe(stored[name]) for name in self.key]
             self._append(entries.join(stored, same_key, "left_anti"))
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        entries = spark.read.options(**self.options).jdbc(self.url, self.table)
+        entries = read_in_ranges(spark, self.url, self.table, "batch_id", self.options)
         return conform(entries, struct(schema, batch_id=LONG))
 
+    def writer(self, spark: SparkSession, table: Table) -> BatchWriter:
+        return self.write
+
+    def current(self, spark: SparkSession, table: Table) -> DataFrame:
+        return table.current(self.read(spark, table.schema))
+
     def _append(self, rows: DataFrame) -> None:
         rows.write.options(**self.options).jdbc(self.url, self.table, mode="append")

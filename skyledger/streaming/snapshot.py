@@ -4,38 +4,44 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import filters, reports
-from skyledger.operators.newest import newest_readings, tie_break
-from skyledger.schemas import OBSERVATION, struct
-from skyledger.streaming.run import Run
+from skyledger.sources import inputs
+from skyledger.sources.tables import OBSERVATIONS, SNAPSHOT
+from skyledger.streaming import sources
+from skyledger.streaming.run import Run, Stream
 from skyledger.streaming.sinks import ChangeLog
 
-# The snapshot's measures, and all that decides between two entries of a city.
-_LOGGED = tie_break(
-    OBSERVATION, ["city"], ["timestamp", "ingested_at"], list(reports.SNAPSHOT_NAMES)
-)
-ENTRY = struct(OBSERVATION[name] for name in ("city", *_LOGGED))
+_READING_NAMES = {shown: stored for stored, shown in reports.SNAPSHOT_NAMES.items()}
+_READING_COLUMNS = [_READING_NAMES.get(name, name) for name in SNAPSHOT.schema.names]
 
 
 def start_snapshot(
-    inserts: DataFrame,
+    spark: SparkSession,
+    source: str,
     log: ChangeLog,
     run: Run,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
-) -> StreamingQuery:
-    """Log each batch's newest reading per city, of those within an hour of `clock()`."""
+) -> Stream:
+    """Log each batch's newest reading per city, of those within an hour of `clock()`.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = filters.trailing(batch, clock(), reports.FRESHNESS)
-        log.write(newest_readings(fresh, ["city"], _LOGGED), batch_id)
+    `source` is a growing folder of observations, or a warehouse, of which only published loads
+    are seen.
+    """
+    write = log.writer(spark, SNAPSHOT)
 
+    def fresh(readings: DataFrame) -> DataFrame:
+        return filters.trailing(readings, clock(), reports.FRESHNESS).select(*_READING_COLUMNS)
+
+    def log_newest(batch: DataFrame, batch_id: int) -> None:
+        write(SNAPSHOT.current(fresh(batch).toDF(*SNAPSHOT.schema.names)), batch_id)
+
+    if inputs.is_warehouse(spark, source):
+        return sources.each_load(spark, source, OBSERVATIONS, run, log_newest)
     # The clock only moves on, so what is stale at the start can be skipped in the files already.
-    candidates = filters.trailing(inserts, clock(), reports.FRESHNESS)
-    return run.each_batch(candidates.select(*ENTRY.names), write)
+    return run.each_batch(fresh(sources.read_files(spark, source, OBSERVATIONS.name)), log_newest)
 
 
 def read_snapshot(spark: SparkSession, log: ChangeLog) -> DataFrame:
     """One current row per city. An older reading that came later does not displace a newer one."""
-    return reports.as_snapshot(log.read(spark, ENTRY))
+    return log.current(spark, SNAPSHOT).select("city", *reports.SNAPSHOT_NAMES.values())

@@ -1,18 +1,14 @@
-"""Streams to read from: the message topic, growing folders, and replays of retained rows."""
+"""Streams to read from: the message topic, growing folders, and the loads of a warehouse."""
 
-import json
-import math
-import time
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.session import configure
 from skyledger.sources import inputs, tables
-from skyledger.sources.files import Folder
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import MANIFESTS, Table, Warehouse
+from skyledger.streaming.run import Run, Stream
 
 TOPIC = "weather-data"
 
@@ -52,17 +48,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, source: str, name: str, **options: str) -> DataFrame:
     """Stream the input called `name` from its start, and on as files are added to it.
 
-    `source` is a path as `inputs.read_input` takes it. Of a warehouse table only the appended
-    rows are streamed, so that compaction and retention do not look like inserts. They are seen as
-    soon as they are written, so a load that stopped and was run again is streamed twice.
+    Files are taken as they come, so this suits jobs whose result does not depend on their order.
+    The others need `replay.replay_in_order`.
     """
-    present = inputs.read_input(spark, source, name)
     if name in tables.BY_NAME and inputs.is_warehouse(spark, source):
-        pattern = Warehouse(spark, source).appended_files(tables.BY_NAME[name])
-    else:
-        # As a pattern the path may also name a single file, which a stream refuses otherwise.
-        parent, slash, leaf = inputs.parquet_path(spark, source, name).rpartition("/")
-        pattern = f"{parent}{slash}{{{leaf}}}"
+        raise ValueError(f"{source} holds unpublished files too. Stream its loads, or replay it.")
+    present = inputs.read_input(spark, source, name)
+    # As a pattern the path may also name a single file, which a stream refuses otherwise.
+    parent, slash, leaf = inputs.parquet_path(spark, source, name).rpartition("/")
+    pattern = f"{parent}{slash}{{{leaf}}}"
     if "maxFilesPerTrigger" not in options:
         cores = spark.sparkContext.defaultParallelism
         options = {"maxBytesPerTrigger": BYTES_PER_CORE * cores} | options
@@ -71,41 +65,20 @@ def read_files(spark: SparkSession, source: str, name: str, **options: str) -> D
     return inputs.on_all_cores(stream, like=present) if name in ARRIVAL_ORDER else stream
 
 
-def replay_in_order(
-    spark: SparkSession, source: str, name: str, folder: str, min_batches: int = 2
-) -> DataFrame:
-    """Stream a feed's retained rows in the order in which they arrived, through `folder`.
+def each_load(
+    spark: SparkSession, root: str, table: Table, run: Run, take: Callable[[DataFrame, int], None]
+) -> Stream:
+    """Hand `take` a warehouse table as it is, and from then on the rows that loads add to it.
 
-    Jobs with a watermark need this for a table whose files are in no order. The rows are cut into
-    ranges of arrival, one file each, and the stream takes the files oldest first. A `folder` that
-    is complete is used again, so that a stopped replay can resume from its checkpoint.
+    What is streamed is the manifests. So a load that was never published is never seen, and a
+    rewrite such as compaction does not look like new rows.
     """
-    replay, cores = Folder(configure(spark), folder), spark.sparkContext.defaultParallelism
-    if not replay.has(name):
-        rows, attempt = inputs.read_input(spark, source, name), f"{name}-{uuid.uuid4().hex}"
-        files = max(min_batches * cores, math.ceil(rows.count() / ROWS_PER_CORE))
-        ranges = Folder(spark, f"{replay.path}/{attempt}")
-        rows.repartitionByRange(files, *ARRIVAL_ORDER[name]).write.parquet(ranges.path)
-        if not ranges.age_by_name("part-*"):
-            attempt += "-in-order"
-            _rewrite_in_order(spark, ranges, rows.schema, f"{replay.path}/{attempt}", cores)
-        replay.create(name, json.dumps({"folder": attempt, "files_per_batch": cores}))
-    done = json.loads(replay.read(name))
-    reader = spark.readStream.schema(inputs.SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", done["files_per_batch"]).parquet(
-        f"{replay.path}/{done['folder']}"
-    )
+    reader = configure(spark).readStream.schema("version long")
+    manifests = reader.json(f"{root.rstrip('/')}/{MANIFESTS}/*.json", multiLine=True)
 
+    def take_rows(versions: DataFrame, batch_id: int) -> None:
+        first, last = versions.agg(F.min("version"), F.max("version")).first()
+        since = first - 1 if batch_id else 0
+        take(Warehouse(spark, root, last).appended_since(table, since), batch_id)
 
-def _rewrite_in_order(
-    spark: SparkSession, ranges: Folder, schema: StructType, target: str, files_per_batch: int
-) -> None:
-    """Copy the files batch by batch, for a store that dates them only by when they are written."""
-    names = ranges.names("part-*")
-    for start in range(0, len(names), files_per_batch):
-        batch = names[start : start + files_per_batch]
-        own_file = F.array_position(F.lit(batch), F.col("_metadata.file_name")) - 1
-        rows = spark.read.schema(schema).parquet(*[f"{ranges.path}/{name}" for name in batch])
-        rows.repartitionById(len(batch), own_file.cast("int")).write.mode("append").parquet(target)
-        # Such stores keep whole seconds.
-        time.sleep(1)
+    return run.each_batch(manifests, take_rows)

@@ -70,3 +70,29 @@ def test_the_archive_keeps_other_days_and_years_through_stops_and_reruns(spark,
         (day("2024-03-10"), -2.0, 1),
     ]
     assert Warehouse(spark, target).folders(ARCHIVE, {2023}) == untouched_year
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_deliveries_add_up_in_either_order_and_each_counts_once(spark, target, order):
+    rows = awkward.tables(seed=2)["rollup_fragments"]
+    halves = [frame(spark, "rollup_fragments", rows[half::2]) for half in order]
+    for half in [*halves, halves[0]]:
+        aggregates.merge_rollup_fragments(half, target)
+    whole = rollups.merge_rollups(frame(spark, "rollup_fragments", rows))
+    assert_same_rows(tuples(read_table(spark, target, HOURLY_ROLLUP)), tuples(whole))
+
+
+def test_identical_fragments_count_once_per_file_or_named_delivery(spark, tmp_path, target):
+    one, inbox = rolled_up_apart([observations(spark, reading())]), str(tmp_path / "inbox")
+    for _ in range(2):
+        one.write.mode("append").parquet(inbox)
+        aggregates.merge_rollup_fragments(spark.read.parquet(inbox), target)
+    with stopped_at(Warehouse, "publish"):
+        aggregates.merge_rollup_fragments(one, target, "monday")
+    for delivery in ("monday", "tuesday", "monday"):
+        aggregates.merge_rollup_fragments(one, target, delivery)
+    assert values(read_table(spark, target, HOURLY_ROLLUP), "record_count") == [4]
+
+    aggregates.refresh_hourly_rollup(observations(spark, reading()), target, CLOCK)
+    aggregates.merge_rollup_fragments(one, target, "monday")
+    assert values(read_table(spark, target, HOURLY_ROLLUP), "record_count") == [2]

@@ -1,15 +1,19 @@
+import functools
 import json
 import os
+from unittest import mock
 
 import pytest
 
 from skyledger import cli
 from skyledger.operators.quality import QualityError
 from skyledger.queries import plain_sql
-from skyledger.streaming import landing
+from skyledger.sources.inputs import read_input
+from skyledger.streaming import averages, landing, replay, sources
 from tests import awkward
-from tests.builders import write_tables
+from tests.builders import frame, message, reading, values, write_tables
 from tests.compare import assert_matches_sql
+from tests.stops import Stopped
 
 CLOCK = ("--clock", "2026-02-28T12:30")
 STREAMS = "averages snapshot windows landing distinct sessions bands departures matches".split()
@@ -86,11 +90,59 @@ def test_streams_catch_up_and_stop(run, source, tmp_path, job):
 def test_a_replay_can_be_run_again(spark, run, source, tmp_path, target):
     paths = ("--source", source, "--sink", target, "--checkpoint", str(tmp_path / "checkpoint"))
     for _ in range(2):
-        run("stream-distinct", *paths, "--replay", "--disorder", "5")
+        run("stream-distinct", *paths, "--disorder", "5")
     distinct = landing.read_deduplicated(spark, target)
     assert assert_matches_sql(distinct, plain_sql()["stream_deduplicate"], source)
 
 
+def test_an_unordered_folder_gives_the_same_windows_in_many_batches(
+    spark, run, source, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr(sources, "BYTES_PER_CORE", 1)
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", 40)
+    files = str(tmp_path / "unordered")
+    read_input(spark, source, "weather_messages").repartition(4).write.parquet(files)
+    paths = ("--source", files, "--sink", target, "--checkpoint", str(tmp_path / "checkpoint"))
+    assert len(run("stream-windows", *paths)) > 2
+    windows = averages.read_window_averages(spark, target)
+    assert assert_matches_sql(windows, plain_sql()["stream_window_averages"], source)
+
+
+def test_an_ordered_stream_that_keeps_running_takes_in_new_files(spark, run, tmp_path, target):
+    inbox, offsets = tmp_path / "inbox", iter(range(2))
+
+    def next_file_arrives(_=None):
+        if (offset := next(offsets, None)) is None:
+            raise Stopped
+        rows = frame(spark, "weather_messages", [message(offset, f"City {offset}", "2024-01-01")])
+        rows.write.mode("append").parquet(str(inbox))
+
+    next_file_arrives()
+    paths = ("--source", str(inbox), "--sink", target, "--checkpoint", str(tmp_path / "checkpoint"))
+    with mock.patch.object(cli, "time", sleep=next_file_arrives), pytest.raises(Stopped):
+        run("stream-distinct", *paths, "--every", "1")
+    assert landing.read_deduplicated(spark, target).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [("averages", "running_averages"), ("snapshot", "current_snapshot")]
+)
+def test_a_streams_current_rows_can_be_shown_and_registered(spark, run, tmp_path, job, table):
+    source, sink = tmp_path / "source", str(tmp_path / "sink")
+    paths = ("--source", str(source), "--sink", sink, "--checkpoint", str(tmp_path / "checkpoint"))
+    for city, temperature in [("Alder", 1.0), ("Alder", 3.0), ("Birch", 2.0)]:
+        make = reading if job == "snapshot" else functools.partial(message, 0)
+        rows = [make(city, awkward.CLOCK, temperature=temperature)]
+        name = "raw_weather" if job == "snapshot" else "weather_messages"
+        frame(spark, name, rows).write.mode("append").parquet(str(source))
+        run(f"stream-{job}", *paths, *(CLOCK if job == "snapshot" else ()))
+        if temperature == 1.0:
+            (registered,) = run("register", "--target", sink, "--table", table)
+    shown = run("show", "--target", sink, "--table", table)
+    assert sorted(row["city"] for row in shown) == ["Alder", "Birch"]
+    assert values(spark.table(registered["table"]), "city") == ["Alder", "Birch"]
+
+
 def test_options_reach_a_database_sink(spark, run, source, tmp_path, database):
     paths = ("--source", source, "--sink", database, "--checkpoint", str(tmp_path))
     # The user name is made up; the database takes any, and uses it as the schema.

@@ -33,6 +33,8 @@ def live_provider(calls):
         if query["q"].startswith("Flaky") and not (calls / "recovered").exists():
             (calls / "recovered").touch()
             raise urllib.error.HTTPError(url, 503, "Busy", {}, io.BytesIO())
+        if (calls / "outage").exists() and query["q"].startswith("Birch"):
+            raise urllib.error.HTTPError(url, 503, "Busy", {}, io.BytesIO())
         if query["q"].startswith("Nowhere"):
             raise urllib.error.HTTPError(url, 404, "Not Found", {}, io.BytesIO(url.encode()))
         return urllib.response.addinfourl(io.BytesIO(payload), {}, url, 200)
@@ -73,6 +75,21 @@ def test_each_place_is_asked_once_per_run_even_on_a_rerun(spark, tmp_path, targe
     assert ingest.load_runs(landed, target).rows_inserted == 4
 
 
+def test_places_that_an_outage_hit_are_asked_again_and_loaded_once(spark, tmp_path, target):
+    def fetch_and_load():
+        landed = fetch.fetch_payloads(listed, live_provider(tmp_path), RUNS[:1], target)
+        report = ingest.load_runs(read_input(spark, target, "provider_responses"), target)
+        return tuples(landed, "city", "http_status"), report.rows_inserted, report.rows_quarantined
+
+    listed = locations(spark, "Alder", "Birch", "Nowhere")
+    (tmp_path / "outage").touch()
+    assert fetch_and_load() == ([("Alder", 200), ("Birch", 503), ("Nowhere", 404)], 1, 2)
+    (tmp_path / "outage").unlink()
+    assert fetch_and_load() == ([("Birch", 200)], 1, 0)
+    assert fetch_and_load() == ([], 0, 0)
+    assert values(read_input(spark, target, "raw_weather"), "city") == ["Alder", "Birch"]
+
+
 def test_recorded_replies_play_the_provider(spark, target):
     recorded = [
         response(3, RUNS[0], payload="first try"),
@@ -90,3 +107,4 @@ def test_recorded_replies_play_the_provider(spark, target):
         (RUNS[1], "Alder", "no_reply", None, None),
         (RUNS[1], "Birch", "transport_error", None, "GET /?appid=***&q=B"),
     ]
+    assert fetch.fetch_payloads(listed, provider, provider.runs(), target).isEmpty()

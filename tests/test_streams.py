@@ -2,19 +2,38 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from skyledger.plans import ingest, upkeep
+from skyledger.plans import fetch, ingest, upkeep
 from skyledger.queries import plain_sql
 from skyledger.schemas import RAW_MESSAGE, STRING, struct
 from skyledger.sources.files import Folder
-from skyledger.sources.inputs import read_input
-from skyledger.sources.tables import OBSERVATIONS, WINDOW_AVERAGES
+from skyledger.sources.provider import RecordedProvider
+from skyledger.sources.tables import (
+    OBSERVATIONS,
+    RESPONSES,
+    RUNNING_AVERAGES,
+    SNAPSHOT,
+    WINDOW_AVERAGES,
+)
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
-from skyledger.streaming.run import Run
+from skyledger.streaming import (
+    alerts,
+    averages,
+    landing,
+    matching,
+    replay,
+    sessions,
+    sinks,
+    snapshot,
+    sources,
+)
+from skyledger.streaming.averages import AVERAGES
+from skyledger.streaming.run import RowsOutOfOrder, Run
 from skyledger.streaming.sinks import FolderLog, JdbcLog
 from tests import awkward
 from tests.builders import (
@@ -24,12 +43,14 @@ from tests.builders import (
     message,
     observations,
     reading,
+    response,
     tuples,
     values,
     write_tables,
 )
 from tests.compare import assert_matches_sql
 from tests.settings import settings
+from tests.stops import stopped_at
 
 TABLES = awkward.tables(seed=4)
 ARRIVAL_ORDER = {
@@ -53,8 +74,21 @@ class Rig:
         inbox.mkdir(exist_ok=True)
         pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
+    def inbox(self, name: str = "weather_messages") -> str:
+        return str(self.folder / name)
+
     def stream(self, name: str = "weather_messages"):
-        return sources.read_files(self.spark, str(self.folder / name), name)
+        return sources.read_files(self.spark, self.inbox(name), name)
+
+    def replay(self, source: str, name: str = "weather_messages", batches: int = 1):
+        return replay.replay_in_order(self.spark, source, name, str(self.folder / "work"), batches)
+
+    def delivered(self, stream, column: str) -> list[list]:
+        """One column of each batch that the stream has not handed over before."""
+        batches = []
+        query = self.run.each_batch(stream, lambda rows, _: batches.append(values(rows, column)))
+        query.awaitTermination()
+        return batches
 
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as a stop between writing the sink and committing would."""
@@ -74,7 +108,7 @@ JOBS = {
         lambda r: averages.read_window_averages(r.spark, r.sink),
     ),
     "stream_current_snapshot": (
-        lambda r: snapshot.start_snapshot(r.stream("raw_weather"), r.log, r.run, fixed_clock),
+        lambda r: snapshot.start_snapshot(r.spark, r.inbox(OBSERVATIONS.name), r.log, r.run, clock),
         lambda r: snapshot.read_snapshot(r.spark, r.log),
     ),
     "stream_land_messages": (
@@ -95,7 +129,7 @@ JOBS = {
     ),
     "stream_reporting_sessions": (
         lambda r: sessions.start_sessions(r.stream(), r.sink, r.run),
-        lambda r: sessions.read_sessions(r.spark, r.sink, r.run),
+        lambda r: sessions.read_sessions(r.spark, r.sink),
     ),
     "stream_match_polls": (
         lambda r: matching.start_matching(
@@ -104,15 +138,10 @@ JOBS = {
         lambda r: matching.read_matches(r.spark, r.sink),
     ),
 }
-WITH_WATERMARK = {
-    "stream_window_averages",
-    "stream_deduplicate",
-    "stream_reporting_sessions",
-    "stream_match_polls",
-}
+WITH_WATERMARK = {"stream_window_averages", "stream_deduplicate", "stream_match_polls"}
 
 
-def fixed_clock():
+def clock():
     return awkward.CLOCK
 
 
@@ -166,7 +195,7 @@ def test_the_change_log_gets_each_batchs_changed_cities_once(spark, rig, databas
         averages.start_running_averages(rig.stream(), log, rig.run).awaitTermination()
         rig.forget_last_commit()
 
-    assert tuples(log.read(spark, averages.AVERAGES), "batch_id", "city", "avg_temperature") == [
+    assert tuples(log.read(spark, AVERAGES), "batch_id", "city", "avg_temperature") == [
         (0, None, 0.0),
         (0, "a", 10.0),
         (1, "a", 15.0),
@@ -201,36 +230,121 @@ def test_quarantined_messages_keep_their_bytes(spark, rig):
     ]
 
 
-def test_a_running_snapshot_follows_appends_and_ignores_rewrites(spark, rig, target):
+def test_a_running_snapshot_follows_published_loads_and_ignores_rewrites(spark, rig, target):
     def insert(when, temperature):
         row = reading("Alder", f"2026-02-28 {when}", temperature=temperature)
         ingest.append_observations(observations(spark, row), target)
 
     insert("12:20", 1.0)
+    with stopped_at(Warehouse, "publish"):
+        insert("12:25", 8.0)
     run = Run(rig.run.checkpoint, every=timedelta(milliseconds=100))
-    inserts = sources.read_files(spark, target, "raw_weather")
-    query = snapshot.start_snapshot(inserts, rig.log, run, fixed_clock)
+    query = snapshot.start_snapshot(spark, target, rig.log, run, clock)
     try:
         query.processAllAvailable()
+        with stopped_at(Warehouse, "publish"):
+            insert("12:26", 9.0)
         insert("12:10", 2.0)
         upkeep.compact(spark, target, OBSERVATIONS)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(rig.log.read(spark, snapshot.ENTRY), "temperature") == [1.0, 2.0]
+    assert values(rig.log.read(spark, SNAPSHOT.schema), "current_temp") == [1.0, 2.0]
     assert values(snapshot.read_snapshot(spark, rig.log), "current_temp") == [1.0]
 
 
 @pytest.mark.parametrize("store", ["sets times", "cannot set times"])
-def test_a_replay_delivers_every_row_in_order(spark, rig, sample_dir, monkeypatch, store):
+@pytest.mark.parametrize("first_part", [0, 99_994])
+def test_a_replay_delivers_every_row_in_order(spark, rig, monkeypatch, store, first_part):
+    write = DataFrameWriter.parquet
+
+    def write_with_higher_part_numbers(writer, path):
+        write(writer, path)
+        for file in list(Path(path).glob("part-*")):
+            _, number, rest = file.name.split("-", 2)
+            file.rename(file.with_name(f"part-{first_part + int(number):05d}-{rest}"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_with_higher_part_numbers)
     if store == "cannot set times":
-        monkeypatch.setattr(Folder, "age_by_name", lambda *_: False)
-    retained, batches = read_input(spark, sample_dir, "weather_messages"), []
-    replay = sources.replay_in_order(spark, sample_dir, "weather_messages", str(rig.folder), 4)
-    query = rig.run.each_batch(replay, lambda rows, _: batches.append(values(rows, "arrived_at")))
-    query.awaitTermination()
+        monkeypatch.setattr(Folder, "date_in_order", lambda *_: False)
+    rig.arrive("weather_messages", TABLES["weather_messages"])
+    batches = rig.delivered(rig.replay(rig.inbox(), batches=4), "arrived_at")
     assert len(batches) == 4
-    assert sum(batches, []) == values(retained, "arrived_at")
+    assert sum(batches, []) == sorted(row["arrived_at"] for row in TABLES["weather_messages"])
+
+
+def test_a_replay_takes_each_new_file_once_even_if_it_was_stopped(spark, tmp_path):
+    rig = Rig(spark, tmp_path / "a folder")
+    rig.folder.mkdir()
+    for offset, stop in enumerate([(Folder, "create"), (Folder, "date_in_order")]):
+        rig.arrive("weather_messages", [message(offset, "a", "2024-01-01")])
+        with stopped_at(*stop):
+            rig.replay(rig.inbox())
+        assert rig.delivered(rig.replay(rig.inbox()), "msg_offset") == [[offset]]
+    assert rig.delivered(rig.replay(rig.inbox()), "msg_offset") == []
+
+
+def test_a_fetch_that_was_stopped_and_run_again_is_replayed_once(spark, rig, target):
+    places = frame(spark, "poll_locations", [{"city": "Alder", "country": "XA"}])
+    for number, run in enumerate([at("2024-03-10 12:00"), at("2024-03-10 13:00")]):
+        provider = RecordedProvider(frame(spark, "provider_responses", [response(number, run)]))
+        with stopped_at(Warehouse, "publish"):
+            fetch.fetch_payloads(places, provider, [run], target)
+        fetch.fetch_payloads(places, provider, [run], target)
+        upkeep.compact(spark, target, RESPONSES)
+        assert rig.delivered(rig.replay(target, RESPONSES.name), "response_id") == [[number]]
+    with pytest.raises(ValueError, match="unpublished"):
+        sources.read_files(spark, target, RESPONSES.name)
+
+
+@pytest.mark.parametrize("name", sorted(WITH_WATERMARK))
+def test_a_stream_fails_if_its_watermark_drops_a_row(rig, name):
+    start, _ = JOBS[name]
+
+    def take(when):
+        rig.arrive("weather_messages", [message(0, "Alder", when)])
+        rig.arrive("provider_responses", [response(0, when, reading(when=when))])
+        start(rig).awaitTermination()
+
+    take("2024-01-02 12:00")
+    take("2024-01-02 12:01")
+    with pytest.raises(RowsOutOfOrder, match="Batch 2"):
+        take("2024-01-01 12:00")
+
+
+@pytest.mark.parametrize("name", ["stream_deduplicate", "stream_match_polls"])
+@pytest.mark.parametrize("busy_lists", [([], ["Alder"]), (["Alder"], [])])
+def test_a_restart_with_other_busy_cities_loses_and_doubles_nothing(rig, name, busy_lists):
+    (start, read), when = JOBS[name], "2024-01-02 12:00"
+    for number, busy in enumerate(busy_lists):
+        sent = [message(n, "Alder", when, shard=number, humidity=n) for n in range(100)]
+        rig.arrive("weather_messages", sent)
+        rig.arrive("provider_responses", [response(number, when, reading(when=when))])
+        rig.run = Run(rig.run.checkpoint, busy_cities=busy)
+        start(rig).awaitTermination()
+    rows = tuples(read(rig))
+    assert len(rows) == len(set(rows)) == (100 if name == "stream_deduplicate" else 400)
+
+
+def test_sessions_join_up_in_whatever_order_their_messages_are_read(spark, rig):
+    for time in ("13:00", "15:00", "12:00", "12:30", "13:30:01"):
+        rig.arrive("weather_messages", [message(0, "a", f"2024-01-01 {time}")])
+        sessions.start_sessions(rig.stream(), rig.sink, rig.run).awaitTermination()
+    assert tuples(sessions.read_sessions(spark, rig.sink), "ended_at", "messages") == [
+        (at("2024-01-01 13:00"), 3),
+        (at("2024-01-01 13:30:01"), 1),
+        (at("2024-01-01 15:00"), 1),
+    ]
+
+
+def test_readers_of_current_rows_do_not_go_through_every_batch(spark, rig, monkeypatch):
+    monkeypatch.setattr(sinks, "UNFOLDED_BATCHES", 2)
+    write = rig.log.writer(spark, RUNNING_AVERAGES)
+    for batch_id, city in enumerate("abaaac"):
+        write(spark.createDataFrame([(city, float(batch_id), 0.0, 0.0)], AVERAGES), batch_id)
+    current = averages.read_running_averages(spark, rig.log)
+    assert tuples(current, "city", "avg_temperature") == [("a", 4.0), ("b", 1.0), ("c", 5.0)]
+    assert len(current.inputFiles()) <= 2 and rig.log.read(spark, AVERAGES).count() == 6
 
 
 def test_a_lagging_shard_loses_nothing_within_the_allowed_disorder(spark, rig):
@@ -241,11 +355,13 @@ def test_a_lagging_shard_loses_nothing_within_the_allowed_disorder(spark, rig):
     assert values(averages.read_window_averages(spark, rig.sink), "messages") == [1, 1, 1]
 
 
-def test_the_window_table_does_not_keep_a_folder_for_every_batch(spark, rig, monkeypatch):
-    monkeypatch.setattr(averages, "MAX_FOLDERS_PER_HOUR", 1)
+def test_the_window_table_gains_no_folder_and_lists_no_manifests_per_batch(spark, rig):
     for time in ("12:05", "12:15"):
         rig.arrive("weather_messages", [message(0, "a", f"2024-01-01 {time}")])
-        averages.start_window_averages(rig.stream(), rig.sink, rig.run).awaitTermination()
+    stream = sources.read_files(spark, rig.inbox(), "weather_messages", maxFilesPerTrigger="1")
+    with mock.patch.object(Folder, "last_name", autospec=True, side_effect=Folder.last_name) as spy:
+        averages.start_window_averages(stream, rig.sink, rig.run).awaitTermination()
+    assert spy.call_count == 1 and Warehouse(spark, rig.sink).version == 2
     assert len(Warehouse(spark, rig.sink).folders(WINDOW_AVERAGES)) == 1
     assert values(averages.read_window_averages(spark, rig.sink), "messages") == [1, 1]
 
@@ -263,3 +379,22 @@ def test_kafka_records_become_raw_messages(spark):
     converted = sources.from_kafka(records)
     assert converted.schema == RAW_MESSAGE
     assert tuples(converted) == [(3, 41, at("2024-01-01"), b"{}")]
+
+
+def test_the_topic_is_read_from_its_latest_offsets_in_bounded_batches(spark):
+    records = spark.createDataFrame([], "partition int, offset long, timestamp long, value binary")
+    with mock.patch.object(SparkSession, "readStream") as reader:
+        options = reader.format.return_value.options
+        options.return_value.load.return_value = records
+        assert sources.read_topic(spark, "broker.invalid:9092").columns == RAW_MESSAGE.names
+        sources.read_topic(spark, "broker.invalid:9092", "other", startingOffsets="earliest")
+
+    reader.format.assert_called_with("kafka")
+    usual, chosen = (call.kwargs for call in options.call_args_list)
+    assert usual == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "weather-data",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": sources.ROWS_PER_CORE * spark.sparkContext.defaultParallelism,
+    }
+    assert chosen == usual | {"subscribe": "other", "startingOffsets": "earliest"}

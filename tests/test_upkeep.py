@@ -1,6 +1,13 @@
+from unittest import mock
+
+import pytest
+
+from skyledger.operators import payloads
 from skyledger.plans import aggregates, ingest, upkeep
+from skyledger.plans.horizon import Horizon
 from skyledger.plans.upkeep import DeduplicationReport
-from skyledger.sources.tables import HOURLY_ROLLUP, OBSERVATIONS
+from skyledger.sources.inputs import read_observations
+from skyledger.sources.tables import ARCHIVE, HOURLY_ROLLUP, OBSERVATIONS
 from skyledger.sources.warehouse import Warehouse, read_table
 from tests.builders import at, day, frame, observations, reading, response, tuples, values
 from tests.stops import stopped_at
@@ -34,6 +41,45 @@ def test_retention_drops_rewrites_or_leaves_each_month(spark, target):
     assert [folders(spark, target, m) for m in (202401, 202402, 202403)] == [[], february, march]
 
 
+def test_aggregates_outlive_their_readings_and_no_merge_revives_one(spark, target):
+    clock, partly_expired = at("2026-03-10 12:00"), ["2024-03-10 09:00", "2024-03-10 15:00"]
+    stored = [reading(when=when) for when in ["2024-01-05", *partly_expired, "2024-03-11"]]
+    rows = [response(n, row["timestamp"], row) for n, row in enumerate(stored)]
+    store_rows(spark, target, *stored)
+    upkeep.expire_observations(spark, target, clock)
+    upkeep.expire_observations(spark, target, clock, years=5)
+
+    store_rows(spark, target, reading(when="2024-01-05 07:00"), reading(when="2024-03-11"))
+    assert aggregates.refresh_stale_dates(spark, target, clock) == [day("2024-03-11")]
+    readings = read_observations(spark, target)
+    aggregates.refresh_hourly_rollup(readings, target, clock)
+    aggregates.refresh_hourly_rollup(readings, target, clock, [day("2024-03-10")])
+    aggregates.refresh_daily_archive(readings, target, at("2026-03-11"))
+    assert upkeep.merge_readings(frame(spark, "provider_responses", rows), target).isEmpty()
+
+    assert tuples(read_table(spark, target, HOURLY_ROLLUP), "date", "hour", "record_count") == [
+        (day("2024-01-05"), 0, 1),
+        (day("2024-03-10"), 9, 1),
+        (day("2024-03-10"), 15, 1),
+        (day("2024-03-11"), 0, 2),
+    ]
+    updated = values(read_table(spark, target, ARCHIVE), "updated_at")
+    assert updated == [clock, clock, at("2026-03-11")]
+
+
+@pytest.mark.parametrize(
+    ("clock", "years", "last_date"),
+    [
+        ("2026-02-28", 2, "2024-02-29"),
+        ("2028-02-29", 1, "2027-02-28"),
+        ("2028-02-28", 4, "2024-02-28"),
+        ("2026-12-31", 2, "2024-12-31"),
+    ],
+)
+def test_the_horizon_around_leap_days(clock, years, last_date):
+    assert Horizon(at(clock), years).last_date() == day(last_date)
+
+
 def test_deduplicating_in_place_keeps_the_latest_correction(spark, target):
     corrected = reading(temperature=1.0, ingested_at=at("2024-03-11"))
     store_rows(spark, target, reading(), reading(), corrected, reading(country="XB"))
@@ -87,6 +133,17 @@ def test_merging_changes_only_what_differs_and_can_be_repeated(spark, target):
     assert folders(spark, target, 202402) == february
 
 
+def test_merged_runs_are_not_decoded_again_and_a_late_run_undoes_no_correction(spark, target):
+    landed, decoded, decode = [], [], payloads.decode_responses
+    for hour in (10, 12, 13, 11):
+        landed.append(response(hour, f"2024-03-10 {hour}:00", reading(humidity=hour)))
+        with mock.patch.object(payloads, "decode_responses", wraps=decode) as spy:
+            upkeep.merge_readings(frame(spark, "provider_responses", landed), target)
+        decoded.append(values(spy.call_args.args[0], "response_id"))
+    assert decoded == [[10], [12], [13], [11, 12, 13]]
+    assert values(read_table(spark, target, OBSERVATIONS), "humidity") == [13]
+
+
 def test_compaction_gathers_scattered_months_only(spark, target):
     store_rows(spark, target, reading("Alder", "2024-02-10"), reading("Alder"))
     store_rows(spark, target, reading("Alder"), reading("Birch"))

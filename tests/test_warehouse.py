@@ -1,15 +1,17 @@
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import skew
 from skyledger.plans import ingest
 from skyledger.schemas import OBSERVATION, READING_KEY
 from skyledger.sources.inputs import read_observations
 from skyledger.sources.tables import OBSERVATIONS
-from skyledger.sources.warehouse import ConcurrentUpdate, Warehouse, read_table
+from skyledger.sources.warehouse import ConcurrentUpdate, Table, Warehouse, read_table
 from tests.builders import at, observations, reading, tuples, values, write_tables
 from tests.settings import settings
 
@@ -117,3 +119,24 @@ def test_observations_read_alike_from_every_kind_of_source(spark, tmp_path, targ
     sources = [folder, f"{folder}/raw_weather.parquet", target, "table:some_observations", database]
     for source in sources:
         assert tuples(read_observations(spark, source), *OBSERVATION.names) == tuples(rows)
+
+
+def test_a_database_table_is_read_in_even_ranges(spark, database):
+    rows = [reading(when=at("2024-01-01") + timedelta(hours=n)) for n in range(400)]
+    observations(spark, *rows, JANUARY | {"timestamp": None}).write.jdbc(database, "raw_weather")
+    for options, tasks in [({}, spark.sparkContext.defaultParallelism), ({"numPartitions": 2}, 2)]:
+        sizes = read_observations(spark, database, **options).groupBy(F.spark_partition_id())
+        sizes = values(sizes.count(), "count")
+        assert sum(sizes) == 401 and len(sizes) == tasks and max(sizes) <= 400 / tasks + 5
+
+
+def test_an_upsert_of_many_keys_shuffles_only_the_rows_of_their_period(spark, target, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    rows = [reading(city, f"2024-01-{n}") for city in ("Alder", "Birch") for n in range(10, 30)]
+    store, within = Warehouse(spark, target), F.col("timestamp") >= at("2024-01-29")
+    store.append(OBSERVATIONS, observations(spark, *rows))
+    corrected = observations(spark, rows[-1] | {"humidity": 1})
+    with mock.patch.object(Table, "arrange", autospec=True, side_effect=Table.arrange) as spy:
+        store.upsert(OBSERVATIONS, corrected, READING_KEY, within)
+    assert [call.args[1].count() for call in spy.call_args_list] == [1, 1]
+    assert values(store.read(OBSERVATIONS), "humidity") == [1] + [60] * 39
