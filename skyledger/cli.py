@@ -21,9 +21,18 @@ from skyledger.session import build_session
 from skyledger.sources import tables
 from skyledger.sources.catalog import Namespace
 from skyledger.sources.inputs import JDBC_PREFIX, on_all_cores, read_archive, read_input
-from skyledger.sources.provider import LiveProvider, RecordedProvider
+from skyledger.sources.provider import LiveProvider, Provider, RecordedProvider
 from skyledger.sources.warehouse import ConcurrentUpdate, Warehouse
-from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot, sources
+from skyledger.streaming import (
+    alerts,
+    averages,
+    landing,
+    matching,
+    producer,
+    sessions,
+    snapshot,
+    sources,
+)
 from skyledger.streaming.replay import replay_in_order
 from skyledger.streaming.run import DISORDER, RowsOutOfOrder, Run, Stream
 from skyledger.streaming.sinks import ChangeLog, FolderLog, JdbcLog
@@ -61,6 +70,7 @@ _OPTIONS = {
     "--run": dict(type=_instant, action="append", help="a scheduled run; may be repeated"),
     "--date": dict(type=date.fromisoformat, action="append", help="a date; may be repeated"),
     "--provider": dict(required=True, help="the provider's URL, or a source of recorded replies"),
+    "--retries": dict(type=int, default=fetch.RETRIES, help="per poll (default: %(default)s)"),
     "--tasks": dict(type=int, help="tasks that call the provider (default: one per core)"),
     "--threads": dict(type=int, default=8, help="calls that each task keeps open (default: 8)"),
     "--delivery": dict(help="a name by which to merge these rows once (default: file by file)"),
@@ -68,6 +78,7 @@ _OPTIONS = {
     "--strict": dict(action="store_true", help="finish, but then fail if any data test did"),
     "--retry-blocked": dict(action="store_true", help="check blocked batches anew, after a repair"),
     "--years": dict(type=int, default=2, help="how long readings are kept (default: 2)"),
+    "--rows-per-file": dict(type=int, default=upkeep.ROWS_PER_FILE, help="(default: %(default)s)"),
     "--table": dict(required=True, choices=sorted(tables.BY_NAME)),
     "--namespace": dict(
         default=models.PREFIX,
@@ -82,7 +93,7 @@ _OPTIONS = {
         "or to a new table at this jdbc: URL, named by --sink-option dbtable=NAME"
     ),
     "--rows": dict(type=int, help="how many rows to print (default: 100)"),
-    "--sink": dict(required=True, help="a folder or, for the two change logs, a jdbc: URL"),
+    "--sink": dict(required=True, help="a folder, jdbc: for a change log or kafka:// for messages"),
     "--checkpoint": dict(required=True, help="where the stream keeps its progress"),
     "--sink-option": dict(_SETTINGS, help="an option for a jdbc: sink; may be repeated"),
     "--every": dict(type=_seconds, help="seconds between batches (default: catch up, then stop)"),
@@ -95,6 +106,9 @@ _OPTIONS = {
 }
 _PRINTING = ("--output", "--sink-option", "--rows")
 _SOURCE = ("--source", "--source-option")
+_POLLING = (
+    *_SOURCE, "--target", "--provider", "--run", "--clock", "--retries", "--tasks", "--threads"
+)
 _STREAMING = (*_SOURCE, "--sink", "--checkpoint", "--every")
 
 # What a command gets for the options that it does not take, or is not given.
@@ -129,20 +143,22 @@ def _in_order_of_arrival(start: Callable[[SparkSession, Arguments], Stream]) ->
     return handler
 
 
-@_command(*_SOURCE, "--target", "--provider", "--run", "--clock", "--tasks", "--threads")
+@_command(*_POLLING)
 def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Poll the places listed in the source and land the replies. A rerun asks the failed."""
-    if args.provider.startswith(("http://", "https://")):
-        if ACCESS_KEY_VARIABLE not in os.environ:
-            sys.exit(f"Set {ACCESS_KEY_VARIABLE} to the provider's access key.")
-        access_key = os.environ[ACCESS_KEY_VARIABLE]
-        provider = LiveProvider(args.provider, access_key, args.tasks, args.threads)
-        runs = args.run or [_now(args).replace(minute=0, second=0, microsecond=0)]
-    else:
-        provider = RecordedProvider(read_input(spark, args.provider, "provider_responses"))
-        runs = args.run or provider.runs()
-    locations = _read(spark, args, "poll_locations")
-    return fetch.fetch_payloads(locations, provider, runs, args.target).groupBy("outcome").count()
+    """Poll the places listed in the source and land the replies. A rerun retries failed polls."""
+    locations, (provider, runs) = _read(spark, args, "poll_locations"), _provider(spark, args)
+    landed = fetch.fetch_payloads(locations, provider, runs, args.target, args.retries)
+    return landed.groupBy("outcome").count()
+
+
+@_command(*_POLLING)
+def _poll(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fetch and ingest in one, retrying failed polls five minutes apart."""
+    locations, (provider, runs) = _read(spark, args, "poll_locations"), _provider(spark, args)
+    pause = ingest.RETRY_INTERVAL if isinstance(provider, LiveProvider) else None
+    outcomes = fetch.poll_and_load(locations, provider, runs, args.target, args.retries, pause)
+    aggregates.refresh_stale_dates(spark, args.target, _now(args))
+    return outcomes.groupBy("status").count()
 
 
 @_command(*_SOURCE, "--target", "--run", "--clock", "--strict")
@@ -195,6 +211,12 @@ def _build_models(spark: SparkSession, args: Arguments) -> DataFrame:
     return built.tests
 
 
+@_command("--target", "--namespace")
+def _publish_live(spark: SparkSession, args: Arguments) -> dict:
+    """Publish the staging view and the current conditions, which all later loads keep up."""
+    return models.publish_live_tables(spark, args.target, prefix=args.namespace)
+
+
 @_command(*_SOURCE, "--target", "--namespace")
 def _update_daily(spark: SparkSession, args: Arguments) -> dict:
     """Update the daily table for the readings loaded since its last build."""
@@ -236,10 +258,10 @@ def _expire(spark: SparkSession, args: Arguments) -> DataFrame:
     return upkeep.expire_observations(spark, args.target, _now(args), args.years).orderBy("month")
 
 
-@_command("--target", "--table")
-def _compact(spark: SparkSession, args: Arguments) -> dict:
-    """Rewrite the partitions that many loads have scattered."""
-    return {"rewritten": upkeep.compact(spark, args.target, tables.BY_NAME[args.table])}
+@_command("--target", "--table", "--rows-per-file")
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the partitions that many loads have scattered over small files."""
+    return upkeep.compact(spark, args.target, tables.BY_NAME[args.table], args.rows_per_file)
 
 
 @_command("--target", "--table")
@@ -315,6 +337,15 @@ def _stream_snapshot(spark: SparkSession, args: Arguments) -> Stream:
     return snapshot.start_snapshot(spark, args.source, log, _run(args), lambda: _now(args))
 
 
+@_command("--source", "--sink", "--sink-option", "--checkpoint", "--every")
+def _stream_readings(spark: SparkSession, args: Arguments) -> Stream:
+    """Publish each inserted observation as a message."""
+    topic = producer.FolderTopic(args.sink)
+    if args.sink.startswith(KAFKA_PREFIX):
+        topic = producer.KafkaTopic(*_kafka_address(args.sink), dict(args.sink_option))
+    return producer.start_producer(spark, args.source, topic, _run(args))
+
+
 @_command(*_STREAMING, "--disorder")
 @_in_order_of_arrival
 def _stream_windows(spark: SparkSession, args: Arguments) -> Stream:
@@ -437,6 +468,17 @@ def _read(spark: SparkSession, args: Arguments, name: str = "raw_weather") -> Da
     return read_input(spark, args.source, name, **dict(args.source_option))
 
 
+def _provider(spark: SparkSession, args: Arguments) -> tuple[Provider, list[datetime]]:
+    """The live or recorded provider, and the runs to ask it for."""
+    if not args.provider.startswith(("http://", "https://")):
+        recorded = RecordedProvider(read_input(spark, args.provider, "provider_responses"))
+        return recorded, args.run or recorded.runs()
+    if ACCESS_KEY_VARIABLE not in os.environ:
+        sys.exit(f"Set {ACCESS_KEY_VARIABLE} to the provider's access key.")
+    live = LiveProvider(args.provider, os.environ[ACCESS_KEY_VARIABLE], args.tasks, args.threads)
+    return live, args.run or [_now(args).replace(minute=0, second=0, microsecond=0)]
+
+
 def _run(args: Arguments) -> Run:
     return Run(args.checkpoint, args.every, args.disorder, args.busy_city)
 
@@ -445,8 +487,12 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     """The stream at `kafka://<servers>[/<topic>]`, or in a folder."""
     if not args.source.startswith(KAFKA_PREFIX):
         return _feed(spark, args, args.source, "weather_messages")
-    servers, _, topic = args.source.removeprefix(KAFKA_PREFIX).partition("/")
-    return sources.read_topic(spark, servers, topic or sources.TOPIC, **dict(args.source_option))
+    return sources.read_topic(spark, *_kafka_address(args.source), **dict(args.source_option))
+
+
+def _kafka_address(url: str) -> tuple[str, str]:
+    servers, _, topic = url.removeprefix(KAFKA_PREFIX).partition("/")
+    return servers, topic or sources.TOPIC
 
 
 def _feed(spark: SparkSession, args: Arguments, source: str, name: str) -> DataFrame:

@@ -39,6 +39,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def encode_message() -> Column:
+    """A reading as the bytes of a message, which `parse_messages` reads back without loss."""
+    exact_utc = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    options = exact_utc | {"ignoreNullFields": "false"}
+    return F.to_json(F.struct(*MESSAGE_BODY.names), options).cast("binary")
+
+
 def busy_cities(messages: DataFrame) -> list[str]:
     """The cities that sent more of the retained messages than one task should take."""
     if messages.count() <= skew.ROWS_PER_TASK:

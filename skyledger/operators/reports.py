@@ -62,10 +62,14 @@ def current_snapshot(observations: DataFrame, as_of: datetime) -> DataFrame:
     return as_snapshot(filters.trailing(observations, as_of, FRESHNESS))
 
 
+def fresh_when_loaded() -> Column:
+    """Whether a reading was under an hour old at its own load time."""
+    return F.col("timestamp") > F.col("ingested_at") - FRESHNESS
+
+
 def snapshot_per_load(observations: DataFrame) -> DataFrame:
     """The snapshot that each load gave by itself, with its own load time as the clock."""
-    fresh = F.col("timestamp") > F.col("ingested_at") - FRESHNESS
-    return as_snapshot(observations.where(fresh), ["ingested_at", "city"])
+    return as_snapshot(observations.where(fresh_when_loaded()), ["ingested_at", "city"])
 
 
 def as_snapshot(observations: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:

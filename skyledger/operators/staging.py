@@ -22,13 +22,15 @@ def latest_per_city(observations: DataFrame, as_of: datetime) -> DataFrame:
     return staging_columns(newest_readings(filters.since_yesterday(observations, as_of), ["city"]))
 
 
-def latest_per_city_sql(table: str, as_of: datetime | None, by_month: bool = False) -> str:
+def latest_per_city_sql(table: str, as_of: datetime | str | None, by_month: bool = False) -> str:
     """The staging model as Spark SQL, since a view in the catalog can be defined only by text.
 
-    Without `as_of`, it goes by the time at which it is read. If `table` is split `by_month`,
-    earlier months are never opened.
+    `as_of` is a time or an SQL expression for one, by default the time at which the view is read.
+    If `table` is split `by_month`, earlier months are never opened.
     """
-    clock = f"TIMESTAMP '{times.utc(as_of).isoformat()}'" if as_of else "current_timestamp()"
+    if isinstance(as_of, datetime):
+        as_of = f"TIMESTAMP '{times.utc(as_of).isoformat()}'"
+    clock = as_of or "current_timestamp()"
     yesterday = f"(unix_seconds({clock}) DIV 86400 - 1)"
     its_date = f"date_from_unix_date(int({yesterday}))"
     months = f"AND month >= year({its_date}) * 100 + month({its_date})" if by_month else ""

@@ -1,40 +1,51 @@
-"""Polling the provider and landing what it says."""
+"""Polling the provider, landing what it says, and asking again for the polls that failed."""
 
+import time
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.operators.payloads import delivery_failure
-from skyledger.sources.provider import POLL_KEY, Provider, failure_may_pass, poll_requests
-from skyledger.sources.tables import RESPONSES
+from skyledger.operators import payloads
+from skyledger.operators.newest import keep_greatest
+from skyledger.plans import ingest
+from skyledger.sources.provider import POLL_KEY, Provider, poll_requests, scheduled_polls
+from skyledger.sources.tables import RESPONSES, RUN_VERDICTS
 from skyledger.sources.warehouse import Warehouse
 
+RETRIES = 3
+
 
 def fetch_payloads(
-    locations: DataFrame, provider: Provider, runs: Sequence[datetime], target: str
+    locations: DataFrame,
+    provider: Provider,
+    runs: Sequence[datetime],
+    target: str,
+    retries: int = RETRIES,
 ) -> DataFrame:
-    """Ask for every listed place in every run and land the replies. Returns the landed rows.
+    """Make one attempt at every open poll of `runs` and land the replies. Returns the landed rows.
+
+    In a run that has not landed, every listed place is asked. In one that has, only the polls
+    without a usable reply are, up to `retries` times each.
 
     A request ends in one row whatever happens to it, with the `outcome` 'ok', 'http_error',
-    'transport_error' or 'no_reply'. Only an 'ok' row keeps its body, unexamined. Runs land whole.
-    For one that has landed, only the places whose failures may pass are asked again, so the same
-    call recovers from an outage.
+    'transport_error' or 'no_reply'. Only an 'ok' row keeps its body, unexamined.
     """
     store = Warehouse(locations.sparkSession, target)
     months = {times.month_of(times.utc(run)) for run in runs}
-    earlier, key = store.read(RESPONSES, months), list(POLL_KEY)
-    earlier = earlier.where(F.col("run_at").isin(*map(times.utc, runs)))
-    settled = earlier.where(~failure_may_pass())
-    replies = provider.answer(poll_requests(locations, runs).join(settled, key, "anti"))
-    # A recorded provider gives the same failure again, which need not land twice.
-    reply = F.struct(*key, "fetched_at")
-    replies = replies.join(earlier.select(reply.alias("landed")), reply == F.col("landed"), "anti")
+    polls = scheduled_polls(locations, runs)
+    if store.folders(RESPONSES, months):
+        earlier = store.read(RESPONSES, months).where(F.col("run_at").isin(*map(times.utc, runs)))
+        may_retry = _last_attempts(earlier).where(F.col("attempt") <= retries)
+        failed = payloads.decode_responses(may_retry).where(~payloads.is_usable())
+        again = failed.select(*POLL_KEY, (F.col("attempt") + 1).alias("attempt"))
+        polls = polls.join(earlier.select("run_at").distinct(), "run_at", "anti").unionByName(again)
+    replies = provider.answer(poll_requests(polls))
 
     no_reply = F.when(F.col("fetched_at").isNull(), "no_reply")
-    outcome = F.coalesce(no_reply, delivery_failure(), F.lit("ok"))
+    outcome = F.coalesce(no_reply, payloads.delivery_failure(), F.lit("ok"))
     cleaned = {
         "outcome": outcome,
         "payload": F.when(outcome == "ok", F.col("payload")),
@@ -44,3 +55,56 @@ def fetch_payloads(
     landed = store.append(RESPONSES, replies.withColumns(cleaned))
     store.publish()
     return landed
+
+
+def poll_and_load(
+    locations: DataFrame,
+    provider: Provider,
+    runs: Sequence[datetime],
+    target: str,
+    retries: int = RETRIES,
+    pause: timedelta | None = None,
+) -> DataFrame:
+    """Fetch `runs`, retry their failed polls, and load each reading once. Returns `poll_outcomes`.
+
+    With a `pause` between attempts, what has come is loaded before the wait. Run again after a
+    stop, it takes up each poll at the attempt that it had reached.
+    """
+    spark = locations.sparkSession
+
+    def load() -> DataFrame:
+        ingest.load_runs(Warehouse(spark, target).read(RESPONSES), target, runs)
+        return poll_outcomes(spark, target).where(F.col("run_at").isin(*map(times.utc, runs)))
+
+    for attempt in range(1 + retries):
+        if attempt and pause:
+            failed = load().where(F.col("status") == "failed")
+            if failed.where(F.col("attempts") <= retries).isEmpty():
+                break
+            time.sleep(pause.total_seconds())
+        fetch_payloads(locations, provider, runs, target, retries)
+    return load()
+
+
+def poll_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """Each landed poll's `attempts` and `status`, with its reading's times if it is stored.
+
+    The status is 'stored', 'blocked' with its batch, 'failed', or 'pending' until it is loaded.
+    """
+    store = Warehouse(spark, target)
+    last = payloads.decode_responses(_last_attempts(store.read(RESPONSES)))
+    verdicts = store.read(RUN_VERDICTS).select(*ingest.RUN_BATCH, F.col("status").alias("verdict"))
+    usable, verdict = payloads.is_usable(), F.col("verdict")
+    stored = usable & (verdict == "passed")
+    status = F.when(stored, "stored").when(~usable, "failed").when(verdict == "blocked", "blocked")
+    return last.join(verdicts, list(ingest.RUN_BATCH), "left").select(
+        *POLL_KEY,
+        F.col("attempt").alias("attempts"),
+        status.otherwise("pending").alias("status"),
+        *[F.when(stored, F.col(name)).alias(name) for name in ("timestamp", "temperature")],
+        F.when(stored, ingest.load_time()).alias("ingested_at"),
+    )
+
+
+def _last_attempts(landed: DataFrame) -> DataFrame:
+    return keep_greatest(landed, POLL_KEY, ["attempt"])

@@ -6,19 +6,23 @@ verdict are skipped, so no stop or rerun loads one twice.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
-from skyledger.plans import aggregates, staleness
+from skyledger.plans import aggregates, current, staleness
 from skyledger.schemas import RECORD, RESPONSE
 from skyledger.session import checkpoint, side_by_side, written_out
 from skyledger.sources import tables
 from skyledger.sources.warehouse import Table, Tally, Warehouse
 
+# The replies that are checked and loaded together. Those from outside a warehouse are attempt 1.
+RUN_BATCH = ("run_at", "attempt")
+RETRY_INTERVAL = timedelta(minutes=5)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -37,12 +41,13 @@ def ingest(
     as_of: datetime,
     runs: Collection[datetime] | None = None,
     rules: Sequence[quality.RowRule] = quality.INGEST_RULES,
+    needs_country: bool = True,
 ) -> LoadReport:
     """Load the pending runs, then refresh the hourly and daily aggregates of the dates touched.
 
     If an earlier call stopped between the two steps, this one finishes its refresh too.
     """
-    report = load_runs(responses, target, runs, rules)
+    report = load_runs(responses, target, runs, rules, needs_country)
     aggregates.refresh_stale_dates(responses.sparkSession, target, as_of)
     return report
 
@@ -52,26 +57,41 @@ def load_runs(
     target: str,
     runs: Collection[datetime] | None = None,
     rules: Sequence[quality.RowRule] = quality.INGEST_RULES,
+    needs_country: bool = True,
 ) -> LoadReport:
-    """Load the provider's replies, one batch per run; all runs unless `runs` names some.
+    """Load the provider's replies, one batch per run and attempt; all unless `runs` names some.
 
     Unusable replies are quarantined and block nothing. One reading that breaks one of the `rules`
-    blocks its whole run, and other runs still load. Rules may also test the derived columns of
-    `records.enrich`, which are not stored. A reading's load time is its run's. Replies that were
-    fetched after their run was loaded are checked and loaded as a batch of their own.
+    blocks its whole batch, and other batches still load. Rules may also test the derived columns
+    of `records.enrich`, which are not stored. While the table `needs_country`, a reading without
+    one is quarantined too.
     """
     store = Warehouse(responses.sparkSession, target)
-    pending = _pending_runs(store, responses.select(*RESPONSE.names), runs)
-    usable = payloads.is_usable()
+    decoded = records.enrich(payloads.decode_responses(_pending_runs(store, responses, runs)))
+    no_country = F.when(F.isnull("country") & F.lit(needs_country), "not_null:country")
+    decoded = decoded.withColumns(
+        {
+            "batch": F.struct(*RUN_BATCH),
+            "usable": payloads.is_usable(),
+            "reason": F.coalesce("reason", no_country),
+        }
+    )
+    usable, storable = F.col("usable"), F.isnull("reason")
     # Each body is parsed once, and kept only if it goes to quarantine.
-    decoded = records.enrich(payloads.decode_responses(pending))
-    decoded = written_out(decoded.withColumn("payload", F.when(~usable, F.col("payload"))), "runs")
-    fetched_until = F.coalesce(F.max("fetched_at"), F.timestamp_seconds(F.lit(0)))
-    verdicts = quality.batch_verdicts(decoded, "run_at", rules, usable, fetched_until=fetched_until)
+    decoded = decoded.withColumn("payload", F.when(~storable, F.col("payload")))
+    decoded = written_out(decoded, "replies")
+
+    verdicts = quality.batch_verdicts(decoded, "batch", rules, usable).select("*", "batch.*")
     verdicts = store.append(tables.RUN_VERDICTS, verdicts)
-    readings = _unblocked(decoded.where(usable), verdicts, "run_at")
-    observations = records.apply_defaults(readings, F.col("run_at"))
-    return _finish(store, verdicts, observations, tables.REJECTED_RESPONSES, decoded.where(~usable))
+    admitted = _unblocked(decoded.where(usable), verdicts, *RUN_BATCH)
+    observations = records.apply_defaults(admitted.where(storable), load_time())
+    rejected = decoded.where(~usable).unionByName(admitted.where(~storable))
+    return _finish(store, verdicts, observations, tables.REJECTED_RESPONSES, rejected)
+
+
+def load_time() -> Column:
+    """When a reply's reading counts as loaded: at its run, and later by an interval per retry."""
+    return F.col("run_at") + (F.col("attempt") - 1) * F.lit(RETRY_INTERVAL)
 
 
 def load_records(
@@ -110,7 +130,7 @@ def append_observations(observations: DataFrame, target: str, mark_stale: bool =
     Without `mark_stale`, the derived tables are taken to cover them already.
     """
     store, added = Warehouse(observations.sparkSession, target), staleness.change_tally()
-    store.append(tables.OBSERVATIONS, observations, added)
+    _insert(store, observations, added)
     if mark_stale:
         staleness.note_changes(store, added)
     store.publish()
@@ -120,21 +140,28 @@ def append_observations(observations: DataFrame, target: str, mark_stale: bool =
 def _pending_runs(
     store: Warehouse, responses: DataFrame, runs: Collection[datetime] | None
 ) -> DataFrame:
-    """The replies of those `runs` that no verdict covers yet."""
-    run_at = F.col("run_at")
+    """The replies of those `runs` whose batch has no verdict yet."""
+    run_at, first = F.col("run_at"), F.lit(1)
+    attempt = F.coalesce("attempt", first).alias("attempt")
+    if "attempt" not in responses.columns:
+        responses = responses.withColumn("attempt", first)
+    responses = responses.select(*RESPONSE.names, attempt)
     if runs is not None:
         responses = responses.where(run_at.isin(*map(times.utc, runs)))
     if not store.folders(tables.RUN_VERDICTS):
         return responses
-    verdicts = store.read(tables.RUN_VERDICTS).select(run_at.alias("judged_run"), "fetched_until")
-    covered = F.coalesce(F.col("fetched_at") <= F.col("fetched_until"), F.lit(True))
-    pending = responses.join(verdicts, (run_at == F.col("judged_run")) & covered, "left_anti")
+    judged = store.read(tables.RUN_VERDICTS).select(run_at, attempt)
+    pending = responses.join(judged, list(RUN_BATCH), "left_anti")
     # As literals the bounds reach the reader, which then skips the bodies of all earlier runs.
     return pending.where(run_at.between(*filters.time_span(pending, "run_at")))
 
 
-def _unblocked(rows: DataFrame, verdicts: DataFrame, batch: str) -> DataFrame:
-    return rows.join(verdicts.where(F.col("status") == "blocked"), batch, "left_anti")
+def _unblocked(rows: DataFrame, verdicts: DataFrame, *batch: str) -> DataFrame:
+    return rows.join(verdicts.where(F.col("status") == "blocked"), list(batch), "left_anti")
+
+
+def _insert(store: Warehouse, observations: DataFrame, tally: Tally) -> None:
+    current.note_inserts(store, store.append(tables.OBSERVATIONS, observations, tally))
 
 
 def _finish(
@@ -148,7 +175,7 @@ def _finish(
     added, set_aside = staleness.change_tally(), Tally(rows=F.count("*"))
     *_, statuses = side_by_side(
         store.spark,
-        lambda: store.append(tables.OBSERVATIONS, observations, added),
+        lambda: _insert(store, observations, added),
         lambda: store.append(quarantine, rejected, set_aside),
         lambda: verdicts.groupBy("status").count().collect(),
     )

@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.operators import filters, quality, rollups, staging
 from skyledger.operators.skew import broadcast_if_small
-from skyledger.plans import staleness
+from skyledger.plans import current, staleness
 from skyledger.schemas import OBSERVATION
 from skyledger.session import checkpoint, side_by_side
 from skyledger.sources import inputs
 from skyledger.sources.catalog import Namespace
-from skyledger.sources.tables import DAILY_FACT, LATEST_FACT, OBSERVATIONS, STAGING_TESTS
+from skyledger.sources.tables import DAILY_FACT, LATEST_FACT, OBSERVATIONS, SNAPSHOT, STAGING_TESTS
 from skyledger.sources.warehouse import Table, Warehouse
 
 # The models are published in the namespaces `<prefix>_staging` and `<prefix>_mart`.
 PREFIX = "weather"
 STAGED_FILES = "observation_files"
 STAGING_VIEW = "stg_weather_current"
-MART_TABLES = {DAILY_FACT.name: "fact_weather_daily", LATEST_FACT.name: "fact_weather_latest"}
+MART_TABLES = {
+    DAILY_FACT.name: "fact_weather_daily",
+    LATEST_FACT.name: "fact_weather_latest",
+    SNAPSHOT.name: "weather_current",
+}
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ def publish_staging(
     spark: SparkSession,
     source: str,
     target: str,
-    as_of: datetime | None = None,
+    as_of: datetime | str | None = None,
     prefix: str = PREFIX,
 ) -> str:
     """Publish the staging model as a view and return its name.
@@ -94,6 +98,21 @@ def publish_staging(
     return space.publish_view(STAGING_VIEW, staging.latest_per_city_sql(table, as_of, by_month))
 
 
+def publish_live_tables(
+    spark: SparkSession, target: str, clock: str | None = None, prefix: str = PREFIX
+) -> dict[str, str]:
+    """Publish a warehouse's 'staging' view and 'current' conditions. Returns their names.
+
+    This is needed once, and may come before the first load: every load keeps both up. `clock` is
+    an SQL expression for the view to go by in place of the real time.
+    """
+    store = Warehouse(spark, target)
+    current.start_keeping(store)
+    store.publish()
+    view = publish_staging(spark, target, target, clock, prefix)
+    return {"staging": view, "current": _publish_mart(store, SNAPSHOT, prefix)}
+
+
 def update_daily_fact(
     observations: DataFrame, target: str, until: datetime | None = None, prefix: str = PREFIX
 ) -> DataFrame:

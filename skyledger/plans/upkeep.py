@@ -1,8 +1,10 @@
 """Rewriting the observation table: retention, removal of repeats, upserts and compaction."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,16 @@ from skyledger.functions import times
 from skyledger.operators import filters, payloads, quality, records
 from skyledger.operators.newest import counted_readings, distinct_readings, keep_greatest
 from skyledger.operators.skew import broadcast_if_small
-from skyledger.plans import aggregates, staleness
+from skyledger.plans import aggregates, current, staleness
 from skyledger.plans.horizon import Horizon
-from skyledger.schemas import OBSERVATION, READING, READING_KEY
+from skyledger.schemas import INT, LONG, OBSERVATION, READING, READING_KEY, struct
 from skyledger.session import checkpoint, side_by_side, written_out
 from skyledger.sources.tables import MERGED_RUNS, OBSERVATIONS
 from skyledger.sources.warehouse import Table, Tally, Warehouse
 
+# Some hundred megabytes of readings.
+ROWS_PER_FILE = 5_000_000
+
 # The columns of a reading that the provider's reply decides, beside its key.
 _CONTENT = [name for name in READING.names if name not in (*READING_KEY, "data_source")]
 
@@ -118,22 +123,42 @@ def merge_readings(responses: DataFrame, target: str) -> DataFrame:
         store.spark,
         lambda: store.upsert(OBSERVATIONS, changes, key, within, tally),
         lambda: store.append(MERGED_RUNS, runs),
+        lambda: current.note_inserts(store, changes),
     )
     staleness.note_changes(store, tally)
     store.publish()
     return changes
 
 
-def compact(spark: SparkSession, target: str, table: Table, min_folders: int = 2) -> list[int]:
-    """Rewrite each partition that is spread over several loads in one sorted piece.
+def compact(
+    spark: SparkSession, target: str, table: Table, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Rewrite each partition that lies in more files than `rows_per_file` calls for.
 
-    Hourly appends leave many small files. Returns the partitions that were rewritten.
+    Hourly appends leave many small files. No row changes, and a second run rewrites nothing.
+    Returns each partition's rows and files before and after.
     """
     store = Warehouse.existing(spark, target)
-    if scattered := store.partitions(table, min_folders):
-        store.replace(table, store.read(table, scattered), scattered)
+    rows, files = _row_counts(store.read(table), table), store.file_counts(table)
+    needed = {partition: math.ceil(count / rows_per_file) for partition, count in rows.items()}
+    if scattered := {partition: n for partition, n in needed.items() if files[partition] > n}:
+        store.refile(table, scattered)
         store.publish()
-    return sorted(scattered)
+    rows_after = rows | _row_counts(store.read(table, scattered), table)
+    figures = {
+        "rows_before": rows,
+        "rows_after": rows_after,
+        "files_before": files,
+        "files_after": store.file_counts(table),
+    }
+    partitions = sorted(rows)
+    columns = {name: [counts[each] for each in partitions] for name, counts in figures.items()}
+    schema = struct(**{table.partition: INT}, **dict.fromkeys(figures, LONG))
+    return spark.createDataFrame(pa.table({table.partition: partitions} | columns), schema)
+
+
+def _row_counts(rows: DataFrame, table: Table) -> dict[int, int]:
+    return dict(rows.groupBy(table.partition).count().collect())
 
 
 def _unmerged(store: Warehouse, responses: DataFrame) -> tuple[DataFrame, DataFrame]:

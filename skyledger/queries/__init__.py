@@ -53,10 +53,11 @@ def plain_sql() -> dict[str, str]:
     two. They expect the time zone UTC. Queries that estimate or learn something have none.
     """
     files = [file for file in _SQL.iterdir() if file.name.endswith(".sql")]
-    return {file.name.removesuffix(".sql"): _complete(file.read_text("utf-8")) for file in files}
+    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
+    return {name: with_shared_relations(text) for name, text in texts.items()}
 
 
-def _complete(statement: str) -> str:
+def with_shared_relations(statement: str) -> str:
     """Put the shared relations that `statement` uses in front of it."""
     definitions = []
     for name in reversed(_SHARED):

@@ -64,7 +64,7 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rollup of the dates touched by loading the runs on top of the stored readings."""
     target = work_folder(spark, "ingest")
     ingest.append_observations(read_observations(spark, data_dir), target, mark_stale=False)
-    ingest.ingest(read_responses(spark, data_dir), target, CLOCK)
+    ingest.ingest(read_responses(spark, data_dir), target, CLOCK, needs_country=False)
     return read_table(spark, target, tables.HOURLY_ROLLUP).drop("created_at")
 
 

@@ -8,11 +8,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.messages import busy_cities
+from skyledger.operators.messages import busy_cities, parse_messages
 from skyledger.queries.parameters import CLOCK
+from skyledger.schemas import MESSAGE, RAW_MESSAGE
 from skyledger.session import side_by_side, work_folder
-from skyledger.sources.inputs import read_archive, read_input
-from skyledger.streaming import alerts, averages, landing, matching, sessions, snapshot
+from skyledger.sources.inputs import on_all_cores, read_archive, read_input
+from skyledger.streaming import alerts, averages, landing, matching, producer, sessions, snapshot
 from skyledger.streaming.replay import replay_in_order
 from skyledger.streaming.run import Run
 from skyledger.streaming.sinks import FolderLog
@@ -41,6 +42,14 @@ def stream_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read_snapshot(spark, FolderLog(sink))
 
 
+def stream_publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a consumer finds after every stored reading was published to a topic."""
+    sink, run = _fresh_run(spark, "topic")
+    producer.start_producer(spark, data_dir, producer.FolderTopic(sink), run).awaitTermination()
+    messages = parse_messages(on_all_cores(FolderLog(sink).read(spark, RAW_MESSAGE)))
+    return messages.select(messages["value"].cast("string"), *MESSAGE.names)
+
+
 def stream_land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages as a typed table; the rest go to quarantine."""
     sink, run = _fresh_run(spark, "landing")

@@ -3,17 +3,22 @@
 Models are published in `trial_` namespaces, so that they never take the place of the real ones.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import filters, messages, rollups
+from skyledger.operators.reports import SNAPSHOT_NAMES
 from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.staging import STAGED_TIME
 from skyledger.plans import aggregates, ingest, models, upkeep
 from skyledger.queries.parameters import CLOCK, LAST_DAILY_BUILD
-from skyledger.schemas import OBSERVATION, READING_KEY
-from skyledger.session import work_folder
+from skyledger.schemas import OBSERVATION, READING_KEY, TIMESTAMP, struct
+from skyledger.session import work_folder, written_out
 from skyledger.sources import tables
+from skyledger.sources.catalog import Namespace
 from skyledger.sources.inputs import (
     read_archive,
     read_input,
@@ -49,6 +54,33 @@ def daily_fact_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target, tables.LATEST_FACT)
 
 
+def publish_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live staging view and current conditions showed on each of the last three days."""
+    observations, target = read_observations(spark, data_dir), work_folder(spark, "live")
+    space = Namespace(spark, "trial_live", target)
+    ticks = space.publish_files("ticks", struct(tick=TIMESTAMP), f"{target}/ticks")
+    clock = f"(SELECT max(tick) FROM {ticks})"
+    names = models.publish_live_tables(spark, target, clock, prefix="trial_live")
+    stored_names = {shown: stored for stored, shown in SNAPSHOT_NAMES.items()}
+    stored_names["last_updated"] = STAGED_TIME
+
+    reads, not_loaded = [], F.lit(True)
+    for now in (times.instant(CLOCK - days * times.DAY) for days in (2, 1, 0)):
+        due = F.col("ingested_at") <= now
+        ingest.append_observations(observations.where(due & not_loaded), target)
+        spark.range(1).select(now).write.insertInto(ticks)
+        views = [
+            spark.table(name)
+            .withColumnsRenamed(stored_names)
+            .withColumns({"read_at": now, "relation": F.lit(relation)})
+            .select("read_at", "relation", "city", *stored_names.values())
+            for relation, name in names.items()
+        ]
+        reads.append(written_out(reduce(DataFrame.union, views), "read"))
+        not_loaded = ~due
+    return reduce(DataFrame.union, reads)
+
+
 def incremental_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows that an update writes for the readings loaded since the last build."""
     observations, target = read_observations(spark, data_dir), work_folder(spark, "models")

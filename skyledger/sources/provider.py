@@ -11,17 +11,19 @@ from datetime import UTC, datetime
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators.audits import listed_places
-from skyledger.operators.newest import keep_greatest
+from skyledger.operators.newest import top_rows
 from skyledger.schemas import INT, PLACE, STRING, TIMESTAMP, struct
 from skyledger.session import checkpoint
 
 POLL_KEY = ("run_at", *PLACE)
 
+_ORDER_OF_REPLIES = ("fetched_at", "response_id")
+
 # No reply, too many requests, and the server errors that tend to pass.
 _PASSING_FAILURES = (None, 429, 500, 502, 503, 504)
 
@@ -33,24 +35,20 @@ def location_query(city: Column, country: Column) -> Column:
     return F.concat(city, F.lit(","), country)
 
 
-def failure_may_pass() -> Column:
-    """Whether a landed reply is one of the failures that are worth asking again."""
-    status = F.col("http_status")
-    return status.isNull() | status.isin(*filter(None, _PASSING_FAILURES))
+def scheduled_polls(locations: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """A first `attempt` for each listed place in each of the scheduled `runs`."""
+    schedule = F.array(*map(times.instant, runs)).cast("array<timestamp>")
+    run_at = F.explode(F.array_distinct(schedule)).alias("run_at")
+    return listed_places(locations).select(run_at, *PLACE, F.lit(1).alias("attempt"))
 
 
 def poll_requests(
-    locations: DataFrame,
-    runs: Sequence[datetime],
-    units: str = "metric",
-    lang: str = "ru",
-    timeout_seconds: int = 10,
+    polls: DataFrame, units: str = "metric", lang: str = "ru", timeout_seconds: int = 10
 ) -> DataFrame:
-    """One request for each listed place in each of the scheduled `runs`."""
-    schedule = F.array(*map(times.instant, runs)).cast("array<timestamp>")
-    return listed_places(locations).select(
-        F.explode(F.array_distinct(schedule)).alias("run_at"),
-        *PLACE,
+    """The request that each attempt at a poll makes."""
+    return polls.select(
+        *POLL_KEY,
+        "attempt",
         location_query(F.col("city"), F.col("country")).alias("request_key"),
         F.lit(units).alias("units"),
         F.lit(lang).alias("lang"),
@@ -67,9 +65,14 @@ class Provider(Protocol):
 
 @dataclass(frozen=True)
 class RecordedProvider:
-    """Plays back replies that were landed earlier. A request without one gets nulls."""
+    """Plays back replies that were landed earlier. A request without one gets nulls.
+
+    A poll with several replies gets the last. With `turns`, that many of its attempts get its
+    replies one after the other instead, and the last one again if they run out.
+    """
 
     responses: DataFrame
+    turns: int | None = None
 
     def runs(self) -> list[datetime]:
         """The schedule that was recorded: one entry per run, however many places it polled."""
@@ -77,9 +80,21 @@ class RecordedProvider:
         return sorted(times.from_micros(row[0]) for row in starts)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        last_replies = keep_greatest(self.responses, POLL_KEY, ["fetched_at", "response_id"])
-        replies = last_replies.select(*POLL_KEY, "response_id", *_REPLY)
-        return requests.join(replies, list(POLL_KEY), "left")
+        order = [F.asc(name) if self.turns else F.desc(name) for name in _ORDER_OF_REPLIES]
+        replies = self.responses.select(*POLL_KEY, "response_id", *_REPLY)
+        in_turn = Window.partitionBy(*POLL_KEY).orderBy("position")
+        replies = top_rows(replies, POLL_KEY, order, self.turns or 1).select(
+            F.struct(*POLL_KEY).alias("poll"),
+            "position",
+            F.lead("position").over(in_turn).isNull().alias("is_last"),
+            "response_id",
+            *_REPLY,
+        )
+        attempt, position = F.col("attempt"), F.col("position")
+        its_turn = (attempt == position) | (F.col("is_last") & (attempt > position))
+        same_poll = [F.col(name) == F.col("poll")[name] for name in POLL_KEY]
+        answered = requests.join(replies, [*same_poll, its_turn], "left")
+        return answered.drop("poll", "position", "is_last")
 
 
 @dataclass(frozen=True)
@@ -104,7 +119,7 @@ class LiveProvider:
         spread = requests.repartition(tasks, *POLL_KEY)
         replies = spread.mapInPandas(self._caller(), struct(requests.schema, **_REPLY))
         # Landing the replies at once means that no later step can repeat the calls.
-        return checkpoint(replies.withColumn("response_id", F.xxhash64(*POLL_KEY, "fetched_at")))
+        return checkpoint(replies.withColumn("response_id", F.xxhash64(*POLL_KEY, "attempt")))
 
     def _caller(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The task function. It is nested so that workers need not have this package installed."""

@@ -56,18 +56,14 @@ LATEST_FACT = replace(DAILY_FACT, name="latest_fact")
 
 RESPONSES = Table(
     "provider_responses",
-    struct(schemas.RESPONSE, request_key=STRING, outcome=STRING),
+    struct(schemas.RESPONSE, request_key=STRING, outcome=STRING, attempt=INT),
     "month",
     _month_of("run_at"),
 )
 
 # Every batch that was ever examined has a verdict, which is also what stops it loading twice.
-# Replies that are fetched after their run's verdict, as after an outage, make a further batch.
 RUN_VERDICTS = Table(
-    "run_verdicts",
-    _verdict(run_at=TIMESTAMP, fetched_until=TIMESTAMP),
-    "month",
-    _month_of("run_at"),
+    "run_verdicts", _verdict(run_at=TIMESTAMP, attempt=INT), "month", _month_of("run_at")
 )
 
 # How many replies each run had when it was merged. A run that has gained some is merged again.

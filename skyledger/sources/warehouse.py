@@ -14,8 +14,9 @@ removed here; `unused_folders` lists what the storage's own housekeeping may tak
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ from skyledger.sources.files import Folder
 
 MANIFESTS = "_manifests"
 
+# A table whose rows supersede one another is folded together once it has this many folders.
+UNFOLDED_WRITES = 8
+
 _NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -68,11 +72,17 @@ class Table:
         rows = conform(rows, columns).withColumn(self.partition, self.partition_value())
         if not (self.sort_by and self.in_ranges):
             return rows.hint("rebalance", self.partition)
-        # Ranges give each file its own keys and cut a busy month or city into even parts. The
-        # task that a row comes from is the last key, so that a flood of copies is cut as well.
+        return self.cut_into_ranges(rows)
+
+    def cut_into_ranges(self, rows: DataFrame, *count: int) -> DataFrame:
+        """`rows` cut into ranges of the table's order, `count` of them or as many as Spark likes.
+
+        Ranges give each file its own keys and cut a busy month or city into even parts. The task
+        that a row comes from is the last key, so that a flood of copies is cut as well.
+        """
         return (
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(self.partition, *self.sort_by, "_origin")
+            .repartitionByRange(*count, self.partition, *self.sort_by, "_origin")
             .drop("_origin")
         )
 
@@ -158,10 +168,14 @@ class Warehouse:
         """The table with its partition column, or just some partitions. Empty if never written."""
         return self._scan(table, self.folders(table, partitions))
 
-    def partitions(self, table: Table, min_folders: int = 1) -> set[int]:
-        """The partitions that hold rows, or those whose rows lie in `min_folders` or more."""
-        counts = Counter(map(_partition, self.folders(table)))
-        return {partition for partition, count in counts.items() if count >= min_folders}
+    def partitions(self, table: Table) -> set[int]:
+        """The partitions that hold rows."""
+        return set(map(_partition, self.folders(table)))
+
+    def file_counts(self, table: Table) -> Counter[int]:
+        """The number of files that hold each partition."""
+        files = self.read(table).inputFiles()
+        return Counter(_partition(file.rpartition("/")[0]) for file in files)
 
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The live folders, relative to `location`."""
@@ -223,6 +237,25 @@ class Warehouse:
             self._remove_keys(table, candidates, written.select(*key), within)
         return written
 
+    def supersede(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to a table with `newest_by`. Now and then the superseded ones are cleared."""
+        if len(self.folders(table)) < UNFOLDED_WRITES:
+            self.append(table, rows)
+        else:
+            everything = self.read(table).unionByName(rows, allowMissingColumns=True)
+            self.replace(table, table.current(everything))
+
+    def refile(self, table: Table, files: Mapping[int, int]) -> None:
+        """Rewrite some partitions, each into at most the given number of `files`."""
+        whole = self.read(table, {partition for partition in files if files[partition] == 1})
+        parts = [
+            table.cut_into_ranges(self.read(table, {partition}), count)
+            for partition, count in files.items()
+            if count > 1
+        ]
+        rows = reduce(DataFrame.union, parts, whole.repartition(table.partition))
+        self._write(table, rows, "rewrite", self.folders(table, files))
+
     def remove(self, table: Table, unwanted: Column, partitions: Collection[int]) -> None:
         """Take the `unwanted` rows out of some partitions, rewriting only folders that hold any."""
         candidates = self.folders(table, partitions)

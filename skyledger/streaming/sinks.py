@@ -14,9 +14,6 @@ from skyledger.sources.database import read_in_ranges
 from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Table, Warehouse, read_table
 
-# Readers of the current rows go through this many batches at most before they are folded into one.
-UNFOLDED_BATCHES = 8
-
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -68,12 +65,7 @@ class FolderLog:
         def write(rows: DataFrame, batch_id: int) -> None:
             self.write(rows, batch_id)
             entries = self.read_batch(spark, rows.schema, batch_id)
-            entries = entries.withColumn("batch_id", F.lit(batch_id))
-            if len(store.folders(table)) < UNFOLDED_BATCHES:
-                store.append(table, entries)
-            else:
-                everything = store.read(table).unionByName(entries, allowMissingColumns=True)
-                store.replace(table, table.current(everything))
+            store.supersede(table, entries.withColumn("batch_id", F.lit(batch_id)))
             store.publish()
 
         return write

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import filters, reports
-from skyledger.sources import inputs
-from skyledger.sources.tables import OBSERVATIONS, SNAPSHOT
+from skyledger.plans.current import newest_entries
+from skyledger.sources.tables import SNAPSHOT
 from skyledger.streaming import sources
 from skyledger.streaming.run import Run, Stream
 from skyledger.streaming.sinks import ChangeLog
@@ -34,12 +34,10 @@ def start_snapshot(
         return filters.trailing(readings, clock(), reports.FRESHNESS).select(*_READING_COLUMNS)
 
     def log_newest(batch: DataFrame, batch_id: int) -> None:
-        write(SNAPSHOT.current(fresh(batch).toDF(*SNAPSHOT.schema.names)), batch_id)
+        write(newest_entries(fresh(batch)), batch_id)
 
-    if inputs.is_warehouse(spark, source):
-        return sources.each_load(spark, source, OBSERVATIONS, run, log_newest)
     # The clock only moves on, so what is stale at the start can be skipped in the files already.
-    return run.each_batch(fresh(sources.read_files(spark, source, OBSERVATIONS.name)), log_newest)
+    return sources.each_insert(spark, source, run, fresh, log_newest)
 
 
 def read_snapshot(spark: SparkSession, log: ChangeLog) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.session import configure
 from skyledger.sources import inputs, tables
-from skyledger.sources.warehouse import MANIFESTS, Table, Warehouse
+from skyledger.sources.warehouse import MANIFESTS, Warehouse
 from skyledger.streaming.run import Run, Stream
 
 TOPIC = "weather-data"
@@ -65,20 +65,27 @@ def read_files(spark: SparkSession, source: str, name: str, **options: str) -> D
     return inputs.on_all_cores(stream, like=present) if name in ARRIVAL_ORDER else stream
 
 
-def each_load(
-    spark: SparkSession, root: str, table: Table, run: Run, take: Callable[[DataFrame, int], None]
+def each_insert(
+    spark: SparkSession,
+    source: str,
+    run: Run,
+    narrow: Callable[[DataFrame], DataFrame],
+    take: Callable[[DataFrame, int], None],
 ) -> Stream:
-    """Hand `take` a warehouse table as it is, and from then on the rows that loads add to it.
+    """Hand `take` the observations in `source`, and from then on each batch of inserted ones.
 
-    What is streamed is the manifests. So a load that was never published is never seen, and a
-    rewrite such as compaction does not look like new rows.
+    `narrow` picks the rows and columns that need to be read. Of a warehouse it is the manifests
+    that are streamed. So a load that was never published is never seen, and a rewrite such as
+    compaction does not look like new rows.
     """
-    reader = configure(spark).readStream.schema("version long")
-    manifests = reader.json(f"{root.rstrip('/')}/{MANIFESTS}/*.json", multiLine=True)
+    if not inputs.is_warehouse(spark, source):
+        return run.each_batch(narrow(read_files(spark, source, tables.OBSERVATIONS.name)), take)
 
-    def take_rows(versions: DataFrame, batch_id: int) -> None:
+    def take_loads(versions: DataFrame, batch_id: int) -> None:
         first, last = versions.agg(F.min("version"), F.max("version")).first()
-        since = first - 1 if batch_id else 0
-        take(Warehouse(spark, root, last).appended_since(table, since), batch_id)
+        store, since = Warehouse(spark, source, last), first - 1 if batch_id else 0
+        take(narrow(store.appended_since(tables.OBSERVATIONS, since)), batch_id)
 
-    return run.each_batch(manifests, take_rows)
+    reader = configure(spark).readStream.schema("version long")
+    manifests = reader.json(f"{source.rstrip('/')}/{MANIFESTS}/*.json", multiLine=True)
+    return run.each_batch(manifests, take_loads)

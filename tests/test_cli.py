@@ -16,7 +16,9 @@ from tests.compare import assert_matches_sql
 from tests.stops import Stopped
 
 CLOCK = ("--clock", "2026-02-28T12:30")
-STREAMS = "averages snapshot windows landing distinct sessions bands departures matches".split()
+STREAMS = """
+    averages snapshot readings windows landing distinct sessions bands departures matches
+""".split()
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,13 @@ def test_from_polling_to_reports(run, source, target):
     assert len(run("show", "--target", target, "--table", "hourly_rollup", "--rows", "3")) == 3
 
 
+def test_polling_in_one_step_keeps_the_live_tables_up(spark, run, source, target):
+    (names,) = run("publish-live", "--target", target)
+    polls = run("poll", "--source", source, "--target", target, "--provider", source)
+    assert {row["status"] for row in polls} == {"stored", "blocked", "failed"}
+    assert "Tessovra" in values(spark.table(names["current"]), "city")
+
+
 def test_upkeep_of_an_imported_store(spark, run, source, target):
     for command in ("import-observations", "import-archive", "refresh-rollup", "merge-rollups"):
         run(command, "--source", source, "--target", target)
@@ -58,7 +67,7 @@ def test_upkeep_of_an_imported_store(spark, run, source, target):
     assert months[0]["rows_expired"] > 0
     (registered,) = run("register", *table)
     assert spark.table(registered["table"]).count() == sum(month["rows_kept"] for month in months)
-    assert run("compact", *table) == [{"rewritten": []}]
+    assert all(month["files_before"] == month["files_after"] for month in run("compact", *table))
     unused = sorted(path.rpartition("/")[2] for path in run("unused-folders", *table))
     assert unused == ["month=202401", "month=202402"]
 

@@ -7,11 +7,16 @@ import urllib.parse
 import urllib.response
 import uuid
 from collections import Counter
+from datetime import timedelta
+
+import pytest
 
 from skyledger.plans import fetch, ingest
 from skyledger.sources.inputs import read_input
 from skyledger.sources.provider import LiveProvider, RecordedProvider
+from skyledger.sources.warehouse import Warehouse
 from tests.builders import at, body, frame, reading, response, tuples, values
+from tests.stops import stopped_at
 
 KEY = "made up/key"
 RUNS = [at("2024-03-10 12:00"), at("2024-03-10 13:00")]
@@ -77,7 +82,7 @@ def test_each_place_is_asked_once_per_run_even_on_a_rerun(spark, tmp_path, targe
 
 def test_places_that_an_outage_hit_are_asked_again_and_loaded_once(spark, tmp_path, target):
     def fetch_and_load():
-        landed = fetch.fetch_payloads(listed, live_provider(tmp_path), RUNS[:1], target)
+        landed = fetch.fetch_payloads(listed, live_provider(tmp_path), RUNS[:1], target, retries=1)
         report = ingest.load_runs(read_input(spark, target, "provider_responses"), target)
         return tuples(landed, "city", "http_status"), report.rows_inserted, report.rows_quarantined
 
@@ -85,9 +90,38 @@ def test_places_that_an_outage_hit_are_asked_again_and_loaded_once(spark, tmp_pa
     (tmp_path / "outage").touch()
     assert fetch_and_load() == ([("Alder", 200), ("Birch", 503), ("Nowhere", 404)], 1, 2)
     (tmp_path / "outage").unlink()
-    assert fetch_and_load() == ([("Birch", 200)], 1, 0)
+    assert fetch_and_load() == ([("Birch", 200), ("Nowhere", 404)], 1, 1)
     assert fetch_and_load() == ([], 0, 0)
-    assert values(read_input(spark, target, "raw_weather"), "city") == ["Alder", "Birch"]
+    stored = tuples(read_input(spark, target, "raw_weather"), "city", "ingested_at")
+    assert stored == [("Alder", RUNS[0]), ("Birch", at("2024-03-10 12:05"))]
+
+
+@pytest.mark.parametrize(("pause", "stop"), [(None, 2), (timedelta(microseconds=1), 4)])
+def test_retries_are_taken_up_after_a_stop_and_each_attempt_is_a_batch(spark, target, pause, stop):
+    replies = {
+        "Alder": [{}, {"payload": "never asked for"}],
+        "Birch": [{"http_status": 500}, {"payload": "<html>"}, {}],
+        "Cedar": [{"http_status": None}, {"payload": json.dumps(body(reading(humidity=101)))}],
+        "Dogwood": [{"http_status": 429}, {}],
+        "Elm": [{"http_status": 500}] * 4 + [{}],
+    }
+    turns = [(city, flaw) for city, flaws in replies.items() for flaw in flaws]
+    rows = [response(n, RUNS[0], reading(city), **flaw) for n, (city, flaw) in enumerate(turns)]
+    provider = RecordedProvider(frame(spark, "provider_responses", rows), turns=4)
+    job = locations(spark, *replies, "Fir"), provider, RUNS[:1], target
+
+    with stopped_at(Warehouse, "publish", stop):
+        fetch.poll_and_load(*job, pause=pause)
+    assert tuples(fetch.poll_and_load(*job, pause=pause), "city", "attempts", "status") == [
+        ("Alder", 1, "stored"),
+        ("Birch", 3, "stored"),
+        ("Cedar", 2, "blocked"),
+        ("Dogwood", 2, "blocked"),
+        ("Elm", 4, "failed"),
+        ("Fir", 4, "failed"),
+    ]
+    stored = tuples(read_input(spark, target, "raw_weather"), "city", "ingested_at")
+    assert stored == [("Alder", RUNS[0]), ("Birch", at("2024-03-10 12:10"))]
 
 
 def test_recorded_replies_play_the_provider(spark, target):
@@ -107,4 +141,4 @@ def test_recorded_replies_play_the_provider(spark, target):
         (RUNS[1], "Alder", "no_reply", None, None),
         (RUNS[1], "Birch", "transport_error", None, "GET /?appid=***&q=B"),
     ]
-    assert fetch.fetch_payloads(listed, provider, provider.runs(), target).isEmpty()
+    assert fetch.fetch_payloads(listed, provider, provider.runs(), target, retries=0).isEmpty()

@@ -22,6 +22,8 @@ def replies(spark):
         response(5, EMPTY, http_status=503),
         response(6, LATER, reading("Alder", "2024-03-11 02:50", country=None)),
         response(7, LATER, reading("Alder", "2024-03-11 02:50", temperature=20.0)),
+        response(8, LATER, reading("Alder", "2024-03-11 02:50", country="XB")),
+        response(9, BLOCKED, reading("Cedar", "2024-03-11 00:50", country=None)),
     ]
     return frame(spark, "provider_responses", rows)
 
@@ -29,10 +31,11 @@ def replies(spark):
 def assert_fully_loaded(spark, target):
     assert tuples(read_table(spark, target, tables.OBSERVATIONS), "ingested_at", "country") == [
         (GOOD, "XA"),
-        (LATER, None),
         (LATER, "XA"),
+        (LATER, "XB"),
     ]
-    assert values(read_table(spark, target, tables.REJECTED_RESPONSES), "response_id") == [2, 5]
+    rejected = tuples(read_table(spark, target, tables.REJECTED_RESPONSES), "response_id", "reason")
+    assert rejected == [(2, "bad_json"), (5, "http_error"), (6, "not_null:country")]
     hours = read_table(spark, target, tables.HOURLY_ROLLUP)
     assert tuples(hours, "hour", "avg_temperature", "record_count") == [(2, 15.0, 2), (23, 50.0, 1)]
     assert tuples(read_table(spark, target, tables.ARCHIVE), "date", "avg_temp") == [
@@ -43,7 +46,7 @@ def assert_fully_loaded(spark, target):
 
 def test_blocked_and_empty_runs_are_reported_and_later_ones_load(spark, replies, target):
     assert ingest.ingest(replies, target, CLOCK) == LoadReport(
-        rows_inserted=3, rows_quarantined=2, batches_passed=2, batches_blocked=1, batches_empty=1
+        rows_inserted=3, rows_quarantined=3, batches_passed=2, batches_blocked=1, batches_empty=1
     )
     assert_fully_loaded(spark, target)
     verdicts = tuples(read_table(spark, target, tables.RUN_VERDICTS), "run_at", "status", "checks")

@@ -1,5 +1,6 @@
 """Streams give the same rows wherever batches end, and after restarts and repeated batches."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -8,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from skyledger.operators.messages import parse_messages
 from skyledger.plans import fetch, ingest, upkeep
 from skyledger.queries import plain_sql
-from skyledger.schemas import RAW_MESSAGE, STRING, struct
+from skyledger.schemas import MESSAGE, RAW_MESSAGE, STRING, struct
 from skyledger.sources.files import Folder
 from skyledger.sources.provider import RecordedProvider
 from skyledger.sources.tables import (
@@ -26,9 +28,9 @@ from skyledger.streaming import (
     averages,
     landing,
     matching,
+    producer,
     replay,
     sessions,
-    sinks,
     snapshot,
     sources,
 )
@@ -338,7 +340,7 @@ def test_sessions_join_up_in_whatever_order_their_messages_are_read(spark, rig):
 
 
 def test_readers_of_current_rows_do_not_go_through_every_batch(spark, rig, monkeypatch):
-    monkeypatch.setattr(sinks, "UNFOLDED_BATCHES", 2)
+    monkeypatch.setattr("skyledger.sources.warehouse.UNFOLDED_WRITES", 2)
     write = rig.log.writer(spark, RUNNING_AVERAGES)
     for batch_id, city in enumerate("abaaac"):
         write(spark.createDataFrame([(city, float(batch_id), 0.0, 0.0)], AVERAGES), batch_id)
@@ -370,6 +372,25 @@ def test_a_log_that_no_batch_has_reached_is_empty(spark, rig):
     assert averages.read_running_averages(spark, rig.log).collect() == []
 
 
+def test_every_reading_is_published_once_and_decodes_to_itself(spark, rig):
+    exact = reading('"Ё"\n', "2024-03-10 11:30:00.000001", temperature=0.1 + 0.2, wind_speed=1e-9)
+    rows, topic = [*TABLES["raw_weather"], exact], producer.FolderTopic(rig.sink)
+    for part in range(2):
+        rig.arrive("raw_weather", rows[part::2])
+        producer.start_producer(spark, rig.inbox("raw_weather"), topic, rig.run).awaitTermination()
+        rig.forget_last_commit()
+
+    sent = parse_messages(rig.log.read(spark, RAW_MESSAGE))
+    assert tuples(sent, *MESSAGE.names) == tuples(observations(spark, *rows), *MESSAGE.names)
+    assert len(set(tuples(sent, "shard", "msg_offset"))) == len(rows)
+    assert list(json.loads(sent.first().value)) == MESSAGE.names
+
+    log, run = FolderLog(str(rig.folder / "averages")), Run(str(rig.folder / "consumer"))
+    messages = sources.read_files(spark, rig.sink, "weather_messages")
+    averages.start_running_averages(messages, log, run).awaitTermination()
+    assert averages.read_running_averages(spark, log).count() == len({row["city"] for row in rows})
+
+
 def test_kafka_records_become_raw_messages(spark):
     records = spark.createDataFrame(
         [(None, b"{}", "weather-data", 3, 41, at("2024-01-01"), 1)],

@@ -148,6 +148,25 @@ def test_compaction_gathers_scattered_months_only(spark, target):
     store_rows(spark, target, reading("Alder", "2024-02-10"), reading("Alder"))
     store_rows(spark, target, reading("Alder"), reading("Birch"))
     before = tuples(read_table(spark, target, OBSERVATIONS))
-    assert upkeep.compact(spark, target, OBSERVATIONS) == [202403]
+    february = folders(spark, target, 202402)
+    months = tuples(upkeep.compact(spark, target, OBSERVATIONS))
+    assert months == [(202402, 1, 1, 1, 1), (202403, 3, 3, 2, 1)]
+    assert folders(spark, target, 202402) == february
     assert len(folders(spark, target, 202403)) == 1
     assert tuples(read_table(spark, target, OBSERVATIONS)) == before
+
+
+def test_compaction_reaches_the_wanted_file_size_and_then_rests(spark, target):
+    for load in range(5):
+        rows = [reading("Hot", f"2024-0{month}-1{load}") for month in (2, 3) for _ in range(month)]
+        store_rows(spark, target, *rows, reading(when="2024-01-05"))
+    before = tuples(read_table(spark, target, OBSERVATIONS))
+    with stopped_at(Warehouse, "publish"):
+        upkeep.compact(spark, target, OBSERVATIONS, rows_per_file=6)
+    months = upkeep.compact(spark, target, OBSERVATIONS, rows_per_file=6)
+    assert tuples(months, "rows_after", "files_after") == [(5, 1), (10, 2), (15, 3)]
+
+    version = Warehouse(spark, target).version
+    upkeep.compact(spark, target, OBSERVATIONS, rows_per_file=6)
+    assert Warehouse(spark, target).version == version
+    assert tuples(read_table(spark, target, OBSERVATIONS)) == before
