@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,9 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_bucket
-from skyledger.operators import skew
+from skyledger.operators import proximity, requests, skew, spatial
 from skyledger.operators.scans import find_runs, running_totals
-from tests.builders import at, tuples
+from skyledger.session import checkpoint
+from tests.builders import at, observations, reading, tuples, values
+from tests.settings import settings
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +53,27 @@ def test_what_may_be_broadcast_goes_by_bytes_and_not_by_rows(spark):
     assert not skew.fits_broadcast(spark.range(40).select(F.array(F.repeat(F.lit("x"), 2**20))))
 
 
+def test_one_citys_requests_of_one_day_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    calls = spark.range(4000).toDF("request_id")
+    calls = calls.withColumns({"city": F.lit("Alder"), "requested_at": F.lit(at("2024-03-20"))})
+    with settings(spark, AS_IF_LARGE):
+        joined = requests._whole_dates(calls, observations(spark, reading()))
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def test_a_hop_from_a_small_frontier_joins_without_a_shuffle(spark, capsys):
+    places = spatial.locate_places(observations(spark, reading(), reading("B", latitude=50.6)))
+    points = checkpoint(places.groupBy("point").count())
+    sides = proximity.cell_sides(points.select("point"), 50)
+    sources = checkpoint(proximity.blocks_in_reach(points, points.select("point"), 50, sides))
+    with settings(spark, AS_IF_LARGE):
+        spatial._next_hop(sources, points.withColumn("temperature", F.lit(1.0)), sides).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize("width", [1, 64, 5000])
 def test_running_totals(facts, width):
     folds = {"value": F.sum, "id": F.max}
