@@ -27,9 +27,8 @@ from tokenizers import Tokenizer
 from skyledger.llm.rows import with_fields
 from skyledger.llm.tasks import per_text, share
 
-# Each worker remembers the ids of this many words, if they are no longer than this.
-CACHED_WORDS = 400_000
-LONGEST_CACHED_WORD = 64
+# A worker remembers the ids of this many bytes of words, and as many of words with punctuation.
+MEMO_BYTES = 24 * 2**20
 
 _REMOVED = -1
 
@@ -44,8 +43,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     codec = share(documents.sparkSession, Codec(tokenizer_path))
 
-    def work(texts: list[bytes]):
-        return [(ids, len(ids) // 4) for ids in map(codec.value.encode, texts)]
+    def work(texts: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch(_with_counts(codec.value.encode_all(texts)))
 
     return with_fields(documents, per_text(work, "token_ids binary, n_tokens long"))
 
@@ -58,8 +57,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     codec = share(encoded.sparkSession, Codec(tokenizer_path))
 
-    def work(sequences: list[bytes]):
-        return [(codec.value.decode(ids),) for ids in sequences]
+    def work(sequences: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"decoded": codec.value.decode_all(sequences)})
 
     ids = F.coalesce("token_ids", F.lit(b""))
     return with_fields(encoded, per_text(work, "decoded string", ids))
@@ -69,15 +68,15 @@ def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """`encode` and then `decode`, in one pass."""
     codec = share(documents.sparkSession, Codec(tokenizer_path))
 
-    def work(texts: list[bytes]):
-        encoded = map(codec.value.encode, texts)
-        return [(ids, len(ids) // 4, codec.value.decode(ids)) for ids in encoded]
+    def work(texts: list[bytes]) -> pa.RecordBatch:
+        encoded = codec.value.encode_all(texts)
+        return pa.record_batch(_with_counts(encoded) | {"decoded": codec.value.decode_all(encoded)})
 
     return with_fields(documents, per_text(work, "token_ids binary, n_tokens long, decoded string"))
 
 
 class Codec:
-    """A tokenizer file, ready to encode and decode single texts. Its size is that of the file."""
+    """A tokenizer file, ready to encode and decode lists of texts. Its size is that of the file."""
 
     def __init__(self, path: str):
         source = Path(path).read_text("utf-8")
@@ -89,7 +88,8 @@ class Codec:
 
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._drops_space = len(self._pre_tokenizer.pre_tokenize_str(" \t\n\v\f\r")) == 0
-        self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        added = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        self._added = {content: struct.pack("<I", id_) for id_, content in added.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         alternatives = b"|".join(map(re.escape, longest_first)) or b"(?!)"
         self._added_pattern = re.compile(b"(%s)" % alternatives)
@@ -99,45 +99,53 @@ class Codec:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self._ranks = {merge[:2]: rank for rank, merge in enumerate(self._merges)}
-        self._spaced_ids = self._word_ids = None
+        self._span_memo, self._word_memo = _Memo(pa.binary()), _Memo(pa.string())
 
         spellings = {id_: token.encode() for token, id_ in vocabulary.items()}
         if spec["decoder"]:
             spellings = {id_: bytes(map(alphabet.get, token)) for token, id_ in vocabulary.items()}
-        spellings |= {id_: content for content, id_ in self._added.items()}
+        spellings |= added
         # The entry after the last stands for every id that is out of range.
-        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.large_binary())
-        self._separator = pa.scalar(b"" if spec["decoder"] else b" ", pa.large_binary())
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        if self._word_ids is None:
-            self._spaced_ids, self._word_ids = _Memo(self._encode_span), _Memo(self._encode_word)
-        packed = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                packed.append(struct.pack("<I", self._added[part]))
-            elif self._drops_space:
-                packed.extend(map(self._spaced_ids.__getitem__, part.split()))
-            else:
-                packed.append(self._encode_span(part))
-        return b"".join(packed)
-
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids."""
-        ids = np.minimum(np.frombuffer(packed, "<u4"), len(self._spellings) - 1)
-        strings = self._spellings.take(ids)
-        if strings.null_count:
-            strings = strings.drop_null()
-        sequence = pa.LargeListArray.from_arrays(np.array([0, len(strings)]), strings)
-        return pc.binary_join(sequence, self._separator)[0].as_py().decode(errors="replace")
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+        self._separator = b"" if spec["decoder"] else b" "
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of UTF-8 texts."""
+        spans = pa.array(map(self._spans, texts), pa.list_(pa.binary()), size=len(texts))
+        return _joined(spans, self._span_memo.get(spans.values, self._encode_spans)).to_pylist()
 
-    def _encode_span(self, span: bytes) -> bytes:
+    def decode_all(self, sequences: list[bytes]) -> list[str]:
+        """The texts of packed ids."""
+        ids = np.minimum(np.frombuffer(b"".join(sequences), "<u4"), len(self._spellings) - 1)
+        strings = self._spellings.take(ids)
+        unknown = pc.indices_nonzero(strings.is_null()).to_numpy()
+        offsets = np.cumsum([0, *map(len, sequences)]) // 4
+        offsets -= unknown.searchsorted(offsets)
+        lists = pa.ListArray.from_arrays(offsets, strings.drop_null())
+        texts = pc.binary_join(lists, self._separator).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+    def _spans(self, text: bytes) -> list[bytes]:
+        """Stretches that encode alike wherever they stand: added tokens and what lies between."""
+        parts = self._added_pattern.split(text)
+        if not self._drops_space:
+            return parts
+        spans = ([part] if part in self._added else part.split() for part in parts)
+        return list(itertools.chain.from_iterable(spans))
+
+    def _encode_spans(self, spans: list[bytes]) -> pa.Array:
+        words = pa.array(map(self._words, spans), pa.list_(pa.string()), size=len(spans))
+        ordinary = _joined(words, self._word_memo.get(words.values, self._encode_words))
+        return pc.coalesce(pa.array(map(self._added.get, spans), pa.binary()), ordinary)
+
+    def _words(self, span: bytes) -> list[str]:
         text = span.decode(errors="replace")
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
-        words = self._pre_tokenizer.pre_tokenize_str(text)
-        return b"".join([self._word_ids[word] for word, _ in words])
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        return pa.array(map(self._encode_word, words), pa.binary(), size=len(words))
 
     def _encode_word(self, word: str) -> bytes:
         ids = self._merge([*map(self._inner_ids.__getitem__, word[:-1]), self._final_ids[word[-1]]])
@@ -168,22 +176,39 @@ class Codec:
         return [symbol for symbol in symbols if symbol != _REMOVED]
 
 
-class _Memo(dict):
-    """Remembers a function's results for short arguments, up to `CACHED_WORDS` of them."""
+class _Memo:
+    """Packed ids by key, in two flat arrays of up to `MEMO_BYTES` together."""
+
+    def __init__(self, key_type: pa.DataType):
+        self._keys, self._ids = pa.array([], key_type), pa.array([], pa.binary())
+
+    def get(self, keys: pa.Array, compute: Callable[[list], pa.Array]) -> pa.Array:
+        """The ids of `keys`. `compute` gets each distinct key that is not remembered."""
+        wanted = keys.dictionary_encode()
+        hits = pc.index_in(self._keys, wanted.dictionary)
+        places = np.full(len(wanted.dictionary), -1)
+        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._keys) + np.arange(len(missing))
+
+        new_keys = wanted.dictionary.take(missing)
+        all_ids = pa.concat_arrays([self._ids, compute(new_keys.to_pylist())])
+        all_keys = pa.concat_arrays([self._keys, new_keys])
+        # Common words were met early, so it is the newest entries that make room.
+        kept = len(all_keys)
+        while all_keys[:kept].nbytes + all_ids[:kept].nbytes > MEMO_BYTES:
+            kept = kept * 3 // 4
+        self._keys, self._ids = all_keys[:kept], all_ids[:kept]
+        return all_ids.take(places).take(wanted.indices)
+
+
+def _joined(lists: pa.ListArray, ids: pa.Array) -> pa.Array:
+    """For each list, the `ids` of its members end to end."""
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
 
-    def __missing__(self, word):
-        result = self._compute(word)
-        if len(word) <= LONGEST_CACHED_WORD:
-            if len(self) >= CACHED_WORDS:
-                # Common words were met early, so the newest entries make room.
-                for _ in range(1 + CACHED_WORDS // 4):
-                    self.popitem()
-            self[word] = result
-        return result
+def _with_counts(encoded: list[bytes]) -> dict[str, list]:
+    return {"token_ids": encoded, "n_tokens": [len(ids) // 4 for ids in encoded]}
 
 
 def _byte_alphabet() -> dict[str, int]:

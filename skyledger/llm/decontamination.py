@@ -10,10 +10,12 @@ costs one more pass over the texts, and the result is the same.
 """
 
 import functools
+import itertools
 import math
 import re
 from collections.abc import Iterator
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,8 @@ def find_contamination(
     """
     name = unused_name()
     automata = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
-    return with_fields(_with_matches(documents, name, automata), F.col(name)).drop(name)
+    found = _with_matches(documents, name, automata, utf8())
+    return with_fields(found, F.col(name).dropFields("rejoins")).drop(name)
 
 
 def decontaminate(
@@ -70,14 +73,18 @@ def decontaminate(
     n_hit, n_words, spans = (F.col(name)[field] for field in ("n_hit", "n_words", "spans"))
     was_cut = unused_name()
     cut = (
-        _with_matches(documents, name, automata)
+        _with_matches(documents, name, automata, utf8())
         .where(n_hit <= max_hit_share * n_words)
         .withColumn("text", F.when(n_hit > 0, _without(utf8(), spans)).otherwise(F.col("text")))
-        .withColumn(was_cut, n_hit > 0)
-        .drop(name)
     )
+    if len(automata) == 1:
+        return cut.where(~F.col(name)["rejoins"]).drop(name)
+
+    # One automaton's cuts can join words that another matches, so all must read the remainders.
     remainders = F.when(F.col(was_cut), utf8()).otherwise(F.lit(b""))
-    return _with_matches(cut, name, automata, remainders).where(n_hit == 0).drop(name, was_cut)
+    marked = cut.withColumn(was_cut, n_hit > 0).drop(name)
+    reread = _with_matches(marked, name, automata, remainders)
+    return reread.where(n_hit == 0).drop(name, was_cut)
 
 
 def _automata(benchmark: DataFrame, min_length: int, min_coverage: float, limit: int) -> list:
@@ -99,11 +106,8 @@ def _automata(benchmark: DataFrame, min_length: int, min_coverage: float, limit:
     return [share(benchmark.sparkSession, automaton(part)) for part in parts]
 
 
-def _with_matches(
-    documents: DataFrame, name: str, automata: list, texts: Column | None = None
-) -> DataFrame:
+def _with_matches(documents: DataFrame, name: str, automata: list, texts: Column) -> DataFrame:
     """Add the struct `name`, of the matches in `texts` that all `automata` find."""
-    texts = utf8() if texts is None else texts
     rows = with_struct(documents, name, _matches(automata[0], texts))
     found = F.col(name)
     if len(automata) > 1:
@@ -124,17 +128,22 @@ def _with_matches(
     return rows.withColumn(name, found.withField("n_hit", n_hit))
 
 
-def _matches(automaton, texts: Column) -> Column:
+def _matches(automaton: Broadcast, texts: Column) -> Column:
     def search(batch: list[bytes]) -> Iterator[tuple]:
-        for text in batch:
-            spaced = only_words(text)
+        for spaced in map(only_words, batch):
             words = spaced.split()
             ranges, items = automaton.value.search(words)
-            starts = [word.start() for word in re.finditer(rb"[^ ]+", spaced)] if ranges else []
+            if not ranges:
+                yield len(words), [], [], False
+                continue
+            starts = [word.start() for word in re.finditer(rb"[^ ]+", spaced)]
             spans = [(a, b, starts[a], starts[b - 1] + len(words[b - 1])) for a, b in ranges]
-            yield len(words), sorted(items - {None}), spans
+            edges = [0, *itertools.chain.from_iterable(ranges), len(words)]
+            rest = [word for a, b in zip(edges[::2], edges[1::2]) for word in words[a:b]]
+            yield len(words), sorted(items - {None}), spans, any(automaton.value.search(rest))
 
-    return per_text(search, f"n_words long, item_ids array<string>, spans {_SPANS}", texts)
+    fields = f"n_words long, item_ids array<string>, spans {_SPANS}, rejoins boolean"
+    return per_text(search, fields, texts)
 
 
 def _matches_by_digest(documents: DataFrame, automata: list, texts: Column) -> DataFrame:

@@ -52,9 +52,11 @@ def slices(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def per_text(
-    work: Callable[[list[bytes]], Iterable[tuple]], fields: str, texts: Column | None = None
+    work: Callable[[list[bytes]], Iterable[tuple] | pa.RecordBatch],
+    fields: str,
+    texts: Column | None = None,
 ) -> Column:
-    """A struct of `fields` for each row, from `work`, which turns texts into one tuple each.
+    """A struct of `fields` for each row, from `work`, which turns texts into one row each.
 
     `texts` is a binary column without nulls, by default the bytes of `text`.
     """
@@ -63,8 +65,17 @@ def per_text(
 
     @F.arrow_udf(schema)
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                yield pa.array(list(work(part)), arrow_type)
+        for rows in map(work, itertools.chain.from_iterable(map(slices, batches))):
+            if isinstance(rows, pa.RecordBatch):
+                yield rows.to_struct_array().cast(arrow_type)
+            else:
+                yield pa.array(list(rows), arrow_type)
+        release_memory()
 
     return describe(utf8() if texts is None else texts)
+
+
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task, since the worker lives on for other jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
