@@ -1,12 +1,11 @@
 """Exact deduplication by a tree merge of sorted digest runs, in DataFrame operations only.
 
-Each input partition starts as one run of digests. In every round the runs whose numbers differ
-only in the last digit, to the base `fan_in`, are merged into one: a binomial tree for base 2, and
-its multiway form above that. A merged run is cut into `fan_in` times as many digest slices as its
-sources were, so the last round has as many tasks as the first and no task holds a whole run.
+Each input partition is sorted into one run of distinct digests. In every round the runs whose
+numbers differ only in the last digit, to the base `fan_in`, are merged into one: a binomial tree
+for base 2, and its multiway form above that. Every run is spread over the tasks by digest, so the
+last round has as many tasks as the first and no task holds a whole run.
 
-Texts are read once and never shuffled. A merge meets each text at most `fan_in` times, however
-many copies the corpus holds.
+Texts are read once and never shuffled, and a run holds a text once however many copies it has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -78,30 +77,23 @@ def _digest(text: Column) -> Column:
 def _tree_merge(entries: DataFrame, fan_in: int) -> DataFrame:
     """The root of the tree: each distinct text's `first` row and its number of `copies`."""
     last_run = entries.agg(F.max("run")).first()[0] or 0
-    # The factor leaves a task several slices, which evens out their sizes.
-    slices = 16 * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = entries.select(
         "run", *_VERIFIED, precedence("row").alias("first"), F.lit(1).cast("long").alias("copies")
     )
     while True:
-        last_run, slices = last_run // fan_in, slices * fan_in
-        runs = _merge_round(runs, fan_in, slices)
+        runs, last_run = _merge_round(runs, fan_in), last_run // fan_in
         if last_run == 0:
             return runs.drop("run")
 
 
-def _merge_round(runs: DataFrame, fan_in: int, slices: int) -> DataFrame:
-    """Send every run to its parent, slice by slice, and merge what meets there in digest order."""
-    parent = {
-        "run": F.floor(F.col("run") / fan_in),
-        "slice": F.pmod(F.xxhash64("digest"), F.lit(slices)),
-    }
-    order = ["run", "slice", *_VERIFIED]
+def _merge_round(runs: DataFrame, fan_in: int) -> DataFrame:
+    """Send every sorted run to its parent, and merge the runs that meet there.
+
+    The least of a struct is a sort-based aggregate. So on both sides of the exchange Spark goes
+    through the entries in digest order, holding only those of one text.
+    """
     return (
-        runs.withColumns(parent)
-        .repartition("run", "slice")
-        .sortWithinPartitions(*order)
-        .groupBy(*order)
+        runs.withColumn("run", F.floor(F.col("run") / fan_in))
+        .groupBy("run", *_VERIFIED)
         .agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
-        .drop("slice")
     )

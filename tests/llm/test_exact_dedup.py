@@ -54,11 +54,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, br
     assert set(values(kept, "kept")) == {"theirs"}
 
 
-def test_the_root_of_the_tree_is_spread_over_all_tasks(spark):
-    rows = spark.range(8000, numPartitions=16).selectExpr("id AS doc_id", "string(id) AS text")
+@pytest.mark.parametrize(("fan_in", "rounds"), [(2, 4), (4, 2), (15, 2), (16, 1)])
+def test_each_round_is_a_sorted_merge_and_the_root_uses_all_tasks(spark, capsys, fan_in, rounds):
+    rows = spark.range(12_000, numPartitions=16)
+    rows = rows.selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        root = exact_dedup._tree_merge(exact_dedup._entries(rows), 2)
-        sizes = values(root.groupBy(F.spark_partition_id()).count(), "count")
+        root = exact_dedup._tree_merge(exact_dedup._entries(rows), fan_in)
+        root.explain()
+        sizes = values(root.groupBy(F.spark_partition_id()).agg(F.count("first")), "count(first)")
+    steps = re.findall(r"\w+Aggregate|Exchange", capsys.readouterr().out)
+    assert steps == ["SortAggregate", "Exchange", "SortAggregate"] * rounds
     assert len(sizes) == 8 and max(sizes) < 1300
 
 
