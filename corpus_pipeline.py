@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from skyledger.llm import bpe, decontamination, exact_dedup, language, simhash
 from skyledger.llm.inputs import configure_for_text, read_table, read_texts
 from skyledger.llm.rows import unused_name
 from skyledger.llm.vocabularies import LANGUAGE_PIECES, TOKENIZER, read_pieces, tokenizer_file
-from skyledger.session import written_out
+from skyledger.session import build_session, work_folder
+from skyledger.sources.files import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those in none of the languages that `lang` has examples of.
 
-    A row with a null `lang` is judged by its text like any other. With no labels at all, all go.
+    A row with a null `lang` is judged by its text like any other. With no labels at all, only
+    texts without letters go.
     """
     configure_for_text(spark)
     model = language.fit_languages(docs, read_pieces(tokenizer_file(LANGUAGE_PIECES)))
@@ -71,9 +75,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, writing each result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, and return the last one's result.
+
+    Each stage's result appears, only when it is complete, as `<name>.parquet` under `target`, by
+    default a new work folder. A stage whose result is there is skipped, so a stopped run resumes.
+    """
+    results = Folder(spark, target or work_folder(spark, "corpus"))
     docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written_out(stage(spark, docs, sf_dir), name)
+        if not results.has(f"{name}.parquet"):
+            draft = results.draft_name()
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{draft}")
+            results.publish(draft, f"{name}.parquet")
+        docs = read_table(spark, results.path, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="the folder for the results of the stages")
+    args = parser.parse_args()
+    tokens = run(build_session(), args.source, args.target)
+    documents, total = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents, {total or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.lattice import LONGEST_WORD, PROBABILITY_FLOOR, Lattice, PieceTrie
 from skyledger.llm.rows import unused_name, with_fields, with_struct
-from skyledger.llm.tasks import per_text, share, slices, utf8
+from skyledger.llm.tasks import per_text, release_memory, share, slices, utf8
 from skyledger.session import written_out
 
 UNDETERMINED = "und"
 
 # A model takes eight bytes per language and piece, so this bounds what is broadcast.
-MAX_LANGUAGES = 1_000
+MAX_LANGUAGES = 256
 
 # Every piece counts as seen this often in every language.
 PRIOR_COUNT = 0.01
@@ -100,8 +100,11 @@ def keep_languages(
     """The rows, unchanged, for which the scores of `languages` add up to `min_score`.
 
     By default any learned language will do, so a text that is torn between two of them stays. One
-    that is null, has no letter or is like none of them goes.
+    that is null, has no letter or is like none of them goes. A model without languages has nothing
+    to compare with, and by default passes every text that has a letter.
     """
+    if languages is None and not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     shared, name = share(documents.sparkSession, model), unused_name()
     wanted = np.array([languages is None or own in languages for own in model.languages], bool)
 
@@ -128,6 +131,7 @@ def _sampled_words(texts: DataFrame, languages: list[str], shares: list[float])
                 if words := Counter(itertools.chain.from_iterable(map(_words, part))):
                     columns = [[language] * len(words), list(words), list(words.values())]
                     yield pa.record_batch(columns, ["language", "word", "count"])
+        release_memory()
 
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     lot = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40

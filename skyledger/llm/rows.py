@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import fits_broadcast
 from skyledger.session import written_out
 
 
@@ -66,9 +66,14 @@ def keep_chosen(documents: DataFrame, decisions: DataFrame) -> DataFrame:
         "dropped-documents",
     )
     keyed = documents.withColumn(name, identity)
-    kept = keyed.join(broadcast_if_small(affected.select(name)), name, "left_anti")
+    kept = keyed.join(_as_hash_table(affected.select(name)), name, "left_anti")
     repeated = affected.where("one_stays").select(name)
     if not repeated.isEmpty():
-        copies = keyed.join(broadcast_if_small(repeated), name, "left_semi")
+        copies = keyed.join(_as_hash_table(repeated), name, "left_semi")
         kept = kept.union(copies.dropDuplicates([name]))
     return kept.drop(name)
+
+
+def _as_hash_table(keys: DataFrame) -> DataFrame:
+    """Broadcast `keys` if they fit. Else each task hashes its share, so that no text is sorted."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash")

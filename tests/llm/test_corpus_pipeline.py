@@ -1,14 +1,17 @@
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm.vocabularies import TOKENIZER, tokenizer_file
+from skyledger.sources.files import Folder
 from tests.builders import tuples, values
 from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, with_clashes, write_tables
+from tests.stops import stopped_at
 
 RNG = random.Random(6)
 ITEM = prose(RNG, 30)
@@ -38,10 +41,13 @@ def test_each_stage_catches_its_case_and_nothing_else(spark, folder):
     assert docs.where("n_chars != length(text)").isEmpty()
 
 
-def test_the_run_ends_in_the_tokens_of_the_clean_texts(spark, folder):
+def test_a_stopped_run_resumes_and_ends_in_the_tokens_of_the_clean_texts(spark, folder, target):
     clean = [*CLEAN, (24, f"{BEFORE} () {AFTER}")]
     expected = [row[:3] for row in plain.library_round_trip(tokenizer_file(TOKENIZER), clean)]
-    result = corpus_pipeline.run(spark, folder)
+    with stopped_at(Folder, "publish", 2):
+        corpus_pipeline.run(spark, folder, target)
+    with mock.patch.object(corpus_pipeline.language, "fit_languages", side_effect=AssertionError):
+        result = corpus_pipeline.run(spark, folder, target)
     assert_same_rows(tuples(result, "doc_id", "token_ids", "n_tokens"), expected)
 
 
