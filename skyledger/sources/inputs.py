@@ -84,7 +84,7 @@ def on_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if like is None else like).rdd.getNumPartitions()
-    ids = [field.name for field in scan.schema if field.dataType == schemas.LONG]
+    ids = [f"`{field.name}`" for field in scan.schema if field.dataType == schemas.LONG]
     return scan.repartition(cores, *ids) if 0 < splits < cores else scan
 
 
