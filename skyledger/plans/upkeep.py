@@ -17,7 +17,7 @@ from skyledger.plans.horizon import Horizon
 from skyledger.schemas import INT, LONG, OBSERVATION, READING, READING_KEY, struct
 from skyledger.session import checkpoint, side_by_side, written_out
 from skyledger.sources.tables import MERGED_RUNS, OBSERVATIONS
-from skyledger.sources.warehouse import Table, Tally, Warehouse
+from skyledger.sources.warehouse import Table, Tally, Warehouse, file_counts
 
 # Some hundred megabytes of readings.
 ROWS_PER_FILE = 5_000_000
@@ -139,17 +139,18 @@ def compact(
     Returns each partition's rows and files before and after.
     """
     store = Warehouse.existing(spark, target)
-    rows, files = _row_counts(store.read(table), table), store.file_counts(table)
+    stored = store.read(table)
+    rows, files = _row_counts(stored, table), file_counts(stored)
     needed = {partition: math.ceil(count / rows_per_file) for partition, count in rows.items()}
     if scattered := {partition: n for partition, n in needed.items() if files[partition] > n}:
-        store.refile(table, scattered)
+        store.refile(table, stored, scattered)
         store.publish()
-    rows_after = rows | _row_counts(store.read(table, scattered), table)
+    rewritten = store.read(table, scattered)
     figures = {
         "rows_before": rows,
-        "rows_after": rows_after,
+        "rows_after": rows | _row_counts(rewritten, table),
         "files_before": files,
-        "files_after": store.file_counts(table),
+        "files_after": {**files, **file_counts(rewritten)},
     }
     partitions = sorted(rows)
     columns = {name: [counts[each] for each in partitions] for name, counts in figures.items()}

@@ -42,6 +42,11 @@ LOCAL_DEFAULTS = {
     ),
 }
 
+ONE_TASK_PER_LOCAL_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 CLUSTER_DEFAULTS = {
     # Stream state grows with the number of cities, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,7 +68,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's defaults to every setting that the session has not chosen itself."""
     if _is_local(spark):
         cores = spark.sparkContext.defaultParallelism
-        extra = LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        extra = LOCAL_DEFAULTS | dict.fromkeys(ONE_TASK_PER_LOCAL_CORE, str(cores))
     else:
         extra = CLUSTER_DEFAULTS
     for key, value in (SQL_DEFAULTS | extra).items():

@@ -172,11 +172,6 @@ class Warehouse:
         """The partitions that hold rows."""
         return set(map(_partition, self.folders(table)))
 
-    def file_counts(self, table: Table) -> Counter[int]:
-        """The number of files that hold each partition."""
-        files = self.read(table).inputFiles()
-        return Counter(_partition(file.rpartition("/")[0]) for file in files)
-
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The live folders, relative to `location`."""
         live = self._folders.get(table.name, [])
@@ -245,15 +240,16 @@ class Warehouse:
             everything = self.read(table).unionByName(rows, allowMissingColumns=True)
             self.replace(table, table.current(everything))
 
-    def refile(self, table: Table, files: Mapping[int, int]) -> None:
-        """Rewrite some partitions, each into at most the given number of `files`."""
-        whole = self.read(table, {partition for partition in files if files[partition] == 1})
+    def refile(self, table: Table, stored: DataFrame, files: Mapping[int, int]) -> None:
+        """Rewrite some partitions of the `stored` rows, each into at most so many `files`."""
+        partition = F.col(table.partition)
+        whole = stored.where(partition.isin(*[each for each in files if files[each] == 1]))
         parts = [
-            table.cut_into_ranges(self.read(table, {partition}), count)
-            for partition, count in files.items()
+            table.cut_into_ranges(stored.where(partition == each), count)
+            for each, count in files.items()
             if count > 1
         ]
-        rows = reduce(DataFrame.union, parts, whole.repartition(table.partition))
+        rows = reduce(DataFrame.union, parts, whole.repartition(partition))
         self._write(table, rows, "rewrite", self.folders(table, files))
 
     def remove(self, table: Table, unwanted: Column, partitions: Collection[int]) -> None:
@@ -351,6 +347,11 @@ def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     return table.current(Warehouse(spark, root).read(table)).drop(table.partition)
 
 
+def file_counts(stored: DataFrame) -> Counter[int]:
+    """The number of files that hold each partition of a table that `Warehouse.read` gave."""
+    return Counter(_partition(file.rpartition("/")[0]) for file in stored.inputFiles())
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
