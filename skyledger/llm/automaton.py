@@ -11,6 +11,13 @@ import numpy as np
 _NEVER = 2**31 - 1
 
 
+def cover(ranges: list[list[int]], start: int, end: int) -> None:
+    """Add a range that ends no earlier than the sorted `ranges`, joining those that it touches."""
+    while ranges and ranges[-1][1] >= start:
+        start = min(start, ranges.pop()[0])
+    ranges.append([start, end])
+
+
 class ItemAutomaton:
     """Recognises every run of words that occurs in some item, in one step per word read.
 
@@ -49,10 +56,7 @@ class ItemAutomaton:
                 if matched >= self._shortest_window[state]:
                     windows = list(self._windows(state, matched))
                     matches.update(windows)
-                    start = end - max(self._window_width[window] for window in windows)
-                    while spans and spans[-1][1] >= start:
-                        start = min(start, spans.pop()[0])
-                    spans.append([start, end])
+                    cover(spans, end - max(self._window_width[window] for window in windows), end)
         owners = (self._owners[self._first_owner[w] : self._first_owner[w + 1]] for w in matches)
         return spans, {self._item_ids[item] for item in itertools.chain.from_iterable(owners)}
 

@@ -16,10 +16,10 @@ import re
 from collections.abc import Iterator
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.automaton import ItemAutomaton
+from skyledger.llm.automaton import ItemAutomaton, cover
 from skyledger.llm.rows import unused_name, with_fields, with_struct
 from skyledger.llm.sharding import assign_shards
 from skyledger.llm.tasks import per_text, share, utf8
@@ -29,7 +29,11 @@ from skyledger.session import written_out
 
 BYTES_PER_AUTOMATON = 4 * 2**20
 
-_SPANS = "array<struct<start_word: int, end_word: int, start_byte: int, end_byte: int>>"
+_FOUND = "ranges: array<array<int>>, item_ids: array<string>"
+_MATCHES = """
+    n_words long, n_hit long, item_ids array<string>,
+    spans array<struct<start_word: int, end_word: int, start_byte: int, end_byte: int>>
+"""
 
 
 def find_contamination(
@@ -49,10 +53,15 @@ def find_contamination(
     `item_id` are listed once; one without an id hits words but is not listed. Every row keeps its
     other columns, except those named like the results. Either table may be empty.
     """
+    last, *others = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
+
+    def describe(texts: list[bytes], found_before: list[list[dict] | None]) -> Iterator[tuple]:
+        for text, before in zip(texts, found_before):
+            yield _matches(text, last.value, before)
+
     name = unused_name()
-    automata = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
-    found = _with_matches(documents, name, automata, utf8())
-    return with_fields(found, F.col(name).dropFields("rejoins")).drop(name)
+    matches = per_text(describe, _MATCHES, utf8(), F.col(name))
+    return with_fields(_with_earlier_passes(documents, name, others), matches).drop(name)
 
 
 def decontaminate(
@@ -68,26 +77,34 @@ def decontaminate(
     A row goes altogether if more than `max_hit_share` of its words are hit, or if the words around
     a cut join up to a new match. Clean rows, null and empty ones among them, are unchanged.
     """
+    last, *others = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
+
+    def cut(texts: list[bytes], found_before: list[list[dict] | None]) -> Iterator[tuple]:
+        for text, before in zip(texts, found_before):
+            n_words, n_hit, _, spans = _matches(text, last.value, before)
+            if not spans:
+                yield None, True
+                continue
+            edges = [0, *itertools.chain.from_iterable(span[2:] for span in spans), len(text)]
+            rest = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+            yield rest, n_hit <= max_hit_share * n_words and not _matches(rest, last.value)[1]
+
     name = unused_name()
-    automata = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
-    n_hit, n_words, spans = (F.col(name)[field] for field in ("n_hit", "n_words", "spans"))
-    was_cut = unused_name()
-    cut = (
-        _with_matches(documents, name, automata, utf8())
-        .where(n_hit <= max_hit_share * n_words)
-        .withColumn("text", F.when(n_hit > 0, _without(utf8(), spans)).otherwise(F.col("text")))
-    )
-    if len(automata) == 1:
-        return cut.where(~F.col(name)["rejoins"]).drop(name)
-
-    # One automaton's cuts can join words that another matches, so all must read the remainders.
-    remainders = F.when(F.col(was_cut), utf8()).otherwise(F.lit(b""))
-    marked = cut.withColumn(was_cut, n_hit > 0).drop(name)
-    reread = _with_matches(marked, name, automata, remainders)
-    return reread.where(n_hit == 0).drop(name, was_cut)
-
-
-def _automata(benchmark: DataFrame, min_length: int, min_coverage: float, limit: int) -> list:
+    rest = F.col(name)["rest"].cast("string")
+    outcome = per_text(cut, "rest binary, stays boolean", utf8(), F.col(name))
+    rows = with_struct(_with_earlier_passes(documents, name, others), name, outcome)
+    rows = rows.where(F.col(name)["stays"])
+    if others:
+        # A cut can also join up words that one of the other automata matches.
+        remainders = written_out(rows.select(rest.alias("text")).dropna(), "remainders")
+        rejoined = broadcast_if_small(_found_by_digest(remainders, others).select("digest"))
+        rows = rows.join(rejoined, F.sha2(rest, 256) == rejoined["digest"], "left_anti")
+    return rows.withColumn("text", F.coalesce(rest, "text")).drop(name)
+
+
+def _automata(
+    benchmark: DataFrame, min_length: int, min_coverage: float, limit: int
+) -> list[Broadcast]:
     """One broadcast automaton for every `limit` bytes of items, give or take one item."""
     if min_length < 1 or not 0 < min_coverage <= 1:
         raise ValueError("`min_length` must be positive and `min_coverage` in (0, 1].")
@@ -106,78 +123,45 @@ def _automata(benchmark: DataFrame, min_length: int, min_coverage: float, limit:
     return [share(benchmark.sparkSession, automaton(part)) for part in parts]
 
 
-def _with_matches(documents: DataFrame, name: str, automata: list, texts: Column) -> DataFrame:
-    """Add the struct `name`, of the matches in `texts` that all `automata` find."""
-    rows = with_struct(documents, name, _matches(automata[0], texts))
-    found = F.col(name)
-    if len(automata) > 1:
-        digest, more = unused_name(), unused_name()
-        others = _matches_by_digest(documents, automata[1:], texts).toDF(digest, more)
-        rows = rows.join(broadcast_if_small(others), F.sha2(texts, 256) == F.col(digest), "left")
-
-        def both(field: str) -> Column:
-            extra = F.coalesce(F.col(more)[field], found[field])
-            return F.sort_array(F.array_union(found[field], extra))
-
-        merged = found.withField("spans", _coalesced(both("spans")))
-        rows = rows.withColumn(name, merged.withField("item_ids", both("item_ids")))
-        rows = rows.drop(digest, more)
-    n_hit = F.aggregate(
-        found["spans"], F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.start_word
-    )
-    return rows.withColumn(name, found.withField("n_hit", n_hit))
-
-
-def _matches(automaton: Broadcast, texts: Column) -> Column:
-    def search(batch: list[bytes]) -> Iterator[tuple]:
-        for spaced in map(only_words, batch):
-            words = spaced.split()
-            ranges, items = automaton.value.search(words)
-            if not ranges:
-                yield len(words), [], [], False
-                continue
-            starts = [word.start() for word in re.finditer(rb"[^ ]+", spaced)]
-            spans = [(a, b, starts[a], starts[b - 1] + len(words[b - 1])) for a, b in ranges]
-            edges = [0, *itertools.chain.from_iterable(ranges), len(words)]
-            rest = [word for a, b in zip(edges[::2], edges[1::2]) for word in words[a:b]]
-            yield len(words), sorted(items - {None}), spans, any(automaton.value.search(rest))
-
-    fields = f"n_words long, item_ids array<string>, spans {_SPANS}, rejoins boolean"
-    return per_text(search, fields, texts)
-
-
-def _matches_by_digest(documents: DataFrame, automata: list, texts: Column) -> DataFrame:
-    """The matches of `automata` for each text that has any, with one pass for each automaton."""
-
-    def one_pass(automaton) -> DataFrame:
-        found = documents.select(
-            F.sha2(texts, 256).alias("digest"), F.inline(F.array(_matches(automaton, texts)))
-        )
-        return written_out(found.where(F.size("spans") > 0).distinct(), "benchmark-matches")
-
-    passes = [one_pass(automaton) for automaton in automata]
-    together = [F.flatten(F.collect_list(field)).alias(field) for field in ("item_ids", "spans")]
-    merged = functools.reduce(DataFrame.union, passes).groupBy("digest").agg(F.struct(*together))
+def _matches(text: bytes, automaton: ItemAutomaton, before: list[dict] | None = None) -> tuple:
+    """A row of `_MATCHES`, of what `automaton` finds in `text` and others found `before`."""
+    spaced = only_words(text)
+    words = spaced.split()
+    ranges, items = automaton.search(words)
+    if before:
+        items.update(*[found["item_ids"] for found in before])
+        all_ranges = itertools.chain(ranges, *[found["ranges"] for found in before])
+        ranges = []
+        for start, end in sorted(all_ranges, key=lambda bounds: bounds[1]):
+            cover(ranges, start, end)
+    starts = [word.start() for word in re.finditer(rb"[^ ]+", spaced)] if ranges else []
+    spans = [(a, b, starts[a], starts[b - 1] + len(words[b - 1])) for a, b in ranges]
+    return len(words), sum(b - a for a, b in ranges), sorted(items - {None}), spans
+
+
+def _with_earlier_passes(documents: DataFrame, name: str, automata: list[Broadcast]) -> DataFrame:
+    """Add the list `name`, of what each of `automata` finds in the text. Null if none finds any."""
+    if not automata:
+        return documents.withColumn(name, F.lit(None).cast(f"array<struct<{_FOUND}>>"))
+    digest = unused_name()
+    found = broadcast_if_small(_found_by_digest(documents, automata).toDF(digest, name))
+    return documents.join(found, F.sha2(utf8(), 256) == F.col(digest), "left").drop(digest)
+
+
+def _found_by_digest(documents: DataFrame, automata: list[Broadcast]) -> DataFrame:
+    """For the `digest` of each text with a match, what `automata` find, in one pass each."""
+
+    def one_pass(automaton: Broadcast) -> DataFrame:
+        def search(texts: list[bytes]) -> Iterator[tuple]:
+            for text in texts:
+                ranges, items = automaton.value.search(only_words(text).split())
+                yield ranges, sorted(items - {None})
+
+        found = with_struct(documents.select("text"), "found", per_text(search, _FOUND))
+        found = found.where(F.size("found.ranges") > 0)
+        by_digest = found.select(F.sha2(utf8(), 256).alias("digest"), "found").distinct()
+        return written_out(by_digest, "benchmark-matches")
+
+    passes = functools.reduce(DataFrame.union, map(one_pass, automata))
+    merged = passes.groupBy("digest").agg(F.collect_list("found").alias("found"))
     return written_out(merged, "benchmark-matches")
-
-
-def _coalesced(spans: Column) -> Column:
-    """Sorted `spans`, with those that overlap or touch joined into one."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end_byte", F.greatest(last.end_byte, span.end_byte))
-        joined = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        apart = F.array_append(done, span)
-        return F.when(span.start_word <= last.end_word, joined).otherwise(apart)
-
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
-
-
-def _without(text: Column, spans: Column) -> Column:
-    """The string that is left of the bytes `text` outside sorted, separate `spans`."""
-    starts = F.array_prepend(spans["end_byte"], 0)
-    ends = F.array_append(spans["start_byte"], F.octet_length(text))
-    kept = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
-    return F.array_join(kept, "")

@@ -45,37 +45,41 @@ def utf8(name: str = "text") -> Column:
 
 def slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """Cut a batch of binary texts into consecutive lists of about `SLICE_BYTES`."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLICE_BYTES, prepend=-1)).tolist()
-    for start, end in itertools.pairwise([*cuts, len(texts)]):
-        yield texts[start:end].to_pylist()
+    return (texts[part].to_pylist() for part in _parts(texts))
 
 
 def per_text(
-    work: Callable[[list[bytes]], Iterable[tuple] | pa.RecordBatch],
-    fields: str,
-    texts: Column | None = None,
+    work: Callable[..., Iterable[tuple] | pa.RecordBatch], fields: str, *columns: Column
 ) -> Column:
     """A struct of `fields` for each row, from `work`, which turns texts into one row each.
 
-    `texts` is a binary column without nulls, by default the bytes of `text`.
+    `work` gets a list for each of `columns`. The first is binary and without nulls, and by default
+    there is only one, the bytes of `text`.
     """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in map(work, itertools.chain.from_iterable(map(slices, batches))):
-            if isinstance(rows, pa.RecordBatch):
-                yield rows.to_struct_array().cast(arrow_type)
-            else:
-                yield pa.array(list(rows), arrow_type)
+        for arrays in (batch.flatten() for batch in batches):
+            for part in _parts(arrays[0]):
+                rows = work(*[array[part].to_pylist() for array in arrays])
+                if isinstance(rows, pa.RecordBatch):
+                    yield rows.to_struct_array().cast(arrow_type)
+                else:
+                    yield pa.array(list(rows), arrow_type)
         release_memory()
 
-    return describe(utf8() if texts is None else texts)
+    return describe(F.struct(*(columns or [utf8()])))
 
 
 def release_memory() -> None:
     """Hand freed memory back at the end of a task, since the worker lives on for other jobs."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+
+
+def _parts(texts: pa.Array) -> Iterator[slice]:
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLICE_BYTES, prepend=-1)).tolist()
+    return itertools.starmap(slice, itertools.pairwise([*cuts, len(texts)]))

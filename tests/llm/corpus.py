@@ -44,6 +44,36 @@ ODD_ROWS = [
     (908, "x" * 70_000),
 ]
 
+ODD_ITEMS = [
+    (100, None),
+    (101, "?!"),
+    (102, "Row, twice"),
+    (102, "Row, twice"),
+    (9, "row twice"),
+    (None, "without an id"),
+    (103, "Straße E\u0301 中文"),
+    (104, " ".join(LONG_TEXT.split()[-30:])),
+]
+
+ODD_URLS = [
+    None,
+    "",
+    "example.org/es/",
+    "://",
+    "HTTP://WWW.Example.ORG/es/É?x=://com/de/",
+    "https://example.org/ES/",
+    "https://example.org/en/12",
+    "https://example.org/en/2#/es/",
+    "https://notexample.org/es/",
+    "https://example.org",
+    "https://example.org?/es/",
+    "https://example.org:8080/es/",
+    "https://É.com/de/\nmore",
+    "https://com/fr/",
+    "https://telecom/de/",
+    "https://a.example/" + "/".join(map(str, range(5_000))),
+]
+
 # Names that operators use for results or on the way, and two that need quoting.
 CLASHING_NAMES = """
     row key count bits digest run first copies kept keep_id fingerprint component_id score lang_pred

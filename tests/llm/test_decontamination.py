@@ -7,18 +7,7 @@ from skyledger.llm.decontamination import BYTES_PER_AUTOMATON, decontaminate, fi
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 from tests.llm import plain
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, table, with_clashes
-
-ODD_ITEMS = [
-    (100, None),
-    (101, "?!"),
-    (102, "Row, twice"),
-    (102, "Row, twice"),
-    (9, "row twice"),
-    (None, "without an id"),
-    (103, "Straße E\u0301 中文"),
-    (104, " ".join(LONG_TEXT.split()[-30:])),
-]
+from tests.llm.corpus import ODD_ITEMS, ODD_ROWS, documents, table, with_clashes
 
 
 def random_rows(rng: random.Random, count: int, longest: int, letters: str) -> list[tuple]:
@@ -70,6 +59,12 @@ def test_passages_are_cut_out_and_clean_rows_are_left_alone(spark, limit):
     assert_same_rows(tuples(clean, "doc_id", "text"), expected)
 
 
+def test_a_long_text_with_very_many_passages(spark):
+    rows = documents(spark, [(1, "keep these three, cut this. " * 100_000)])
+    clean = decontaminate(rows, table(spark, "benchmark", [(1, "Cut this")]))
+    assert tuples(clean, "text") == [("keep these three, . " * 100_000,)]
+
+
 def test_empty_tables(spark):
     some, none = table(spark, "benchmark", ODD_ITEMS), table(spark, "benchmark", [])
     assert decontaminate(documents(spark, []), some).collect() == []

@@ -14,26 +14,7 @@ from skyledger.operators import skew
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 from tests.llm import plain
-from tests.llm.corpus import table, with_clashes
-
-ODD_URLS = [
-    None,
-    "",
-    "example.org/es/",
-    "://",
-    "HTTP://WWW.Example.ORG/es/É?x=://com/de/",
-    "https://example.org/ES/",
-    "https://example.org/en/12",
-    "https://example.org/en/2#/es/",
-    "https://notexample.org/es/",
-    "https://example.org",
-    "https://example.org?/es/",
-    "https://example.org:8080/es/",
-    "https://É.com/de/\nmore",
-    "https://com/fr/",
-    "https://telecom/de/",
-    "https://a.example/" + "/".join(map(str, range(5_000))),
-]
+from tests.llm.corpus import ODD_URLS, table, with_clashes
 
 
 def labelled(seed: int, count: int) -> list[tuple]:
