@@ -138,6 +138,8 @@ def compact(
     Hourly appends leave many small files. No row changes, and a second run rewrites nothing.
     Returns each partition's rows and files before and after.
     """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
     store = Warehouse.existing(spark, target)
     stored = store.read(table)
     rows, files = _row_counts(stored, table), file_counts(stored)

@@ -165,6 +165,18 @@ _CURRENT = struct(
 
 SNAPSHOT = _one_row_per_city("current_snapshot", _CURRENT, newest_by=_CURRENT.names)
 
+# A city's newest message so far, behind what decides that, and its temperature band.
+_LEAD = struct(
+    timestamp=TIMESTAMP,
+    earliness=LONG,
+    low_shard=LONG,
+    low_offset=LONG,
+    band=STRING,
+    temperature=DOUBLE,
+)
+
+BAND_LEADS = _one_row_per_city("band_leads", struct(lead=_LEAD), newest_by=["lead"])
+
 BY_NAME = {
     table.name: table
     for table in (
@@ -186,5 +198,6 @@ BY_NAME = {
         SESSIONS,
         RUNNING_AVERAGES,
         SNAPSHOT,
+        BAND_LEADS,
     )
 }

@@ -12,8 +12,10 @@ from skyledger.operators.scans import running_totals
 from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from skyledger.session import cached, side_by_side, written_out
+from skyledger.sources.tables import BAND_LEADS
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.run import Run, Stream
-from skyledger.streaming.sinks import FolderLog
+from skyledger.streaming.sinks import FolderLog, published_once
 
 # A busy city's messages in one batch are scanned in parts that took this long to arrive.
 ARRIVAL_BUCKET = timedelta(seconds=10)
@@ -37,10 +39,10 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
     """Log an event whenever a city's temperature moves into another band.
 
     Messages count in order of arrival, and only if they are newer than all before them. Each batch
-    leaves every city's leading message in `<target>/bands` for the next to start from. That is
-    kept as a table, not as state per key, so that one busy city does not fall to one task.
+    leaves its cities' leading messages for later ones to start from. Those are kept as a table,
+    not as state per key, so that one busy city does not fall to one task.
     """
-    events, bands = FolderLog(f"{target}/events"), FolderLog(f"{target}/bands")
+    events, store = FolderLog(f"{target}/events"), Warehouse(messages.sparkSession, target)
     believable = weather.plausible_temperature() & (F.col("timestamp") <= F.col("arrived_at"))
     # The greatest lead is the newest message and, of equally new ones, the first to arrive.
     lead = F.struct(
@@ -55,20 +57,18 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
     leading = F.max("lead").alias("lead")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # Of a city's messages with one timestamp only the first can count, so resends go at once.
         firsts = batch.groupBy("city", "lead.timestamp").agg(leading)
         with cached(firsts.withColumn("arrival", F.bitwise_not("lead.earliness"))) as rows:
-            if batch_id > 0:
-                carried = bands.read_batch(spark, kept.schema, batch_id - 1)
-                rows = rows.unionByName(carried, allowMissingColumns=True)
+            carried = store.read(BAND_LEADS).join(rows, "city", "semi").groupBy("city").agg(leading)
+            changes = _band_changes(rows.unionByName(carried, allowMissingColumns=True))
             side_by_side(
-                spark,
-                lambda: events.write(_band_changes(rows), batch_id),
-                lambda: bands.write(rows.groupBy("city").agg(leading), batch_id),
+                batch.sparkSession,
+                lambda: events.write(changes, batch_id),
+                lambda: store.supersede(BAND_LEADS, rows.groupBy("city").agg(leading)),
             )
 
-    return run.each_batch(kept, write)
+    return run.each_batch(kept, published_once(store, write))
 
 
 def read_category_changes(spark: SparkSession, target: str) -> DataFrame:

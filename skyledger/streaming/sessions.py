@@ -11,11 +11,10 @@ from skyledger.session import cached
 from skyledger.sources.tables import SESSIONS
 from skyledger.sources.warehouse import Warehouse, read_table
 from skyledger.streaming.run import Run, Stream, in_time
+from skyledger.streaming.sinks import published_once
 
 MAX_SILENCE = timedelta(minutes=30)
 
-_LAST_BATCH = "sessions_last_batch"
-
 
 def start_sessions(
     messages: DataFrame,
@@ -31,9 +30,7 @@ def start_sessions(
     """
     store = Warehouse(messages.sparkSession, target)
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.marks.get(_LAST_BATCH, -1):
-            return
+    def extend(batch: DataFrame, _: int) -> None:
         with cached(_stretches(batch, max_silence)) as stretches:
             reach = times.time_bucket(F.min("started_at") - max_silence, times.HOUR)
             first_hour = stretches.agg(reach).first()[0]
@@ -42,11 +39,9 @@ def start_sessions(
             hours = {hour for hour in store.partitions(SESSIONS) if hour >= first_hour}
             stored = store.read(SESSIONS, hours).select(*stretches.columns)
             store.replace(SESSIONS, _joined_up(stored.union(stretches), max_silence), hours)
-        store.marks[_LAST_BATCH] = batch_id
-        store.publish()
 
     counted = in_time(parse_messages(messages), lateness)
-    return run.each_batch(counted.select("city", "timestamp"), extend)
+    return run.each_batch(counted.select("city", "timestamp"), published_once(store, extend))
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

@@ -16,6 +16,20 @@ from skyledger.sources.warehouse import Table, Warehouse, read_table
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_LAST_BATCH = "last_batch"
+
+
+def published_once(store: Warehouse, change: BatchWriter) -> BatchWriter:
+    """Publish what `change` does to `store` with the batch's number, and skip a repeated batch."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > store.marks.get(_LAST_BATCH, -1):
+            change(rows, batch_id)
+            store.marks[_LAST_BATCH] = batch_id
+            store.publish()
+
+    return write
+
 
 class ChangeLog(Protocol):
     """An append-only table of what each micro-batch changed, with the column `batch_id`."""
