@@ -65,6 +65,16 @@ def assign_shards(
     return numbered.toDF(*names, *_RESULTS)
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write rows with `shard` and `slot` to a new `folder`, as Parquet under `shard=<n>`.
+
+    A shard may take many files, so that no task writes a whole one. In the order of their part
+    numbers they hold its rows by slot.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _prefix_sums(sized: DataFrame) -> DataFrame:
     """Add the rows (`position`) and the bytes (`offset`) that precede each row in the table."""
     order = ["group", "order", "serial"]

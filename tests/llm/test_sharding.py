@@ -1,10 +1,11 @@
 import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.sharding import assign_shards
+from skyledger.llm.sharding import assign_shards, write_shards
 from tests.builders import tuples
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 from tests.settings import settings
@@ -55,6 +56,16 @@ def test_odd_rows_all_get_gapless_slots(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_written_shards_hold_the_texts_in_order(spark, tmp_path):
+    texts = [f"text {n}" for n in range(500)]
+    rows = documents(spark, list(enumerate(texts))).repartition(5)
+    with settings(spark, MANY_RANGES):
+        write_shards(assign_shards(rows, 3, text_size()), str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    assert len(files) > len({file.parent for file in files}) == 3
+    assert [text for file in files for text in pq.read_table(file)["text"].to_pylist()] == texts
+
+
 def test_no_rows_no_bytes_and_no_shards(spark):
     assert assign_shards(documents(spark, []), 4, text_size()).isEmpty()
     weightless = assign_shards(documents(spark, [(1, None), (2, "")]), 4, text_size())
