@@ -49,7 +49,7 @@ def fit_tree(
     min_context_share: float = 5e-6,
     min_gram_share: float = 5e-7,
     min_divergence: float = 0.02,
-    discount: float = 0.9,
+    discount: float = 1.25,
 ) -> TreeModel:
     """Learn contexts of up to `max_depth` words from every whole `text`, repeats included.
 
