@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever else is among them. No rows
+give no rows. Repeated rows are judged alike, and count as copies where copies are dropped; there a
+null text counts as empty and a row without an id ranks last.
 """
 
 import argparse
