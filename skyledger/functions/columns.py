@@ -1,4 +1,4 @@
-"""Help with how Spark evaluates costly columns."""
+"""Column helpers that belong to no one subject."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ def computed_once(**columns: Column) -> Column:
     which would parse the same JSON once for each field tested. It stops at a generator.
     """
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate that changes with the values in `columns`, but not with the order of rows."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20, 0)")).cast("string")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
+from skyledger.functions.columns import checksum
 from skyledger.operators import filters, rollups
 from skyledger.operators.newest import distinct_days
 from skyledger.operators.skew import broadcast_if_small
@@ -62,8 +63,7 @@ def merge_rollup_fragments(fragments: DataFrame, target: str, delivery: str | No
     columns = HOURLY_ROLLUP.schema.names
     origin = F.input_file_name() if delivery is None else F.lit(delivery)
     fragments = fragments.select(*columns, origin.alias("origin"))
-    checksum = F.sum(F.xxhash64(*columns).cast("decimal(20, 0)"))
-    name = F.concat_ws("#", "origin", checksum) if delivery is None else F.col("origin")
+    name = F.concat_ws("#", "origin", checksum(*columns)) if delivery is None else F.col("origin")
     unseen = checkpoint(
         fragments.groupBy("origin", "date")
         .agg(name.alias("delivery"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
+from skyledger.functions.columns import checksum
 from skyledger.operators import filters, payloads, quality, records
 from skyledger.operators.newest import counted_readings, distinct_readings, keep_greatest
 from skyledger.operators.skew import broadcast_if_small
@@ -165,14 +166,15 @@ def _row_counts(rows: DataFrame, table: Table) -> dict[int, int]:
 
 
 def _unmerged(store: Warehouse, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs that are new or have gained replies, and all replies since the first of theirs.
+    """The runs that are new or have other replies, and all replies since the first of theirs.
 
     Those of other runs are among them so that a run that lands late cannot undo a correction.
     """
     answered = responses.dropna(subset=["run_at", "fetched_at"])
+    replies = checksum("response_id", "fetched_at")
     runs = checkpoint(
         answered.groupBy("run_at")
-        .agg(F.count("*").alias("replies"), F.min("fetched_at").alias("first_reply"))
+        .agg(replies.alias("replies"), F.min("fetched_at").alias("first_reply"))
         .join(store.read(MERGED_RUNS), ["run_at", "replies"], "left_anti")
     )
     since = runs.agg(F.unix_micros(F.min("first_reply"))).first()[0]

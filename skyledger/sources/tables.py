@@ -66,9 +66,9 @@ RUN_VERDICTS = Table(
     "run_verdicts", _verdict(run_at=TIMESTAMP, attempt=INT), "month", _month_of("run_at")
 )
 
-# How many replies each run had when it was merged. A run that has gained some is merged again.
+# Which replies each run had when it was merged. A run that comes with others is merged again.
 MERGED_RUNS = Table(
-    "merged_runs", struct(run_at=TIMESTAMP, replies=LONG), "month", _month_of("run_at")
+    "merged_runs", struct(run_at=TIMESTAMP, replies=STRING), "month", _month_of("run_at")
 )
 
 # The deliveries of fragments that each date of the hourly rollup includes.

@@ -143,6 +143,9 @@ def test_merged_runs_are_not_decoded_again_and_a_late_run_undoes_no_correction(s
     assert decoded == [[10], [12], [13], [11, 12, 13]]
     assert values(read_table(spark, target, OBSERVATIONS), "humidity") == [13]
 
+    another = frame(spark, "provider_responses", [response(99, "2024-03-10 13:00")])
+    assert values(upkeep.merge_readings(another, target), "action") == ["updated"]
+
 
 def test_compaction_gathers_scattered_months_only(spark, target):
     store_rows(spark, target, reading("Alder", "2024-02-10"), reading("Alder"))
