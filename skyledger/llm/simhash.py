@@ -4,10 +4,11 @@ A tile is a bounded set of distinct fingerprints with one population count. Two
 in at least as many bits as their population counts do, so tile pairs whose counts differ beyond the
 radius are skipped. The others are compared in full, by exclusive-or and bit counts in NumPy.
 
-Pairing all tiles would still be quadratic. So the 64 bits are seen as `radius + 1` blocks, of which
-close fingerprints share at least one, and tiles are formed within lanes of fingerprints that agree
-in the low bits of a block. The more fingerprints there are, the more bits name a lane. No link is
-lost by this, and a crowded lane is spread over the cluster tile pair by tile pair.
+Pairing all tiles would still be quadratic. So the 64 bits are seen as blocks, of which close
+fingerprints differ in `radius` at most, and tiles are formed within lanes of fingerprints that
+agree in some bits of the other blocks. The more fingerprints there are, the more bits name a lane,
+which keeps the work in proportion. No link is lost by this, and a crowded lane is spread over the
+cluster tile pair by tile pair.
 """
 
 import itertools
@@ -76,10 +77,10 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """
     if not 0 <= radius < 64:
         raise ValueError("The radius must be from 0 to 63 bits.")
+    masks = map(F.lit, _lane_masks(fingerprints.count(), radius))
+    lanes = F.array(*[F.xxhash64(mask, mask.bitwiseAND(F.col("bits"))) for mask in masks])
     members = fingerprints.select(
-        "bits",
-        F.bit_count("bits").alias("weight"),
-        F.explode(_lanes(fingerprints.count(), radius)).alias("lane"),
+        "bits", F.bit_count("bits").alias("weight"), F.explode(lanes).alias("lane")
     )
     cell = ["lane", "weight"]
     cells = members.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_SIZE).alias("parts"))
@@ -151,16 +152,19 @@ def _simhash(words: list[bytes], shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def _lanes(fingerprints: int, radius: int) -> Column:
-    """The lanes of `bits`. Any two fingerprints within `radius` have one in common."""
-    blocks = radius + 1
-    block_bits = 64 // blocks
-    lane_bits = min(block_bits, math.ceil(math.log2(max(fingerprints / LANE_SIZE, 1))))
-    if 2**lane_bits <= blocks:
-        return F.array(F.lit(0).cast("long"))
-    starts = range(0, blocks * block_bits, block_bits)
-    keys = [F.shiftrightunsigned("bits", start).bitwiseAND(2**lane_bits - 1) for start in starts]
-    return F.array(*[key * blocks + block for block, key in enumerate(keys)])
+def _lane_masks(fingerprints: int, radius: int) -> list[int]:
+    """Sets of bits, such that any two fingerprints within `radius` agree in all of one set."""
+    wanted = math.ceil(math.log2(max(fingerprints / LANE_SIZE, 1)))
+
+    def masks(blocks: int) -> list[int]:
+        choices = itertools.combinations(range(blocks), blocks - radius)
+        places = ([bit for bit in range(63) if bit % blocks in chosen] for chosen in choices)
+        return [sum(1 << bit for bit in own[:wanted]) for own in places]
+
+    def comparisons(choice: list[int]) -> float:
+        return sum(fingerprints / 2 ** mask.bit_count() for mask in choice)
+
+    return min([[0], *map(masks, range(radius + 1, radius + 4))], key=comparisons)
 
 
 def _tile_pairs(cells: DataFrame, radius: int) -> DataFrame:

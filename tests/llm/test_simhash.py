@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -39,7 +40,7 @@ def test_lanes_and_tiles_lose_no_link(spark, monkeypatch, lane_size, tile_size):
     monkeypatch.setattr(simhash, "LINKS_HELD", 50)
     rng, fingerprints = random.Random(3), {0, 7, 2**64 - 1, 2**63 - 1}
     for n in range(400):
-        # A third of them share their low half, and so crowd two lanes.
+        # A third of them share their low half, and so crowd their lanes.
         origin = rng.getrandbits(32) << 32 | (0 if n % 3 == 0 else rng.getrandbits(32))
         flips = sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5)))
         fingerprints |= {origin, origin ^ flips}
@@ -51,6 +52,15 @@ def test_lanes_and_tiles_lose_no_link(spark, monkeypatch, lane_size, tile_size):
     assert sorted(sorted(nodes) for _, nodes in groups.collect()) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize(("count", "lanes"), [(0, 1), (60_000, 1), (10**6, 4), (3 * 10**10, 10)])
+def test_at_every_size_three_flipped_bits_leave_a_small_lane_in_common(count, lanes):
+    masks = simhash._lane_masks(count, 3)
+    assert len(masks) == lanes
+    assert all(count / 2 ** mask.bit_count() <= 4 * simhash.LANE_SIZE for mask in masks)
+    for flipped in map(sum, itertools.combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(flipped & mask for mask in masks)
+
+
 def test_tiles_whose_population_counts_are_too_far_apart_are_skipped(spark):
     cells = [(0, 30, 2), (0, 33, 1), (0, 34, 1), (1, 30, 1)]
     pairs = simhash._tile_pairs(spark.createDataFrame(cells, ["lane", "weight", "parts"]), 3)
