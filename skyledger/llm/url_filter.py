@@ -5,12 +5,13 @@ enough support and confidence become rules. An inverted index files each rule un
 token, so a URL is compared only with the rules that are filed under one of its own tokens.
 """
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import ascii_lower, text_or_empty, unused_name, with_fields
@@ -65,9 +66,8 @@ def mine_rules(
     tokens to another is left out. Rows without a verdict are ignored, repeated ones all count, and
     without blocked rows there are no rules.
 
-    FP-growth lists every subset of a basket that recurs. So a URL with more than `basket_tokens`
-    frequent tokens proposes rules from those most often blocked. Support and confidence are then
-    counted over all tokens of all rows.
+    FP-growth lists every subset of a basket that recurs, so it is given those of `basket_tokens`
+    at most, and longer ones are counted level by level. That steers the work, never the rules.
     """
     baskets = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         _tokens().alias("basket"),
@@ -75,37 +75,41 @@ def mine_rules(
         F.monotonically_increasing_id().alias("row"),
     )
     baskets = written_out(baskets, "url-baskets")
-    tally = F.count_if("blocked").alias("hits"), F.count("*").alias("matches")
-    blocked, total = baskets.agg(*tally).first()
+    blocked, total = baskets.agg(*_tally()).first()
     least_hits = max(min_count, math.ceil(min_support * total), 1)
     if blocked < least_hits:
         return labelled.sparkSession.createDataFrame([], MINED_RULE)
 
     items = baskets.select("row", "blocked", F.explode("basket").alias("token"))
-    frequent = items.groupBy("token").agg(*tally).where(F.col("hits") >= least_hits)
-    frequent = written_out(frequent, "url-tokens")
+    frequent = written_out(_frequent_tokens(items, least_hits), "url-tokens")
     confidence = (F.col("hits") / F.col("matches")).alias("confidence")
-    most_blocked = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
-    proposals = (
-        lookup_join(items.where("blocked"), frequent, ["token"], ["row"])
+    is_rule = (F.col("hits") >= least_hits) & (confidence >= min_confidence)
+
+    # A token that is a rule by itself can be part of no other, so it is left out of the search.
+    stand_ins = frequent.where(F.col("token") == F.col("stand_in"))
+    doubtful = stand_ins.where(~is_rule).select("token")
+    searched = (
+        lookup_join(items.where("blocked"), doubtful, ["token"], ["row"])
         .groupBy("row")
-        .agg(F.slice(most_blocked, 1, basket_tokens).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
     )
-    itemsets = _frequent_itemsets(written_out(proposals, "blocked-baskets"), least_hits)
-    candidates = _filed(itemsets.where(F.size("tokens") <= max_rule_tokens), frequent)
+    searched = written_out(searched.select("items"), "blocked-baskets")
+    itemsets = _candidates(searched, least_hits, max_rule_tokens, basket_tokens)
+    singles = stand_ins.where(is_rule).select(F.array("token").alias("tokens"))
+    candidates = _filed(functools.reduce(DataFrame.union, itemsets, singles), frequent)
 
     confident = (
         _matches(baskets, candidates)
         .groupBy("key", "tokens")
-        .agg(*tally)
+        .agg(*_tally())
+        .where(is_rule)
         .select("key", "tokens", (F.col("hits") / total).alias("support"), confidence)
-        .where(F.col("confidence") >= min_confidence)
     )
     confident = written_out(confident, "confident-url-rules")
     implied = _matches(confident.select(F.col("tokens").alias("basket")), confident)
     implied = implied.where(F.col("basket") != F.col("tokens")).select("basket").toDF("tokens")
-    shortest = confident.join(implied, "tokens", "left_anti").select(confident.columns)
-    return written_out(shortest, "url-rules")
+    shortest = confident.join(implied, "tokens", "left_anti")
+    return _filed(_for_all_twins(shortest, frequent, max_rule_tokens), frequent)
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -144,19 +148,75 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(*map(marked, _PARTS)))
 
 
-def _frequent_itemsets(baskets: DataFrame, least: int) -> DataFrame:
-    """The sorted `tokens` that at least `least` of the baskets' `items` hold."""
-    # Half a basket less keeps rounding from raising the threshold.
-    share = (least - 0.5) / max(baskets.count(), least)
-    itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    return itemsets.select(F.sort_array("items").alias("tokens")).where(F.col("freq") >= least)
+def _tally() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("hits"), F.count("*").alias("matches")
+
+
+def _frequent_tokens(items: DataFrame, least_hits: int) -> DataFrame:
+    """Each frequent `token` with its tally and its `stand_in`, the first of its twins.
+
+    Twins occur in just the same rows, as the words of a long URL that recurs do, and so make the
+    same rules. They are known by a 128-bit hash of their rows.
+    """
+    rows = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)])
+    return (
+        items.groupBy("token")
+        .agg(*_tally(), rows.alias("rows"))
+        .where(F.col("hits") >= least_hits)
+        .withColumn("stand_in", F.min("token").over(Window.partitionBy("rows")))
+        .drop("rows")
+    )
+
+
+def _candidates(
+    baskets: DataFrame, least: int, max_tokens: int, basket_tokens: int
+) -> Iterator[DataFrame]:
+    """Tables of sorted `tokens`, with every set that `least` of the baskets' `items` hold.
+
+    Such a set is in more than `slack` long baskets, or else in `least - slack` short ones.
+    """
+    is_long = F.size("items") > basket_tokens
+    short, long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    slack = min(long, least // 2)
+    if short >= least - slack:
+        # Half a basket less keeps rounding from raising the threshold.
+        model = FPGrowth(minSupport=(least - slack - 0.5) / short).fit(baskets.where(~is_long))
+        itemsets = model.freqItemsets.where(F.size("items") <= max_tokens)
+        yield itemsets.select(F.sort_array("items").alias("tokens"))
+    if long > slack:
+        yield from _level_by_level(baskets.where(is_long), slack + 1, max_tokens)
+
+
+def _level_by_level(baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """For each size, the `tokens` that `least` baskets hold. Only those grow by a later item."""
+    growing = baskets.groupBy("items").agg(F.count("*").alias("copies"))
+    growing = growing.withColumns({"tokens": F.array().cast("array<string>"), "last": F.lit("")})
+    later = F.filter("items", lambda item: item > F.col("last"))
+    for _ in range(max_tokens):
+        growing = growing.withColumn("last", F.explode(later))
+        growing = growing.withColumn("tokens", F.array_append("tokens", F.col("last")))
+        counted = growing.groupBy("tokens").agg(F.sum("copies").alias("copies"))
+        frequent = written_out(counted.where(F.col("copies") >= least).drop("copies"), "itemsets")
+        yield frequent
+        growing = lookup_join(growing, frequent, ["tokens"], ["items"])
+
+
+def _for_all_twins(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+    """Each rule once for every choice among the twins of its tokens."""
+    chosen = [f"token_{place}" for place in range(max_tokens)]
+    for place, name in enumerate(chosen):
+        twins = frequent.select("stand_in", F.col("token").alias(name))
+        rules = rules.withColumn("stand_in", F.get("tokens", place)).join(twins, "stand_in", "left")
+    tokens = F.sort_array(F.array_compact(F.array(*chosen)))
+    return rules.select(tokens.alias("tokens"), "support", "confidence")
 
 
 def _filed(itemsets: DataFrame, token_counts: DataFrame) -> DataFrame:
-    """The inverted index: each itemset with its rarest token as its `key`."""
+    """The inverted index: each distinct row of `itemsets` with its rarest token as its `key`."""
     members = itemsets.withColumn("token", F.explode("tokens")).join(token_counts, "token")
     rarest = F.min(F.struct("matches", "token"))["token"]
-    return written_out(members.groupBy("tokens").agg(rarest.alias("key")), "url-candidates")
+    filed = members.groupBy(itemsets.columns).agg(rarest.alias("key"))
+    return written_out(filed.select("key", *itemsets.columns), "url-index")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

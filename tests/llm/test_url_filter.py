@@ -34,6 +34,20 @@ def mined(spark, rows, **limits):
     return url_filter.mine_rules(with_clashes(labels).withColumn("verdict", labels.label), **limits)
 
 
+def counted(rows: list[tuple], least_hits: int, min_confidence: float) -> list[tuple]:
+    """The tokens, support and confidence of each rule, from counting all combinations."""
+    matches, hits = Counter(), Counter()
+    for url, verdict in rows:
+        parts = zip(["host", "path", "query"], re.match(r".*//(.*?)/(.*)\?(.*)", url).groups())
+        tokens = sorted({f"{name}:{w}" for name, part in parts for w in re.findall(r"\w+", part)})
+        for size in (1, 2, 3):
+            matches.update(itertools.combinations(tokens, size))
+            hits.update(itertools.combinations(tokens, size) if verdict == BLOCK else [])
+    sound = [r for r, n in hits.items() if n >= least_hits and n / matches[r] >= min_confidence]
+    shortest = [rule for rule in sound if not any(set(other) < set(rule) for other in sound)]
+    return sorted((list(r), hits[r] / len(rows), hits[r] / matches[r]) for r in shortest)
+
+
 def test_the_longest_listed_rule_wins(spark):
     pages = with_clashes(table(spark, "pages", list(enumerate(ODD_URLS))))
     listed = url_filter.apply_list(pages, URL_LIST)
@@ -45,20 +59,25 @@ def test_the_longest_listed_rule_wins(spark):
 @pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
 def test_rules_equal_those_of_counting_all_combinations(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
-    rows, matches, hits = labelled(1, 1500), Counter(), Counter()
-    for url, verdict in rows:
-        parts = zip(["host", "path", "query"], re.match(r".*//(.*?)/(.*)\?(.*)", url).groups())
-        tokens = sorted({f"{name}:{w}" for name, part in parts for w in re.findall(r"\w+", part)})
-        for size in (1, 2, 3):
-            matches.update(itertools.combinations(tokens, size))
-            hits.update(itertools.combinations(tokens, size) if verdict == BLOCK else [])
-    sound = [rule for rule, n in hits.items() if n >= 15 and n / matches[rule] >= 0.9]
-    shortest = [rule for rule in sound if not any(set(other) < set(rule) for other in sound)]
-
+    rows = labelled(1, 1500)
     rules = mined(spark, [*rows, ("x://unlabelled/", None)], min_support=0.01, min_confidence=0.9)
-    expected = [(list(rule), hits[rule] / 1500, hits[rule] / matches[rule]) for rule in shortest]
+    expected = counted(rows, 15, 0.9)
+    assert_same_rows(tuples(rules, "tokens", "support", "confidence"), expected)
+    assert [rule[0] for rule in expected] == [["host:casino"], ["host:free", "path:pills"]]
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 9, 13])
+def test_no_rule_is_lost_among_the_many_tokens_of_long_urls(spark, basket_tokens):
+    rng, rows = random.Random(3), []
+    for _ in range(600):
+        words = rng.sample("abcdefghijklmnop", rng.randint(2, 13))
+        bad = {"a", "h", "p"} <= set(words) or {"n", "o"} <= set(words)
+        url = f"x://host/{'/'.join(words)}?{'twin' * ('p' in words)}"
+        rows.append((url, BLOCK if bad else ALLOW))
+    rules = mined(spark, rows, min_count=60, basket_tokens=basket_tokens)
+    expected = counted(rows, 60, 0.95)
     assert_same_rows(tuples(rules, "tokens", "support", "confidence"), expected)
-    assert sorted(shortest) == [("host:casino",), ("host:free", "path:pills")]
+    assert ["path:a", "path:h", "query:twin"] in [rule[0] for rule in expected]
 
 
 def test_unseen_urls_are_judged_by_the_list_first(spark):
@@ -77,8 +96,9 @@ def test_unseen_urls_are_judged_by_the_list_first(spark):
 
 
 def test_a_long_url_that_recurs_does_not_blow_up_the_search(spark):
-    rules = mined(spark, [(ODD_URLS[-1], BLOCK)] * 10 + [("https://a.example/", ALLOW)] * 10)
-    assert rules.count() == 12
+    long = ODD_URLS[-1]
+    assert mined(spark, [(long, BLOCK), ("https://a.example/", ALLOW)] * 10).count() == 5_000
+    assert mined(spark, [(long, BLOCK), (long, ALLOW)] * 10).isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], [("https://a.example/", ALLOW)] * 9, [(None, BLOCK)] * 9])
