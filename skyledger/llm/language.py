@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.lattice import LONGEST_WORD, PROBABILITY_FLOOR, Lattice, PieceTrie
+from skyledger.llm.lattice import LONGEST_WORD, PROBABILITY_FLOOR, Lattice, PieceTrie, score_words
 from skyledger.llm.rows import unused_name, with_fields, with_struct
 from skyledger.llm.tasks import per_text, release_memory, share, slices, utf8
 from skyledger.session import written_out
@@ -30,9 +30,6 @@ MAX_LANGUAGES = 256
 # Every piece counts as seen this often in every language.
 PRIOR_COUNT = 0.01
 
-# A lattice holds this many words, which keeps its arrays in the processor's cache.
-WORDS_PER_LATTICE = 16_384
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -49,7 +46,8 @@ def fit_languages(
     """Learn piece probabilities from `text` and `lang`. Rows without a `lang` are left out.
 
     A language with more than `texts_per_language` distinct texts is learned from about that many,
-    drawn by a hash of the text. Copies count once. No rows give a model without languages.
+    drawn by a hash of the text. Copies count once, and a run of over 60 bytes without white space
+    is learned from as several words. No rows give a model without languages.
     """
     spark = labelled.sparkSession
     texts = labelled.select(F.col("lang").cast("string"), utf8().alias("text")).dropna()
@@ -75,7 +73,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the posterior among the languages and a model that finds all pieces equally
     likely, so it is near 0 for a script that none of them uses. Ties go to the first language by
     name. A text that is null or has no letter is `und` with score 0, as is any text under a model
-    without languages. A run of over 60 bytes without white space is read as several words.
+    without languages. The sum is exact for words of any length.
 
     Every row keeps its other columns, except those named like the results. Nothing is shuffled.
     """
@@ -116,7 +114,11 @@ def keep_languages(
 
 
 def _words(text: bytes) -> list[bytes]:
-    words = text.decode(errors="replace").lower().encode().split()
+    return text.decode(errors="replace").lower().encode().split()
+
+
+def _short_words(text: bytes) -> list[bytes]:
+    words = _words(text)
     if max(map(len, words), default=0) <= LONGEST_WORD:
         return words
     return [w[at : at + LONGEST_WORD] for w in words for at in range(0, len(w), LONGEST_WORD)]
@@ -128,7 +130,7 @@ def _sampled_words(texts: DataFrame, languages: list[str], shares: list[float])
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, rows in _by_language(batches):
             for part in slices(rows["text"]):
-                if words := Counter(itertools.chain.from_iterable(map(_words, part))):
+                if words := Counter(itertools.chain.from_iterable(map(_short_words, part))):
                     columns = [[language] * len(words), list(words), list(words.values())]
                     yield pa.record_batch(columns, ["language", "word", "count"])
         release_memory()
@@ -198,13 +200,8 @@ def _log_likelihoods(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     owners = pc.list_parent_indices(words).to_numpy()
     coded = words.flatten().dictionary_encode()
     pieces = len(model.trie.pieces)
-    candidates = [*model.probabilities, np.full(pieces, 1 / pieces)]
-
-    by_word = np.empty((len(candidates), len(coded.dictionary)))
-    for start in range(0, len(coded.dictionary), WORDS_PER_LATTICE):
-        span = slice(start, start + WORDS_PER_LATTICE)
-        lattice = Lattice(coded.dictionary[span].to_pylist(), model.trie)
-        by_word[:, span] = [lattice.log_likelihoods(candidate) for candidate in candidates]
+    candidates = np.vstack([model.probabilities, np.full(pieces, 1 / pieces)])
+    by_word = score_words(coded.dictionary, model.trie, candidates)
     codes = coded.indices.to_numpy()
     sums = [np.bincount(owners, scores.take(codes), len(texts)) for scores in by_word]
     return np.column_stack(sums).astype(float)

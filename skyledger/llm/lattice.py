@@ -1,9 +1,13 @@
 """Sums over all the ways to spell words with the pieces of a vocabulary, many words at a time."""
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Piece probabilities never fall below the floor. Multiplied by the scale once per byte, the
 # probability of a word of up to this length, with its leading space, fits in a double.
@@ -11,6 +15,13 @@ LONGEST_WORD = 60
 PROBABILITY_FLOOR = 1e-10
 _SCALE = 1e5
 
+# Without the scale, a sum stays in range for this many bytes after it was normalised.
+_WINDOW = 16
+
+# So many words or bytes are handled at once, which keeps the arrays in the processor's cache.
+WORDS_PER_LATTICE = 16_384
+BYTES_AT_ONCE = 4_096 * _WINDOW
+
 _END = ord("\n")
 
 
@@ -25,11 +36,26 @@ class PieceTrie:
         self._edges = pd.Index([nodes[path[:-1]] * 256 + path[-1] for path in nodes if path])
         self.piece_at = np.full(len(nodes), -1, np.int32)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = range(len(self.pieces))
-        self.scales = _SCALE ** np.array([len(piece) for piece in self.pieces])
-
-    def children(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
-        """Where each byte leads from each node, or 0 if nowhere. The root is node 0."""
-        return self._edges.get_indexer(nodes * 256 + next_bytes) + 1
+        self.lengths = np.array([len(piece) for piece in self.pieces])
+        self.scales = _SCALE**self.lengths
+
+    def arcs(
+        self, data: np.ndarray, origins: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Length by length, the `origins` at which a piece starts, that length and the pieces.
+
+        `data` must end in a line break, which is part of no piece.
+        """
+        nodes, length = np.zeros(len(origins), np.int64), 0
+        while len(origins):
+            nodes = self._edges.get_indexer(nodes * 256 + data[origins + length]) + 1
+            length += 1
+            going_on = np.flatnonzero(nodes)
+            origins, nodes = origins[going_on], nodes[going_on]
+            pieces = self.piece_at[nodes]
+            whole = np.flatnonzero(pieces >= 0)
+            if len(whole):
+                yield origins[whole], length, pieces[whole]
 
 
 def _can_occur(piece: bytes) -> bool:
@@ -38,30 +64,21 @@ def _can_occur(piece: bytes) -> bool:
 
 
 class Lattice:
-    """Every occurrence of a piece in `words`, each of which is read with a space before it.
+    """Every occurrence of a piece in `words`, each of which is read with `lead` before it.
 
-    The words hold no white space and at most `LONGEST_WORD` bytes. They are laid end to end, and
+    The words hold no line break and at most `LONGEST_WORD` bytes. They are laid end to end, and
     each step of the algorithms handles one position within all of them.
     """
 
-    def __init__(self, words: list[bytes], trie: PieceTrie):
-        data = np.frombuffer(b" " + b"\n ".join(words) + b"\n", np.uint8)
+    def __init__(self, words: list[bytes], trie: PieceTrie, lead: bytes = b" "):
+        data = np.frombuffer(lead + (b"\n" + lead).join(words) + b"\n", np.uint8)
         self._size, self._scales = len(data), trie.scales
         self._ends = np.flatnonzero(data == _END)[: len(words)]
         self._starts = np.append(0, self._ends + 1)[:-1]
         self._arcs = []
         position = self._starts
         while len(position):
-            origins, nodes, length = position, np.zeros(len(position), np.int64), 0
-            while len(origins):
-                nodes = trie.children(nodes, data[origins + length])
-                length += 1
-                going_on = np.flatnonzero(nodes)
-                origins, nodes = origins[going_on], nodes[going_on]
-                pieces = trie.piece_at[nodes]
-                whole = np.flatnonzero(pieces >= 0)
-                if len(whole):
-                    self._arcs.append((origins[whole], length, pieces[whole]))
+            self._arcs.extend(trie.arcs(data, position))
             position = position[data[position + 1] != _END] + 1
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
@@ -90,3 +107,69 @@ class Lattice:
         for origins, length, pieces in self._arcs:
             np.add.at(forward[length:], origins, forward.take(origins) * weights.take(pieces))
         return forward
+
+
+def score_words(
+    words: pa.Array, trie: PieceTrie, models: np.ndarray, lead: bytes = b" "
+) -> np.ndarray:
+    """`Lattice.log_likelihoods` for words of any length, with a row for each row of `models`."""
+    scores = np.empty((len(models), len(words)))
+    is_long = pc.binary_length(words).to_numpy() > LONGEST_WORD
+    short = np.flatnonzero(~is_long)
+    for start in range(0, len(short), WORDS_PER_LATTICE):
+        own = short[start : start + WORDS_PER_LATTICE]
+        lattice = Lattice(words.take(own).to_pylist(), trie, lead)
+        scores[:, own] = [lattice.log_likelihoods(model) for model in models]
+
+    long = words.filter(is_long).to_pylist()
+    if long and lead:
+        scores[:, is_long] = _score_by_stretches(long, trie, models)
+    elif long:
+        scores[:, is_long] = np.column_stack([_score_in_windows(w, trie, models) for w in long])
+    return scores
+
+
+def _score_by_stretches(words: list[bytes], trie: PieceTrie, models: np.ndarray) -> list:
+    """Cut long words wherever no piece reaches across, since their sums are products there.
+
+    Scripts that are written without spaces fall into few distinct stretches, each scored once.
+    """
+    text = b" " + b" ".join(words) + b"\n"
+    data, size = np.frombuffer(text, np.uint8), len(text) - 1
+    reach = np.zeros(size, np.int32)
+    for block in _blocks(size):
+        for origins, length, _ in trie.arcs(data, block):
+            reach[origins] = origins + length
+    np.maximum.accumulate(reach, out=reach)
+    cuts = np.append(np.int32(0), reach[reach == np.arange(1, size + 1, dtype=np.int32)])
+
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text)]
+    stretches = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+    scores = score_words(stretches.dictionary, trie, models, lead=b"")
+    codes, firsts = stretches.indices.to_numpy(), np.flatnonzero(data[cuts[:-1]] == ord(" "))
+    return [np.add.reduceat(own[codes], firsts) for own in scores]
+
+
+def _score_in_windows(stretch: bytes, trie: PieceTrie, models: np.ndarray) -> np.ndarray:
+    """The forward sums of a long stretch without a cut, normalised after every `_WINDOW` bytes."""
+    data, width = np.frombuffer(stretch + b"\n", np.uint8), _WINDOW + trie.lengths.max()
+    forwards, scores = [[1.0] + [0.0] * width for _ in models], np.zeros(len(models))
+    for block in _blocks(len(stretch)):
+        origins, pieces = np.hstack([(own, found) for own, _, found in trie.arcs(data, block)])
+        order = np.argsort(origins, kind="stable")
+        starts, pieces = origins[order] % _WINDOW, pieces[order]
+        starts, ends = starts.tolist(), (starts + trie.lengths[pieces]).tolist()
+        sizes = [np.bincount((own - block[0]) // _WINDOW).tolist() for own in (origins, block)]
+        for number, forward in enumerate(forwards):
+            arcs, norms = zip(starts, ends, models[number, pieces].tolist()), []
+            for count, step in zip(*sizes):
+                for start, end, weight in itertools.islice(arcs, count):
+                    forward[end] += forward[start] * weight
+                norms.append(norm := max(forward[step:]))
+                forward[:] = [value / norm for value in forward[step:]] + [0.0] * step
+            scores[number] += np.log(norms).sum()
+    return scores
+
+
+def _blocks(size: int) -> Iterator[np.ndarray]:
+    return (np.arange(at, min(at + BYTES_AT_ONCE, size)) for at in range(0, size, BYTES_AT_ONCE))
