@@ -42,6 +42,12 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HOST_AND_TARGET = re.compile(r"(?:[^:/?#]+://([^/?#]*))?/?([^#]*)")
 _RENAMING_THREADS = 16
 
+# Under these settings a scan gives every file a task of its own, however large it is.
+_WHOLE_FILES = {
+    "spark.sql.files.maxPartitionBytes": 2**40,
+    "spark.sql.files.openCostInBytes": 2**40,
+}
+
 
 def write_archives(
     pages: DataFrame,
@@ -87,15 +93,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     `payload` is the block without its HTTP head; its size and bare base32 SHA-1 are measured, not
     copied from a header. Names in `headers` and `fields` are in lower case. A damaged stretch gives
-    one row with an `error`, and reading goes on at the next record.
+    one row with an `error`, and reading goes on at the next record, even if a false length had
+    reached over it. Damage to the compression itself fails the job.
 
-    A task streams a compressed file record by record, but holds an uncompressed one whole.
+    A task streams its files record by record, so their size is not limited by its memory.
     """
 
-    def pieces(pattern: str, **options) -> DataFrame:
-        rows = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
-        separator = F.lit(options.get("lineSep", ""))
-        return rows.select("_metadata.file_path", F.concat("value", separator).cast("binary"))
+    def pieces(session: SparkSession, pattern: str) -> DataFrame:
+        separator = _BLANK_LINE.decode()
+        reader = session.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        piece = F.concat("value", F.lit(separator)).cast("binary")
+        return reader.text(path, lineSep=separator).select("_metadata.file_path", piece)
 
     schema = StructType.fromDDL(RECORD)
     arrow_schema = to_arrow_schema(schema)
@@ -114,8 +122,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     # Neither kind of file is split, so a task gets all of a file's pieces in their order.
-    compressed = pieces("*.warc.gz", lineSep=_BLANK_LINE.decode()).mapInArrow(parse, schema)
-    return compressed.union(pieces("*.warc", wholetext=True).mapInArrow(parse, schema))
+    compressed = pieces(spark, "*.warc.gz").mapInArrow(parse, schema)
+    return compressed.union(pieces(_without_splits(spark), "*.warc").mapInArrow(parse, schema))
+
+
+def _without_splits(spark: SparkSession) -> SparkSession:
+    """A session like `spark`, whose scans keep files whole in whichever plan they are used."""
+    session = spark.newSession()
+    chosen = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (dict(chosen) | _WHOLE_FILES).items():
+        session.conf.set(key, value)
+    return session
 
 
 def _transaction(page_id, url: str | None, payload: bytes, original: dict | None, date: str):
@@ -199,6 +216,10 @@ class _Concatenation(io.RawIOBase):
         buffer[:size], self._rest = rest[:size], rest[size:]
         return size
 
+    def put_back(self, data: bytes) -> None:
+        """Make `data` the next bytes to be read."""
+        self._rest = memoryview(data + self._rest)
+
 
 def _records(stream: io.BufferedReader) -> Iterator[dict]:
     skipping = False
@@ -227,11 +248,11 @@ def _record_after_version(stream: io.BufferedReader) -> dict:
     length = headers.get("content-length", "")
     if not length.isdecimal() or len(length) > 9:
         return record | {"error": "no usable length"}
-    block = stream.read(int(length))
-    if len(block) < int(length):
-        return record | {"error": "cut off"}
-    if stream.readline().strip():
-        return record | {"error": "wrong length"}
+    block, ending = stream.read(int(length)), stream.readline()
+    if len(block) < int(length) or ending.strip():
+        # Sound records may lie in what was read, which is followed by what the stream has buffered.
+        stream.raw.put_back(block + ending + stream.read1())
+        return record | {"error": "cut off" if len(block) < int(length) else "wrong length"}
     if not record["record_id"]:
         return record | {"error": "no identifier"}
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import captures, warc
 from tests.builders import tuples, values
 from tests.llm.corpus import table, with_clashes
+from tests.settings import settings
 
 WHEN = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\n\r\n\r"
@@ -123,6 +124,25 @@ def test_a_crowded_capture_goes_on_in_further_rows(spark, tmp_path, monkeypatch)
     assert [row[1] for row in rows].count("a") == 1
 
 
+def test_an_uncompressed_file_is_not_split_however_large_it_is(spark, tmp_path):
+    block = LOOKS_LIKE_A_RECORD.encode() * 20
+    parts = [record("response", f"{n:03}", block=block) for n in range(200)]
+    (tmp_path / "large.warc").write_bytes(b"".join(parts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        found = tuples(warc.read_records(spark, str(tmp_path)), "record_id", "payload")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4096"
+    assert found == [(f"{n:03}", block) for n in range(200)]
+
+
+@pytest.mark.parametrize(("length", "error"), [(90_000, "wrong length"), (10**7, "cut off")])
+def test_records_that_a_false_length_reaches_over_are_read(spark, tmp_path, length, error):
+    sound = [record("response", f"{n:03}", block=b"x" * 1_000) for n in range(200)]
+    parts = [record("response", "greedy", block=b"x", length=length), *sound]
+    (tmp_path / "damaged.warc").write_bytes(b"".join(parts))
+    found = tuples(warc.read_records(spark, str(tmp_path)), "record_id", "error")
+    assert found == [*[(f"{n:03}", None) for n in range(200)], ("greedy", error)]
+
+
 def test_reading_goes_on_after_damage(spark, tmp_path):
     parts = [
         b"stray\r\nlines\r\n",
