@@ -18,6 +18,7 @@ BUSY_CITY_PARTS = 64
 # Spark remembers the last hundred batches, which take longer than this many seconds.
 _CHECK_EVERY = 5
 _SAVED_BUSY_CITIES = "busy_cities.json"
+_SAVED_LOSS = "rows_left_out.txt"
 
 
 class RowsOutOfOrder(RuntimeError):
@@ -27,11 +28,15 @@ class RowsOutOfOrder(RuntimeError):
 class Stream:
     """A started `StreamingQuery` that loses no row in silence.
 
-    Waiting for it stops it and raises `RowsOutOfOrder` once a watermark has dropped a row.
+    Waiting for it stops it and raises `RowsOutOfOrder` once a watermark has dropped a row. The
+    error is saved in `checkpoint` and raised again at every start, so a restart cannot hide it.
     """
 
-    def __init__(self, query: StreamingQuery):
-        self._query = query
+    def __init__(self, writer: DataStreamWriter, checkpoint: Folder):
+        if checkpoint.has(_SAVED_LOSS):
+            raise RowsOutOfOrder(checkpoint.read(_SAVED_LOSS))
+        self._query: StreamingQuery = writer.start()
+        self._checkpoint = checkpoint
 
     def __getattr__(self, name: str):
         return getattr(self._query, name)
@@ -39,24 +44,32 @@ class Stream:
     def awaitTermination(self, timeout: int | None = None) -> bool:
         """Wait for the stream to end, or for `timeout` seconds. Returns whether it has ended."""
         while True:
-            ended = self._query.awaitTermination(timeout or _CHECK_EVERY)
-            self._check()
+            try:
+                ended = self._query.awaitTermination(timeout or _CHECK_EVERY)
+            finally:
+                self._check()
             if ended or timeout:
                 return ended
 
     def processAllAvailable(self) -> None:
         """Wait until all that the source holds has been worked off."""
-        self._query.processAllAvailable()
-        self._check()
+        try:
+            self._query.processAllAvailable()
+        finally:
+            self._check()
 
     def _check(self) -> None:
         for batch in self._query.recentProgress:
             if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                self._query.stop()
-                raise RowsOutOfOrder(
+                loss = (
                     f"Batch {batch.batchId} left out rows that were read too far out of order. "
-                    "To count them, replay the source into a new sink and checkpoint."
+                    "To count them, replay the source into a new sink and checkpoint. "
+                    f"To go on without them, remove {self._checkpoint.path}/{_SAVED_LOSS}."
                 )
+                if not self._checkpoint.has(_SAVED_LOSS):
+                    self._checkpoint.create(_SAVED_LOSS, loss)
+                self._query.stop()
+                raise RowsOutOfOrder(loss)
 
 
 @dataclass(frozen=True)
@@ -109,13 +122,15 @@ class Run:
 
     def append(self, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> Stream:
         """Append a stream to a Parquet table, each row exactly once."""
-        return Stream(self._writer(rows).partitionBy(*split_by).start(path, format="parquet"))
+        writer = self._writer(rows).partitionBy(*split_by).format("parquet").option("path", path)
+        return Stream(writer, Folder(rows.sparkSession, self.checkpoint))
 
     def each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> Stream:
         """Hand each micro-batch of a stream, with its number, to `write`."""
-        return Stream(self._writer(rows).outputMode(mode).foreachBatch(write).start())
+        writer = self._writer(rows).outputMode(mode).foreachBatch(write)
+        return Stream(writer, Folder(rows.sparkSession, self.checkpoint))
 
     def _parts(self) -> Column:
         return F.when(F.col("city").isin(*self.busy_cities), BUSY_CITY_PARTS).otherwise(1)

@@ -312,6 +312,8 @@ def test_a_stream_fails_if_its_watermark_drops_a_row(rig, name):
     take("2024-01-02 12:01")
     with pytest.raises(RowsOutOfOrder, match="Batch 2"):
         take("2024-01-01 12:00")
+    with pytest.raises(RowsOutOfOrder, match="Batch 2"):
+        start(rig)
 
 
 @pytest.mark.parametrize("name", ["stream_deduplicate", "stream_match_polls"])
@@ -402,6 +404,14 @@ def test_kafka_records_become_raw_messages(spark):
     assert tuples(converted) == [(3, 41, at("2024-01-01"), b"{}")]
 
 
+def test_messages_are_sent_to_the_topic_with_the_callers_options():
+    messages, options = mock.Mock(), {"kafka.compression.type": "zstd"}
+    producer.KafkaTopic("broker.invalid:9092", options=options).send(messages, batch_id=0)
+    address = {"kafka.bootstrap.servers": "broker.invalid:9092", "topic": "weather-data"}
+    expected = mock.call.write.format("kafka").options(**address, **options).save()
+    assert messages.mock_calls == expected.call_list()
+
+
 def test_the_topic_is_read_from_its_latest_offsets_in_bounded_batches(spark):
     records = spark.createDataFrame([], "partition int, offset long, timestamp long, value binary")
     with mock.patch.object(SparkSession, "readStream") as reader:
