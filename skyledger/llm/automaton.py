@@ -18,6 +18,11 @@ def cover(ranges: list[list[int]], start: int, end: int) -> None:
     ranges.append([start, end])
 
 
+def window_width(words: list[bytes], min_length: int, min_coverage: float) -> int:
+    """How many consecutive `words` of an item make a match."""
+    return min(min_length, math.ceil(min_coverage * len(words)))
+
+
 class ItemAutomaton:
     """Recognises every run of words that occurs in some item, in one step per word read.
 
@@ -36,7 +41,7 @@ class ItemAutomaton:
             if words:
                 self._item_ids.append(item_id)
                 sequences.append([self._numbers.setdefault(w, len(self._numbers)) for w in words])
-                widths.append(min(min_length, math.ceil(min_coverage * len(words))))
+                widths.append(window_width(words, min_length, min_coverage))
         self._narrowest = min(widths, default=_NEVER)
 
         states = _States()

@@ -5,8 +5,9 @@ The items' automaton is broadcast and every text is streamed through it once, tr
 match at each word. A match counts once it has `min_length` words or covers `min_coverage` of an
 item. The texts are not shuffled.
 
-A benchmark of more than `bytes_per_automaton` is cut into parts of that size. Each further part
-costs one more pass over the texts, and the result is the same.
+A benchmark of more than `bytes_per_automaton` is cut into parts of that size, with the same result.
+However many there are, the texts are read just once more: a Bloom filter picks those that may hold
+a passage of the further parts, and only they are streamed through the further automata.
 """
 
 import functools
@@ -19,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.automaton import ItemAutomaton, cover
+from skyledger.llm.automaton import ItemAutomaton, cover, window_width
 from skyledger.llm.rows import unused_name, with_fields, with_struct
+from skyledger.llm.screen import WindowScreen
 from skyledger.llm.sharding import assign_shards
 from skyledger.llm.tasks import per_text, share, utf8
 from skyledger.llm.words import only_words
@@ -29,6 +31,9 @@ from skyledger.session import written_out
 
 BYTES_PER_AUTOMATON = 4 * 2**20
 
+# The Bloom filter is as large as the benchmark, up to this. It steers the work, never the result.
+MAX_SCREEN_BYTES = 128 * 2**20
+
 _FOUND = "ranges: array<array<int>>, item_ids: array<string>"
 _MATCHES = """
     n_words long, n_hit long, item_ids array<string>,
@@ -53,7 +58,7 @@ def find_contamination(
     `item_id` are listed once; one without an id hits words but is not listed. Every row keeps its
     other columns, except those named like the results. Either table may be empty.
     """
-    last, *others = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
+    last, others, screen = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
 
     def describe(texts: list[bytes], found_before: list[list[dict] | None]) -> Iterator[tuple]:
         for text, before in zip(texts, found_before):
@@ -61,7 +66,7 @@ def find_contamination(
 
     name = unused_name()
     matches = per_text(describe, _MATCHES, utf8(), F.col(name))
-    return with_fields(_with_earlier_passes(documents, name, others), matches).drop(name)
+    return with_fields(_with_earlier_passes(documents, name, others, screen), matches).drop(name)
 
 
 def decontaminate(
@@ -77,7 +82,7 @@ def decontaminate(
     A row goes altogether if more than `max_hit_share` of its words are hit, or if the words around
     a cut join up to a new match. Clean rows, null and empty ones among them, are unchanged.
     """
-    last, *others = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
+    last, others, screen = _automata(benchmark, min_length, min_coverage, bytes_per_automaton)
 
     def cut(texts: list[bytes], found_before: list[list[dict] | None]) -> Iterator[tuple]:
         for text, before in zip(texts, found_before):
@@ -92,7 +97,7 @@ def decontaminate(
     name = unused_name()
     rest = F.col(name)["rest"].cast("string")
     outcome = per_text(cut, "rest binary, stays boolean", utf8(), F.col(name))
-    rows = with_struct(_with_earlier_passes(documents, name, others), name, outcome)
+    rows = with_struct(_with_earlier_passes(documents, name, others, screen), name, outcome)
     rows = rows.where(F.col(name)["stays"])
     if others:
         # A cut can also join up words that one of the other automata matches.
@@ -104,23 +109,31 @@ def decontaminate(
 
 def _automata(
     benchmark: DataFrame, min_length: int, min_coverage: float, limit: int
-) -> list[Broadcast]:
-    """One broadcast automaton for every `limit` bytes of items, give or take one item."""
+) -> tuple[Broadcast, list[Broadcast], Broadcast | None]:
+    """An automaton for every `limit` bytes of items, give or take one item.
+
+    Returns the one for the last pass, any others, and the screen for those.
+    """
     if min_length < 1 or not 0 < min_coverage <= 1:
         raise ValueError("`min_length` must be positive and `min_coverage` in (0, 1].")
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text"))
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 1
-    count = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / limit)
-    parts = [items]
-    if count > 1:
-        sharded = assign_shards(items, count, size, ["item_id"])
-        parts = [sharded.where(F.col("shard") == n).select(items.columns) for n in range(count)]
+    spark, total = benchmark.sparkSession, items.agg(F.sum(size)).first()[0] or 0
 
-    def automaton(part: DataFrame) -> ItemAutomaton:
-        words = ((item_id, only_words(text).split()) for item_id, text in part.collect())
-        return ItemAutomaton(words, min_length, min_coverage)
+    def automaton(part: DataFrame, screen: WindowScreen | None = None) -> Broadcast:
+        own = [(row.item_id, only_words(row.text).split()) for row in part.collect()]
+        if screen is not None:
+            texts = [words for _, words in own]
+            screen.add(texts, [window_width(words, min_length, min_coverage) for words in texts])
+        return share(spark, ItemAutomaton(own, min_length, min_coverage))
 
-    return [share(benchmark.sparkSession, automaton(part)) for part in parts]
+    if total <= limit:
+        return automaton(items), [], None
+    count, screen = math.ceil(total / limit), WindowScreen(min(total, MAX_SCREEN_BYTES))
+    sharded = assign_shards(items, count, size, ["item_id"])
+    last, *parts = (sharded.where(F.col("shard") == number) for number in range(count))
+    others = [automaton(part, screen) for part in parts]
+    return automaton(last), others, share(spark, screen)
 
 
 def _matches(text: bytes, automaton: ItemAutomaton, before: list[dict] | None = None) -> tuple:
@@ -139,13 +152,26 @@ def _matches(text: bytes, automaton: ItemAutomaton, before: list[dict] | None =
     return len(words), sum(b - a for a, b in ranges), sorted(items - {None}), spans
 
 
-def _with_earlier_passes(documents: DataFrame, name: str, automata: list[Broadcast]) -> DataFrame:
+def _with_earlier_passes(
+    documents: DataFrame, name: str, automata: list[Broadcast], screen: Broadcast | None
+) -> DataFrame:
     """Add the list `name`, of what each of `automata` finds in the text. Null if none finds any."""
     if not automata:
         return documents.withColumn(name, F.lit(None).cast(f"array<struct<{_FOUND}>>"))
     digest = unused_name()
-    found = broadcast_if_small(_found_by_digest(documents, automata).toDF(digest, name))
-    return documents.join(found, F.sha2(utf8(), 256) == F.col(digest), "left").drop(digest)
+    found = _found_by_digest(_suspects(documents, screen), automata).toDF(digest, name)
+    same_text = F.sha2(utf8(), 256) == F.col(digest)
+    return documents.join(broadcast_if_small(found), same_text, "left").drop(digest)
+
+
+def _suspects(documents: DataFrame, screen: Broadcast) -> DataFrame:
+    """A stored table of each `text` that `screen` does not rule out."""
+
+    def suspect(texts: list[bytes]) -> Iterator[tuple[bool]]:
+        return zip(screen.value.suspects([only_words(text).split() for text in texts]))
+
+    screened = with_fields(documents.select("text"), per_text(suspect, "suspect boolean"))
+    return written_out(screened.where("suspect").select("text"), "suspects")
 
 
 def _found_by_digest(documents: DataFrame, automata: list[Broadcast]) -> DataFrame:

@@ -6,7 +6,8 @@ text. A word is known by its 64-bit hash; two of a billion words share one with
 The root of the tree is the add-one distribution over the whole vocabulary. That grows with the
 corpus, so it stays a table. Contexts grow by one word per pass over the corpus, and only from
 those that reach a share of all tokens. That share bounds the rest of the tree, which is therefore
-broadcast. It includes the common words, so the join for the rare ones meets no hot key.
+broadcast. It includes the common words, so only the rare ones are joined. One that is rare in
+training but hot in the scored texts is split by adaptive execution.
 """
 
 import math

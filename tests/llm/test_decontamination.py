@@ -1,13 +1,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.llm.automaton import ItemAutomaton
+from skyledger.llm.automaton import ItemAutomaton, window_width
 from skyledger.llm.decontamination import BYTES_PER_AUTOMATON, decontaminate, find_contamination
+from skyledger.llm.screen import WindowScreen
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 from tests.llm import plain
-from tests.llm.corpus import ODD_ITEMS, ODD_ROWS, documents, table, with_clashes
+from tests.llm.corpus import ODD_ITEMS, ODD_ROWS, documents, prose, table, with_clashes
 
 
 def random_rows(rng: random.Random, count: int, longest: int, letters: str) -> list[tuple]:
@@ -28,6 +30,39 @@ def test_the_automaton_finds_exactly_the_windows(seed):
         assert sorted(item_ids) == found
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_screen_misses_no_match_and_errs_only_when_it_is_full(seed):
+    rng = random.Random(seed)
+    items = [*random_rows(rng, 8, 12, "abcdef"), (8, "")]
+    rows = [*random_rows(rng, 100, 12, "abcdef"), (100, ""), (101, "a")]
+    expected = [bool(hit) for _, _, hit, _ in plain.overlap(rows, items, 4, 1.0)]
+
+    def suspects(size: int) -> list[bool]:
+        screen, texts = WindowScreen(size), [text.encode().split() for _, text in items]
+        for part in (texts[:3], [], texts[3:]):
+            screen.add(part, [window_width(words, 4, 1.0) for words in part])
+        return screen.suspects([text.encode().split() for _, text in rows])
+
+    assert suspects(1_000) == expected
+    assert all(suspected for suspected, hit in zip(suspects(20), expected) if hit)
+
+
+def test_texts_are_read_twice_however_many_automata_there_are(spark):
+    rng, reads = random.Random(7), spark.sparkContext.accumulator(0)
+    items = [(n, prose(rng, 30)) for n in range(12)]
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = documents(spark, items + [(n, prose(rng, 200)) for n in range(12, 50)])
+    rows = rows.withColumn("text", counted.asNondeterministic()("text"))
+    found = find_contamination(rows, table(spark, "benchmark", items), bytes_per_automaton=400)
+    assert tuples(found, "doc_id", "item_ids") == [(n, [str(n)] * (n < 12)) for n in range(50)]
+    assert reads.value == 2 * 50
+
+
 @pytest.mark.parametrize("limit", [BYTES_PER_AUTOMATON, 200])
 def test_matches_do_not_depend_on_how_the_benchmark_is_cut(spark, limit):
     rng = random.Random(5)
