@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
@@ -10,7 +10,7 @@ from skyledger.operators.climate import monthly_normals
 from skyledger.operators.messages import parse_messages
 from skyledger.operators.scans import running_totals
 from skyledger.operators.skew import fits_broadcast
-from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
+from skyledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from skyledger.session import cached, side_by_side, written_out
 from skyledger.sources.tables import BAND_LEADS
 from skyledger.sources.warehouse import Warehouse
@@ -24,6 +24,9 @@ BAND_CHANGE = struct(
     city=STRING, changed_at=TIMESTAMP, from_category=STRING, to_category=STRING, temperature=DOUBLE
 )
 
+# The log also has the messages that were read too late, with no `from_category` unless they count.
+_LOGGED = struct(BAND_CHANGE, overtaken=BOOLEAN)
+
 DEPARTURE = struct(
     shard=LONG,
     msg_offset=LONG,
@@ -41,6 +44,9 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
     Messages count in order of arrival, and only if they are newer than all before them. Each batch
     leaves its cities' leading messages for later ones to start from. Those are kept as a table,
     not as state per key, so that one busy city does not fall to one task.
+
+    Events are never taken back. A message that is read only after a later arrival has counted may
+    have called for others, and is listed by `read_overtaken_messages`.
     """
     events, store = FolderLog(f"{target}/events"), Warehouse(messages.sparkSession, target)
     believable = weather.plausible_temperature() & (F.col("timestamp") <= F.col("arrived_at"))
@@ -73,7 +79,14 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
 
 def read_category_changes(spark: SparkSession, target: str) -> DataFrame:
     """The changes of band so far."""
-    return FolderLog(f"{target}/events").read(spark, BAND_CHANGE).drop("batch_id")
+    logged = FolderLog(f"{target}/events").read(spark, _LOGGED)
+    return logged.dropna(subset="from_category").select(*BAND_CHANGE.names)
+
+
+def read_overtaken_messages(spark: SparkSession, target: str) -> DataFrame:
+    """The messages that were read out of order. Every other city's changes of band are exact."""
+    logged = FolderLog(f"{target}/events").read(spark, _LOGGED).where("overtaken")
+    return logged.select("batch_id", "city", F.col("changed_at").alias("timestamp"), "temperature")
 
 
 def _band_changes(rows: DataFrame) -> DataFrame:
@@ -87,15 +100,21 @@ def _band_changes(rows: DataFrame) -> DataFrame:
     )
     now, before = F.col("lead"), F.col("lead_before")
     moved = (now["timestamp"] > before["timestamp"]) & (now["band"] != before["band"])
-    return swept.where(moved).select(
+    overtaken = _earliness(now) > _earliness(before)
+    return swept.where(moved | (overtaken & before.isNotNull())).select(
         "city",
         now["timestamp"].alias("changed_at"),
-        before["band"].alias("from_category"),
+        F.when(moved, before["band"]).alias("from_category"),
         now["band"].alias("to_category"),
         now["temperature"].alias("temperature"),
+        overtaken.alias("overtaken"),
     )
 
 
+def _earliness(lead: Column) -> Column:
+    return F.struct(lead["earliness"], lead["low_shard"], lead["low_offset"])
+
+
 def start_departure_alerts(
     messages: DataFrame, archive: DataFrame, target: str, run: Run, degrees: float = 6
 ) -> Stream:

@@ -316,6 +316,25 @@ def test_a_stream_fails_if_its_watermark_drops_a_row(rig, name):
         start(rig)
 
 
+def test_the_stream_of_bands_lists_the_messages_that_it_read_out_of_order(rig):
+    start, read = JOBS["stream_category_changes"]
+    deliveries = [
+        [message(0, "Alder", "2024-01-02 12:00"), message(1, "Birch", "2024-01-02 12:00")],
+        [
+            message(0, "Alder", "2024-01-02 11:00", shard=1, temperature=35.0),
+            message(1, "Cedar", "2024-01-02 11:00", shard=1),
+            message(2, "Birch", "2024-01-02 11:00", delay=4_000, temperature=35.0),
+            message(3, "Birch", "2024-01-02 13:00", temperature=-5.0),
+        ],
+    ]
+    for sent in deliveries:
+        rig.arrive("weather_messages", sent)
+        start(rig).awaitTermination()
+    overtaken = alerts.read_overtaken_messages(rig.spark, rig.sink)
+    assert tuples(overtaken) == [(1, "Alder", at("2024-01-02 11:00"), 35.0)]
+    assert tuples(read(rig), "city", "temperature") == [("Birch", -5.0)]
+
+
 @pytest.mark.parametrize("name", ["stream_deduplicate", "stream_match_polls"])
 @pytest.mark.parametrize("busy_lists", [([], ["Alder"]), (["Alder"], [])])
 def test_a_restart_with_other_busy_cities_loses_and_doubles_nothing(rig, name, busy_lists):
