@@ -2,8 +2,9 @@
 
 import itertools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,13 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden path for a block to write to. It is given `name` if the block succeeds."""
+        draft = self.draft_name()
+        yield f"{self.path}/{draft}"
+        self.publish(draft, name)
+
     def draft_name(self) -> str:
         """An unused name that Spark's readers ignore."""
         return f"_draft-{uuid.uuid4().hex}"
