@@ -103,13 +103,16 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         for forest in _spanning_forests(links):
             yield pa.record_batch(list(forest), ["a", "b"])
 
-    return (
+    forests = (
         _tile_pairs(cells, radius)
         .join(tiles.toDF("left", "left_bits"), "left")
         .join(tiles.toDF("right", "right_bits"), "right")
         .select("left_bits", "right_bits")
         .mapInArrow(compare, "a long, b long")
     )
+    # A task that is run again may choose another forest. A shuffle could then hand on parts of
+    # both, which need not connect anything, whereas a table takes one attempt's rows whole.
+    return written_out(forests, "links")
 
 
 def _decisions(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from skyledger.llm import simhash
 from skyledger.operators import skew
 from skyledger.operators.components import connected_components
-from tests.builders import tuples
+from tests.builders import tuples, values
 from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -78,6 +78,27 @@ def test_a_dense_group_does_not_give_all_its_pairs(spark):
     assert simhash.close_links(dense, 3).count() < 8 * 2**11
 
 
+def test_links_connect_their_group_even_if_parts_of_them_are_computed_again(spark, monkeypatch):
+    forests = simhash._spanning_forests
+
+    def in_any_order(links):
+        # A task that is run again may get its tiles in another order.
+        found = list(links)
+        return forests(random.Random().sample(found, len(found)))
+
+    monkeypatch.setattr(simhash, "_spanning_forests", in_any_order)
+    monkeypatch.setattr(simhash, "TILE_SIZE", 50)
+    monkeypatch.setattr(simhash, "LINKS_HELD", 200)
+    rng = random.Random(4)
+    origins = [rng.getrandbits(55) << 8 for _ in range(300)]
+    chains = [origin + 2**n - 1 for origin in origins for n in range(8)]
+    links = simhash.close_links(spark.createDataFrame(zip(chains), "bits long"), 1)
+
+    read_first, read_later = (tuples(links.where(f"pmod(hash(a, b), 2) = {n}")) for n in (0, 1))
+    mixed = spark.createDataFrame(read_first + read_later, links.schema)
+    assert values(connected_components(mixed).groupBy("component").count(), "count") == [8] * 300
+
+
 def test_one_row_of_each_group_stays_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
