@@ -40,6 +40,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _WARC_FIELDS = "application/warc-fields"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HOST_AND_TARGET = re.compile(r"(?:[^:/?#]+://([^/?#]*))?/?([^#]*)")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;.*)?\r?\n")
 _RENAMING_THREADS = 16
 
 # Under these settings a scan gives every file a task of its own, however large it is.
@@ -64,7 +66,15 @@ def write_archives(
 
     Null html is empty, a null URL is `about:blank` and a null id ranks lowest. A repeated row gives
     the same records again. Other columns are ignored, and no rows give no records.
+
+    The folder appears only when it is complete, so a write that was stopped can be run again.
     """
+    spark = pages.sparkSession
+    above, _, name = Folder(spark, folder).absolute().rpartition("/")
+    parent = Folder(spark, f"{above}/")
+    if parent.has(name):
+        raise FileExistsError(folder)
+
     rows = pages.select("page_id", F.col("url").cast("string"), utf8("html").alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = (
@@ -84,17 +94,19 @@ def write_archives(
 
     # The sink ends each row with its separator, which puts back the zero that ends a gzip member.
     members = rows.select("page_id", "url", "payload", "original").mapInArrow(pack, "value binary")
-    members.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
-    _name_as_archives(pages.sparkSession, folder)
+    with parent.drafting(name) as draft:
+        members.select(F.col("value").cast("string")).write.text(draft, "none", lineSep="\0")
+        _name_as_archives(spark, draft)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row of `RECORD` for each record in the `.warc.gz` and `.warc` files under `path`.
 
-    `payload` is the block without its HTTP head; its size and bare base32 SHA-1 are measured, not
-    copied from a header. Names in `headers` and `fields` are in lower case. A damaged stretch gives
-    one row with an `error`, and reading goes on at the next record, even if a false length had
-    reached over it. Damage to the compression itself fails the job.
+    `payload` is the block without its HTTP head, and joined up if it was sent in chunks; its size
+    and bare base32 SHA-1 are measured, not copied from a header. Names in `headers` and `fields`
+    are in lower case. A damaged stretch gives one row with an `error`, and reading goes on at the
+    next record, even if a false length had reached over it. Damage to the compression itself fails
+    the job.
 
     A task streams its files record by record, so their size is not limited by its memory.
     """
@@ -260,11 +272,26 @@ def _record_after_version(stream: io.BufferedReader) -> dict:
     if content_type.startswith("application/http"):
         head, block, *_ = *re.split(rb"\r?\n\r?\n", block, maxsplit=1), b""
         record["http_head"] = head.decode("latin-1")
+        if _CHUNKED.search(head):
+            block = _joined_chunks(block)
     elif content_type.startswith(_WARC_FIELDS):
         record["fields"] = dict(_named_values(block))
     return record | {"payload": block, "payload_bytes": len(block), "payload_digest": _sha1(block)}
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The chunks of an HTTP body end to end. One that is not made of whole chunks is unchanged."""
+    stream, chunks = io.BytesIO(body), []
+    while announced := _CHUNK_SIZE.fullmatch(stream.readline()):
+        size = int(announced[1], 16)
+        if size == 0:
+            return b"".join(chunks)
+        chunks.append(stream.read(size))
+        if stream.readline().strip():
+            break
+    return body
+
+
 def _named_values(lines: bytes) -> list[tuple[str, str]]:
     """The `name: value` pairs in `lines`. An indented line continues the one before it."""
     unfolded = re.sub(r"\n[ \t]+", " ", lines.decode(errors="replace").replace("\r\n", "\n"))

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import captures, warc
+from skyledger.sources.files import Folder
 from tests.builders import tuples, values
 from tests.llm.corpus import table, with_clashes
 from tests.settings import settings
+from tests.stops import stopped_at
 
 WHEN = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\n\r\n\r"
@@ -84,6 +86,38 @@ def test_files_hold_one_gzip_member_per_well_formed_record(folder):
     assert count == 3 * len(PAGES)
 
 
+def test_a_stopped_write_shows_no_archive_and_can_be_run_again(spark, tmp_path, target):
+    pages = table(spark, "pages", [(n, "https://a.example/", str(n)) for n in range(20)])
+    with stopped_at(Folder, "publish", 2):
+        warc.write_archives(pages.repartition(4), target, WHEN)
+    assert warc.read_records(spark, str(tmp_path)).isEmpty()
+
+    warc.write_archives(pages, target, WHEN)
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, target, WHEN)
+    assert warc.read_records(spark, str(tmp_path)).count() == 3 * 20
+
+
+def test_a_payload_that_was_sent_in_chunks_is_joined(spark, tmp_path):
+    chunked = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\nServer: none\r\n\r\n"
+    chunks = b"3;note=x\r\n<p>\r\nA\r\n\r\n\r\n0\r\nabc\r\n0\r\nTrailer: 1\r\n\r\n"
+    blocks = {
+        "cut short": chunked + chunks[:20],
+        "in chunks": chunked + chunks,
+        "joined by the crawler": chunked + b"<p>abc",
+        "only alike": b"HTTP/1.1 200 OK\r\n\r\n" + chunks,
+    }
+    as_http = b"WARC/1.0", b"WARC/1.0\r\nContent-Type: application/http"
+    parts = [record("response", name, block=blocks[name]).replace(*as_http) for name in blocks]
+    (tmp_path / "chunked.warc").write_bytes(b"".join(parts))
+    assert tuples(warc.read_records(spark, str(tmp_path)), "record_id", "payload") == [
+        ("cut short", chunks[:20]),
+        ("in chunks", b"<p>\r\n\r\n0\r\nabc"),
+        ("joined by the crawler", b"<p>abc"),
+        ("only alike", chunks),
+    ]
+
+
 def test_links_count_in_either_direction_and_across_files(spark, tmp_path):
     first = [
         record("warcinfo", "info"),
