@@ -1,6 +1,7 @@
 """Reading the text tables from a folder that holds `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.tasks import SLICE_BYTES
 from skyledger.session import configure
@@ -18,9 +19,19 @@ def configure_for_text(spark: SparkSession) -> SparkSession:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` with whatever columns it has."""
-    return configure_for_text(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return configure_for_text(spark).read.parquet(_path(folder, name))
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like `read_table`, but on all cores even if it is one small file, for costly work per row."""
     return on_all_cores(read_table(spark, folder, name))
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A digest of the paths, sizes and dates of the table's files, none of which is opened."""
+    files = spark.read.load(_path(folder, name), "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
