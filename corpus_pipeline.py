@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe, decontamination, exact_dedup, language, simhash
-from skyledger.llm.inputs import configure_for_text, read_table, read_texts
+from skyledger.llm.inputs import configure_for_text, read_table, read_texts, table_version
 from skyledger.llm.rows import unused_name
 from skyledger.llm.vocabularies import LANGUAGE_PIECES, TOKENIZER, read_pieces, tokenizer_file
 from skyledger.session import build_session, work_folder
@@ -82,18 +82,29 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
 
     Each stage's result appears, only when it is complete, as `<name>.parquet` under `target`, by
     default a new work folder. A stage whose result is there is skipped, so a stopped run resumes.
+    If an input table has changed since, that would give stale tokens, and `ValueError` is raised.
     """
     results = Folder(spark, target or work_folder(spark, "corpus"))
+    for table in ("documents", "benchmark"):
+        _require_version(results, table, table_version(spark, sf_dir, table))
     docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not results.has(f"{name}.parquet"):
-            draft = results.draft_name()
-            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{draft}")
-            results.publish(draft, f"{name}.parquet")
+            with results.drafting(f"{name}.parquet") as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
         docs = read_table(spark, results.path, name)
     return docs
 
 
+def _require_version(results: Folder, table: str, version: str) -> None:
+    """Note the `version` of an input at the first start, and insist on it at every later one."""
+    note = f"_{table}.version"
+    if not results.has(note):
+        results.create(note, version)
+    elif results.read(note) != version:
+        raise ValueError(f"{results.path} was made from another version of {table}; use a new one.")
+
+
 def main() -> None:
     """Run the pipeline from the command line or under `spark-submit`."""
     parser = argparse.ArgumentParser(description=__doc__)
