@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -44,13 +45,23 @@ def test_each_stage_catches_its_case_and_nothing_else(spark, folder):
 def test_a_stopped_run_resumes_and_ends_in_the_tokens_of_the_clean_texts(spark, folder, target):
     clean = [*CLEAN, (24, f"{BEFORE} () {AFTER}")]
     expected = [row[:3] for row in plain.library_round_trip(tokenizer_file(TOKENIZER), clean)]
-    with stopped_at(Folder, "publish", 2):
+    # The notes of both inputs and the first stage are published, but not the second stage.
+    with stopped_at(Folder, "publish", 4):
         corpus_pipeline.run(spark, folder, target)
     with mock.patch.object(corpus_pipeline.language, "fit_languages", side_effect=AssertionError):
         result = corpus_pipeline.run(spark, folder, target)
     assert_same_rows(tuples(result, "doc_id", "token_ids", "n_tokens"), expected)
 
 
+@pytest.mark.parametrize("changed", [{"documents": CLEAN}, {"benchmark": [(1, ITEM), (2, AFTER)]}])
+def test_a_run_does_not_resume_from_the_results_of_other_inputs(spark, folder, target, changed):
+    with mock.patch.object(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4]):
+        corpus_pipeline.run(spark, folder, target)
+        write_tables(Path(folder), **changed)
+        with pytest.raises(ValueError, match=f"another version of {next(iter(changed))}"):
+            corpus_pipeline.run(spark, folder, target)
+
+
 @pytest.mark.parametrize(("number", "kept"), [(0, 10), (1, 11), (2, 10), (3, 15), (4, 15)])
 def test_stages_take_odd_rows_and_empty_tables(spark, folder, number, kept):
     _, stage = corpus_pipeline.STAGES[number]
