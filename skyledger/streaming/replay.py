@@ -99,10 +99,10 @@ def _show_to_stream(spark: SparkSession, replay: Folder, instalment: _Instalment
     # This store dates a file by when it is written, to the second, so each batch is written anew.
     for start in range(0, len(names), instalment.files_per_batch):
         batch = names[start : start + instalment.files_per_batch]
-        shown, draft = f"rows-{instalment.number}-{start}", replay.draft_name()
+        shown = f"rows-{instalment.number}-{start}"
         if not replay.has(shown):
             rows = spark.read.parquet(*[f"{ranges.path}/{name}" for name in batch])
             own_file = F.array_position(F.lit(batch), F.col("_metadata.file_name")).cast("int") - 1
-            rows.repartitionById(len(batch), own_file).write.parquet(f"{replay.path}/{draft}")
-            replay.publish(draft, shown)
+            with replay.drafting(shown) as draft:
+                rows.repartitionById(len(batch), own_file).write.parquet(draft)
             time.sleep(1)

@@ -62,9 +62,8 @@ class FolderLog:
             # The batch must still be computed, because that is what saves the stream's state.
             rows.write.format("noop").mode("append").save()
             return
-        draft = folder.draft_name()
-        rows.write.parquet(f"{folder.path}/{draft}")
-        folder.publish(draft, name)
+        with folder.drafting(name) as draft:
+            rows.write.parquet(draft)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         batches = f"{self.path}/batch_id=*"
