@@ -1,45 +1,49 @@
 """Scoring texts with a probabilistic suffix tree that is learned from a whole corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. A word is known by its 64-bit hash; two of a billion words share one with odds of 1 in 37.
+text. A word or n-gram is known by its 64-bit hash; two of a billion share one with odds of 1 in 37.
 
-The root of the tree is the add-one distribution over the whole vocabulary. That grows with the
-corpus, so it stays a table. Contexts grow by one word per pass over the corpus, and only from
-those that reach a share of all tokens. That share bounds the rest of the tree, which is therefore
-broadcast. It includes the common words, so only the rare ones are joined. One that is rare in
+The root of the tree is the add-one distribution over the whole vocabulary. Contexts grow by one
+word per pass over the corpus. The tree grows with the corpus, so it is counted, tested and kept in
+tables. Only its commonest entries are broadcast, and all others are joined. One that is rare in
 training but hot in the scored texts is split by adaptive execution.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import suffix_tree
 from skyledger.llm.rows import with_fields
-from skyledger.llm.suffix_tree import Level
-from skyledger.llm.tasks import per_text, share, slices, utf8
+from skyledger.llm.tasks import per_text, release_memory, share, slices, utf8
 from skyledger.session import written_out
 
 # A task counts this many occurrences together before it hands the counts to the shuffle.
 KEYS_AT_ONCE = 4_000_000
 
-# A level has at most one entry per this share of the tokens, at 33 bytes each.
-LEAST_SHARE = 1e-7
+# The most entries that are broadcast, and the largest Bloom filter. They steer the work, never the
+# result.
+HEAD_ENTRIES = 2_000_000
+MAX_SCREEN_BYTES = 32 * 2**20
+
+_ROWS_PER_BATCH = 100_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree. `rare_words` has the `key` and `count` of the words that `levels` lack."""
+    """A fitted tree, as the table of `suffix_tree.weights`. Its contexts reach `depth` words."""
 
-    levels: list[Level]
-    rare_words: DataFrame
+    weights: DataFrame
+    depth: int
     tokens: int
     distinct_tokens: int
 
@@ -47,36 +51,44 @@ class TreeModel:
 def fit_tree(
     documents: DataFrame,
     max_depth: int = 3,
-    min_context_share: float = 5e-6,
-    min_gram_share: float = 5e-7,
+    min_context_count: int = 2,
+    min_gram_count: int = 2,
     min_divergence: float = 0.02,
     discount: float = 1.25,
 ) -> TreeModel:
     """Learn contexts of up to `max_depth` words from every whole `text`, repeats included.
 
-    A context is tested if it precedes `min_context_share` of all tokens. It lists the next words
-    with which it makes up `min_gram_share` of them, and occurs twice at least. Each gives up
-    `discount` of its count, and all other words back off to the context's suffix. A null text is
-    an end token alone. No rows give a model that scores every text 0.
+    A context is tested if it occurs `min_context_count` times, however large the corpus. It lists
+    the words that follow it `min_gram_count` times. Each gives up `discount` of its count, and all
+    other words back off to the context's suffix. A null text is an end token alone. No rows give a
+    model that scores every text 0.
     """
-    if min_gram_share < LEAST_SHARE or not 0 < discount < 2:
-        raise ValueError(f"`min_gram_share` must reach {LEAST_SHARE} and `discount` be in (0, 2).")
+    if min_gram_count < 2 or not 0 < discount < 2:
+        raise ValueError("`min_gram_count` must reach 2 and `discount` be in (0, 2).")
     texts = documents.select(utf8().alias("text"))
-    vocabulary = written_out(_count(texts, lambda hashes, starts: hashes), "vocabulary")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(2, math.ceil(min_gram_share * tokens))
-    min_context_count = math.ceil(min_context_share * tokens)
-
-    words, counts = _gathered(vocabulary.where(is_frequent))
-    levels = [Level(pd.Index(words), counts, (counts + 1) / (tokens + distinct + 1))]
-    for _ in range(max_depth):
-        grams = _count_longer_grams(texts, levels, min_context_count)
-        keys, counts = _gathered(grams.where(is_frequent))
-        if not len(keys):
-            break
-        levels.append(suffix_tree.next_level(levels[-1], keys, counts, discount, min_divergence))
-    levels = suffix_tree.with_all_suffixes(levels)
-    return TreeModel(levels, vocabulary.where(~is_frequent), tokens, distinct)
+    with _shuffles_released(documents.sparkSession):
+        vocabulary = written_out(_count(texts, ["key"], lambda hashes, _: [hashes]), "vocabulary")
+        sizes = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
+        tokens, distinct = vocabulary.agg(*sizes).first()
+        recurs = F.col("count") >= min_gram_count
+        at_root = (F.col("count") + 1) / (tokens + distinct + 1)
+
+        level = vocabulary.where(recurs).withColumns({"probability": at_root, "suffix": F.lit(0)})
+        levels = []
+        for depth in range(1, max_depth + 1):
+            counted = _count_longer_grams(texts, level, depth).where(recurs)
+            level = suffix_tree.next_level(level, counted, min_context_count, discount)
+            level = written_out(level, "n-grams")
+            if level.isEmpty():
+                break
+            levels.append(level)
+
+        states, tested = None, []
+        for level in reversed(levels):
+            states = written_out(suffix_tree.states(level, states, min_divergence), "states")
+            tested.append((level, states))
+        weights = written_out(suffix_tree.weights(vocabulary, tested), "tree")
+    return TreeModel(weights, len(levels), tokens, distinct)
 
 
 def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
@@ -87,51 +99,95 @@ def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
     tokens seen in training. A null text is empty. Null and repeated ids are scored row by row,
     other columns are ignored, and no rows give no rows.
     """
-    levels = share(documents.sparkSession, model.levels)
+    spark, depth = documents.sparkSession, model.depth
+    in_head = F.col("count") > _greatest_joined_count(model.weights)
+    common = model.weights.where(in_head).select("key", "log_count", "gain").toArrow()
+    head = share(spark, [pd.Index(common[0].to_numpy()), *map(np.asarray, common.columns[1:])])
+    screen = share(spark, _KeyScreen(model.weights))
 
-    def score_common_words(texts: list[bytes]) -> Iterator[tuple]:
+    def score_common_entries(texts: list[bytes]) -> Iterator[tuple]:
         hashes, starts = _tokens(texts)
-        root = levels.value[0]
-        words = root.keys.get_indexer(hashes)
-        gains = suffix_tree.context_gains(levels.value, words, starts)
-        log_counts = np.append(np.log10(root.counts + 1), 0)[words]
-        rare = np.flatnonzero(words < 0)
+        lengths = np.diff(starts, append=len(hashes))
+        keys, exists = map(np.column_stack, zip(*suffix_tree.grams(hashes, starts, depth)))
+        for level in range(depth + 1):
+            exists[:, level] &= screen.value.may_hold(keys[:, level])
+        owners = np.repeat(np.arange(len(texts)), lengths)[np.nonzero(exists)[0]]
+        index, log_counts, gains = head.value
+        keys = keys[exists]
+        entries = index.get_indexer(keys)
+        rare = entries < 0
+        entries, holders = entries[~rare], owners[~rare]
+        log_counts = log_counts[entries]
         return zip(
-            np.diff(starts, append=len(hashes)).tolist(),
-            np.add.reduceat(log_counts, starts).tolist(),
-            np.add.reduceat(gains, starts).tolist(),
-            np.split(hashes[rare], np.searchsorted(rare, starts[1:])),
+            lengths.tolist(),
+            np.bincount(holders[log_counts > 0], minlength=len(texts)).tolist(),
+            np.bincount(holders, log_counts, len(texts)).tolist(),
+            np.bincount(holders, gains[entries], len(texts)).tolist(),
+            np.split(keys[rare], np.searchsorted(owners[rare], np.arange(1, len(texts)))),
         )
 
-    fields = "n_tokens long, log_counts double, gain double, rare array<long>"
-    partial = with_fields(documents.select("doc_id", "text"), per_text(score_common_words, fields))
+    fields = "n_tokens long, n_common long, log_counts double, gain double, rare array<long>"
+    scores = per_text(score_common_entries, fields)
+    partial = with_fields(documents.select("doc_id", "text"), scores)
     partial = partial.drop("text").withColumn("row", F.monotonically_increasing_id())
     partial = written_out(partial, "partial-scores")
 
-    # Multiples of 2^-32 add up exactly, so a score does not depend on the order of the sum.
-    log_count = F.rint(F.log10(F.col("count") + 1) * 2**32) / 2**32
     found = (
         partial.select("row", F.explode("rare").alias("key"))
-        .join(model.rare_words, "key")
+        .join(model.weights.where(~in_head), "key")
         .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(log_count).alias("rare_log_counts"))
+        .agg(
+            F.count_if(F.col("log_count") > 0).alias("n_found"),
+            F.sum("log_count").alias("rare_log_counts"),
+            F.sum("gain").alias("rare_gain"),
+        )
     )
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * log_total
     return (
-        partial.withColumn("n_common", F.col("n_tokens") - F.size("rare"))
-        .join(found, "row", "left")
-        .fillna(0, ["n_found", "rare_log_counts"])
+        partial.join(found, "row", "left")
+        .fillna(0, ["n_found", "rare_log_counts", "rare_gain"])
         .select(
             "doc_id",
             "n_tokens",
             (F.col("n_common") + F.col("n_found")).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
+            (base + (F.col("gain") + F.col("rare_gain"))).alias("score"),
         )
     )
 
 
+class _KeyScreen:
+    """A Bloom filter of a table's `key`s, which spares the shuffle most keys that it lacks."""
+
+    _SHIFTS = (0, 6, 12, 18)
+
+    def __init__(self, rows: DataFrame):
+        self._words = np.zeros(min(rows.count() // 5 + 1, MAX_SCREEN_BYTES // 8), np.int64)
+        place = F.pmod(F.shiftright("key", 24), F.lit(len(self._words)))
+        mask = F.expr(" | ".join(f"shiftleft(1L, int((key >> {n}) & 63))" for n in self._SHIFTS))
+        places, masks = rows.groupBy(place).agg(F.bit_or(mask)).toArrow().columns
+        self._words[places.to_numpy()] = masks.to_numpy()
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """True for each key of the table. The fuller the filter, the more others too."""
+        words, held = self._words[(keys >> 24) % len(self._words)], 1
+        for shift in self._SHIFTS:
+            held &= words >> ((keys >> shift) & 63)
+        return held.astype(bool)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each shuffle as its job ends, in a block that stores all of its results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and where each text starts. The end token is the empty word."""
     hashes = []
@@ -142,37 +198,55 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), starts
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The `count` of each `key` that `keys_of` makes from the tokens of `texts`."""
+def _count(
+    texts: DataFrame, names: list[str], keys_of: Callable[[np.ndarray, np.ndarray], list]
+) -> DataFrame:
+    """The `count` of each row of the columns `names`, which `keys_of` makes from the tokens."""
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([keys, counts], ["key", "count"])
+    def counted(held: list[list[np.ndarray]]) -> list[pa.RecordBatch]:
+        keys = [np.concatenate(column) for column in zip(*held)]
+        held.clear()
+        # Equal rows that this order leaves apart are added up after the shuffle.
+        order = np.argsort(keys[0] + (keys[-1] >> 32))
+        keys = [column[order] for column in keys]
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = np.any([column[1:] != column[:-1] for column in keys], axis=0)
+        counts = np.diff(np.flatnonzero(is_first), append=len(order))
+        table = pa.table([*[column[is_first] for column in keys], counts], [*names, "count"])
+        return table.to_batches(_ROWS_PER_BATCH)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for part in (part for batch in batches for part in slices(batch["text"])):
             held.append(keys_of(*_tokens(part)))
-            if sum(map(len, held)) >= KEYS_AT_ONCE:
-                yield counted(held)
-                held = []
+            if sum(len(keys[0]) for keys in held) >= KEYS_AT_ONCE:
+                yield from counted(held)
         if held:
-            yield counted(held)
+            yield from counted(held)
+        release_memory()
 
-    partial = texts.mapInArrow(count, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "count"]))
+    return partial.groupBy(names).agg(F.sum("count").alias("count"))
 
 
-def _count_longer_grams(texts: DataFrame, levels: list[Level], min_context_count: int) -> DataFrame:
-    known = share(texts.sparkSession, levels)
+def _count_longer_grams(texts: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """The `count` of each n-gram whose `context` and `suffix` may both be in `shorter`."""
+    screen = share(texts.sparkSession, _KeyScreen(shorter))
 
-    def keys_of(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        words = known.value[0].keys.get_indexer(hashes)
-        return suffix_tree.longer_keys(known.value, words, starts, min_context_count)
+    def keys_of(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        *_, (keys, exists) = suffix_tree.grams(hashes, starts, depth - 1)
+        both = suffix_tree.paired(exists & screen.value.may_hold(keys), starts, depth)
+        return [np.roll(keys, 1)[both], keys[both]]
 
-    return _count(texts, keys_of)
+    return _count(texts, ["context", "suffix"], keys_of)
 
 
-def _gathered(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _greatest_joined_count(weights: DataFrame) -> int:
+    """The least count that no more than `HEAD_ENTRIES` entries exceed."""
+    sizes = weights.groupBy("count").agg(F.count("*").alias("entries"))
+    room = HEAD_ENTRIES
+    # The counts of a level add up to the tokens at most, so few of them are distinct.
+    for count, entries in sorted(sizes.collect(), reverse=True):
+        if (room := room - entries) < 0:
+            return count
+    return 0

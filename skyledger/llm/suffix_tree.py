@@ -1,113 +1,113 @@
 """A probabilistic suffix tree over words: its contexts, their tests and their probabilities.
 
-The tree is kept level by level. An entry of level 0 is a frequent word. An entry of each further
-level is a frequent n-gram, which pairs two entries of the level before: its context, without the
-last word, and its suffix, without the first. Entries of one level are the contexts of the next.
+The tree is kept as a table per level. An entry of level 0 is a word. An entry of each further level
+is a recurring n-gram, which pairs two entries of the level before: its context, without the last
+word, and its suffix, without the first. Entries of one level are the contexts of the next.
 """
 
+import functools
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
-@dataclass(frozen=True)
-class Level:
-    """The n-grams of one length, with each one's count and its last word's smoothed probability.
 
-    `retained` and `backoff` are per context: whether it is a state of the tree, and the factor on
-    the shorter context's probability for the words that it does not list.
+def next_level(
+    shorter: DataFrame, counted: DataFrame, min_context_count: int, discount: float
+) -> DataFrame:
+    """Smooth the `count` of each pair of a `context` and a `suffix` from the level `shorter`.
+
+    `total` is the context's count and `parent` the context's own suffix. `probability` is the last
+    word's after the context, and `inherited` that after the parent.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    retained: np.ndarray | None = None
-    backoff: np.ndarray | None = None
+    @F.arrow_udf("long")
+    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_joined(contexts.to_numpy(), suffixes.to_numpy()))
 
+    suffixes = shorter.select("key", "probability").toDF("suffix", "inherited")
+    contexts = shorter.select("key", "suffix", "count").toDF("context", "parent", "total")
+    return (
+        counted.join(suffixes, "suffix")
+        .join(contexts.where(F.col("total") >= min_context_count), "context")
+        .withColumn("probability", (F.col("count") - discount) / F.col("total"))
+        .withColumn("key", key("context", "suffix"))
+    )
 
-def next_level(
-    shorter: Level, keys: np.ndarray, counts: np.ndarray, discount: float, min_divergence: float
-) -> Level:
-    """Smooth the counts of n-grams one word longer than `shorter`'s, and test their contexts.
+
+def states(level: DataFrame, longer: DataFrame | None, min_divergence: float) -> DataFrame:
+    """Each retained `context`, with the `backoff` factor for the words that it does not list.
 
     A context is retained if the Kullback-Leibler divergence of its next words from those of its
-    suffix exceeds `min_divergence` nats, after the BIC penalty for each word that it lists.
+    suffix exceeds `min_divergence` nats, after the BIC penalty for each word that it lists. So are
+    the suffixes of the `longer` states, which makes the contexts a tree.
     """
-    contexts, suffixes = np.divmod(keys, len(shorter.keys))
-    totals, inherited = shorter.counts, shorter.probabilities[suffixes]
-    probabilities = (counts - discount) / totals[contexts]
-
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(totals))
-
-    unlisted, unlisted_share = totals - per_context(counts), 1 - per_context(inherited)
-    gain = per_context(counts * np.log(counts / (totals[contexts] * inherited)))
-    gain += unlisted * np.log(np.maximum(unlisted, 1) / (totals * unlisted_share))
-    gain -= per_context(None) * np.log(totals) / 2
-    backoff = (1 - per_context(probabilities)) / unlisted_share
-    return Level(pd.Index(keys), counts, probabilities, gain > min_divergence * totals, backoff)
-
-
-def with_all_suffixes(levels: list[Level]) -> list[Level]:
-    """Retain the suffixes of every retained context too, which makes the contexts a tree."""
-    levels = list(levels)
-    for depth in range(len(levels) - 1, 1, -1):
-        parent = levels[depth - 1]
-        suffixes = parent.keys.to_numpy()[levels[depth].retained] % len(levels[depth - 2].keys)
-        retained = parent.retained.copy()
-        retained[suffixes] = True
-        levels[depth - 1] = replace(parent, retained=retained)
-    return levels
-
-
-def longer_keys(
-    levels: list[Level], words: np.ndarray, starts: np.ndarray, min_context_count: int
-) -> np.ndarray:
-    """A key for each occurrence of an n-gram that may be frequent enough for the next level.
-
-    `words` are entries of level 0, or -1 for other words, and `starts` say where texts begin.
+    count, total = F.col("count"), F.col("total")
+    unlisted, unlisted_share = total - F.sum(count), 1 - F.sum("inherited")
+    gain = F.sum(count * F.log(count / (total * F.col("inherited"))))
+    gain += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / (total * unlisted_share))
+    gain -= F.count("*") * F.log(total) / 2
+    tested = level.groupBy("context", "parent", "total").agg(
+        ((1 - F.sum("probability")) / unlisted_share).alias("backoff"),
+        (gain > min_divergence * total).alias("diverges"),
+    )
+    if longer is None:
+        return tested.where("diverges").drop("diverges")
+    parents = longer.select(F.col("parent").alias("context"), F.lit(True).alias("needed"))
+    tested = tested.join(parents.distinct(), "context", "left")
+    return tested.where("diverges OR needed").drop("diverges", "needed")
+
+
+def weights(vocabulary: DataFrame, levels: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """What each occurrence of a `key` adds to a text's score, from each level and its states.
+
+    `log_count` is a word's part at the root, and 0 for a longer n-gram. As a state, an n-gram's
+    `gain` is its backoff. Listed by a state, it takes that state's backoff back and trades the
+    inherited probability for its own. So the sum is the score in the longest states.
     """
-    grams = words
-    for _, _, grams in _descend(levels, words, starts):
-        pass
-    contexts = _preceding(grams, starts, len(levels))
-    both = np.flatnonzero((contexts >= 0) & (grams >= 0))
-    both = both[levels[-1].counts[contexts[both]] >= min_context_count]
-    return contexts[both] * len(levels[-1].keys) + grams[both]
-
-
-def context_gains(levels: list[Level], words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each word, log10 of its probability in the longest suffix state over that at the root."""
-    gains = np.zeros(len(words))
-    for level, contexts, grams in _descend(levels, words, starts):
-        in_state = (contexts >= 0) & level.retained[contexts]
-        listed = np.flatnonzero(in_state & (grams >= 0))
-        unlisted = np.flatnonzero(in_state & (grams < 0))
-        at_root = levels[0].probabilities[words[listed]]
-        gains[listed] = np.log10(level.probabilities[grams[listed]] / at_root)
-        gains[unlisted] += np.log10(level.backoff[contexts[unlisted]])
-    return gains
-
-
-def _descend(
-    levels: list[Level], words: np.ndarray, starts: np.ndarray
-) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-    """For each level after the first, every word's context and the n-gram that it ends, or -1."""
-    grams = words
-    for depth in range(1, len(levels)):
-        contexts = _preceding(grams, starts, depth)
-        both = np.flatnonzero((contexts >= 0) & (grams >= 0))
-        keys = contexts[both] * len(levels[depth - 1].keys) + grams[both]
-        grams = np.full(len(words), -1)
-        grams[both] = levels[depth].keys.get_indexer(keys)
-        yield levels[depth], contexts, grams
-
-
-def _preceding(grams: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """The n-gram before each word. A text's first word follows an end token and nothing else."""
-    contexts = np.roll(grams, 1)
+
+    def part(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.select(*columns).toDF("key", "count", "log_count", "gain")
+
+    def rounded(name: str) -> Column:
+        # Multiples of 2^-32 add up exactly, so a score does not depend on the order of the sum.
+        return (F.rint(F.sum(name) * 2**32) / 2**32).alias(name)
+
+    listed = F.log10(F.col("probability") / (F.col("inherited") * F.col("backoff")))
+    parts = [part(vocabulary, "key", "count", F.log10(F.col("count") + 1), F.lit(0.0))]
+    for level, retained in levels:
+        in_state = level.join(retained.select("context", "backoff"), "context")
+        parts.append(part(in_state, "key", "count", F.lit(0.0), listed))
+        parts.append(part(retained, "context", "total", F.lit(0.0), F.log10("backoff")))
+    merged = functools.reduce(DataFrame.union, parts).groupBy("key")
+    return merged.agg(F.max("count").alias("count"), rounded("log_count"), rounded("gain"))
+
+
+def grams(
+    words: np.ndarray, starts: np.ndarray, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For levels 0 to `depth`, the key of the n-gram that each word ends, and if there is one."""
+    keys, exists = words, np.ones(len(words), bool)
+    yield keys, exists
+    for level in range(1, depth + 1):
+        keys, exists = _joined(np.roll(keys, 1), keys), paired(exists, starts, level)
+        yield keys, exists
+
+
+def paired(chosen: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """Where a `chosen` n-gram follows another. A text's first word follows an end token alone."""
+    both = np.roll(chosen, 1) & chosen
     if depth > 1:
-        contexts[starts] = -1
-    return contexts
+        both[starts] = False
+    return both
+
+
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The 64-bit key of each n-gram, from those of its context and its suffix."""
+    keys = contexts.view(np.uint64) * _MIX[0] + suffixes.view(np.uint64)
+    keys = (keys ^ (keys >> 32)) * _MIX[1]
+    return (keys ^ (keys >> 32)).view(np.int64)

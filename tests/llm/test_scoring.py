@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 
-SETTINGS = dict(min_context_share=2e-3, min_gram_share=3e-4, min_divergence=0.02, discount=0.7)
+SETTINGS = dict(min_context_count=35, min_gram_count=6, min_divergence=0.02, discount=0.7)
 
 
 def chain(seed: int, count: int) -> list[tuple]:
@@ -29,17 +29,16 @@ def chain(seed: int, count: int) -> list[tuple]:
 class PlainTree:
     """The same model, with dictionaries and recursion."""
 
-    def __init__(self, rows, depth, min_context_share, min_gram_share, min_divergence, discount):
+    def __init__(self, rows, depth, min_context_count, min_gram_count, min_divergence, discount):
         self.depth, self.discount, self.after = depth, discount, defaultdict(Counter)
         for history, token in (event for _, text in rows for event in self.events(text)):
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        total = self.totals[()]
         self.listed = {
-            context: {word: n for word, n in counts.items() if n >= max(2, min_gram_share * total)}
+            context: {word: n for word, n in counts.items() if n >= min_gram_count}
             for context, counts in self.after.items()
-            if context and self.totals[context] >= min_context_share * total
+            if context and self.totals[context] >= min_context_count
         }
         self.backoffs = {}
         passed = [context for context in self.listed if self.divergence(context) > min_divergence]
@@ -115,8 +114,27 @@ def test_counts_do_not_depend_on_how_much_a_task_holds(spark, model, monkeypatch
     monkeypatch.setattr(scoring, "KEYS_AT_ONCE", 100)
     monkeypatch.setattr("skyledger.llm.tasks.SLICE_BYTES", 500)
     again = scoring.fit_tree(documents(spark, TRAINING).repartition(3), 3, **SETTINGS)
-    for one, other in zip(model.levels, again.levels, strict=True):
-        assert one.keys.equals(other.keys) and list(one.counts) == list(other.counts)
+    assert again.depth == model.depth
+    assert tuples(again.weights, "key", "count") == tuples(model.weights, "key", "count")
+    assert_same_rows(tuples(again.weights), tuples(model.weights))
+
+
+def test_a_rare_context_is_learned_however_large_the_corpus(spark):
+    training = [(n, "x " * 10_000) for n in range(100)] + [(100, "open sesame")] * 4
+    fitted = scoring.fit_tree(documents(spark, training))
+    scored = scoring.score_texts(documents(spark, training[-1:]), fitted).first()
+    assert scored.score == pytest.approx(math.log10(2.75 / 104 * (2.75 / 4) ** 2))
+
+
+@pytest.mark.parametrize("head_entries, screen_bytes", [(0, 8), (300, scoring.MAX_SCREEN_BYTES)])
+def test_entries_beyond_the_broadcast_count_in_full(spark, monkeypatch, head_entries, screen_bytes):
+    monkeypatch.setattr(scoring, "HEAD_ENTRIES", head_entries)
+    monkeypatch.setattr(scoring, "MAX_SCREEN_BYTES", screen_bytes)
+    rows, tree = chain(2, 40) + ODD_ROWS, PlainTree(TRAINING, 3, 2, 2, 0.02, 1.25)
+    bases = plain.unigram_scores(TRAINING, rows)
+    expected = [(*base, tree.score(text)) for base, (_, text) in zip(bases, rows)]
+    fitted = scoring.fit_tree(documents(spark, TRAINING))
+    assert_same_rows(tuples(scoring.score_texts(documents(spark, rows), fitted)), expected)
 
 
 @pytest.mark.parametrize("training", [[], [(1, None)], [(1, "a a")]])
