@@ -7,7 +7,7 @@ token, so a URL is compared only with the rules that are filed under one of its
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -56,15 +56,14 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_count: int = 5,
-    max_rule_tokens: int = 3,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn rules of `MINED_RULE` from `url` and `verdict`: a URL with all `tokens` is blocked.
 
     A rule's `support` is the share of all labelled rows that it rightly blocks, `min_count` at
-    least, and its `confidence` the share of its matches that are blocked. A rule that only adds
-    tokens to another is left out. Rows without a verdict are ignored, repeated ones all count, and
-    without blocked rows there are no rules.
+    least, and its `confidence` the share of its matches that are blocked. A rule may have any
+    number of tokens, but one that only adds tokens to another is left out. Rows without a verdict
+    are ignored, repeated ones all count, and without blocked rows there are no rules.
 
     FP-growth lists every subset of a basket that recurs, so it is given those of `basket_tokens`
     at most, and longer ones are counted level by level. That steers the work, never the rules.
@@ -94,14 +93,17 @@ def mine_rules(
         .agg(F.sort_array(F.collect_list("token")).alias("items"))
     )
     searched = written_out(searched.select("items"), "blocked-baskets")
-    itemsets = _candidates(searched, least_hits, max_rule_tokens, basket_tokens)
-    singles = stand_ins.where(is_rule).select(F.array("token").alias("tokens"))
-    candidates = _filed(functools.reduce(DataFrame.union, itemsets, singles), frequent)
 
+    def supported(itemsets: DataFrame) -> DataFrame:
+        matched = _matches(baskets, _filed(itemsets, frequent)).groupBy("key", "tokens")
+        return matched.agg(*_tally()).where(F.col("hits") >= least_hits)
+
+    itemsets = _candidates(
+        searched, least_hits, basket_tokens, lambda sets: supported(sets).where(~is_rule)
+    )
+    singles = stand_ins.where(is_rule).select(F.array("token").alias("tokens"))
     confident = (
-        _matches(baskets, candidates)
-        .groupBy("key", "tokens")
-        .agg(*_tally())
+        supported(functools.reduce(DataFrame.union, itemsets, singles))
         .where(is_rule)
         .select("key", "tokens", (F.col("hits") / total).alias("support"), confidence)
     )
@@ -109,7 +111,7 @@ def mine_rules(
     implied = _matches(confident.select(F.col("tokens").alias("basket")), confident)
     implied = implied.where(F.col("basket") != F.col("tokens")).select("basket").toDF("tokens")
     shortest = confident.join(implied, "tokens", "left_anti")
-    return _filed(_for_all_twins(shortest, frequent, max_rule_tokens), frequent)
+    return _filed(_for_all_twins(written_out(shortest, "url-rules"), frequent), frequent)
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -169,11 +171,12 @@ def _frequent_tokens(items: DataFrame, least_hits: int) -> DataFrame:
 
 
 def _candidates(
-    baskets: DataFrame, least: int, max_tokens: int, basket_tokens: int
+    baskets: DataFrame, least: int, basket_tokens: int, doubtful: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
-    """Tables of sorted `tokens`, with every set that `least` of the baskets' `items` hold.
+    """Tables of sorted `tokens`, with every shortest rule that `least` baskets' `items` hold.
 
     Such a set is in more than `slack` long baskets, or else in `least - slack` short ones.
+    `doubtful` tallies sets over all labels, and keeps those that lack only confidence.
     """
     is_long = F.size("items") > basket_tokens
     short, long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
@@ -181,29 +184,54 @@ def _candidates(
     if short >= least - slack:
         # Half a basket less keeps rounding from raising the threshold.
         model = FPGrowth(minSupport=(least - slack - 0.5) / short).fit(baskets.where(~is_long))
-        itemsets = model.freqItemsets.where(F.size("items") <= max_tokens)
-        yield itemsets.select(F.sort_array("items").alias("tokens"))
+        yield model.freqItemsets.select(F.sort_array("items").alias("tokens"))
     if long > slack:
-        yield from _level_by_level(baskets.where(is_long), slack + 1, max_tokens)
+        yield from _level_by_level(baskets.where(is_long), slack + 1, doubtful)
 
 
-def _level_by_level(baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
-    """For each size, the `tokens` that `least` baskets hold. Only those grow by a later item."""
+def _level_by_level(
+    baskets: DataFrame, least: int, doubtful: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """For each size, `tokens` that `least` baskets hold. They grow while a rule may come of it."""
     growing = baskets.groupBy("items").agg(F.count("*").alias("copies"))
     growing = growing.withColumns({"tokens": F.array().cast("array<string>"), "last": F.lit("")})
     later = F.filter("items", lambda item: item > F.col("last"))
-    for _ in range(max_tokens):
+    promising = None
+    while promising is None or not promising.isEmpty():
         growing = growing.withColumn("last", F.explode(later))
         growing = growing.withColumn("tokens", F.array_append("tokens", F.col("last")))
         counted = growing.groupBy("tokens").agg(F.sum("copies").alias("copies"))
         frequent = written_out(counted.where(F.col("copies") >= least).drop("copies"), "itemsets")
         yield frequent
-        growing = lookup_join(growing, frequent, ["tokens"], ["items"])
+        misses = (F.col("matches") - F.col("hits")).alias("misses")
+        tallied = doubtful(frequent).select("tokens", misses)
+        promising = tallied if promising is None else _narrower(tallied, promising)
+        promising = written_out(promising, "promising-itemsets")
+        growing = lookup_join(growing, promising.select("tokens"), ["tokens"], ["items"])
+
+
+def _narrower(itemsets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The `itemsets` that, without any one token, are in `shorter` and match more allowed rows.
+
+    A token that excludes no allowed row raises the confidence of no larger set either, so none of
+    those is a shortest rule.
+    """
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    return (
+        itemsets.withColumn("subset", F.explode(subsets))
+        .join(shorter.toDF("subset", "subset_misses"), "subset")
+        .where(F.col("misses") < F.col("subset_misses"))
+        .groupBy("tokens", "misses")
+        .count()
+        .where(F.col("count") == F.size("tokens"))
+        .drop("count")
+    )
 
 
-def _for_all_twins(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+def _for_all_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each rule once for every choice among the twins of its tokens."""
-    chosen = [f"token_{place}" for place in range(max_tokens)]
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0] or 1
+    chosen = [f"token_{place}" for place in range(longest)]
     for place, name in enumerate(chosen):
         twins = frequent.select("stand_in", F.col("token").alias(name))
         rules = rules.withColumn("stand_in", F.get("tokens", place)).join(twins, "stand_in", "left")

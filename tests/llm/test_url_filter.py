@@ -1,6 +1,5 @@
 """URL rules. All URLs here are made up."""
 
-import itertools
 import random
 import re
 from collections import Counter
@@ -36,16 +35,22 @@ def mined(spark, rows, **limits):
 
 def counted(rows: list[tuple], least_hits: int, min_confidence: float) -> list[tuple]:
     """The tokens, support and confidence of each rule, from counting all combinations."""
-    matches, hits = Counter(), Counter()
-    for url, verdict in rows:
+    holders = Counter()
+    for n, (url, _) in enumerate(rows):
         parts = zip(["host", "path", "query"], re.match(r".*//(.*?)/(.*)\?(.*)", url).groups())
-        tokens = sorted({f"{name}:{w}" for name, part in parts for w in re.findall(r"\w+", part)})
-        for size in (1, 2, 3):
-            matches.update(itertools.combinations(tokens, size))
-            hits.update(itertools.combinations(tokens, size) if verdict == BLOCK else [])
-    sound = [r for r, n in hits.items() if n >= least_hits and n / matches[r] >= min_confidence]
-    shortest = [rule for rule in sound if not any(set(other) < set(rule) for other in sound)]
-    return sorted((list(r), hits[r] / len(rows), hits[r] / matches[r]) for r in shortest)
+        tokens = {f"{name}:{w}" for name, part in parts for w in re.findall(r"\w+", part)}
+        holders.update(dict.fromkeys(tokens, 1 << n))
+    blocked = sum(1 << n for n, (_, verdict) in enumerate(rows) if verdict == BLOCK)
+    frequent = [([], -1)]
+    for token in sorted(holders):
+        grown = [([*tokens, token], matched & holders[token]) for tokens, matched in frequent]
+        frequent += [pair for pair in grown if (pair[1] & blocked).bit_count() >= least_hits]
+    rules = []
+    for tokens, matched in sorted(frequent[1:], key=lambda pair: len(pair[0])):
+        hits, matches = (matched & blocked).bit_count(), matched.bit_count()
+        if hits / matches >= min_confidence and not any(set(r[0]) < set(tokens) for r in rules):
+            rules.append((tokens, hits / len(rows), hits / matches))
+    return sorted(rules)
 
 
 def test_the_longest_listed_rule_wins(spark):
@@ -80,6 +85,22 @@ def test_no_rule_is_lost_among_the_many_tokens_of_long_urls(spark, basket_tokens
     assert ["path:a", "path:h", "query:twin"] in [rule[0] for rule in expected]
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 12])
+def test_a_rule_may_need_many_tokens(spark, basket_tokens):
+    url = "x://host/a/b/c/d/e"
+    rows = [(url, BLOCK), *[(url.replace(f"/{word}", ""), ALLOW) for word in "abcde"]]
+    rules = mined(spark, rows * 10, basket_tokens=basket_tokens)
+    assert tuples(rules, "tokens", "confidence") == [([f"path:{word}" for word in "abcde"], 1.0)]
+    pages = table(spark, "pages", [(n, url) for n, (url, _) in enumerate(rows)])
+    assert_same_rows(tuples(url_filter.judge_urls(pages, [], rules), "url", "verdict"), rows)
+
+
+def test_tokens_that_exclude_no_allowed_url_end_the_search(spark):
+    urls = ["x://host/" + "/".join(str(n) for n in range(30) if n != gap) for gap in range(30)]
+    whole = "x://host/" + "/".join(map(str, range(30)))
+    assert mined(spark, [(url, BLOCK) for url in urls] + [(whole, ALLOW)] * 30).isEmpty()
+
+
 def test_unseen_urls_are_judged_by_the_list_first(spark):
     unseen, rules = labelled(2, 500), mined(spark, labelled(1, 1500), min_confidence=0.9)
     pages = table(spark, "pages", [(None, url, verdict) for url, verdict in unseen * 2])
