@@ -6,25 +6,30 @@ match at each word. A match counts once it has `min_length` words or covers `min
 item. The texts are not shuffled.
 
 A benchmark of more than `bytes_per_automaton` is cut into parts of that size, with the same result.
-However many there are, the texts are read just once more: a Bloom filter picks those that may hold
-a passage of the further parts, and only they are streamed through the further automata.
+Tasks build the parts' automata and store them in the shared folder. However many there are, the
+texts are read just once more: a Bloom filter picks those that may hold a passage, and only they are
+streamed through the stored automata.
 """
 
-import functools
+import hashlib
 import itertools
 import math
+import pickle
 import re
 from collections.abc import Iterator
 
-from pyspark import Broadcast
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm.automaton import ItemAutomaton, cover, window_width
 from skyledger.llm.rows import unused_name, with_fields, with_struct
-from skyledger.llm.screen import WindowScreen
+from skyledger.llm.screen import WindowScreen, merge_segments
 from skyledger.llm.sharding import assign_shards
-from skyledger.llm.tasks import per_text, share, utf8
+from skyledger.llm.tasks import per_text, share, slices, utf8
 from skyledger.llm.words import only_words
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.session import written_out
@@ -34,6 +39,7 @@ BYTES_PER_AUTOMATON = 4 * 2**20
 # The Bloom filter is as large as the benchmark, up to this. It steers the work, never the result.
 MAX_SCREEN_BYTES = 128 * 2**20
 
+_SEGMENT = "start long, bits binary, widths array<int>"
 _FOUND = "ranges: array<array<int>>, item_ids: array<string>"
 _MATCHES = """
     n_words long, n_hit long, item_ids array<string>,
@@ -99,7 +105,7 @@ def decontaminate(
     outcome = per_text(cut, "rest binary, stays boolean", utf8(), F.col(name))
     rows = with_struct(_with_earlier_passes(documents, name, others, screen), name, outcome)
     rows = rows.where(F.col(name)["stays"])
-    if others:
+    if others is not None:
         # A cut can also join up words that one of the other automata matches.
         remainders = written_out(rows.select(rest.alias("text")).dropna(), "remainders")
         rejoined = broadcast_if_small(_found_by_digest(remainders, others).select("digest"))
@@ -109,10 +115,11 @@ def decontaminate(
 
 def _automata(
     benchmark: DataFrame, min_length: int, min_coverage: float, limit: int
-) -> tuple[Broadcast, list[Broadcast], Broadcast | None]:
+) -> tuple[Broadcast, DataFrame | None, Broadcast | None]:
     """An automaton for every `limit` bytes of items, give or take one item.
 
-    Returns the one for the last pass, any others, and the screen for those.
+    Returns the one for the last pass, a stored table of any others, and the screen for those. If
+    one is not enough, all are stored and that of the last pass is empty.
     """
     if min_length < 1 or not 0 < min_coverage <= 1:
         raise ValueError("`min_length` must be positive and `min_coverage` in (0, 1].")
@@ -120,20 +127,43 @@ def _automata(
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 1
     spark, total = benchmark.sparkSession, items.agg(F.sum(size)).first()[0] or 0
 
-    def automaton(part: DataFrame, screen: WindowScreen | None = None) -> Broadcast:
-        own = [(row.item_id, only_words(row.text).split()) for row in part.collect()]
-        if screen is not None:
-            texts = [words for _, words in own]
-            screen.add(texts, [window_width(words, min_length, min_coverage) for words in texts])
-        return share(spark, ItemAutomaton(own, min_length, min_coverage))
-
     if total <= limit:
-        return automaton(items), [], None
-    count, screen = math.ceil(total / limit), WindowScreen(min(total, MAX_SCREEN_BYTES))
-    sharded = assign_shards(items, count, size, ["item_id"])
-    last, *parts = (sharded.where(F.col("shard") == number) for number in range(count))
-    others = [automaton(part, screen) for part in parts]
-    return automaton(last), others, share(spark, screen)
+        own = _item_words(items.toArrow())
+        return share(spark, ItemAutomaton(own, min_length, min_coverage)), None, None
+
+    def build(part: pa.Table) -> pa.Table:
+        automaton = ItemAutomaton(_item_words(part), min_length, min_coverage)
+        return pa.table({"automaton": [cloudpickle.dumps(automaton)]})
+
+    count = math.ceil(total / limit)
+    parts = assign_shards(items, count, size, ["item_id"]).repartition(count, "shard")
+    automata = parts.groupBy("shard").applyInArrow(build, "automaton binary")
+    screen = _screen(parts, min(total, MAX_SCREEN_BYTES), min_length, min_coverage)
+    empty = ItemAutomaton([], min_length, min_coverage)
+    return share(spark, empty), written_out(automata, "automata"), share(spark, screen)
+
+
+def _item_words(items: pa.Table) -> list[tuple[str, list[bytes]]]:
+    return [(item["item_id"], only_words(item["text"]).split()) for item in items.to_pylist()]
+
+
+def _screen(parts: DataFrame, size: int, min_length: int, min_coverage: float) -> WindowScreen:
+    """A screen of `size` bytes for all items. Tasks set each `shard`'s bits, and merge them."""
+    schema = to_arrow_schema(StructType.fromDDL(_SEGMENT))
+
+    def fill(part: pa.Table) -> pa.Table:
+        own, texts = WindowScreen(size), [words for _, words in _item_words(part)]
+        own.add(texts, [window_width(words, min_length, min_coverage) for words in texts])
+        return pa.Table.from_pylist(list(own.segments()), schema)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = merge_segments(segment for batch in batches for segment in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist([merged], schema)
+
+    screen, segments = WindowScreen(size), parts.groupBy("shard").applyInArrow(fill, _SEGMENT)
+    for segment in segments.groupBy("start").applyInArrow(merge, _SEGMENT).collect():
+        screen.absorb(*segment)
+    return screen
 
 
 def _matches(text: bytes, automaton: ItemAutomaton, before: list[dict] | None = None) -> tuple:
@@ -153,10 +183,10 @@ def _matches(text: bytes, automaton: ItemAutomaton, before: list[dict] | None =
 
 
 def _with_earlier_passes(
-    documents: DataFrame, name: str, automata: list[Broadcast], screen: Broadcast | None
+    documents: DataFrame, name: str, automata: DataFrame | None, screen: Broadcast | None
 ) -> DataFrame:
     """Add the list `name`, of what each of `automata` finds in the text. Null if none finds any."""
-    if not automata:
+    if automata is None:
         return documents.withColumn(name, F.lit(None).cast(f"array<struct<{_FOUND}>>"))
     digest = unused_name()
     found = _found_by_digest(_suspects(documents, screen), automata).toDF(digest, name)
@@ -174,20 +204,31 @@ def _suspects(documents: DataFrame, screen: Broadcast) -> DataFrame:
     return written_out(screened.where("suspect").select("text"), "suspects")
 
 
-def _found_by_digest(documents: DataFrame, automata: list[Broadcast]) -> DataFrame:
-    """For the `digest` of each text with a match, what `automata` find, in one pass each."""
-
-    def one_pass(automaton: Broadcast) -> DataFrame:
-        def search(texts: list[bytes]) -> Iterator[tuple]:
-            for text in texts:
-                ranges, items = automaton.value.search(only_words(text).split())
-                yield ranges, sorted(items - {None})
-
-        found = with_struct(documents.select("text"), "found", per_text(search, _FOUND))
-        found = found.where(F.size("found.ranges") > 0)
-        by_digest = found.select(F.sha2(utf8(), 256).alias("digest"), "found").distinct()
-        return written_out(by_digest, "benchmark-matches")
-
-    passes = functools.reduce(DataFrame.union, map(one_pass, automata))
-    merged = passes.groupBy("digest").agg(F.collect_list("found").alias("found"))
+def _found_by_digest(documents: DataFrame, automata: DataFrame) -> DataFrame:
+    """For the `digest` of each text with a match, what each of the stored `automata` finds."""
+    fields = f"digest string, found struct<{_FOUND}>"
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (texts for batch in batches for texts in slices(batch["text"])):
+            yield pa.record_batch({"texts": [texts]})
+
+    def found_in(texts: list[bytes], automaton: ItemAutomaton) -> Iterator[dict]:
+        for text in set(texts):
+            ranges, items = automaton.search(only_words(text).split())
+            if ranges:
+                digest = hashlib.sha256(text).hexdigest()
+                yield {"digest": digest, "found": (ranges, sorted(items - {None}))}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, automaton in zip(batch["texts"], batch["automaton"]):
+                found = found_in(texts.as_py(), pickle.loads(automaton.as_buffer()))
+                yield pa.RecordBatch.from_pylist(list(found), schema)
+
+    bundles = documents.select(utf8().alias("text")).mapInArrow(bundle, "texts array<binary>")
+    # Each task reads its own share of both tables, so neither is shuffled or broadcast.
+    pairs = bundles.crossJoin(automata.hint("shuffle_replicate_nl"))
+    found = pairs.mapInArrow(search, fields).distinct()
+    merged = found.groupBy("digest").agg(F.collect_list("found").alias("found"))
     return written_out(merged, "benchmark-matches")

@@ -1,11 +1,15 @@
 """A Bloom filter over the windows of test items, which rules out most clean texts in one pass."""
 
 import itertools
-from collections.abc import Collection, Iterator, Sequence
+import zlib
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
 
+# Screens travel between tasks in segments of this size.
+SEGMENT_BYTES = 2**20
+
 _PROBES = 12
 _STEP, *_MULTIPLIERS = (np.uint64(xxhash.xxh64_intdigest(b"", n) | 1) for n in range(_PROBES + 1))
 
@@ -25,6 +29,18 @@ class WindowScreen:
             for multiplier in _MULTIPLIERS:
                 np.bitwise_or.at(self._bits, *self._places(windows * multiplier))
 
+    def segments(self) -> Iterator[dict]:
+        """The screen in pieces: each one's `start` and compressed `bits`, and the `widths`."""
+        for start in range(0, len(self._bits), SEGMENT_BYTES):
+            bits = zlib.compress(self._bits[start : start + SEGMENT_BYTES], 1)
+            yield {"start": start, "bits": bits, "widths": sorted(self._widths)}
+
+    def absorb(self, start: int, bits: bytes, widths: Iterable[int]) -> None:
+        """Note what one of another screen's `segments` holds."""
+        self._widths.update(widths)
+        others = np.frombuffer(zlib.decompress(bits), np.uint8)
+        self._bits[start : start + len(others)] |= others
+
     def suspects(self, texts: Sequence[list[bytes]]) -> list[bool]:
         """Whether each list of words may hold a window."""
         suspected = np.zeros(len(texts), bool)
@@ -41,6 +57,15 @@ class WindowScreen:
         return (hashes >> 35) % len(self._bits), (1 << ((hashes >> 32) & 7)).astype(np.uint8)
 
 
+def merge_segments(segments: Iterable[dict]) -> dict:
+    """One segment for all `segments`, which are the same piece of equally large screens."""
+    bits, widths = 0, set()
+    for segment in segments:
+        bits |= np.frombuffer(zlib.decompress(segment["bits"]), np.uint8)
+        widths.update(segment["widths"])
+    return segment | {"bits": zlib.compress(bits, 1), "widths": sorted(widths)}
+
+
 def _runs(
     texts: Sequence[list[bytes]], widths: Collection[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.automaton import ItemAutomaton, window_width
 from skyledger.llm.decontamination import BYTES_PER_AUTOMATON, decontaminate, find_contamination
 from skyledger.llm.screen import WindowScreen
+from skyledger.llm.words import only_words
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -63,6 +65,22 @@ def test_texts_are_read_twice_however_many_automata_there_are(spark):
     assert reads.value == 2 * 50
 
 
+def test_only_tasks_read_the_items_of_a_large_benchmark(spark, monkeypatch):
+    rng, own_process = random.Random(7), os.getpid()
+    items = [(n, prose(rng, 30)) for n in range(12)]
+
+    def only_in_tasks(text):
+        if os.getpid() == own_process:
+            raise AssertionError("An item was collected.")
+        return only_words(text)
+
+    monkeypatch.setattr("skyledger.llm.decontamination.only_words", only_in_tasks)
+    monkeypatch.setattr("skyledger.llm.screen.SEGMENT_BYTES", 300)
+    tables = documents(spark, items), table(spark, "benchmark", items)
+    found = find_contamination(*tables, bytes_per_automaton=400)
+    assert tuples(found, "doc_id", "n_hit", "item_ids") == [(n, 30, [str(n)]) for n in range(12)]
+
+
 @pytest.mark.parametrize("limit", [BYTES_PER_AUTOMATON, 200])
 def test_matches_do_not_depend_on_how_the_benchmark_is_cut(spark, limit):
     rng = random.Random(5)
