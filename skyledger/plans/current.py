@@ -7,6 +7,7 @@ keeps its last row. The table changes in the same step as the observations do.
 from pyspark.sql import DataFrame
 
 from skyledger.operators import reports
+from skyledger.plans import per_city
 from skyledger.sources.tables import OBSERVATIONS, SNAPSHOT
 from skyledger.sources.warehouse import Warehouse
 
@@ -23,10 +24,11 @@ def start_keeping(store: Warehouse) -> None:
 def note_inserts(store: Warehouse, inserted: DataFrame) -> None:
     """Bring the table up to date with newly `inserted` readings, if `store` keeps it."""
     if store.marks.get(_KEPT):
-        store.supersede(SNAPSHOT, newest_entries(inserted.where(reports.fresh_when_loaded())))
+        fresh = inserted.where(reports.fresh_when_loaded())
+        per_city.update(store, SNAPSHOT, newest_entries(fresh))
 
 
 def newest_entries(readings: DataFrame) -> DataFrame:
     """Each city's newest reading, in the table's columns."""
     entries = readings.withColumnsRenamed(reports.SNAPSHOT_NAMES).select(*SNAPSHOT.schema.names)
-    return SNAPSHOT.current(entries)
+    return per_city.newest(SNAPSHOT, entries)

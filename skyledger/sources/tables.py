@@ -1,6 +1,6 @@
 """The tables that the jobs keep, and how each is split and sorted."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column
@@ -23,9 +23,9 @@ def _hour_of(timestamp: str) -> Callable[[], Column]:
     return lambda: time_bucket(timestamp, HOUR).cast("int")
 
 
-def _one_row_per_city(name: str, values: StructType, newest_by: Sequence[str]) -> Table:
+def _one_row_per_city(name: str, values: StructType) -> Table:
     schema = struct([*struct(city=STRING), *values])
-    return Table(name, schema, "part", lambda: F.lit(0), ["city"], newest_by, in_ranges=False)
+    return Table(name, schema, "part", lambda: F.lit(0), ["city"], in_ranges=False)
 
 
 def _verdict(**batch: DataType) -> StructType:
@@ -146,7 +146,6 @@ SESSIONS = Table(
 RUNNING_AVERAGES = _one_row_per_city(
     "running_averages",
     struct(avg_temperature=DOUBLE, avg_humidity=DOUBLE, avg_wind_speed=DOUBLE, batch_id=LONG),
-    newest_by=["batch_id"],
 )
 
 # The snapshot's measures among all that decides which reading is the newest, in that order.
@@ -163,7 +162,7 @@ _CURRENT = struct(
     current_wind_speed=DOUBLE,
 )
 
-SNAPSHOT = _one_row_per_city("current_snapshot", _CURRENT, newest_by=_CURRENT.names)
+SNAPSHOT = _one_row_per_city("current_snapshot", _CURRENT)
 
 # A city's newest message so far, behind what decides that, and its temperature band.
 _LEAD = struct(
@@ -175,7 +174,7 @@ _LEAD = struct(
     temperature=DOUBLE,
 )
 
-BAND_LEADS = _one_row_per_city("band_leads", struct(lead=_LEAD), newest_by=["lead"])
+BAND_LEADS = _one_row_per_city("band_leads", struct(lead=_LEAD))
 
 BY_NAME = {
     table.name: table

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.newest import keep_greatest
 from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import INT, STRING, conform, struct
 from skyledger.session import configure
@@ -31,26 +30,18 @@ from skyledger.sources.files import Folder
 
 MANIFESTS = "_manifests"
 
-# A table whose rows supersede one another is folded together once it has this many folders.
-UNFOLDED_WRITES = 8
-
 _NULL_PARTITION = "=__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, the integer column that splits it, and the order within its files.
-
-    With `newest_by`, rows supersede one another: of those that agree in `sort_by`, readers get
-    the one with the greatest values in these columns.
-    """
+    """A table's columns, the integer column that splits it, and the order within its files."""
 
     name: str
     schema: StructType
     partition: str
     partition_value: Callable[[], Column]
     sort_by: Sequence[str] = ()
-    newest_by: Sequence[str] = ()
     # Finding ranges takes a pass of its own, which a stream's many small writes would not repay.
     in_ranges: bool = True
 
@@ -62,10 +53,6 @@ class Table:
         """The table's own columns, and then the `folder_columns`."""
         return struct(self.schema, write=STRING, **{self.partition: INT})
 
-    def current(self, rows: DataFrame) -> DataFrame:
-        """The stored `rows` that no other supersedes."""
-        return keep_greatest(rows, self.sort_by, self.newest_by) if self.newest_by else rows
-
     def arrange(self, rows: DataFrame, *further_columns: str) -> DataFrame:
         """`rows` in the table's columns, dealt out so that tasks write few and even files."""
         columns = struct([*self.schema, *[rows.schema[name] for name in further_columns]])
@@ -156,13 +143,8 @@ class Warehouse:
         if not mirror.exists():
             mirror.create(table.stored_schema(), table.folder_columns())
         mirror.show(self.folders(table))
-        rows = mirror.view
-        if table.newest_by:
-            key, order = _listed(table.sort_by), _listed(table.newest_by, " DESC")
-            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS age"
-            rows = f"(SELECT *, {age} FROM {rows}) WHERE age = 1"
-        columns = _listed([*table.schema.names, table.partition])
-        return space.publish_view(name, f"SELECT {columns} FROM {rows}")
+        columns = ", ".join(f"`{column}`" for column in [*table.schema.names, table.partition])
+        return space.publish_view(name, f"SELECT {columns} FROM {mirror.view}")
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table with its partition column, or just some partitions. Empty if never written."""
@@ -232,14 +214,6 @@ class Warehouse:
             self._remove_keys(table, candidates, written.select(*key), within)
         return written
 
-    def supersede(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` to a table with `newest_by`. Now and then the superseded ones are cleared."""
-        if len(self.folders(table)) < UNFOLDED_WRITES:
-            self.append(table, rows)
-        else:
-            everything = self.read(table).unionByName(rows, allowMissingColumns=True)
-            self.replace(table, table.current(everything))
-
     def refile(self, table: Table, stored: DataFrame, files: Mapping[int, int]) -> None:
         """Rewrite some partitions of the `stored` rows, each into at most so many `files`."""
         partition = F.col(table.partition)
@@ -344,7 +318,7 @@ class Warehouse:
 
 def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """A published table with just its declared columns."""
-    return table.current(Warehouse(spark, root).read(table)).drop(table.partition)
+    return Warehouse(spark, root).read(table).drop(table.partition)
 
 
 def file_counts(stored: DataFrame) -> Counter[int]:
@@ -356,9 +330,5 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _listed(columns: Sequence[str], suffix: str = "") -> str:
-    return ", ".join(f"`{name}`{suffix}" for name in columns)
-
-
 def _partition(folder: str) -> int:
     return int(folder.rpartition("=")[2])

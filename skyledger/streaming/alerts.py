@@ -10,6 +10,7 @@ from skyledger.operators.climate import monthly_normals
 from skyledger.operators.messages import parse_messages
 from skyledger.operators.scans import running_totals
 from skyledger.operators.skew import fits_broadcast
+from skyledger.plans import per_city
 from skyledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from skyledger.session import cached, side_by_side, written_out
 from skyledger.sources.tables import BAND_LEADS
@@ -71,7 +72,7 @@ def start_category_changes(messages: DataFrame, target: str, run: Run) -> Stream
             side_by_side(
                 batch.sparkSession,
                 lambda: events.write(changes, batch_id),
-                lambda: store.supersede(BAND_LEADS, rows.groupBy("city").agg(leading)),
+                lambda: per_city.update(store, BAND_LEADS, rows.groupBy("city").agg(leading)),
             )
 
     return run.each_batch(kept, published_once(store, write))

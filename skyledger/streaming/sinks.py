@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.plans import per_city
 from skyledger.schemas import LONG, conform, struct
 from skyledger.session import cached
 from skyledger.sources.database import read_in_ranges
@@ -78,7 +79,7 @@ class FolderLog:
         def write(rows: DataFrame, batch_id: int) -> None:
             self.write(rows, batch_id)
             entries = self.read_batch(spark, rows.schema, batch_id)
-            store.supersede(table, entries.withColumn("batch_id", F.lit(batch_id)))
+            per_city.update(store, table, entries.withColumn("batch_id", F.lit(batch_id)))
             store.publish()
 
         return write
@@ -120,7 +121,7 @@ class JdbcLog:
         return self.write
 
     def current(self, spark: SparkSession, table: Table) -> DataFrame:
-        return table.current(self.read(spark, table.schema))
+        return per_city.newest(table, self.read(spark, table.schema))
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.options(**self.options).jdbc(self.url, self.table, mode="append")

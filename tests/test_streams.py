@@ -360,8 +360,7 @@ def test_sessions_join_up_in_whatever_order_their_messages_are_read(spark, rig):
     ]
 
 
-def test_readers_of_current_rows_do_not_go_through_every_batch(spark, rig, monkeypatch):
-    monkeypatch.setattr("skyledger.sources.warehouse.UNFOLDED_WRITES", 2)
+def test_readers_of_current_rows_do_not_go_through_every_batch(spark, rig):
     write = rig.log.writer(spark, RUNNING_AVERAGES)
     for batch_id, city in enumerate("abaaac"):
         write(spark.createDataFrame([(city, float(batch_id), 0.0, 0.0)], AVERAGES), batch_id)
@@ -370,6 +369,14 @@ def test_readers_of_current_rows_do_not_go_through_every_batch(spark, rig, monke
     assert len(current.inputFiles()) <= 2 and rig.log.read(spark, AVERAGES).count() == 6
 
 
+def test_the_stored_table_has_one_row_per_city_after_every_batch(spark, rig):
+    write = rig.log.writer(spark, RUNNING_AVERAGES)
+    for batch_id in (0, 1, 1):
+        write(spark.createDataFrame([("a", float(batch_id), 0.0, 0.0)], AVERAGES), batch_id)
+        stored = Warehouse(spark, rig.log.path).read(RUNNING_AVERAGES)
+        assert tuples(stored, "city", "avg_temperature") == [("a", float(batch_id))]
+
+
 def test_a_lagging_shard_loses_nothing_within_the_allowed_disorder(spark, rig):
     run = Run(rig.run.checkpoint, disorder=timedelta(hours=1))
     for shard, time in [(0, "12:50"), (0, "13:00"), (1, "12:05")]:
