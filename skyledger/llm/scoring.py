@@ -5,10 +5,12 @@ text. A word or n-gram is known by its 64-bit hash; two of a billion share one w
 
 The root of the tree is the add-one distribution over the whole vocabulary. Contexts grow by one
 word per pass over the corpus. The tree grows with the corpus, so it is counted, tested and kept in
-tables. Only its commonest entries are broadcast, and all others are joined. One that is rare in
-training but hot in the scored texts is split by adaptive execution.
+tables. Only its commonest entries are broadcast, and all others meet the texts' keys in a shuffle,
+for a share of the texts at a time. Every table and shuffle is freed once it has been used.
 """
 
+import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,15 +20,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import suffix_tree
+from skyledger.llm import bundles, suffix_tree
 from skyledger.llm.rows import with_fields
+from skyledger.llm.suffix_tree import UNIT, WEIGHT_FIELDS
 from skyledger.llm.tasks import per_text, release_memory, share, slices, utf8
-from skyledger.session import written_out
+from skyledger.session import scratch_tables, written_out
 
-# A task counts this many occurrences together before it hands the counts to the shuffle.
+# A task gathers this many keys before it hands them to the shuffle, and fewer of wider entries.
 KEYS_AT_ONCE = 4_000_000
 
 # The most entries that are broadcast, and the largest Bloom filter. They steer the work, never the
@@ -34,19 +38,34 @@ KEYS_AT_ONCE = 4_000_000
 HEAD_ENTRIES = 2_000_000
 MAX_SCREEN_BYTES = 32 * 2**20
 
+# About this many entries meet in one bucket of a shuffle.
+ENTRIES_PER_BUCKET = 250_000
+
+# The larger the tree, the more of a text's keys are shuffled, so the more shares they are cut into.
+BUCKETS_PER_SHARE = 20
+MAX_SHARES = 8
+
 _ROWS_PER_BATCH = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree, as the table of `suffix_tree.weights`. Its contexts reach `depth` words."""
+    """A fitted tree, as `suffix_tree.weights` in bundles. Its contexts reach `depth` words."""
 
-    weights: DataFrame
+    bundled: DataFrame
+    buckets: int
     depth: int
     tokens: int
     distinct_tokens: int
 
+    @property
+    def weights(self) -> DataFrame:
+        """One row per `key`, with its `count`, and its `log_count` and `gain` as log10 values."""
+        return _entries(self.bundled).withColumns(
+            {name: F.col(name) * UNIT for name in ("log_count", "gain")}
+        )
+
 
 def fit_tree(
     documents: DataFrame,
@@ -65,30 +84,44 @@ def fit_tree(
     """
     if min_gram_count < 2 or not 0 < discount < 2:
         raise ValueError("`min_gram_count` must reach 2 and `discount` be in (0, 2).")
-    texts = documents.select(utf8().alias("text"))
-    with _shuffles_released(documents.sparkSession):
-        vocabulary = written_out(_count(texts, ["key"], lambda hashes, _: [hashes]), "vocabulary")
+    spark, texts = documents.sparkSession, documents.select(utf8().alias("text"))
+    with _shuffles_released(spark), scratch_tables(spark, "n-grams") as store:
+        vocabulary = store(_count_words(texts))
         sizes = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
         tokens, distinct = vocabulary.agg(*sizes).first()
         recurs = F.col("count") >= min_gram_count
         at_root = (F.col("count") + 1) / (tokens + distinct + 1)
 
         level = vocabulary.where(recurs).withColumns({"probability": at_root, "suffix": F.lit(0)})
-        levels = []
+        levels, size, entries = [], level.count(), distinct
         for depth in range(1, max_depth + 1):
-            counted = _count_longer_grams(texts, level, depth).where(recurs)
-            level = suffix_tree.next_level(level, counted, min_context_count, discount)
-            level = written_out(level, "n-grams")
-            if level.isEmpty():
+            screen = _KeyScreen(level.select("key"), size, lambda batch: [batch[0].to_numpy()])
+            screen = share(spark, screen)
+            with scratch_tables(spark, "counts") as hold:
+                counted = hold(_count_longer_grams(texts, screen, depth, tokens, min_gram_count))
+                screen.destroy()
+                level = suffix_tree.next_level(
+                    level, counted, min_context_count, discount, min_divergence
+                )
+                level = suffix_tree.keyed(store(level), discount)
+            if not (size := level.count()):
                 break
             levels.append(level)
+            entries += size
 
-        states, tested = None, []
+        retained = []
         for level in reversed(levels):
-            states = written_out(suffix_tree.states(level, states, min_divergence), "states")
-            tested.append((level, states))
-        weights = written_out(suffix_tree.weights(vocabulary, tested), "tree")
-    return TreeModel(weights, len(levels), tokens, distinct)
+            kept = level.where("diverges")
+            if retained:
+                kept = kept.unionByName(store(suffix_tree.needed(level, retained[0])))
+            retained.insert(0, kept)
+        buckets = entries // ENTRIES_PER_BUCKET + 1
+        tree = [
+            written_out(_bundled(weights, buckets), "tree")
+            for weights in suffix_tree.weights(vocabulary, retained)
+        ]
+    bundled = functools.reduce(DataFrame.union, tree)
+    return TreeModel(bundled, buckets, len(levels), tokens, distinct)
 
 
 def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
@@ -99,11 +132,47 @@ def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
     tokens seen in training. A null text is empty. Null and repeated ids are scored row by row,
     other columns are ignored, and no rows give no rows.
     """
-    spark, depth = documents.sparkSession, model.depth
-    in_head = F.col("count") > _greatest_joined_count(model.weights)
-    common = model.weights.where(in_head).select("key", "log_count", "gain").toArrow()
-    head = share(spark, [pd.Index(common[0].to_numpy()), *map(np.asarray, common.columns[1:])])
-    screen = share(spark, _KeyScreen(model.weights))
+    spark = documents.sparkSession
+    shares = min(model.buckets // BUCKETS_PER_SHARE + 1, MAX_SHARES)
+    own_share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
+    log_total = math.log10(model.tokens + model.distinct_tokens + 1)
+    base = (F.col("log_counts") + F.col("rare_log_counts")) * UNIT - F.col("n_tokens") * log_total
+    scored = []
+    with _shuffles_released(spark):
+        scores = _common_scores(model)
+        for number in range(shares):
+            texts = documents.select("doc_id", "text").where(own_share == number)
+            partial = with_fields(texts, scores).drop("text")
+            with scratch_tables(spark, "partial-scores") as store:
+                partial = store(partial.withColumn("row", F.monotonically_increasing_id()))
+                whole = (
+                    partial.join(_rare_scores(partial, model), "row", "left")
+                    .fillna(0, ["n_found", "rare_log_counts", "rare_gain"])
+                    .select(
+                        "doc_id",
+                        "n_tokens",
+                        (F.col("n_common") + F.col("n_found")).alias("n_known"),
+                        base.alias("base_score"),
+                        (base + (F.col("gain") + F.col("rare_gain")) * UNIT).alias("score"),
+                    )
+                )
+                scored.append(written_out(whole, "scores"))
+    return functools.reduce(DataFrame.union, scored)
+
+
+def _common_scores(model: TreeModel) -> Column:
+    """A text's sums over the broadcast entries, and the `rare` keys that others may match."""
+    spark, depth = model.bundled.sparkSession, model.depth
+    sizes = _entries(model.bundled).groupBy("count").agg(F.count("*").alias("entries"))
+    # The counts of a level add up to the tokens at most, so few of them are distinct.
+    sizes = dict(sizes.collect())
+    head = _broadcast_head(_entries(model.bundled, _greatest_joined_count(sizes)))
+    release_memory()
+
+    def keys_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [bundles.unpacked(bundle, len(WEIGHT_FIELDS))[0] for bundle in batch["bundle"]]
+
+    screen = share(spark, _KeyScreen(model.bundled, sum(sizes.values()), keys_of))
 
     def score_common_entries(texts: list[bytes]) -> Iterator[tuple]:
         hashes, starts = _tokens(texts)
@@ -118,56 +187,97 @@ def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
         rare = entries < 0
         entries, holders = entries[~rare], owners[~rare]
         log_counts = log_counts[entries]
+        cuts = np.searchsorted(owners[rare], np.arange(1, len(texts)))
         return zip(
             lengths.tolist(),
             np.bincount(holders[log_counts > 0], minlength=len(texts)).tolist(),
             np.bincount(holders, log_counts, len(texts)).tolist(),
             np.bincount(holders, gains[entries], len(texts)).tolist(),
-            np.split(keys[rare], np.searchsorted(owners[rare], np.arange(1, len(texts)))),
+            [own.tobytes() for own in np.split(keys[rare], cuts)],
         )
 
-    fields = "n_tokens long, n_common long, log_counts double, gain double, rare array<long>"
-    scores = per_text(score_common_entries, fields)
-    partial = with_fields(documents.select("doc_id", "text"), scores)
-    partial = partial.drop("text").withColumn("row", F.monotonically_increasing_id())
-    partial = written_out(partial, "partial-scores")
+    fields = "n_tokens long, n_common long, log_counts double, gain double, rare binary"
+    return per_text(score_common_entries, fields)
 
-    found = (
-        partial.select("row", F.explode("rare").alias("key"))
-        .join(model.weights.where(~in_head), "key")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.col("log_count") > 0).alias("n_found"),
-            F.sum("log_count").alias("rare_log_counts"),
-            F.sum("gain").alias("rare_gain"),
-        )
-    )
-    log_total = math.log10(model.tokens + model.distinct_tokens + 1)
-    base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * log_total
+
+def _broadcast_head(common: DataFrame) -> Broadcast:
+    """The index of the `common` entries' keys, their log counts and their gains."""
+    columns = common.groupBy("key").sum("log_count", "gain").toArrow().columns
+    keys, *amounts = map(np.asarray, columns)
+    return common.sparkSession.sparkContext.broadcast([pd.Index(keys, copy=False), *amounts])
+
+
+def _rare_scores(partial: DataFrame, model: TreeModel) -> DataFrame:
+    """Each `row`'s sums over those of its `rare` keys that the tree holds.
+
+    A task holds one bucket of the tree while the keys stream by, however many they are.
+    """
+    buckets, names = model.buckets, ["row", "n_found", "rare_log_counts", "rare_gain"]
+
+    def with_owners(batch: pa.RecordBatch) -> np.ndarray:
+        keys = batch["rare"].to_pylist()
+        owners = np.repeat(batch["row"].to_numpy(), [len(own) // 8 for own in keys])
+        return np.stack([np.frombuffer(b"".join(keys), np.int64), owners])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in bundles.gathered(map(with_owners, batches), KEYS_AT_ONCE):
+            yield from bundles.packed(entries, entries[0], buckets)
+
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for _, bucket in itertools.groupby(rows, lambda row: row[0].as_py()):
+            tree, index = np.empty((len(WEIGHT_FIELDS), 0), np.int64), None
+            for _, bundle, asks in bucket:
+                if not asks.as_py():
+                    tree = np.hstack([tree, bundles.unpacked(bundle, len(tree))])
+                    continue
+                if index is None:
+                    index, tree = _indexed(tree)
+                keys, owners = bundles.unpacked(bundle, 2)
+                places = index.get_indexer(keys)
+                owners, (log_counts, gains) = owners[places >= 0], tree[2:, places[places >= 0]]
+                found = np.stack([owners, log_counts > 0, log_counts, gains])
+                yield bundles.summed(found, owners, 3)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in bundles.gathered(matches(batches), KEYS_AT_ONCE // 4):
+            sums = pa.table(list(bundles.summed(found, found[0], 3)), names)
+            yield from sums.to_batches(_ROWS_PER_BATCH)
+
+    asked = partial.select("row", "rare").mapInArrow(ask, bundles.SCHEMA)
     return (
-        partial.join(found, "row", "left")
-        .fillna(0, ["n_found", "rare_log_counts", "rare_gain"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_common") + F.col("n_found")).alias("n_known"),
-            base.alias("base_score"),
-            (base + (F.col("gain") + F.col("rare_gain"))).alias("score"),
-        )
+        model.bundled.withColumn("asks", F.lit(False))
+        .union(asked.withColumn("asks", F.lit(True)))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "asks")
+        .mapInArrow(answer, _longs(names))
+        .groupBy("row")
+        .agg(*[F.sum(name).alias(name) for name in names[1:]])
     )
 
 
 class _KeyScreen:
-    """A Bloom filter of a table's `key`s, which spares the shuffle most keys that it lacks."""
+    """A Bloom filter of the `size` keys in `rows`, which spares the shuffle most other keys."""
 
     _SHIFTS = (0, 6, 12, 18)
+    _PIECES = 32
+
+    def __init__(self, rows: DataFrame, size: int, keys_of: Callable[[pa.RecordBatch], list]):
+        length = min(size // 5 + 1, MAX_SCREEN_BYTES // 8)
+        shifts, pieces = self._SHIFTS, min(self._PIECES, length)
 
-    def __init__(self, rows: DataFrame):
-        self._words = np.zeros(min(rows.count() // 5 + 1, MAX_SCREEN_BYTES // 8), np.int64)
-        place = F.pmod(F.shiftright("key", 24), F.lit(len(self._words)))
-        mask = F.expr(" | ".join(f"shiftleft(1L, int((key >> {n}) & 63))" for n in self._SHIFTS))
-        places, masks = rows.groupBy(place).agg(F.bit_or(mask)).toArrow().columns
-        self._words[places.to_numpy()] = masks.to_numpy()
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words = np.zeros(length, np.int64)
+            for keys in itertools.chain.from_iterable(map(keys_of, batches)):
+                masks = np.bitwise_or.reduce([1 << ((keys >> shift) & 63) for shift in shifts])
+                np.bitwise_or.at(words, (keys >> 24) % length, masks)
+            yield from map(bundles.as_row, range(pieces), np.array_split(words, pieces))
+
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        filled = rows.coalesce(cores).mapInArrow(fill, bundles.SCHEMA)
+        whole = bundles.merged(filled, 1, np.bitwise_or.reduce).toArrow()
+        placed = dict(zip(whole["bucket"].to_pylist(), whole["bundle"]))
+        self._words = np.hstack([bundles.unpacked(placed[n], 1)[0] for n in range(pieces)])
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for each key of the table. The fuller the filter, the more others too."""
@@ -198,55 +308,91 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), starts
 
 
-def _count(
-    texts: DataFrame, names: list[str], keys_of: Callable[[np.ndarray, np.ndarray], list]
-) -> DataFrame:
-    """The `count` of each row of the columns `names`, which `keys_of` makes from the tokens."""
-
-    def counted(held: list[list[np.ndarray]]) -> list[pa.RecordBatch]:
-        keys = [np.concatenate(column) for column in zip(*held)]
-        held.clear()
-        # Equal rows that this order leaves apart are added up after the shuffle.
-        order = np.argsort(keys[0] + (keys[-1] >> 32))
-        keys = [column[order] for column in keys]
-        is_first = np.ones(len(order), bool)
-        is_first[1:] = np.any([column[1:] != column[:-1] for column in keys], axis=0)
-        counts = np.diff(np.flatnonzero(is_first), append=len(order))
-        table = pa.table([*[column[is_first] for column in keys], counts], [*names, "count"])
-        return table.to_batches(_ROWS_PER_BATCH)
+def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_tokens(part) for batch in batches for part in slices(batch["text"]))
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The `count` of each token's `key`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for part in (part for batch in batches for part in slices(batch["text"])):
-            held.append(keys_of(*_tokens(part)))
-            if sum(len(keys[0]) for keys in held) >= KEYS_AT_ONCE:
-                yield from counted(held)
-        if held:
-            yield from counted(held)
-        release_memory()
+        parts = (hashes[np.newaxis] for hashes, _ in _tokenised(batches))
+        for hashes in bundles.gathered(parts, KEYS_AT_ONCE):
+            counted = pa.table(list(np.unique(hashes, return_counts=True)), ["key", "count"])
+            yield from counted.to_batches(_ROWS_PER_BATCH)
 
-    partial = texts.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "count"]))
-    return partial.groupBy(names).agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(count, _longs(["key", "count"]))
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_longer_grams(texts: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
-    """The `count` of each n-gram whose `context` and `suffix` may both be in `shorter`."""
-    screen = share(texts.sparkSession, _KeyScreen(shorter))
+def _count_longer_grams(
+    texts: DataFrame, screen: Broadcast, depth: int, tokens: int, min_count: int
+) -> DataFrame:
+    """The `count` of each recurring n-gram whose `context` and `suffix` both pass the `screen`."""
+    buckets, names = tokens // ENTRIES_PER_BUCKET + 1, ["context", "suffix", "count"]
 
-    def keys_of(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    def occurrences(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         *_, (keys, exists) = suffix_tree.grams(hashes, starts, depth - 1)
         both = suffix_tree.paired(exists & screen.value.may_hold(keys), starts, depth)
-        return [np.roll(keys, 1)[both], keys[both]]
+        return np.stack([np.roll(keys, 1)[both], keys[both], np.ones(both.sum(), np.int64)])
+
+    def counted(grams: np.ndarray) -> np.ndarray:
+        return bundles.summed(grams, suffix_tree.pair_ids(*grams[:2]), 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = itertools.starmap(occurrences, _tokenised(batches))
+        for grams in map(counted, bundles.gathered(parts, KEYS_AT_ONCE // 2)):
+            yield from bundles.packed(grams, suffix_tree.pair_ids(*grams[:2]), buckets)
+
+    def recurring(bucket: pa.Table) -> pa.Table:
+        grams = counted(np.hstack([bundles.unpacked(bundle, 3) for bundle in bucket["bundle"]]))
+        return pa.table(list(grams.compress(grams[2] >= min_count, 1)), names)
+
+    partial = texts.mapInArrow(count, bundles.SCHEMA)
+    return partial.groupBy("bucket").applyInArrow(recurring, _longs(names))
+
+
+def _bundled(weights: DataFrame, buckets: int) -> DataFrame:
+    """A level's weights in one bundle per bucket, with those of each key added up."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        for entries in bundles.gathered(parts, KEYS_AT_ONCE // 4):
+            yield from bundles.packed(entries, entries[0], buckets)
 
-    return _count(texts, ["context", "suffix"], keys_of)
+    def add_up(parts: list[np.ndarray]) -> np.ndarray:
+        entries = np.hstack(parts)
+        return bundles.summed(entries, entries[0], 2)
 
+    return bundles.merged(weights.mapInArrow(pack, bundles.SCHEMA), len(WEIGHT_FIELDS), add_up)
 
-def _greatest_joined_count(weights: DataFrame) -> int:
-    """The least count that no more than `HEAD_ENTRIES` entries exceed."""
-    sizes = weights.groupBy("count").agg(F.count("*").alias("entries"))
+
+def _entries(bundled: DataFrame, over: int = 0) -> DataFrame:
+    """A row for each entry of a tree whose count is `over` a limit."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in (bundle for batch in batches for bundle in batch["bundle"]):
+            entries = bundles.unpacked(bundle, len(WEIGHT_FIELDS))
+            yield pa.record_batch(list(entries.compress(entries[1] > over, 1)), WEIGHT_FIELDS)
+
+    return bundled.mapInArrow(unpack, _longs(WEIGHT_FIELDS))
+
+
+def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """Entries of a tree and the index of their keys. Two levels may share a key by chance."""
+    if (index := pd.Index(entries[0])).is_unique:
+        return index, entries
+    return _indexed(bundles.summed(entries, entries[0], 2))
+
+
+def _greatest_joined_count(sizes: dict[int, int]) -> int:
+    """The least count that no more than `HEAD_ENTRIES` entries exceed, from the entries of each."""
     room = HEAD_ENTRIES
-    # The counts of a level add up to the tokens at most, so few of them are distinct.
-    for count, entries in sorted(sizes.collect(), reverse=True):
+    for count, entries in sorted(sizes.items(), reverse=True):
         if (room := room - entries) < 0:
             return count
     return 0
+
+
+def _longs(names: list[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)

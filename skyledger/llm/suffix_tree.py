@@ -5,86 +5,97 @@ is a recurring n-gram, which pairs two entries of the level before: its context,
 word, and its suffix, without the first. Entries of one level are the contexts of the next.
 """
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+# Weights are whole multiples of this, so a score does not depend on the order of the sum.
+UNIT = 2.0**-32
+WEIGHT_FIELDS = ["key", "count", "log_count", "gain"]
+
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+_XXH64_SEED = 42
 
 
 def next_level(
-    shorter: DataFrame, counted: DataFrame, min_context_count: int, discount: float
+    shorter: DataFrame,
+    counted: DataFrame,
+    min_context_count: int,
+    discount: float,
+    min_divergence: float,
 ) -> DataFrame:
     """Smooth the `count` of each pair of a `context` and a `suffix` from the level `shorter`.
 
-    `total` is the context's count and `parent` the context's own suffix. `probability` is the last
-    word's after the context, and `inherited` that after the parent.
+    `total` is the context's count and `parent` the context's own suffix. A context `diverges` if
+    the Kullback-Leibler divergence of its next words from those of its parent exceeds
+    `min_divergence` nats, after the BIC penalty for each word that it lists. One of its rows has
+    the `backoff`, the weight of the words that it does not list. A listed word's `gain` takes that
+    back and trades the probability inherited from the parent for its own.
     """
-
-    @F.arrow_udf("long")
-    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-        return pa.array(_joined(contexts.to_numpy(), suffixes.to_numpy()))
-
     suffixes = shorter.select("key", "probability").toDF("suffix", "inherited")
     contexts = shorter.select("key", "suffix", "count").toDF("context", "parent", "total")
+    count, total, inherited = F.col("count"), F.col("total"), F.col("inherited")
+    in_order = Window.partitionBy("context").orderBy("suffix")
+    listed = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    probability = _probability(discount)
+    unlisted, unlisted_share = total - F.sum(count).over(listed), 1 - F.sum(inherited).over(listed)
+    evidence = F.sum(count * F.log(count / (total * inherited))).over(listed)
+    evidence += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / (total * unlisted_share))
+    evidence -= F.count("*").over(listed) * F.log(total) / 2
+    backoff = (1 - F.sum(probability).over(listed)) / unlisted_share
     return (
         counted.join(suffixes, "suffix")
-        .join(contexts.where(F.col("total") >= min_context_count), "context")
-        .withColumn("probability", (F.col("count") - discount) / F.col("total"))
-        .withColumn("key", key("context", "suffix"))
+        .join(contexts.where(total >= min_context_count), "context")
+        .select(
+            *["context", "suffix", "parent", "count", "total"],
+            (evidence > min_divergence * total).alias("diverges"),
+            F.when(F.row_number().over(in_order) == 1, _weight(backoff)).alias("backoff"),
+            _weight(probability / (inherited * backoff)).alias("gain"),
+        )
     )
 
 
-def states(level: DataFrame, longer: DataFrame | None, min_divergence: float) -> DataFrame:
-    """Each retained `context`, with the `backoff` factor for the words that it does not list.
+def keyed(level: DataFrame, discount: float) -> DataFrame:
+    """Add what needs no storing: the n-gram's `key`, and its last word's `probability`."""
+    key = F.xxhash64(F.shiftleft("context", 1).bitwiseXOR(F.col("suffix")))
+    return level.withColumns({"key": key, "probability": _probability(discount)})
+
 
-    A context is retained if the Kullback-Leibler divergence of its next words from those of its
-    suffix exceeds `min_divergence` nats, after the BIC penalty for each word that it lists. So are
-    the suffixes of the `longer` states, which makes the contexts a tree.
+def needed(level: DataFrame, longer: DataFrame) -> DataFrame:
+    """The rows whose context does not diverge but is the suffix of a retained `longer` one.
+
+    Retaining these too makes the contexts a tree.
     """
-    count, total = F.col("count"), F.col("total")
-    unlisted, unlisted_share = total - F.sum(count), 1 - F.sum("inherited")
-    gain = F.sum(count * F.log(count / (total * F.col("inherited"))))
-    gain += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / (total * unlisted_share))
-    gain -= F.count("*") * F.log(total) / 2
-    tested = level.groupBy("context", "parent", "total").agg(
-        ((1 - F.sum("probability")) / unlisted_share).alias("backoff"),
-        (gain > min_divergence * total).alias("diverges"),
-    )
-    if longer is None:
-        return tested.where("diverges").drop("diverges")
-    parents = longer.select(F.col("parent").alias("context"), F.lit(True).alias("needed"))
-    tested = tested.join(parents.distinct(), "context", "left")
-    return tested.where("diverges OR needed").drop("diverges", "needed")
+    parents = longer.dropna(subset="backoff").select(F.col("parent").alias("context"))
+    return level.where(~F.col("diverges")).join(parents.distinct(), "context", "left_semi")
 
 
-def weights(vocabulary: DataFrame, levels: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """What each occurrence of a `key` adds to a text's score, from each level and its states.
+def weights(vocabulary: DataFrame, retained: list[DataFrame]) -> list[DataFrame]:
+    """For each level, what an occurrence of a `key` adds to a text's score, in `UNIT`s.
 
-    `log_count` is a word's part at the root, and 0 for a longer n-gram. As a state, an n-gram's
-    `gain` is its backoff. Listed by a state, it takes that state's backoff back and trades the
-    inherited probability for its own. So the sum is the score in the longest states.
+    `log_count` is a word's part at the root, and 0 for a longer n-gram. A key has a `gain` as a
+    listed n-gram and another, its backoff, as a state. Their sum over a text is its score in the
+    longest states.
     """
 
     def part(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.select(*columns).toDF("key", "count", "log_count", "gain")
-
-    def rounded(name: str) -> Column:
-        # Multiples of 2^-32 add up exactly, so a score does not depend on the order of the sum.
-        return (F.rint(F.sum(name) * 2**32) / 2**32).alias(name)
+        return rows.select(*columns).toDF(*WEIGHT_FIELDS)
 
-    listed = F.log10(F.col("probability") / (F.col("inherited") * F.col("backoff")))
-    parts = [part(vocabulary, "key", "count", F.log10(F.col("count") + 1), F.lit(0.0))]
-    for level, retained in levels:
-        in_state = level.join(retained.select("context", "backoff"), "context")
-        parts.append(part(in_state, "key", "count", F.lit(0.0), listed))
-        parts.append(part(retained, "context", "total", F.lit(0.0), F.log10("backoff")))
-    merged = functools.reduce(DataFrame.union, parts).groupBy("key")
-    return merged.agg(F.max("count").alias("count"), rounded("log_count"), rounded("gain"))
+    none = F.lit(0).cast("long")
+    levels = [part(vocabulary, "key", "count", _weight(F.col("count") + 1), none)]
+    for level in retained:
+        states = part(level.dropna(subset="backoff"), "context", "total", none, "backoff")
+        levels[-1] = levels[-1].union(states)
+        levels.append(part(level, "key", "count", none, "gain"))
+    return levels
 
 
 def grams(
@@ -106,8 +117,25 @@ def paired(chosen: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     return both
 
 
+def pair_ids(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The number that each n-gram's key is the hash of. Within a level it serves as well."""
+    return (contexts << 1) ^ suffixes
+
+
 def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The 64-bit key of each n-gram, from those of its context and its suffix."""
-    keys = contexts.view(np.uint64) * _MIX[0] + suffixes.view(np.uint64)
-    keys = (keys ^ (keys >> 32)) * _MIX[1]
+    """The 64-bit key of each n-gram, as in `keyed`: the XXH64 of its eight-byte pair id."""
+    p1, p2, p3, p4, p5 = _XXH64_PRIMES
+    keys = pair_ids(contexts, suffixes).view(np.uint64) * p2
+    keys = ((keys << 31) | (keys >> 33)) * p1 ^ (_XXH64_SEED + p5 + 8)
+    keys = ((keys << 27) | (keys >> 37)) * p1 + p4
+    keys = (keys ^ (keys >> 33)) * p2
+    keys = (keys ^ (keys >> 29)) * p3
     return (keys ^ (keys >> 32)).view(np.int64)
+
+
+def _probability(discount: float) -> Column:
+    return (F.col("count") - discount) / F.col("total")
+
+
+def _weight(factor: Column) -> Column:
+    return F.rint(F.log10(factor) / UNIT).cast("long")

@@ -116,6 +116,25 @@ def written_out(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `written_out` for rows that only this block reads. Their new folder goes when it ends."""
+    folder = work_folder(spark, purpose)
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(table, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(table)
+
+    try:
+        yield store
+    finally:
+        files.delete(made, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` on the executors for a block that reads them twice. Lost parts are recomputed."""

@@ -143,3 +143,21 @@ def test_hardly_any_training(spark, training):
     expected = [(*base, base[-1]) for base in plain.unigram_scores(training, rows)]
     assert_same_rows(tuples(scoring.score_texts(documents(spark, rows), tiny)), expected)
     assert scoring.score_texts(documents(spark, []), tiny).isEmpty()
+
+
+def test_only_the_tree_and_the_scores_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.session.shared_folder", lambda _: str(tmp_path))
+    texts = documents(spark, chain(4, 10))
+    assert scoring.score_texts(texts, scoring.fit_tree(texts, 1)).count() == 10
+    assert {path.name.split("-")[0] for path in tmp_path.iterdir()} == {"tree", "scores"}
+
+
+def test_scores_do_not_depend_on_buckets_and_shares(spark, model, monkeypatch):
+    texts = documents(spark, chain(2, 40) + ODD_ROWS)
+    expected = tuples(scoring.score_texts(texts, model))
+    small = dict(HEAD_ENTRIES=5, ENTRIES_PER_BUCKET=200, BUCKETS_PER_SHARE=1, MAX_SHARES=3)
+    for name, value in small.items():
+        monkeypatch.setattr(scoring, name, value)
+    fitted = scoring.fit_tree(documents(spark, TRAINING), 3, **SETTINGS)
+    assert fitted.buckets > 3
+    assert tuples(scoring.score_texts(texts, fitted)) == expected
