@@ -1,11 +1,12 @@
 """Picking one row per key, with ties settled so that row order never matters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.skew import is_flooded
 from skyledger.schemas import ARCHIVED_DAY, OBSERVATION, READING_KEY
 
 
@@ -41,13 +42,31 @@ def distinct_readings(observations: DataFrame, columns: Sequence[str] | None = N
     return newest_readings(observations, READING_KEY, columns)
 
 
-def counted_readings(observations: DataFrame) -> DataFrame:
-    """Like `distinct_readings`, with the number of `copies` that each row stands for."""
+def counted_readings(
+    observations: DataFrame,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    dealt_by: Sequence[str] = READING_KEY,
+) -> DataFrame:
+    """Like `distinct_readings`, with the number of `copies` that each row stands for.
+
+    `deal` may shuffle the rows by the columns `dealt_by`, which must hold the key and nothing that
+    the key does not decide. They are then sorted by those and not shuffled again. A reading with
+    too many copies for one task is reduced beforehand.
+    """
     order = tie_break(OBSERVATION, READING_KEY, ["ingested_at"], OBSERVATION.names)
-    winners = observations.groupBy(*READING_KEY).agg(
-        F.max(F.struct(*order)).alias("winner"), F.count("*").alias("copies")
+    flooded = is_flooded(observations, READING_KEY)
+    reduced = (
+        observations.where(flooded)
+        .groupBy(*READING_KEY)
+        .agg(F.max(F.struct(*order)).alias("winner"), F.count("*").alias("copies"))
+        .select(*READING_KEY, "winner.*", "copies")
     )
-    return winners.select(*READING_KEY, "winner.*", "copies")
+    others = observations.where(~flooded).select(*READING_KEY, *order, F.lit(1).alias("copies"))
+    ranked = Window.partitionBy(*dealt_by).orderBy(*map(F.desc, order))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {"position": F.row_number().over(ranked), "copies": F.sum("copies").over(whole)}
+    rows = deal(others.unionByName(reduced)).withColumns(figures)
+    return rows.where(F.col("position") == 1).drop("position")
 
 
 def distinct_days(archive: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

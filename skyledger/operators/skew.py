@@ -11,6 +11,8 @@ ROWS_PER_TASK = 1_000_000
 # Any key outside the 1,000 largest holds under a thousandth of the rows and needs no split.
 MAX_HOT_KEYS = 1_000
 MAX_PARTS = 100_000
+# A sample holds about this many rows of a key that just fills a task.
+_SAMPLED_PER_TASK = 1_000
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -61,6 +63,13 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     return parts_per_key(rows, keys) > 1
 
 
+def is_flooded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Like `is_hot`, but judged from a sample, for keys that are nearly as many as the rows."""
+    sampled = min(_SAMPLED_PER_TASK, ROWS_PER_TASK)
+    sample = rows.select(*keys).sample(sampled / ROWS_PER_TASK, seed=0)
+    return parts_per_key(sample, keys, sampled) > 1
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -85,7 +85,13 @@ def deduplicate_observations(
         kept=F.count("*"),
         changed=staleness.dates_seen(F.col("copies") > 1 if imported is None else None),
     )
-    store.replace(OBSERVATIONS, counted_readings(observations), tally=tally)
+    order = [OBSERVATIONS.partition, *OBSERVATIONS.sort_by, "country"]
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return OBSERVATIONS.shape(rows, "copies").repartitionByRange(*order)
+
+    readings = counted_readings(observations, in_ranges, order)
+    store.replace(OBSERVATIONS, readings, tally=tally, arranged=True)
     staleness.note_dates_seen(store, tally.figures.get("changed", ""))
     staleness.set_loaded_until(store, None)
     store.publish()

@@ -53,10 +53,14 @@ class Table:
         """The table's own columns, and then the `folder_columns`."""
         return struct(self.schema, write=STRING, **{self.partition: INT})
 
+    def shape(self, rows: DataFrame, *further_columns: str) -> DataFrame:
+        """`rows` in the table's columns and the `further_columns`, with their partition."""
+        columns = struct([*self.schema, *[rows.schema[name] for name in further_columns]])
+        return conform(rows, columns).withColumn(self.partition, self.partition_value())
+
     def arrange(self, rows: DataFrame, *further_columns: str) -> DataFrame:
         """`rows` in the table's columns, dealt out so that tasks write few and even files."""
-        columns = struct([*self.schema, *[rows.schema[name] for name in further_columns]])
-        rows = conform(rows, columns).withColumn(self.partition, self.partition_value())
+        rows = self.shape(rows, *further_columns)
         if not (self.sort_by and self.in_ranges):
             return rows.hint("rebalance", self.partition)
         return self.cut_into_ranges(rows)
@@ -187,10 +191,15 @@ class Warehouse:
         rows: DataFrame,
         partitions: Collection[int] | None = None,
         tally: Tally | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
-        """Put `rows` in place of some partitions, or of the table. Returns them as written."""
+        """Put `rows` in place of some partitions, or of the table. Returns them as written.
+
+        Rows that are `arranged` have the table's shape and ranges already, and are not shuffled.
+        """
         superseded = self.folders(table, partitions)
-        return self._scan(table, self._write_arranged(table, rows, "rewrite", superseded, tally))
+        added = self._write_arranged(table, rows, "rewrite", superseded, tally, arranged)
+        return self._scan(table, added)
 
     def upsert(
         self,
@@ -275,12 +284,15 @@ class Warehouse:
         kind: str,
         superseded: Collection[str],
         tally: Tally | None,
+        arranged: bool = False,
     ) -> list[str]:
+        further = () if tally is None else tally.further_columns
+        rows = rows if arranged else table.arrange(rows, *further)
         if tally is None:
-            return self._write(table, table.arrange(rows), kind, superseded)
+            return self._write(table, rows, kind, superseded)
         # Rows are observed after they are dealt out, or the search for ranges would count them too.
-        seen, further = Observation(), tally.further_columns
-        observed = table.arrange(rows, *further).observe(seen, *tally.aggregates).drop(*further)
+        seen = Observation()
+        observed = rows.observe(seen, *tally.aggregates).drop(*further)
         added = self._write(table, observed, kind, superseded)
         tally.figures = seen.get if added else {}
         return added
