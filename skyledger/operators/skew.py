@@ -15,6 +15,8 @@ MAX_PARTS = 100_000
 _SAMPLED_PER_TASK = 1_000
 
 BROADCAST_BYTES = 32 * 2**20
+# The 64-bit words of a Bloom filter. It stays selective up to some twenty million keys.
+SCREEN_WORDS = 2**21
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
@@ -38,6 +40,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of `keys` in its columns, and some others for an exact step to drop.
+
+    Nulls count as equal. The keys are broadcast as a Bloom filter of bounded size, so `rows` are
+    never shuffled. The more keys there are, the more other rows pass.
+    """
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys.columns])
+    word = F.pmod(F.shiftright("_digest", 18), F.lit(SCREEN_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int((_digest >> {n}) & 63))" for n in (0, 6, 12)))
+    digests = keys.select(digest.alias("_digest"))
+    screen = digests.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return (
+        rows.withColumn("_digest", digest)
+        .join(F.broadcast(screen), word == F.col("_word"))
+        .where(F.col("_bits").bitwiseAND(mask) == mask)
+        .drop("_digest", "_word", "_bits")
+    )
+
+
 def parts_per_key(rows: DataFrame, keys: Sequence[str], rows_per_part: int | None = None) -> Column:
     """An expression on `keys`: how many parts the key's `rows` need. It is 1 unless it is hot.
 

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.functions.columns import checksum
 from skyledger.operators import filters, payloads, quality, records
 from skyledger.operators.newest import counted_readings, distinct_readings, keep_greatest
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import likely_matches
 from skyledger.plans import aggregates, current, staleness
 from skyledger.plans.horizon import Horizon
 from skyledger.schemas import INT, LONG, OBSERVATION, READING, READING_KEY, struct
@@ -22,6 +22,8 @@ from skyledger.sources.warehouse import Table, Tally, Warehouse, file_counts
 
 # Some hundred megabytes of readings.
 ROWS_PER_FILE = 5_000_000
+# The most hours that a filter names one by one. It steers the work, never the result.
+_LISTED_HOURS = 2_000
 
 # The columns of a reading that the provider's reply decides, beside its key.
 _CONTENT = [name for name in READING.names if name not in (*READING_KEY, "data_source")]
@@ -119,13 +121,14 @@ def merge_readings(responses: DataFrame, target: str) -> DataFrame:
 
     period = filters.time_span(incoming, "timestamp")
     same_period = filters.between(store.read(OBSERVATIONS), *period)
-    same_keys = same_period.join(broadcast_if_small(incoming.select(*key)), key, "left_semi")
+    same_keys = likely_matches(same_period, incoming.select(*key))
     content, stored = F.struct(*_CONTENT), F.col("stored")
     held = distinct_readings(same_keys, _CONTENT).select(*key, content.alias("stored"))
     action = F.when(stored.isNull(), "inserted").when(stored != content, "updated")
     compared = incoming.join(held, key, "left").select(*OBSERVATION.names, action.alias("action"))
     changes = written_out(compared.dropna(subset="action"), "changes")
-    within, tally = F.col("timestamp").between(*period), staleness.change_tally()
+    within = F.col("timestamp").between(*period) & _in_hours_of(changes)
+    tally = staleness.change_tally()
     side_by_side(
         store.spark,
         lambda: store.upsert(OBSERVATIONS, changes, key, within, tally),
@@ -167,6 +170,13 @@ def compact(
     return spark.createDataFrame(pa.table({table.partition: partitions} | columns), schema)
 
 
+def _in_hours_of(readings: DataFrame) -> Column:
+    """A test that all `readings` pass. A late one adds its own hour to it, not all hours since."""
+    hour = times.time_bucket("timestamp", times.HOUR)
+    hours = [row[0] for row in readings.select(hour).distinct().take(_LISTED_HOURS + 1)]
+    return hour.isin(*hours) if len(hours) <= _LISTED_HOURS else F.lit(True)
+
+
 def _row_counts(rows: DataFrame, table: Table) -> dict[int, int]:
     return dict(rows.groupBy(table.partition).count().collect())
 

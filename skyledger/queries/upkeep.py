@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.operators import filters, messages, rollups
+from skyledger.operators import messages, rollups
 from skyledger.operators.reports import SNAPSHOT_NAMES
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.operators.staging import STAGED_TIME
@@ -137,14 +137,12 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after upserting fetched readings, with what happened to each row."""
     target = work_folder(spark, "merged")
     upkeep.deduplicate_observations(spark, target, read_observations(spark, data_dir))
+    before = Warehouse(spark, target).version
     changes = upkeep.merge_readings(read_responses(spark, data_dir), target)
     actions = broadcast_if_small(changes.select(*READING_KEY, "action"))
-    first, last = map(times.month_of, filters.time_span(changes, "timestamp"))
-    merged, touched = read_observations(spark, target), F.col("month").between(first, last)
+    upserted, kept = Warehouse(spark, target).split_at(tables.OBSERVATIONS, before)
     return (
-        merged.where(touched)
-        .join(actions, list(READING_KEY), "left")
-        .unionByName(merged.where(~touched), allowMissingColumns=True)
-        .fillna({"action": "kept"})
+        upserted.join(actions, list(READING_KEY), "left")
+        .unionByName(kept.withColumn("action", F.lit("kept")))
         .select(*OBSERVATION.names, "action")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.skew import fits_broadcast
+from skyledger.operators.skew import fits_broadcast, likely_matches
 from skyledger.schemas import INT, STRING, conform, struct
 from skyledger.session import configure
 from skyledger.sources.catalog import Mirror, Namespace
@@ -177,9 +177,12 @@ class Warehouse:
         """The rows that were published as new after `version`. Rewrites do not count as new."""
         if not version:
             return self.read(table)
-        later = map(_manifest_name, range(version + 1, self.version + 1))
-        loads = [json.loads(self._manifests.read(name))["appended"] for name in later]
-        return self._scan(table, [folder for load in loads for folder in load.get(table.name, [])])
+        return self._scan(table, self._appended_folders(table, version))
+
+    def split_at(self, table: Table, version: int) -> tuple[DataFrame, DataFrame]:
+        """The table in two parts: the folders appended after `version`, and all the others."""
+        live, new = set(self.folders(table)), set(self._appended_folders(table, version))
+        return self._scan(table, sorted(live & new)), self._scan(table, sorted(live - new))
 
     def append(self, table: Table, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Add `rows`, creating the table if it is absent. Returns them as written."""
@@ -248,6 +251,11 @@ class Warehouse:
             folder for folder in self.folders(table) if _partition(folder) not in partitions
         ]
 
+    def _appended_folders(self, table: Table, version: int) -> list[str]:
+        later = map(_manifest_name, range(version + 1, self.version + 1))
+        loads = [json.loads(self._manifests.read(name))["appended"] for name in later]
+        return [folder for load in loads for folder in load.get(table.name, [])]
+
     def _remove_keys(
         self, table: Table, candidates: Sequence[str], keys: DataFrame, within: Column
     ) -> None:
@@ -256,7 +264,11 @@ class Warehouse:
         def join(rows: DataFrame, how: str) -> DataFrame:
             return rows.join(F.broadcast(keys) if few else keys, keys.columns, how)
 
-        affected = self._holding(table, candidates, lambda rows: join(rows.where(within), "semi"))
+        def replaced(rows: DataFrame) -> DataFrame:
+            near = rows.where(within)
+            return join(near if few else likely_matches(near, keys), "semi")
+
+        affected = self._holding(table, candidates, replaced)
         if not affected:
             return
         rows = self._scan(table, affected)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import skew
 from skyledger.plans import upkeep
+from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.sources.warehouse import read_table
-from tests.builders import at, epoch, observations, reading, tuples
+from tests.builders import at, epoch, observations, reading, response, tuples, write_tables
 from tests.settings import settings
 from tests.work import measured
 
@@ -61,3 +62,22 @@ def test_a_flood_of_copies_is_counted_before_the_shuffle(spark, target, monkeypa
     assert report == upkeep.DeduplicationReport(2003, 2, 2001) and work.shuffled_rows < 500
     kept = tuples(read_table(spark, target, OBSERVATIONS), "city", "temperature")
     assert kept == [("Alder", 1.0), ("Birch", 10.0)]
+
+
+@pytest.mark.parametrize("words", [1, skew.SCREEN_WORDS])
+def test_a_screen_loses_no_match_however_full(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "SCREEN_WORDS", words)
+    rows = spark.range(5000).select(F.nullif(F.col("id") % 2500, F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key < 100")
+    passed = skew.likely_matches(rows, wanted.select(F.col("key").cast("int")))
+    assert tuples(passed) == tuples(rows if words == 1 else wanted)
+
+
+def test_merging_does_not_shuffle_the_rows_that_it_keeps(spark, folder, nothing_fits_a_broadcast):
+    incoming = [reading("City 1", "2024-03-01"), reading("Cedar", "2024-03-30")]
+    replies = [response(n, "2024-03-30 12:00", row) for n, row in enumerate(incoming)]
+    with measured(spark) as work:
+        merged = merge_new_readings(spark, write_tables(folder, provider_responses=replies))
+        actions = tuples(merged.groupBy("action").count())
+    assert actions == [("inserted", 1), ("kept", ROWS - 1), ("updated", 1)]
+    assert work.shuffled_rows < 1.1 * ROWS
