@@ -37,9 +37,24 @@ def newest_readings(
     return _winners(observations, OBSERVATION, keys, ("timestamp", "ingested_at"), columns)
 
 
-def distinct_readings(observations: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per place and timestamp: the one loaded last, so that corrections win."""
-    return newest_readings(observations, READING_KEY, columns)
+def distinct_readings(
+    observations: DataFrame,
+    columns: Sequence[str] | None = None,
+    dealt_by: Sequence[str] = READING_KEY,
+) -> DataFrame:
+    """One row per place and timestamp: the one loaded last, so that corrections win.
+
+    Most readings have one row, so rows are sorted only after the shuffle, where Spark sizes the
+    tasks. Just those with too many copies for one task are reduced beforehand. The key must decide
+    the columns `dealt_by`, and a later window along them needs no further shuffle.
+    """
+    wanted = OBSERVATION.names if columns is None else [*READING_KEY, *columns]
+    order = tie_break(OBSERVATION, READING_KEY, ["ingested_at"], wanted)
+    flooded = is_flooded(observations, READING_KEY)
+    reduced = keep_greatest(observations.where(flooded), READING_KEY, order)
+    dealt = observations.where(~flooded).unionByName(reduced).repartition(*dealt_by)
+    keys = list(dict.fromkeys([*dealt_by, *READING_KEY]))
+    return keep_greatest(dealt, keys, order).select(*wanted)
 
 
 def counted_readings(

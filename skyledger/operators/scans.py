@@ -75,19 +75,28 @@ def find_runs(
 
     greatest = [F.max(name).alias(name) for name in peaks]
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("timestamp")
+    so_far, opens, number = _so_far(in_bucket), F.col("opens"), F.col("number")
+    # A piece's last reading carries its figures, so no task holds a table of all its pieces.
     pieces = (
         readings.withColumns({"state": state, "bucket": bucket})
-        .withColumn("opens", ~continues("timestamp", "timestamp", in_bucket))
-        .withColumn("closes_bucket", F.lead("timestamp").over(in_bucket).isNull())
-        .withColumn("piece", F.count_if("opens").over(_so_far(in_bucket)))
-        .groupBy(*keys, "bucket", "piece", "state")
-        .agg(
-            F.min("timestamp").alias("started_at"),
-            F.max("timestamp").alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.max("closes_bucket").alias("closes_bucket"),
-            *greatest,
+        .withColumns(
+            {
+                "opens": ~continues("timestamp", "timestamp", in_bucket),
+                "closes_bucket": F.lead("timestamp").over(in_bucket).isNull(),
+                "number": F.row_number().over(in_bucket),
+            }
+        )
+        .withColumns(
+            {
+                "piece": F.count_if(opens).over(so_far),
+                "closes": F.lead(opens, default=True).over(in_bucket),
+                "started_at": F.max(F.when(opens, F.col("timestamp"))).over(so_far),
+                "ended_at": F.col("timestamp"),
+                "readings": number - F.max(F.when(opens, number)).over(so_far) + 1,
+            }
         )
+        .withColumns({name: F.max(F.struct("piece", name)).over(so_far)[name] for name in peaks})
+        .where("closes")
     )
 
     # Pieces at a bucket's edge share the null lane. The others are whole runs and stay apart.

@@ -111,9 +111,9 @@ def stuck_sensor_runs(observations: DataFrame, min_readings: int = 6) -> DataFra
     """The stretches in which a place reported the same four measures at each new time."""
     measures = ["temperature", "humidity", "pressure", "wind_speed"]
     runs = find_runs(
-        distinct_readings(observations, measures),
+        _readings_by_bucket(observations, measures),
         PLACE,
-        _scan_bucket(observations),
+        F.col("bucket"),
         state=F.struct(*measures),
         wanted=F.col("readings") >= min_readings,
     )
@@ -154,6 +154,12 @@ def temperature_outliers(
     )
 
 
+def _readings_by_bucket(observations: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct readings with their `bucket`, dealt out and sorted as a scan needs them."""
+    bucketed = observations.withColumn("bucket", _scan_bucket(observations))
+    return distinct_readings(bucketed, ["bucket", *columns], dealt_by=[*PLACE, "bucket"])
+
+
 def _scan_bucket(observations: DataFrame) -> Column:
     short = times.time_bucket("timestamp", HOT_SCAN_BUCKET)
     usual = times.time_bucket("timestamp", SCAN_BUCKET)

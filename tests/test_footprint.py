@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import skew
+from skyledger.operators import series, skew
 from skyledger.plans import upkeep
 from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
@@ -81,3 +81,9 @@ def test_merging_does_not_shuffle_the_rows_that_it_keeps(spark, folder, nothing_
         actions = tuples(merged.groupBy("action").count())
     assert actions == [("inserted", 1), ("kept", ROWS - 1), ("updated", 1)]
     assert work.shuffled_rows < 1.1 * ROWS
+
+
+def test_stuck_sensors_are_found_in_one_shuffle(spark, readings):
+    with measured(spark) as work:
+        assert tuples(series.stuck_sensor_runs(readings)) == []
+    assert work.shuffled_rows < 1.1 * ROWS
