@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import times, weather
 from skyledger.operators import filters, payloads, quality, reports
 from skyledger.operators.newest import distinct_days, top_rows
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import likely_matches
 from skyledger.schemas import OBSERVATION, PLACE
 from skyledger.session import checkpoint
 
@@ -121,20 +121,22 @@ def duplicate_readings(observations: DataFrame) -> DataFrame:
     """The city and timestamp pairs stored more than once.
 
     `variants` is 1 where one reading was merely loaded again, and more where the rows disagree.
-    The repeats are found on the two key columns alone, so only their rows are compared in full.
+    The repeats are found on the two key columns alone, so few other rows are compared in full.
     """
     key = ["city", "timestamp"]
     content = [n for n in OBSERVATION.names if n not in (*key, "data_source", "ingested_at")]
     counts = observations.groupBy(*key).agg(F.count("*").alias("row_count"))
-    repeated = checkpoint(counts.where(F.col("row_count") > 1))
+    repeats = F.col("row_count") > 1
     return (
-        observations.join(broadcast_if_small(repeated), key)
-        .groupBy(*key, "row_count")
+        likely_matches(observations.dropna(subset=key), counts.where(repeats).select(*key))
+        .groupBy(*key)
         .agg(
+            F.count("*").alias("row_count"),
             F.count_distinct("ingested_at").alias("loads"),
             F.count_distinct("country").alias("countries"),
             F.count_distinct(*content).alias("variants"),
         )
+        .where(repeats)
     )
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import series, skew
+from skyledger.operators import audits, series, skew
 from skyledger.plans import upkeep
 from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
@@ -87,3 +87,11 @@ def test_stuck_sensors_are_found_in_one_shuffle(spark, readings):
     with measured(spark) as work:
         assert tuples(series.stuck_sensor_runs(readings)) == []
     assert work.shuffled_rows < 1.1 * ROWS
+
+
+def test_only_repeated_readings_are_shuffled_whole(spark, readings, nothing_fits_a_broadcast):
+    again = observations(spark, reading("City 1", "2024-03-01", country="XB"))
+    with measured(spark) as work:
+        found = tuples(audits.duplicate_readings(readings.unionByName(again)))
+    assert found == [("City 1", at("2024-03-01"), 2, 1, 2, 2)]
+    assert work.shuffled_rows < 1.1 * ROWS
