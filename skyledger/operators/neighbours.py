@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo, times
 from skyledger.operators import proximity
 from skyledger.operators.series import by_place_hour
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import broadcast_if_small, likely_matches
 from skyledger.operators.spatial import NEIGHBOUR_KM, locate_places
 from skyledger.schemas import PLACE
 from skyledger.session import checkpoint, written_out
@@ -38,7 +38,8 @@ def neighbour_check(
         )
     )
     means = by_place_hour(observations).agg(F.avg("temperature").alias("temperature"))
-    hourly = written_out(means.join(places.drop("layer"), list(PLACE)), "place-hours")
+    located = means.join(broadcast_if_small(places.drop("layer")), list(PLACE))
+    hourly = written_out(located, "place-hours")
     suspects = _outnumbered(_near_uneven_areas(hourly, around, tolerance), around, tolerance)
     return (
         _with_neighbour_median(suspects, hourly, places, radius_km)
@@ -48,7 +49,10 @@ def neighbour_check(
 
 
 def _near_uneven_areas(hourly: DataFrame, around: DataFrame, tolerance: float) -> DataFrame:
-    """The place-hours in or next to an area whose temperatures span more than the tolerance."""
+    """The place-hours in or next to an area whose temperatures span more than the tolerance.
+
+    A few others may come with them, which the exact median clears.
+    """
     areas = around.select(F.xxhash64("area"), "their_clique").distinct().toDF("area", "clique")
     areas = broadcast_if_small(areas)
     uneven = (
@@ -59,7 +63,7 @@ def _near_uneven_areas(hourly: DataFrame, around: DataFrame, tolerance: float) -
         .join(areas, "area")
         .select("clique", "hour")
     )
-    return hourly.join(broadcast_if_small(checkpoint(uneven)), uneven.columns, "left_semi")
+    return likely_matches(hourly, uneven)
 
 
 def _outnumbered(hourly: DataFrame, around: DataFrame, tolerance: float) -> DataFrame:
@@ -69,7 +73,7 @@ def _outnumbered(hourly: DataFrame, around: DataFrame, tolerance: float) -> Data
     own clique that surely agree with it outnumber all those nearby that might not.
     """
     band = F.rint(F.col("temperature") * (_BANDS / tolerance))
-    banded = checkpoint(hourly.withColumn("band", band))
+    banded = written_out(hourly.withColumn("band", band), "banded-hours")
     key = ["clique", "hour", "band"]
     bands = banded.groupBy(*key).count()
     theirs = bands.toDF("their_clique", "hour", "their_band", "places")
@@ -95,14 +99,15 @@ def _with_neighbour_median(
     points = places.select("point").distinct()
     sides = proximity.cell_sides(points, radius_km)
     blocks, key = proximity.own_blocks(sides), ["hour", "block"]
-    asked = checkpoint(proximity.blocks_in_reach(suspects, points, radius_km, sides))
+    reached = proximity.blocks_in_reach(suspects, points, radius_km, sides)
+    reached = reached.withColumn("own", F.array_contains(blocks, F.col("block"))).drop("point")
+    asked = written_out(reached, "blocks-in-reach")
     tallies = (
-        hourly.withColumn("block", F.explode(blocks))
-        .join(broadcast_if_small(asked.select(*key)), key, "left_semi")
+        likely_matches(hourly.withColumn("block", F.explode(blocks)), asked.select(*key))
         .groupBy(*key, F.col("temperature").alias("theirs"))
         .count()
     )
-    itself = F.array_contains(blocks, F.col("block")) & (F.col("theirs") == F.col("temperature"))
+    itself = F.col("own") & (F.col("theirs") == F.col("temperature"))
     hour_start = times.bucket_start(F.col("hour"), times.HOUR)
     return (
         asked.join(tallies, key)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, series, skew
+from skyledger.operators import audits, neighbours, series, skew
 from skyledger.plans import upkeep
 from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
@@ -95,3 +95,12 @@ def test_only_repeated_readings_are_shuffled_whole(spark, readings, nothing_fits
         found = tuples(audits.duplicate_readings(readings.unionByName(again)))
     assert found == [("City 1", at("2024-03-01"), 2, 1, 2, 2)]
     assert work.shuffled_rows < 1.1 * ROWS
+
+
+def test_hours_far_from_any_suspect_are_not_shuffled_again(spark, readings, monkeypatch):
+    # Tables with a row per place fit a broadcast, and those that grow with the hours do not.
+    monkeypatch.setattr(skew, "fits_broadcast", lambda rows: "hour" not in rows.columns)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        found = tuples(neighbours.neighbour_check(readings))
+    assert found == [("City 0", "XA", at("2024-03-01"), 30.0, 0.0, 4)]
+    assert work.shuffled_rows < 2.2 * ROWS
