@@ -93,12 +93,12 @@ def rolling_day_stats(observations: DataFrame) -> DataFrame:
 
 def rain_episodes(observations: DataFrame, max_gap: timedelta = 2 * HOUR) -> DataFrame:
     """The runs of consecutive rainy readings of a place, each at most `max_gap` after the last."""
-    readings = distinct_readings(observations, ["wind_speed", "weather_description"])
+    readings = _readings_by_bucket(observations, ["wind_speed", "weather_description"])
     rainy = weather.describes_rain(F.col("weather_description"))
     runs = find_runs(
         readings,
         PLACE,
-        _scan_bucket(observations),
+        F.col("bucket"),
         state=rainy,
         wanted=F.col("state"),
         max_gap=max_gap,

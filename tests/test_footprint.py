@@ -104,3 +104,13 @@ def test_hours_far_from_any_suspect_are_not_shuffled_again(spark, readings, monk
         found = tuples(neighbours.neighbour_check(readings))
     assert found == [("City 0", "XA", at("2024-03-01"), 30.0, 0.0, 4)]
     assert work.shuffled_rows < 2.2 * ROWS
+
+
+def test_rain_episodes_are_found_in_one_shuffle(spark, readings):
+    rain = {"weather_description": "light rain", "ingested_at": at("2024-04-01")}
+    winds = {"2024-03-02 01:00": 2.0, "2024-03-02 02:00": 1.0}
+    fixes = [reading("City 1", when, wind_speed=speed, **rain) for when, speed in winds.items()]
+    with measured(spark) as work:
+        found = tuples(series.rain_episodes(readings.unionByName(observations(spark, *fixes))))
+    assert found == [("City 1", "XA", *map(at, winds), 2, 2.0)]
+    assert work.shuffled_rows < 1.1 * ROWS
