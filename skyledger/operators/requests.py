@@ -6,16 +6,16 @@ Readings are reduced to days first, or swept in time order together with the req
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
 from skyledger.operators import filters, reports
 from skyledger.operators.newest import tie_break
 from skyledger.operators.scans import running_totals
-from skyledger.operators.skew import broadcast_if_small, lookup_join, salted_join
+from skyledger.operators.skew import broadcast_if_small, likely_matches, lookup_join, salted_join
 from skyledger.schemas import OBSERVATION
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, written_out
 
 # A history request gives some 30 rows, so a task takes far fewer of them than of other rows.
 HISTORY_REQUESTS_PER_TASK = 20_000
@@ -33,29 +33,34 @@ _TALLIES = {
 
 
 def answer_current(requests: DataFrame, observations: DataFrame) -> DataFrame:
-    """For each one-city lookup, the newest reading that had been loaded when it was made."""
+    """For each one-city lookup, the newest reading that had been loaded when it was made.
+
+    A first sweep finds the answers' timestamps, so that few other readings are compared in full.
+    """
     lookups = _calls(requests, "current").where(F.col("city") != "")
     first, last = filters.time_span(requests, "requested_at")
     recency = tie_break(
         OBSERVATION, ["city"], ["timestamp", "ingested_at"], reports.CONDITION_FIELDS
     )
-    # All that was loaded before the log begins counts as one load.
-    loads = (
-        observations.where(F.col("ingested_at") <= times.instant(last))
-        .groupBy("city", F.greatest("ingested_at", times.instant(first)).alias("at"))
-        .agg(F.max(F.struct(*recency)).alias("reading"))
-    )
-    events = lookups.select("request_id", "city", F.col("requested_at").alias("at")).unionByName(
-        loads, allowMissingColumns=True
-    )
-    swept = running_totals(
-        events,
-        keys=["city"],
-        bucket=times.time_bucket("at", SWEEP_BUCKET),
-        order=["at", F.asc_nulls_first("request_id")],
-        totals={"reading": F.max},
-        wanted=F.col("request_id").isNotNull(),
-    )
+    loaded = observations.where(F.col("ingested_at") <= times.instant(last))
+    asked = lookups.select("request_id", "city", F.col("requested_at").alias("at"))
+
+    def greatest_loaded(readings: DataFrame, value: Column) -> DataFrame:
+        # All that was loaded before the log begins counts as one load.
+        load = F.greatest("ingested_at", times.instant(first)).alias("at")
+        loads = readings.groupBy("city", load).agg(F.max(value).alias("reading"))
+        return running_totals(
+            asked.unionByName(loads, allowMissingColumns=True),
+            keys=["city"],
+            bucket=times.time_bucket("at", SWEEP_BUCKET),
+            order=["at", F.asc_nulls_first("request_id")],
+            totals={"reading": F.max},
+            wanted=F.col("request_id").isNotNull(),
+        )
+
+    newest = greatest_loaded(loaded, F.col("timestamp")).select("city", "reading_before")
+    candidates = likely_matches(loaded, written_out(newest.toDF("city", "timestamp"), "answers"))
+    swept = greatest_loaded(candidates, F.struct(*recency))
     fields = [f"reading_before.{name}" for name in reports.CONDITION_FIELDS]
     answers = swept.select("request_id", "city", *fields)
     return answers.withColumnRenamed("timestamp", "observation_time")

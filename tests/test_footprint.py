@@ -3,18 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, neighbours, series, skew
+from skyledger.operators import audits, neighbours, requests, series, skew
 from skyledger.plans import upkeep
 from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.sources.warehouse import read_table
-from tests.builders import at, epoch, observations, reading, response, tuples, write_tables
+from tests.builders import at, epoch, frame, observations, reading, response, tuples, write_tables
 from tests.settings import settings
 from tests.work import measured
 
 CITIES, HOURS = 500, 600
 ROWS = CITIES * HOURS
+SORTED_BYTES = 1500 * ROWS
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,14 @@ def nothing_fits_a_broadcast(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def wide_readings(spark, readings):
+    """Readings with a made-up long description, so that sorting them all takes `SORTED_BYTES`."""
+    description = F.rpad("weather_description", SORTED_BYTES // ROWS, ".")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        yield readings.withColumn("weather_description", description)
+
+
 def test_deduplicating_shuffles_the_table_once(spark, readings, target):
     with measured(spark) as work:
         assert upkeep.deduplicate_observations(spark, target, readings).rows_kept == ROWS
@@ -114,3 +123,13 @@ def test_rain_episodes_are_found_in_one_shuffle(spark, readings):
         found = tuples(series.rain_episodes(readings.unionByName(observations(spark, *fixes))))
     assert found == [("City 1", "XA", *map(at, winds), 2, 2.0)]
     assert work.shuffled_rows < 1.1 * ROWS
+
+
+def test_lookups_do_not_sort_all_readings(spark, wide_readings):
+    call = {"route": "current", "city": "City 1"}
+    days = [at("2024-03-01"), at("2024-03-25")]
+    calls = [call | {"request_id": n, "requested_at": when} for n, when in enumerate(days)]
+    with measured(spark) as work:
+        answers = requests.answer_current(frame(spark, "api_requests", calls), wide_readings)
+        assert sorted(row.observation_time for row in answers.collect()) == days
+    assert work.memory < 0.8 * SORTED_BYTES
