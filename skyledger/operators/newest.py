@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.skew import is_flooded
+from skyledger.operators.skew import is_flooded, likely_matches
 from skyledger.schemas import ARCHIVED_DAY, OBSERVATION, READING_KEY
 
 
@@ -32,8 +32,12 @@ def newest_readings(
 ) -> DataFrame:
     """Each key's newest reading: greatest timestamp, then load time, then the other columns.
 
-    Returns the keys and `columns`, or by default whole rows.
+    Returns the keys and `columns`, or by default whole rows. The greatest timestamps are found
+    first, so that few older rows are sorted.
     """
+    if "timestamp" not in keys:
+        newest = observations.groupBy(*keys).agg(F.max("timestamp").alias("timestamp"))
+        observations = likely_matches(observations, newest)
     return _winners(observations, OBSERVATION, keys, ("timestamp", "ingested_at"), columns)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, neighbours, requests, series, skew
+from skyledger.operators import audits, neighbours, reports, requests, series, skew
 from skyledger.plans import upkeep
 from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
@@ -133,3 +133,10 @@ def test_lookups_do_not_sort_all_readings(spark, wide_readings):
         answers = requests.answer_current(frame(spark, "api_requests", calls), wide_readings)
         assert sorted(row.observation_time for row in answers.collect()) == days
     assert work.memory < 0.8 * SORTED_BYTES
+
+
+def test_the_latest_reading_does_not_sort_all_readings(spark, wide_readings):
+    with measured(spark) as work:
+        found = [row.observation_time for row in reports.latest_reading(wide_readings).collect()]
+    assert found == [at("2024-03-25 23:00")] * CITIES
+    assert work.memory < 0.8 * SORTED_BYTES
