@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times, weather
-from skyledger.operators.newest import tie_break
-from skyledger.schemas import ARCHIVED_DAY, DAILY_FACT, HOURLY_ROLLUP, OBSERVATION
+from skyledger.operators.newest import newest_readings
+from skyledger.schemas import ARCHIVED_DAY, DAILY_FACT, HOURLY_ROLLUP
 
 HOUR_KEY = ("city", "date", "hour")
 DAY_KEY = ("city", "date")
@@ -88,17 +88,18 @@ def daily_fact(observations: DataFrame, time_col: str = "timestamp") -> DataFram
 
 def daily_archive(observations: DataFrame, as_of: datetime) -> DataFrame:
     """Rows for the long-term archive. Sunrise and sunset are those of a day's newest reading."""
-    recency = tie_break(OBSERVATION, ["city"], ["timestamp", "ingested_at"], ["sunrise", "sunset"])
     flags = {
         f"days_with_{term}": weather.mentions(F.col("weather_description"), [term]).cast("int")
         for term in ("rain", "snow", "storm")
     }
-    days = _summarise_days(observations, "timestamp", newest=F.struct(*recency), **flags)
+    days = _summarise_days(observations, "timestamp", **flags)
+    dated = observations.withColumn("date", times.utc_date("timestamp"))
+    newest = newest_readings(dated, DAY_KEY, ["sunrise", "sunset"])
+    newest = newest.toDF("its_city", "its_date", "sunrise_time", "sunset_time")
+    days = days.join(newest, F.expr("city <=> its_city AND date <=> its_date"))
     return days.withColumns(
         {
             "total_precipitation": weather.no_precipitation(),
-            "sunrise_time": F.col("newest.sunrise"),
-            "sunset_time": F.col("newest.sunset"),
             "weather_conditions": F.col("dominant_condition"),
             "updated_at": times.instant(as_of),
         }

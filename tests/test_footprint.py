@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, neighbours, reports, requests, series, skew
+from skyledger.operators import audits, neighbours, reports, requests, rollups, series, skew
 from skyledger.plans import upkeep
 from skyledger.queries.upkeep import merge_new_readings
 from skyledger.sources.inputs import read_observations
@@ -140,3 +140,11 @@ def test_the_latest_reading_does_not_sort_all_readings(spark, wide_readings):
         found = [row.observation_time for row in reports.latest_reading(wide_readings).collect()]
     assert found == [at("2024-03-25 23:00")] * CITIES
     assert work.memory < 0.8 * SORTED_BYTES
+
+
+def test_archiving_does_not_sort_all_readings(spark, wide_readings):
+    with measured(spark) as work:
+        days = rollups.daily_archive(wide_readings, at("2024-04-01"))
+        found = tuples(days.groupBy("sunrise_time").count())
+    assert found == [(reading()["sunrise"], ROWS // 24)]
+    assert work.memory < 0.8 * SORTED_BYTES
