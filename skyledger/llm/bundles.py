@@ -1,18 +1,23 @@
 """Shuffling entries of a few integers in bundles, since a row for each costs more than its content.
 
 In a task, entries are an array with one row per field. In a table, each row holds a `bundle` of
-entries whose keys share a `bucket`. Keys are hashes, so buckets are even.
+`size` entries whose keys share a `bucket`. Keys are hashes, so buckets are even. Unless keys are
+given apart, they are the first field.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.llm.tasks import release_memory
 
-SCHEMA = "bucket int, bundle binary"
+SCHEMA = "bucket int, size int, bundle binary"
+
+# The most integers in a bundle. The JVM copies each several times, and large ones swell its heap.
+MAX_INTEGERS = 30_000
 
 
 def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -36,37 +41,109 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 def summed(entries: np.ndarray, keys: np.ndarray, amounts: int) -> np.ndarray:
     """One entry per key, with its last `amounts` fields added up. The key decides the others."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    sums = np.add.reduceat(entries[-amounts:].take(order, 1), starts, 1)
-    return np.vstack([entries[:-amounts].take(order[starts], 1), sums])
+    order, starts = _grouped(keys)
+    firsts, sums = order[starts], np.empty((len(entries), len(starts)), np.int64)
+    for field in range(len(entries) - amounts):
+        sums[field] = entries[field][firsts]
+    for field in range(-amounts, 0):
+        np.add.reduceat(entries[field][order], starts, out=sums[field])
+    return sums
+
+
+def homes(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key. Buckets are ranges, so sorted keys need no second sorting."""
+    return ((keys >> 32) + 2**31) * buckets >> 32
 
 
 def packed(entries: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row for each of the `buckets` that the entries' `keys` fall in."""
-    homes = ((keys >> 16) % buckets).astype(np.min_scalar_type(buckets))
-    members = np.split(np.argsort(homes, kind="stable"), np.bincount(homes).cumsum())
-    for bucket, own in enumerate(members):
-        if len(own):
-            yield as_row(bucket, entries.take(own, 1))
+    """The rows that hold the entries, in those of the `buckets` that their `keys` fall in."""
+    places = homes(keys, buckets).astype(np.min_scalar_type(buckets))
+    order, size = np.argsort(places, kind="stable"), MAX_INTEGERS // len(entries)
+    for first in range(0, len(order), size):
+        own = order[first : first + size]
+        starts = _run_starts(places[own])
+        yield as_rows(places[own[starts]], np.hsplit(entries.take(own, 1), starts[1:]))
+
+
+def as_rows(buckets: Sequence[int], parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """A row for each of the `buckets`, with its part of the entries."""
+    columns = {
+        "bucket": np.array(buckets, np.int32),
+        "size": np.array([part.shape[1] for part in parts], np.int32),
+        "bundle": pa.array([part.tobytes() for part in parts], pa.binary()),
+    }
+    return pa.record_batch(columns)
+
+
+def each(rows: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    """The entries of each row."""
+    for bundle, size in zip(rows["bundle"], rows["size"].to_numpy()):
+        yield np.frombuffer(bundle.as_buffer(), np.int64).reshape(-1, size)
+
+
+def unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The entries of all rows, of which there must be one at least."""
+    return np.concatenate(list(each(rows)), 1)
+
+
+def count(rows: DataFrame) -> int:
+    """How many entries a table holds."""
+    return rows.agg(F.sum("size")).first()[0] or 0
 
 
-def as_row(bucket: int, entries: np.ndarray) -> pa.RecordBatch:
-    """The row that holds these entries."""
-    columns = [pa.array([bucket], pa.int32()), pa.array([entries.tobytes()])]
-    return pa.record_batch(columns, ["bucket", "bundle"])
+def made(
+    rows: DataFrame, make: Callable[[pa.RecordBatch], np.ndarray], buckets: int, at_once: int
+) -> DataFrame:
+    """The entries that `make` gives for each batch of `rows`, bundled `at_once` at a time."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in gathered(map(make, batches), at_once):
+            yield from packed(entries, entries[0], buckets)
 
-def unpacked(bundle: pa.BinaryScalar, fields: int) -> np.ndarray:
-    """The entries of a bundle."""
-    return np.frombuffer(bundle.as_buffer(), np.int64).reshape(fields, -1)
+    return rows.mapInArrow(pack, SCHEMA)
 
 
-def merged(rows: DataFrame, fields: int, merge: Callable[[list], np.ndarray]) -> DataFrame:
-    """One row per bucket, with the entries that `merge` makes of those of all its bundles."""
+def merged(rows: DataFrame, merge: Callable[[np.ndarray], np.ndarray], buckets: int) -> DataFrame:
+    """The entries that `merge` makes of those of each bucket."""
 
     def merge_bucket(bucket: pa.Table) -> pa.Table:
-        entries = merge([unpacked(bundle, fields) for bundle in bucket["bundle"]])
-        return pa.table(as_row(bucket["bucket"][0].as_py(), entries))
+        return _table(merge(unpacked(bucket)), buckets)
 
     return rows.groupBy("bucket").applyInArrow(merge_bucket, SCHEMA)
+
+
+def matched(
+    rows: DataFrame,
+    others: DataFrame,
+    match: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    buckets: int,
+) -> DataFrame:
+    """The entries that `match` makes of each of the `buckets` in which both tables have some."""
+
+    def match_bucket(own: pa.Table, other: pa.Table) -> pa.Table:
+        if not (len(own) and len(other)):
+            return pa.table(as_rows([], []))
+        return _table(match(unpacked(own), unpacked(other)), buckets)
+
+    both = rows.groupBy("bucket").cogroup(others.groupBy("bucket"))
+    return both.applyInArrow(match_bucket, SCHEMA)
+
+
+def _table(entries: np.ndarray, buckets: int) -> pa.Table:
+    return pa.Table.from_batches(packed(entries, entries[0], buckets), as_rows([], []).schema)
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts `keys`, and where in it each distinct key starts."""
+    # Sorting keys with their places in the low bits beats `argsort`, and leaves few out of order.
+    low = 2 ** len(keys).bit_length() - 1
+    rough = np.sort(keys & ~low | np.arange(len(keys))) & low
+    keys = keys[rough]
+    exact = np.argsort(keys, kind="stable")
+    return rough[exact], _run_starts(keys[exact])
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    changes = np.ones(len(values), bool)
+    changes[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(changes)

@@ -12,14 +12,13 @@ for a share of the texts at a time. Every table and shuffle is freed once it has
 import functools
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +27,14 @@ from skyledger.llm import bundles, suffix_tree
 from skyledger.llm.rows import with_fields
 from skyledger.llm.suffix_tree import UNIT, WEIGHT_FIELDS
 from skyledger.llm.tasks import per_text, release_memory, share, slices, utf8
-from skyledger.session import scratch_tables, written_out
+from skyledger.session import scratch_tables, work_folder, written_out
 
 # A task gathers this many keys before it hands them to the shuffle, and fewer of wider entries.
 KEYS_AT_ONCE = 4_000_000
 
+# N-grams are formed for about this much text at a time, since they take many times its size.
+TEXT_BYTES_AT_ONCE = 2**17
+
 # The most entries that are broadcast, and the largest Bloom filter. They steer the work, never the
 # result.
 HEAD_ENTRIES = 2_000_000
@@ -46,6 +48,8 @@ BUCKETS_PER_SHARE = 20
 MAX_SHARES = 8
 
 _ROWS_PER_BATCH = 100_000
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64).view(np.int64)
+_PLACE_FACTOR = 0x2545F4914F6CDD1D
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -85,42 +89,42 @@ def fit_tree(
     if min_gram_count < 2 or not 0 < discount < 2:
         raise ValueError("`min_gram_count` must reach 2 and `discount` be in (0, 2).")
     spark, texts = documents.sparkSession, documents.select(utf8().alias("text"))
+
+    def test(longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        return suffix_tree.next_level(longer, shorter, min_context_count, discount, min_divergence)
+
     with _shuffles_released(spark), scratch_tables(spark, "n-grams") as store:
         vocabulary = store(_count_words(texts))
         sizes = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
         tokens, distinct = vocabulary.agg(*sizes).first()
-        recurs = F.col("count") >= min_gram_count
-        at_root = (F.col("count") + 1) / (tokens + distinct + 1)
+        # Recurring n-grams are far fewer than tokens, and at most half as many in any level.
+        buckets = tokens // (4 * ENTRIES_PER_BUCKET) + 1
 
-        level = vocabulary.where(recurs).withColumns({"probability": at_root, "suffix": F.lit(0)})
-        levels, size, entries = [], level.count(), distinct
+        recurring = vocabulary.where(F.col("count") >= min_gram_count)
+        shorter = _root_level(recurring, tokens + distinct + 1, buckets)
+        levels, entries = [], distinct
         for depth in range(1, max_depth + 1):
-            screen = _KeyScreen(level.select("key"), size, lambda batch: [batch[0].to_numpy()])
-            screen = share(spark, screen)
             with scratch_tables(spark, "counts") as hold:
-                counted = hold(_count_longer_grams(texts, screen, depth, tokens, min_gram_count))
+                shorter = hold(shorter)
+                screen = share(spark, _KeyScreen(shorter))
+                counted = _count_longer_grams(texts, screen, depth, tokens)
+                counted = hold(_recurring(counted, min_gram_count, buckets))
                 screen.destroy()
-                level = suffix_tree.next_level(
-                    level, counted, min_context_count, discount, min_divergence
-                )
-                level = suffix_tree.keyed(store(level), discount)
-            if not (size := level.count()):
+                longer = bundles.matched(counted, shorter, suffix_tree.inheriting, buckets)
+                level = store(bundles.matched(longer, shorter, test, buckets))
+            if not (size := bundles.count(level)):
                 break
             levels.append(level)
             entries += size
-
-        retained = []
-        for level in reversed(levels):
-            kept = level.where("diverges")
-            if retained:
-                kept = kept.unionByName(store(suffix_tree.needed(level, retained[0])))
-            retained.insert(0, kept)
-        buckets = entries // ENTRIES_PER_BUCKET + 1
-        tree = [
-            written_out(_bundled(weights, buckets), "tree")
-            for weights in suffix_tree.weights(vocabulary, retained)
-        ]
-    bundled = functools.reduce(DataFrame.union, tree)
+            shorter = _derived(level, lambda part: suffix_tree.keyed(part, discount), buckets)
+
+        for depth in reversed(range(1, len(levels))):
+            parents = _derived(levels[depth], suffix_tree.retained_parents, buckets)
+            needed = bundles.matched(levels[depth - 1], parents, suffix_tree.needed, buckets)
+            levels[depth - 1] = levels[depth - 1].union(store(needed))
+        buckets, tree = entries // ENTRIES_PER_BUCKET + 1, work_folder(spark, "tree")
+        _weights(vocabulary, levels, buckets).write.parquet(tree, compression="zstd")
+    bundled = spark.read.schema(bundles.SCHEMA).parquet(tree)
     return TreeModel(bundled, buckets, len(levels), tokens, distinct)
 
 
@@ -133,13 +137,13 @@ def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
     other columns are ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
-    shares = min(model.buckets // BUCKETS_PER_SHARE + 1, MAX_SHARES)
-    own_share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     base = (F.col("log_counts") + F.col("rare_log_counts")) * UNIT - F.col("n_tokens") * log_total
     scored = []
     with _shuffles_released(spark):
-        scores = _common_scores(model)
+        sizes = _entries_by_count(model.bundled)
+        scores, shares = _common_scores(model, sizes), _shares(model, sizes)
+        own_share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
         for number in range(shares):
             texts = documents.select("doc_id", "text").where(own_share == number)
             partial = with_fields(texts, scores).drop("text")
@@ -160,59 +164,65 @@ def score_texts(documents: DataFrame, model: TreeModel) -> DataFrame:
     return functools.reduce(DataFrame.union, scored)
 
 
-def _common_scores(model: TreeModel) -> Column:
+def _shares(model: TreeModel, sizes: dict[int, int]) -> int:
+    """How many shares to score. Each shuffles the tree, so none should hold much less than that."""
+    limit = _greatest_joined_count(sizes)
+    joined_keys = sum(count * entries for count, entries in sizes.items() if count <= limit)
+    worthwhile = joined_keys // max(sum(sizes.values()), 1) + 1
+    return min(model.buckets // BUCKETS_PER_SHARE + 1, worthwhile, MAX_SHARES)
+
+
+def _common_scores(model: TreeModel, sizes: dict[int, int]) -> Column:
     """A text's sums over the broadcast entries, and the `rare` keys that others may match."""
     spark, depth = model.bundled.sparkSession, model.depth
-    sizes = _entries(model.bundled).groupBy("count").agg(F.count("*").alias("entries"))
-    # The counts of a level add up to the tokens at most, so few of them are distinct.
-    sizes = dict(sizes.collect())
     head = _broadcast_head(_entries(model.bundled, _greatest_joined_count(sizes)))
     release_memory()
-
-    def keys_of(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [bundles.unpacked(bundle, len(WEIGHT_FIELDS))[0] for bundle in batch["bundle"]]
-
-    screen = share(spark, _KeyScreen(model.bundled, sum(sizes.values()), keys_of))
-
-    def score_common_entries(texts: list[bytes]) -> Iterator[tuple]:
-        hashes, starts = _tokens(texts)
-        lengths = np.diff(starts, append=len(hashes))
-        keys, exists = map(np.column_stack, zip(*suffix_tree.grams(hashes, starts, depth)))
-        for level in range(depth + 1):
-            exists[:, level] &= screen.value.may_hold(keys[:, level])
-        owners = np.repeat(np.arange(len(texts)), lengths)[np.nonzero(exists)[0]]
-        index, log_counts, gains = head.value
-        keys = keys[exists]
-        entries = index.get_indexer(keys)
-        rare = entries < 0
-        entries, holders = entries[~rare], owners[~rare]
-        log_counts = log_counts[entries]
-        cuts = np.searchsorted(owners[rare], np.arange(1, len(texts)))
+    screen = share(spark, _KeyScreen(model.bundled))
+
+    def score_tokens(hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        index, weights = head.value
+        places, sums = np.arange(len(hashes)), np.zeros((2, len(hashes)), np.int64)
+        all_keys, rare = [], np.zeros((depth + 1, len(hashes)), bool)
+        for level, (keys, exists) in enumerate(suffix_tree.grams(hashes, starts, depth)):
+            # The tree holds an n-gram only with its suffix, so a place once ruled out stays so.
+            places = places.compress(exists[places] & screen.value.may_hold(keys[places]))
+            entries = index.get_indexer(keys[places])
+            common = np.flatnonzero(entries >= 0)
+            for own, amounts in zip(sums, weights.take(entries[common], 0).T):
+                own[places[common]] += amounts
+            rare[level, places] = entries < 0
+            all_keys.append(keys)
+        cuts = np.add.reduceat(rare.sum(0), starts).cumsum()[:-1]
+        rare_keys = np.column_stack(all_keys).compress(rare.T.ravel())
         return zip(
-            lengths.tolist(),
-            np.bincount(holders[log_counts > 0], minlength=len(texts)).tolist(),
-            np.bincount(holders, log_counts, len(texts)).tolist(),
-            np.bincount(holders, gains[entries], len(texts)).tolist(),
-            [own.tobytes() for own in np.split(keys[rare], cuts)],
+            np.diff(starts, append=len(hashes)).tolist(),
+            np.add.reduceat(sums[0] > 0, starts).tolist(),
+            *np.add.reduceat(sums, starts, 1, np.float64).tolist(),
+            [own.tobytes() for own in np.split(rare_keys, cuts)],
         )
 
+    def score_common_entries(texts: list[bytes]) -> Iterator[tuple]:
+        return itertools.chain.from_iterable(itertools.starmap(score_tokens, _tokens(texts)))
+
     fields = "n_tokens long, n_common long, log_counts double, gain double, rare binary"
     return per_text(score_common_entries, fields)
 
 
 def _broadcast_head(common: DataFrame) -> Broadcast:
-    """The index of the `common` entries' keys, their log counts and their gains."""
-    columns = common.groupBy("key").sum("log_count", "gain").toArrow().columns
-    keys, *amounts = map(np.asarray, columns)
-    return common.sparkSession.sparkContext.broadcast([pd.Index(keys, copy=False), *amounts])
+    """The index of the `common` entries' keys, and each one's log count and gain."""
+    keys, *amounts = map(np.asarray, common.drop("count").toArrow().columns)
+    head = pd.Index(keys, copy=False), np.column_stack(amounts)
+    return common.sparkSession.sparkContext.broadcast(head)
 
 
 def _rare_scores(partial: DataFrame, model: TreeModel) -> DataFrame:
     """Each `row`'s sums over those of its `rare` keys that the tree holds.
 
-    A task holds one bucket of the tree while the keys stream by, however many they are.
+    A task holds one bucket of the tree while the keys stream by, however many they are. Most tasks
+    have a sum for most texts, so these sums are bundled too.
     """
     buckets, names = model.buckets, ["row", "n_found", "rare_log_counts", "rare_gain"]
+    row_buckets = (partial.agg(F.sum("n_tokens")).first()[0] or 0) // ENTRIES_PER_BUCKET + 1
 
     def with_owners(batch: pa.RecordBatch) -> np.ndarray:
         keys = batch["rare"].to_pylist()
@@ -223,26 +233,35 @@ def _rare_scores(partial: DataFrame, model: TreeModel) -> DataFrame:
         for entries in bundles.gathered(map(with_owners, batches), KEYS_AT_ONCE):
             yield from bundles.packed(entries, entries[0], buckets)
 
+    def labelled(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(batch["bucket"].to_pylist(), batch["asks"].to_pylist(), bundles.each(batch))
+
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        for _, bucket in itertools.groupby(rows, lambda row: row[0].as_py()):
-            tree, index = np.empty((len(WEIGHT_FIELDS), 0), np.int64), None
-            for _, bundle, asks in bucket:
-                if not asks.as_py():
-                    tree = np.hstack([tree, bundles.unpacked(bundle, len(tree))])
+        rows = itertools.chain.from_iterable(map(labelled, batches))
+        for _, bucket in itertools.groupby(rows, lambda row: row[0]):
+            tree, index = [np.empty((len(WEIGHT_FIELDS), 0), np.int64)], None
+            for _, asks, entries in bucket:
+                if not asks:
+                    tree.append(entries)
                     continue
                 if index is None:
-                    index, tree = _indexed(tree)
-                keys, owners = bundles.unpacked(bundle, 2)
+                    tree = np.hstack(tree)
+                    index = pd.Index(tree[0])
+                keys, owners = entries
                 places = index.get_indexer(keys)
-                owners, (log_counts, gains) = owners[places >= 0], tree[2:, places[places >= 0]]
+                owners, places = owners[places >= 0], places[places >= 0]
+                log_counts, gains = tree[2:].take(places, 1)
                 found = np.stack([owners, log_counts > 0, log_counts, gains])
                 yield bundles.summed(found, owners, 3)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in bundles.gathered(matches(batches), KEYS_AT_ONCE // 4):
-            sums = pa.table(list(bundles.summed(found, found[0], 3)), names)
-            yield from sums.to_batches(_ROWS_PER_BATCH)
+            sums = bundles.summed(found, found[0], 3)
+            yield from bundles.packed(sums, suffix_tree.hashed(sums[0]), row_buckets)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        sums = bundles.unpacked(bucket)
+        return pa.table(list(bundles.summed(sums, sums[0], 3)), names)
 
     asked = partial.select("row", "rare").mapInArrow(ask, bundles.SCHEMA)
     return (
@@ -250,38 +269,43 @@ def _rare_scores(partial: DataFrame, model: TreeModel) -> DataFrame:
         .union(asked.withColumn("asks", F.lit(True)))
         .repartition("bucket")
         .sortWithinPartitions("bucket", "asks")
-        .mapInArrow(answer, _longs(names))
-        .groupBy("row")
-        .agg(*[F.sum(name).alias(name) for name in names[1:]])
+        .mapInArrow(answer, bundles.SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(add_up, _longs(names))
     )
 
 
 class _KeyScreen:
-    """A Bloom filter of the `size` keys in `rows`, which spares the shuffle most other keys."""
+    """A Bloom filter of the keys in bundled `rows`, which spares the shuffle most other keys."""
 
     _SHIFTS = (0, 6, 12, 18)
     _PIECES = 32
 
-    def __init__(self, rows: DataFrame, size: int, keys_of: Callable[[pa.RecordBatch], list]):
-        length = min(size // 5 + 1, MAX_SCREEN_BYTES // 8)
+    def __init__(self, rows: DataFrame):
+        length = min(bundles.count(rows) // 5 + 1, MAX_SCREEN_BYTES // 8)
         shifts, pieces = self._SHIFTS, min(self._PIECES, length)
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = np.zeros(length, np.int64)
-            for keys in itertools.chain.from_iterable(map(keys_of, batches)):
+            for keys, *_ in map(bundles.unpacked, batches):
                 masks = np.bitwise_or.reduce([1 << ((keys >> shift) & 63) for shift in shifts])
-                np.bitwise_or.at(words, (keys >> 24) % length, masks)
-            yield from map(bundles.as_row, range(pieces), np.array_split(words, pieces))
+                np.bitwise_or.at(words, bundles.homes(keys, length), masks)
+            for number, piece in enumerate(np.array_split(words, pieces)):
+                yield bundles.as_rows([number], [piece[np.newaxis]])
+
+        def unite(copies: pa.Table) -> pa.Table:
+            piece = functools.reduce(np.bitwise_or, bundles.each(copies))
+            return pa.table(bundles.as_rows([copies["bucket"][0].as_py()], [piece]))
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
         filled = rows.coalesce(cores).mapInArrow(fill, bundles.SCHEMA)
-        whole = bundles.merged(filled, 1, np.bitwise_or.reduce).toArrow()
-        placed = dict(zip(whole["bucket"].to_pylist(), whole["bundle"]))
-        self._words = np.hstack([bundles.unpacked(placed[n], 1)[0] for n in range(pieces)])
+        whole = filled.groupBy("bucket").applyInArrow(unite, bundles.SCHEMA).toArrow()
+        placed = dict(zip(whole["bucket"].to_pylist(), bundles.each(whole)))
+        self._words = np.hstack([placed[number][0] for number in range(pieces)])
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for each key of the table. The fuller the filter, the more others too."""
-        words, held = self._words[(keys >> 24) % len(self._words)], 1
+        words, held = self._words[bundles.homes(keys, len(self._words))], 1
         for shift in self._SHIFTS:
             held &= words >> ((keys >> shift) & 63)
         return held.astype(bool)
@@ -298,18 +322,44 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, and where each text starts. The end token is the empty word."""
-    hashes = []
+def _tokens(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few whole texts at a time, the hashes of their tokens, and where each text starts."""
+    held, size = [], 0
     for text in texts:
-        words = [*text.lower().split(), b""]
-        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-    starts = np.cumsum([0, *map(len, hashes[:-1])])
-    return np.concatenate(hashes).view(np.int64), starts
+        held.append(text)
+        if (size := size + len(text) + 1) >= TEXT_BYTES_AT_ONCE:
+            yield _hashed_tokens(held)
+            held, size = [], 0
+    if held:
+        yield _hashed_tokens(held)
+
+
+def _hashed_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A token's hash is a sum over its blocks of eight bytes. The end token is the empty word."""
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    blocks = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)
+
+    def hashed(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        own = blocks[places] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
+        return suffix_tree.hashed(own ^ bytes_left * _PLACE_FACTOR)
+
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    firsts, lengths = edges[::2], edges[1::2] - edges[::2]
+    hashes, long = hashed(firsts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners = np.repeat(long, further)
+    offsets = 8 * (np.arange(1, len(owners) + 1) - np.repeat(further.cumsum() - further, further))
+    np.add.at(hashes, owners, hashed(firsts[owners] + offsets, lengths[owners] - offsets))
+
+    ends = np.searchsorted(firsts, np.cumsum([len(text) + 1 for text in texts]))
+    starts = np.append(0, ends[:-1]) + np.arange(len(texts))
+    return np.insert(hashes, ends, suffix_tree.hashed(np.zeros(1, np.int64))), starts
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_tokens(part) for batch in batches for part in slices(batch["text"]))
+    return _tokens(text for batch in batches for part in slices(batch["text"]) for text in part)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -325,64 +375,89 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_longer_grams(
-    texts: DataFrame, screen: Broadcast, depth: int, tokens: int, min_count: int
-) -> DataFrame:
-    """The `count` of each recurring n-gram whose `context` and `suffix` both pass the `screen`."""
-    buckets, names = tokens // ENTRIES_PER_BUCKET + 1, ["context", "suffix", "count"]
+def _root_level(words: DataFrame, total: int, buckets: int) -> DataFrame:
+    """The counted `words` in the form of `suffix_tree.keyed`, with their add-one probabilities."""
+
+    def keyed(batch: pa.RecordBatch) -> np.ndarray:
+        keys, counts = map(np.asarray, batch.columns)
+        return np.stack([keys, np.zeros_like(keys), counts, ((counts + 1) / total).view(np.int64)])
+
+    return bundles.made(words, keyed, buckets, KEYS_AT_ONCE // 4)
+
+
+def _count_longer_grams(texts: DataFrame, screen: Broadcast, depth: int, tokens: int) -> DataFrame:
+    """Each task's suffix, context and count of the n-grams whose two halves pass the `screen`."""
+    buckets = tokens // ENTRIES_PER_BUCKET + 1
 
     def occurrences(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         *_, (keys, exists) = suffix_tree.grams(hashes, starts, depth - 1)
         both = suffix_tree.paired(exists & screen.value.may_hold(keys), starts, depth)
-        return np.stack([np.roll(keys, 1)[both], keys[both], np.ones(both.sum(), np.int64)])
+        ends = np.flatnonzero(both)
+        return np.stack([keys[ends], keys[ends - 1], np.ones_like(ends)])
 
-    def counted(grams: np.ndarray) -> np.ndarray:
-        return bundles.summed(grams, suffix_tree.pair_ids(*grams[:2]), 1)
+    def pack(grams: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return bundles.packed(grams, suffix_tree.pair_ids(grams[1], grams[0]), buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = itertools.starmap(occurrences, _tokenised(batches))
-        for grams in map(counted, bundles.gathered(parts, KEYS_AT_ONCE // 2)):
-            yield from bundles.packed(grams, suffix_tree.pair_ids(*grams[:2]), buckets)
+        for rows in map(pack, map(_counted, bundles.gathered(parts, KEYS_AT_ONCE // 2))):
+            yield from rows
 
-    def recurring(bucket: pa.Table) -> pa.Table:
-        grams = counted(np.hstack([bundles.unpacked(bundle, 3) for bundle in bucket["bundle"]]))
-        return pa.table(list(grams.compress(grams[2] >= min_count, 1)), names)
+    return texts.mapInArrow(count, bundles.SCHEMA)
 
-    partial = texts.mapInArrow(count, bundles.SCHEMA)
-    return partial.groupBy("bucket").applyInArrow(recurring, _longs(names))
 
+def _counted(grams: np.ndarray) -> np.ndarray:
+    return bundles.summed(grams, suffix_tree.pair_ids(grams[1], grams[0]), 1)
 
-def _bundled(weights: DataFrame, buckets: int) -> DataFrame:
-    """A level's weights in one bundle per bucket, with those of each key added up."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
-        for entries in bundles.gathered(parts, KEYS_AT_ONCE // 4):
-            yield from bundles.packed(entries, entries[0], buckets)
+def _recurring(partial: DataFrame, min_count: int, buckets: int) -> DataFrame:
+    """The n-grams whose `partial` counts reach `min_count`, in the buckets of their suffixes."""
+
+    def add_up(grams: np.ndarray) -> np.ndarray:
+        grams = _counted(grams)
+        return grams.compress(grams[2] >= min_count, 1)
+
+    return bundles.merged(partial, add_up, buckets)
 
-    def add_up(parts: list[np.ndarray]) -> np.ndarray:
-        entries = np.hstack(parts)
-        return bundles.summed(entries, entries[0], 2)
 
-    return bundles.merged(weights.mapInArrow(pack, bundles.SCHEMA), len(WEIGHT_FIELDS), add_up)
+def _derived(level: DataFrame, make: Callable[[np.ndarray], np.ndarray], buckets: int) -> DataFrame:
+    """The entries that `make` gives for each part of a `level`, in the buckets of their keys."""
+    at_once = KEYS_AT_ONCE // 4
+    return bundles.made(level, lambda batch: make(bundles.unpacked(batch)), buckets, at_once)
+
+
+def _weights(vocabulary: DataFrame, levels: list[DataFrame], buckets: int) -> DataFrame:
+    """The weights of the whole tree, with those of each key added up."""
+
+    def of_words(batch: pa.RecordBatch) -> np.ndarray:
+        return suffix_tree.root_weights(*map(np.asarray, batch.columns))
+
+    root = bundles.made(vocabulary, of_words, buckets, KEYS_AT_ONCE // 4)
+    longer = [_derived(level, suffix_tree.weights, buckets) for level in levels]
+    weights = functools.reduce(DataFrame.union, longer, root)
+    return bundles.merged(weights, lambda entries: bundles.summed(entries, entries[0], 2), buckets)
 
 
 def _entries(bundled: DataFrame, over: int = 0) -> DataFrame:
     """A row for each entry of a tree whose count is `over` a limit."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in (bundle for batch in batches for bundle in batch["bundle"]):
-            entries = bundles.unpacked(bundle, len(WEIGHT_FIELDS))
+        for entries in map(bundles.unpacked, batches):
             yield pa.record_batch(list(entries.compress(entries[1] > over, 1)), WEIGHT_FIELDS)
 
     return bundled.mapInArrow(unpack, _longs(WEIGHT_FIELDS))
 
 
-def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-    """Entries of a tree and the index of their keys. Two levels may share a key by chance."""
-    if (index := pd.Index(entries[0])).is_unique:
-        return index, entries
-    return _indexed(bundles.summed(entries, entries[0], 2))
+def _entries_by_count(bundled: DataFrame) -> dict[int, int]:
+    """How many entries of a tree have each count."""
+    names = ["count", "entries"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in map(bundles.unpacked, batches):
+            yield pa.record_batch(list(np.unique(entries[1], return_counts=True)), names)
+
+    # The counts of a level add up to the tokens at most, so few of them are distinct.
+    return dict(bundled.mapInArrow(tally, _longs(names)).groupBy("count").sum("entries").collect())
 
 
 def _greatest_joined_count(sizes: dict[int, int]) -> int:

@@ -3,13 +3,16 @@
 The tree is kept as a table per level. An entry of level 0 is a word. An entry of each further level
 is a recurring n-gram, which pairs two entries of the level before: its context, without the last
 word, and its suffix, without the first. Entries of one level are the contexts of the next.
+
+Spark groups the entries into `bundles`, and these functions work on one group or batch at a time.
+A probability travels as the bits of its double.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import pandas as pd
 
 # Weights are whole multiples of this, so a score does not depend on the order of the sum.
 UNIT = 2.0**-32
@@ -25,77 +28,118 @@ _XXH64_PRIMES = (
 _XXH64_SEED = 42
 
 
+class Level(NamedTuple):
+    """The fields of tested n-grams.
+
+    `total` is the context's count and `parent` the context's own suffix. `backoff` is the weight of
+    the words that the context does not list. A listed word's `gain` takes that back and trades the
+    probability inherited from the parent for its own. One n-gram `leads` those of each context.
+    """
+
+    context: np.ndarray
+    suffix: np.ndarray
+    count: np.ndarray
+    parent: np.ndarray
+    total: np.ndarray
+    retained: np.ndarray
+    leads: np.ndarray
+    backoff: np.ndarray
+    gain: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Level":
+        """The n-grams for which `chosen` is not 0."""
+        places = np.flatnonzero(chosen)
+        return self._make(field[places] for field in self)
+
+
+def inheriting(counted: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Each n-gram's context, suffix and count, and its suffix's probability in `shorter`."""
+    keys, _, _, probabilities = shorter
+    places = pd.Index(keys).get_indexer(counted[0])
+    suffix, context, count = counted.compress(places >= 0, 1)
+    return np.stack([context, suffix, count, probabilities[places[places >= 0]]])
+
+
 def next_level(
-    shorter: DataFrame,
-    counted: DataFrame,
+    longer: np.ndarray,
+    shorter: np.ndarray,
     min_context_count: int,
     discount: float,
     min_divergence: float,
-) -> DataFrame:
-    """Smooth the `count` of each pair of a `context` and a `suffix` from the level `shorter`.
-
-    `total` is the context's count and `parent` the context's own suffix. A context `diverges` if
-    the Kullback-Leibler divergence of its next words from those of its parent exceeds
-    `min_divergence` nats, after the BIC penalty for each word that it lists. One of its rows has
-    the `backoff`, the weight of the words that it does not list. A listed word's `gain` takes that
-    back and trades the probability inherited from the parent for its own.
+) -> np.ndarray:
+    """Smooth and test the n-grams from `inheriting`, which must be all those of their contexts.
+
+    A context is `retained` if the Kullback-Leibler divergence of its next words from those of its
+    parent exceeds `min_divergence` nats, after the BIC penalty for each word that it lists.
     """
-    suffixes = shorter.select("key", "probability").toDF("suffix", "inherited")
-    contexts = shorter.select("key", "suffix", "count").toDF("context", "parent", "total")
-    count, total, inherited = F.col("count"), F.col("total"), F.col("inherited")
-    in_order = Window.partitionBy("context").orderBy("suffix")
-    listed = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    probability = _probability(discount)
-    unlisted, unlisted_share = total - F.sum(count).over(listed), 1 - F.sum(inherited).over(listed)
-    evidence = F.sum(count * F.log(count / (total * inherited))).over(listed)
-    evidence += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / (total * unlisted_share))
-    evidence -= F.count("*").over(listed) * F.log(total) / 2
-    backoff = (1 - F.sum(probability).over(listed)) / unlisted_share
-    return (
-        counted.join(suffixes, "suffix")
-        .join(contexts.where(total >= min_context_count), "context")
-        .select(
-            *["context", "suffix", "parent", "count", "total"],
-            (evidence > min_divergence * total).alias("diverges"),
-            F.when(F.row_number().over(in_order) == 1, _weight(backoff)).alias("backoff"),
-            _weight(probability / (inherited * backoff)).alias("gain"),
-        )
+    keys, parents, totals, _ = shorter.compress(shorter[2] >= min_context_count, 1)
+    places = pd.Index(keys).get_indexer(longer[0])
+    # In a fixed order, sums are rounded alike however the n-grams arrived.
+    order = np.lexsort([longer[1], places])[np.count_nonzero(places < 0) :]
+    (context, suffix, count, inherited), places = longer.take(order, 1), places[order]
+    inherited, total = inherited.view(np.float64), totals[places]
+
+    def listed(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(places, amounts)[places]
+
+    probability = (count - discount) / total
+    unlisted, unlisted_share = total - listed(count), 1 - listed(inherited)
+    evidence = (
+        listed(count * np.log(count / (total * inherited)))
+        + unlisted * np.log(np.maximum(unlisted, 1) / (total * unlisted_share))
+        - listed(np.ones_like(count)) * np.log(total) / 2
+    )
+    backoff = (1 - listed(probability)) / unlisted_share
+    level = Level(
+        *[context, suffix, count, parents[places], total],
+        retained=evidence > min_divergence * total,
+        leads=np.diff(places, prepend=-1) > 0,
+        backoff=_weight(backoff),
+        gain=_weight(probability / (inherited * backoff)),
     )
+    return np.stack(level)
+
+
+def keyed(entries: np.ndarray, discount: float) -> np.ndarray:
+    """A level as the next one needs it: key, suffix, count and the last word's probability."""
+    level = Level(*entries)
+    probability = ((level.count - discount) / level.total).view(np.int64)
+    return np.stack([_joined(level.context, level.suffix), level.suffix, level.count, probability])
 
 
-def keyed(level: DataFrame, discount: float) -> DataFrame:
-    """Add what needs no storing: the n-gram's `key`, and its last word's `probability`."""
-    key = F.xxhash64(F.shiftleft("context", 1).bitwiseXOR(F.col("suffix")))
-    return level.withColumns({"key": key, "probability": _probability(discount)})
+def retained_parents(entries: np.ndarray) -> np.ndarray:
+    """The suffixes of a level's retained contexts."""
+    level = Level(*entries)
+    return pd.unique(level.parent.compress(level.retained & level.leads))[np.newaxis]
 
 
-def needed(level: DataFrame, longer: DataFrame) -> DataFrame:
-    """The rows whose context does not diverge but is the suffix of a retained `longer` one.
+def needed(entries: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The n-grams whose context does not diverge but is among the `parents` of retained ones.
 
     Retaining these too makes the contexts a tree.
     """
-    parents = longer.dropna(subset="backoff").select(F.col("parent").alias("context"))
-    return level.where(~F.col("diverges")).join(parents.distinct(), "context", "left_semi")
+    level = Level(*entries)
+    level = level.where((level.retained == 0) & pd.Index(level.context).isin(parents[0]))
+    return np.stack(level._replace(retained=np.ones_like(level.retained)))
 
 
-def weights(vocabulary: DataFrame, retained: list[DataFrame]) -> list[DataFrame]:
-    """For each level, what an occurrence of a `key` adds to a text's score, in `UNIT`s.
+def root_weights(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The `weights` of words. `log_count` is a word's part at the root."""
+    return np.stack([keys, counts, _weight(counts + 1), np.zeros_like(keys)])
 
-    `log_count` is a word's part at the root, and 0 for a longer n-gram. A key has a `gain` as a
-    listed n-gram and another, its backoff, as a state. Their sum over a text is its score in the
-    longest states.
-    """
 
-    def part(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.select(*columns).toDF(*WEIGHT_FIELDS)
+def weights(entries: np.ndarray) -> np.ndarray:
+    """What an occurrence of a `key` adds to a text's score, in `UNIT`s, by retained contexts.
 
-    none = F.lit(0).cast("long")
-    levels = [part(vocabulary, "key", "count", _weight(F.col("count") + 1), none)]
-    for level in retained:
-        states = part(level.dropna(subset="backoff"), "context", "total", none, "backoff")
-        levels[-1] = levels[-1].union(states)
-        levels.append(part(level, "key", "count", none, "gain"))
-    return levels
+    A key has a `gain` as a listed n-gram and another, its backoff, as a state. With the
+    `root_weights`, their sum over a text is its score in the longest states.
+    """
+    level = Level(*entries)
+    listed = level.where(level.retained)
+    states = listed.where(listed.leads)
+    keys = np.hstack([_joined(listed.context, listed.suffix), states.context])
+    counts = np.hstack([listed.count, states.total])
+    return np.stack([keys, counts, np.zeros_like(keys), np.hstack([listed.gain, states.backoff])])
 
 
 def grams(
@@ -122,10 +166,10 @@ def pair_ids(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return (contexts << 1) ^ suffixes
 
 
-def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The 64-bit key of each n-gram, as in `keyed`: the XXH64 of its eight-byte pair id."""
+def hashed(numbers: np.ndarray) -> np.ndarray:
+    """The XXH64 of each eight-byte number. No two numbers share one."""
     p1, p2, p3, p4, p5 = _XXH64_PRIMES
-    keys = pair_ids(contexts, suffixes).view(np.uint64) * p2
+    keys = numbers.view(np.uint64) * p2
     keys = ((keys << 31) | (keys >> 33)) * p1 ^ (_XXH64_SEED + p5 + 8)
     keys = ((keys << 27) | (keys >> 37)) * p1 + p4
     keys = (keys ^ (keys >> 33)) * p2
@@ -133,9 +177,10 @@ def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> 32)).view(np.int64)
 
 
-def _probability(discount: float) -> Column:
-    return (F.col("count") - discount) / F.col("total")
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The 64-bit key of each n-gram."""
+    return hashed(pair_ids(contexts, suffixes))
 
 
-def _weight(factor: Column) -> Column:
-    return F.rint(F.log10(factor) / UNIT).cast("long")
+def _weight(factor: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(factor) / UNIT).astype(np.int64)

@@ -1,10 +1,11 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
 
-from skyledger.llm import scoring
+from skyledger.llm import scoring, tasks
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -161,3 +162,46 @@ def test_scores_do_not_depend_on_buckets_and_shares(spark, model, monkeypatch):
     fitted = scoring.fit_tree(documents(spark, TRAINING), 3, **SETTINGS)
     assert fitted.buckets > 3
     assert tuples(scoring.score_texts(texts, fitted)) == expected
+
+
+def test_scoring_a_slice_of_texts_takes_little_memory(spark, model, monkeypatch):
+    scorers = []
+
+    def noted(work, fields):
+        scorers.append(work)
+        return tasks.per_text(work, fields)
+
+    monkeypatch.setattr(scoring, "per_text", noted)
+    scoring.score_texts(documents(spark, []), model)
+    text = b"a b c d e " * 100
+    texts, alone = [text] * (tasks.SLICE_BYTES // len(text)), list(scorers[0]([text]))
+    tracemalloc.start()
+    try:
+        together = list(scorers[0](texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert together == alone * len(texts)
+    assert peak < 4 * tasks.SLICE_BYTES
+
+
+def test_a_large_tree_is_kept_whole_in_small_rows(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "HEAD_ENTRIES", 100)
+    rows = [(n, " ".join(f"the w{n}-{k}" for k in range(100))) for n in range(60)]
+    tree = PlainTree(rows * 3, 3, 2, 2, 0.02, 1.25)
+    bases = plain.unigram_scores(rows * 3, rows)
+    expected = [(*base, tree.score(text)) for base, (_, text) in zip(bases, rows)]
+    fitted = scoring.fit_tree(documents(spark, rows * 3))
+    assert_same_rows(tuples(scoring.score_texts(documents(spark, rows), fitted)), expected)
+    assert fitted.bundled.selectExpr("max(length(bundle))").first()[0] < 2**18
+
+
+def test_words_are_told_apart_by_every_byte_and_its_place(spark):
+    # Made up for the test: words with control characters, and words that differ in one place.
+    words = ["a" * n + end for n in range(26) for end in ("b", "\0", "\x08", "\x0e", "é")]
+    words += ["12345678abcdefgh", "abcdefgh12345678", "a" * 999 + "b", "b" + "a" * 999]
+    training = [(1, "\x0b".join(words[::2]))]
+    rows = [(n, f"\r{word.upper()}\t{word}") for n, word in enumerate(words)]
+    fitted = scoring.fit_tree(documents(spark, training), 0)
+    expected = [(*base, base[-1]) for base in plain.unigram_scores(training, rows)]
+    assert_same_rows(tuples(scoring.score_texts(documents(spark, rows), fitted)), expected)
